@@ -1,0 +1,70 @@
+"""Keep the zone mart current as files are added or replaced, without summing all trips again."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farelake.operators.deliveries import delivered_trips, newer_deliveries
+from farelake.operators.enrich import silver_trips
+from farelake.operators.marts import ZONE_MART
+from farelake.operators.totals import TOTALS, roll_up, summed_totals, total_by
+from farelake.schema import PICKUP_NAMES
+from farelake.session import cut_lineage
+from farelake.sources.changelog import ChangeLog
+
+
+class IncrementalZoneMart:
+    """The zone mart at ``path``, stored with what each source file contributes to it.
+
+    A replaced file is taken back from its stored contribution, so old trips are never read. The
+    mart's totals are committed last: contributions of a version that they lack do not count.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._files = ChangeLog(spark, f"{path}/files", ["source_file"])
+        self._totals = ChangeLog(spark, f"{path}/totals", PICKUP_NAMES)
+
+    def start(self, trips: DataFrame, zones: DataFrame) -> None:
+        """Build the mart from ``trips`` alone."""
+        version = self._totals.next_version()
+        never = F.lit(None).cast("timestamp_ntz")
+        self._files.replace(_contributions(trips, zones).withColumn("delivered_at", never), version)
+        self._totals.replace(roll_up(_zone_totals(self._files.read()), *PICKUP_NAMES), version)
+
+    def apply(self, deliveries: DataFrame, zones: DataFrame) -> None:
+        """Take in those deliveries that are newer than what the mart holds of their files."""
+        version = self._totals.next_version()
+        files = self._files.read_before(version)
+        due = newer_deliveries(deliveries, files)
+        if due.isEmpty():
+            return
+        delivered = _contributions(delivered_trips(deliveries, due), zones)
+        new = cut_lineage(delivered.join(due, "source_file", "right"))
+        old = files.join(due, "source_file", "left_semi")
+        taken_back = _zone_totals(old).withColumns({total: -F.col(total) for total in TOTALS})
+        changes = _zone_totals(new).unionByName(taken_back).withColumn("touched", F.lit(True))
+        updated = (
+            changes.unionByName(self._totals.read(), allowMissingColumns=True)
+            .groupBy(*PICKUP_NAMES)
+            .agg(*summed_totals(), F.bool_or("touched").alias("touched"))
+            .where("touched")
+            .drop("touched")
+        )
+        self._files.commit(new, version)
+        self._totals.commit(updated, version, deleted=F.col("total_trips") == 0)
+
+    def read(self) -> DataFrame:
+        """The mart as it stands."""
+        return ZONE_MART.from_totals(self._totals.read())
+
+
+def _contributions(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """One row per source file, with its totals in a list of at most one entry per zone."""
+    return (
+        total_by(silver_trips(trips, zones), "source_file", *PICKUP_NAMES)
+        .groupBy("source_file")
+        .agg(F.collect_list(F.struct(*PICKUP_NAMES, *TOTALS)).alias("zones"))
+    )
+
+
+def _zone_totals(contributions: DataFrame) -> DataFrame:
+    return contributions.select(F.inline("zones"))
