@@ -1,0 +1,64 @@
+"""What is known about a trip from its start time, route and distance, as model input."""
+
+from pyspark.ml.feature import FeatureHasher
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from farelake.functions.clock import HOURS_PER_DAY, SATURDAY, iso_weekday
+from farelake.operators.joins import broadcast_if_small
+from farelake.schema import PICKUP, ROUTE
+
+TRIP_INPUTS = (PICKUP, *ROUTE, "trip_distance")
+
+_SHORTEST_MILES = 0.1
+_LONGEST_MILES = 60.0
+_BANDS_PER_DOUBLING = 2
+_FEATURE_SLOTS = 2**14
+
+_AREAS = ("pickup_area", "dropoff_area")
+_CELL = (*ROUTE, "day_part", "distance_band")
+
+
+def describe_trips(trips: DataFrame) -> DataFrame:
+    """Add the hour of a weekday or weekend, and the distance on a logarithmic scale."""
+    miles = F.least(F.greatest("trip_distance", F.lit(_SHORTEST_MILES)), F.lit(_LONGEST_MILES))
+    weekend = (iso_weekday(PICKUP) >= SATURDAY).cast("int")
+    return trips.withColumns(
+        {
+            "day_part": weekend * HOURS_PER_DAY + F.hour(PICKUP),
+            "log_miles": F.log2(miles),
+            "distance_band": F.floor(F.log2(miles) * _BANDS_PER_DOUBLING),
+        }
+    )
+
+
+def training_cells(trips: DataFrame, *outcomes: Column) -> DataFrame:
+    """Group trips that look alike to a model, with their number as ``weight``.
+
+    Zones, hours and distance bands limit the number of cells, so training iterates over a table
+    that stops growing with the trips.
+    """
+    return (
+        describe_trips(trips)
+        .groupBy(*_CELL)
+        .agg(F.avg("log_miles").alias("log_miles"), F.count("*").alias("weight"), *outcomes)
+    )
+
+
+def with_features(described: DataFrame, zones: DataFrame) -> DataFrame:
+    """Add the ``features`` vector to described trips or to cells.
+
+    A zone enters both by its id and by its borough and licence area. One that training never saw
+    is therefore treated like its area.
+    """
+    area = F.concat_ws("/", "borough", "service_zone")
+    for end, name in zip(ROUTE, _AREAS):
+        lookup = zones.select(F.col("locationid").alias(end), area.alias(name))
+        described = described.join(broadcast_if_small(lookup), end, "left")
+    hasher = FeatureHasher(
+        numFeatures=_FEATURE_SLOTS,
+        inputCols=[*_CELL, *_AREAS, "area_pair", "log_miles"],
+        categoricalCols=list(_CELL),
+        outputCol="features",
+    )
+    return hasher.transform(described.withColumn("area_pair", F.concat_ws(">", *_AREAS)))
