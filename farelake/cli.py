@@ -1,0 +1,269 @@
+"""The command line: one subcommand per job. Paths may be on any storage that Spark can reach."""
+
+import inspect
+import json
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from farelake.jobs import bronze, compaction, gold, merge, reload, silver
+from farelake.jobs.quarantine import run_quarantine
+from farelake.jobs.recompress import recompress_folder
+from farelake.jobs.word_count import run_word_count
+from farelake.jobs.zone_lookup import ZoneLookup, load_zone_edition
+from farelake.jobs.zone_mart import IncrementalZoneMart
+from farelake.operators import paging, views
+from farelake.operators.marts import HOURLY_MART, MARTS, PAYMENT_MART, ZONE_MART
+from farelake.plans.catalogue import library_queries
+from farelake.plans.inputs import REPORTING_YEAR
+from farelake.session import build_session
+from farelake.sources.databases import CatalogDatabase, JdbcDatabase, TableStore
+from farelake.sources.datasets import read_dataset, write_dataset
+from farelake.sources.files import require_outside
+from farelake.sources.zone_files import read_numbered_lines, read_zone_csv
+from farelake.streaming import daily_close, layers, records, spells, windows
+from farelake.streaming.inbox import await_all, read_trip_stream
+
+Command = Callable[[SparkSession, Namespace], None]
+
+_MARTS = {mart.name: mart for mart in MARTS}
+_VIEWS = {
+    "demand_curve": (HOURLY_MART, views.demand_curve),
+    "payment_mix": (PAYMENT_MART, views.payment_mix),
+    "top_zones_report": (ZONE_MART, views.top_zones_report),
+    "fare_profile": (HOURLY_MART, views.fare_profile),
+}
+_STREAMS = {
+    "bronze": layers.stream_bronze,
+    "silver": layers.stream_silver,
+    "marts": layers.stream_marts,
+    "zone-hours": windows.stream_zone_hours,
+    "borough-demand": windows.stream_borough_demand,
+    "surge-alerts": windows.stream_surge_alerts,
+    "busy-spells": spells.stream_busy_spells,
+    "daily-close": daily_close.stream_daily_close,
+    "distinct-records": records.stream_distinct_records,
+    "reversals": records.stream_reversal_matches,
+}
+
+_ARGUMENTS = {
+    "--source": dict(required=True, help="folder of source files"),
+    "--root": dict(required=True, help="folder that holds the layers"),
+    "--output": dict(required=True, help="folder to write to"),
+    "--trips": dict(required=True, help="pattern of the trip files"),
+    "--zones": dict(required=True, help="the zone CSV"),
+    "--deliveries": dict(required=True, help="Parquet trips with delivered_at"),
+    "--revisions": dict(required=True, help="Parquet revisions of the zones"),
+    "--database": dict(default="silver", help="silver database (default: silver)"),
+    "--target": dict(default="gold", help="database or JDBC URL of the marts (default: gold)"),
+    "--run-id": dict(help="name of this run; give it again to resume the run"),
+    "--tasks": dict(type=int, help="deal the trips evenly over this many writers"),
+    "--cache": dict(action="store_true", help="cache the trips between preview and write"),
+    "--file-bytes": dict(type=int, default=compaction.TARGET_FILE_BYTES, help="file size to aim at"),
+    "--start": dict(action="store_true", help="first rebuild it from bronze"),
+    "--skip": dict(type=int, default=0, help="rows to pass over"),
+    "--limit": dict(type=int, default=paging.DEFAULT_PAGE_SIZE, help="rows; negative for all"),
+    "--every": dict(help="keep running and look for files this often, as in '1 minute'"),
+    "--files-per-batch": dict(type=int, help="most files in one batch"),
+    "--year": dict(type=int, default=REPORTING_YEAR, help="reporting year of daily-close"),
+    "--tables": dict(required=True, help="folder of <name>.parquet tables"),
+    "--save": dict(help="write the result to this folder instead of showing its first rows"),
+    "--set": dict(action="append", default=[], metavar="NAME=VALUE", help="a query parameter"),
+    "mart": dict(choices=_MARTS),
+    "view": dict(choices=_VIEWS),
+    "stream": dict(choices=_STREAMS),
+    "query": dict(choices=library_queries(), metavar="query", help="see the command 'queries'"),
+}
+
+_COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
+
+
+def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = (command, arguments)
+        return command
+
+    return register
+
+
+@_command("recompress", "--source")
+def _recompress(spark: SparkSession, args: Namespace) -> None:
+    """Write a Snappy copy beside each Parquet source."""
+    print("\n".join(recompress_folder(spark, args.source)))
+
+
+@_command("bronze", "--trips", "--zones", "--root", "--tasks", "--cache")
+def _bronze(spark: SparkSession, args: Namespace) -> None:
+    """Land the trip files by day, and the zone CSV as Parquet."""
+    bronze.run_bronze(spark, args.trips, args.zones, args.root, args.tasks, args.cache)
+
+
+@_command("silver", "--root", "--database")
+def _silver(spark: SparkSession, args: Namespace) -> None:
+    """Clean and enrich the landed trips into three tables."""
+    silver.run_silver(args.root, _database(spark, args))
+
+
+@_command("gold", "--root", "--database", "--target")
+def _gold(spark: SparkSession, args: Namespace) -> None:
+    """Build and publish the three marts."""
+    gold.run_gold(_database(spark, args), _target(spark, args))
+
+
+@_command("reload", "--source", "--root", "--database", "--target", "--run-id")
+def _reload(spark: SparkSession, args: Namespace) -> None:
+    """Run every layer from the source folder and reconcile them."""
+    lake = reload.Lake(args.root, _database(spark, args), _target(spark, args))
+    _show(reload.run_all_layers(args.source, lake, args.run_id))
+
+
+@_command("merge", "--deliveries", "--root", "--database")
+def _merge(spark: SparkSession, args: Namespace) -> None:
+    """Take late and corrected files into bronze and the dated silver tables."""
+    deliveries, zones = read_dataset(spark, args.deliveries), bronze.landed_zones(spark, args.root)
+    landed = merge.merge_into_bronze(deliveries, args.root)
+    refined = merge.refresh_silver(deliveries, zones, _database(spark, args))
+    print(f"Rewrote {len(landed)} days of bronze and {len(refined)} days of silver")
+
+
+@_command("compact", "--root", "--file-bytes")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of the landed trips."""
+    print(f"Compacted {len(compaction.compact_bronze(spark, args.root, args.file_bytes))} days")
+
+
+@_command("quarantine", "--root", "--output")
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Split the landed trips into accepted and rejected ones."""
+    trips, zones = bronze.landed_trips(spark, args.root), bronze.landed_zones(spark, args.root)
+    run_quarantine(trips, zones, args.output)
+
+
+@_command("load-zones", "--zones", "--output")
+def _load_zones(spark: SparkSession, args: Namespace) -> None:
+    """Load a new edition of the zone CSV, setting bad lines aside."""
+    verdicts = load_zone_edition(read_numbered_lines(spark, args.zones), args.output)
+    _show(verdicts.groupBy("status").count())
+
+
+@_command("revise-zones", "--revisions", "--root", "--start")
+def _revise_zones(spark: SparkSession, args: Namespace) -> None:
+    """Apply revisions to the lookup in <root>/zone_lookup."""
+    lookup = ZoneLookup(spark, f"{args.root}/zone_lookup")
+    if args.start:
+        lookup.start(bronze.landed_zones(spark, args.root))
+    lookup.apply(read_dataset(spark, args.revisions))
+
+
+@_command("update-zone-mart", "--deliveries", "--root", "--target", "--start")
+def _update_zone_mart(spark: SparkSession, args: Namespace) -> None:
+    """Apply deliveries to the running totals in <root>/zone_mart, and publish the mart."""
+    mart = IncrementalZoneMart(spark, f"{args.root}/zone_mart")
+    zones = bronze.landed_zones(spark, args.root)
+    if args.start:
+        mart.start(bronze.landed_trips(spark, args.root), zones)
+    mart.apply(read_dataset(spark, args.deliveries), zones)
+    _target(spark, args).write(ZONE_MART.table, mart.read())
+
+
+@_command("page", "mart", "--root", "--target", "--skip", "--limit")
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Print one page of a published mart as JSON."""
+    mart = _MARTS[args.mart]
+    page = paging.mart_page(mart, _target(spark, args).read(mart.table), args.skip, args.limit)
+    print(paging.json_records(mart, page).first().body)
+
+
+@_command("view", "view", "--root", "--target")
+def _view(spark: SparkSession, args: Namespace) -> None:
+    """Show a dashboard view of the published marts."""
+    mart, view = _VIEWS[args.view]
+    _show(views.with_display_labels(view(_target(spark, args).read(mart.table))))
+
+
+@_command(
+    "stream",
+    *("stream", "--source", "--zones", "--root", "--target"),
+    *("--every", "--files-per-batch", "--year"),
+)
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job over arriving files, into <root>/streams/<name>."""
+    job, folder = _STREAMS[args.stream], f"{args.root}/streams/{args.stream}"
+    offered = {
+        "trips": lambda: read_trip_stream(spark, args.source, args.files_per_batch),
+        "zones": lambda: read_zone_csv(spark, args.zones),
+        "target": lambda: _target(spark, args),
+        "path": lambda: f"{folder}/output",
+        "quarantine": lambda: f"{folder}/quarantine",
+        "checkpoint": lambda: f"{folder}/checkpoint",
+        "year": lambda: args.year,
+        "every": lambda: args.every,
+    }
+    wanted = inspect.signature(job).parameters
+    await_all(job(**{name: make() for name, make in offered.items() if name in wanted}))
+
+
+@_command("word-count", "--source", "--output")
+def _word_count(spark: SparkSession, args: Namespace) -> None:
+    """Count the words in a folder of text."""
+    run_word_count(spark, args.source, args.output)
+
+
+@_command("query", "query", "--tables", "--set", "--save")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query over a folder of tables."""
+    parameters = {name: _value(text) for name, text in (pair.split("=", 1) for pair in args.set)}
+    if args.save:
+        require_outside(spark, args.tables, args.save)
+    result = library_queries()[args.query](spark, args.tables, **parameters)
+    if args.save:
+        write_dataset(result, args.save)
+    else:
+        _show(result)
+
+
+def build_parser() -> ArgumentParser:
+    """The parser of all commands."""
+    parser = ArgumentParser(prog="farelake", description=__doc__)
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    commands.add_parser("queries", help="List the named queries.")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = build_parser().parse_args(argv)
+    if args.command == "queries":
+        for name, query in library_queries().items():
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+        return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("farelake").setLevel(logging.INFO)
+    command, _ = _COMMANDS[args.command]
+    command(build_session(f"farelake {args.command}", args.master), args)
+
+
+def _database(spark: SparkSession, args: Namespace) -> CatalogDatabase:
+    return CatalogDatabase(spark, args.database, f"{args.root}/{args.database}")
+
+
+def _target(spark: SparkSession, args: Namespace) -> TableStore:
+    if args.target.startswith("jdbc:"):
+        return JdbcDatabase(spark, args.target)
+    return CatalogDatabase(spark, args.target, f"{args.root}/{args.target}")
+
+
+def _value(text: str) -> date | int | float:
+    return date.fromisoformat(text) if text.count("-") == 2 else json.loads(text)
+
+
+def _show(rows: DataFrame) -> None:
+    rows.show(50, truncate=False)

@@ -50,6 +50,17 @@ def on_changes(
     return _start(rows.sparkSession, writer, checkpoint, every)
 
 
+def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
+    running = [started] if isinstance(started, StreamingQuery) else list(started)
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def _start(
     spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
 ) -> StreamingQuery:
