@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.enrich import silver_trips
-from farelake.session import run_together
-from farelake.sources.datasets import replacing_writer
-from farelake.sources.files import literal_path, read_note, write_note
-from farelake.streaming.inbox import on_changes
+from farelake.session import persisted
+from farelake.sources.files import read_note, write_note
+from farelake.streaming.inbox import on_changes, read_batches, write_batch
 
 GRACE_DAYS = 2
 
@@ -30,7 +29,7 @@ def stream_daily_close(
 
     The mark is the latest pickup date of all earlier batches. A day is closed once ``grace_days``
     whole days lie between it and the mark. Only the reporting year moves the mark, so a wrong
-    clock closes nothing. Each batch writes folders of its own, which a retry replaces.
+    clock closes nothing.
     """
     spark = trips.sparkSession
 
@@ -41,14 +40,10 @@ def stream_daily_close(
         counts = batch.groupBy(*_DAY).agg(
             F.count_if(~is_late).alias("nb_courses"), F.count_if(is_late).alias("late_trips")
         )
-        latest, _, _ = run_together(
-            spark,
-            [
-                lambda: batch.agg(F.max("pickup_date")).first()[0],
-                lambda: replacing_writer(counts).save(f"{path}/counts/batch={batch_id}"),
-                lambda: replacing_writer(batch.where(is_late)).save(f"{path}/late/batch={batch_id}"),
-            ],
-        )
+        with persisted(counts):
+            write_batch(counts, batch_id, f"{path}/counts")
+            (latest,) = counts.agg(F.max("pickup_date")).first()
+        write_batch(batch.where(is_late), batch_id, f"{path}/late")
         next_mark = max(mark, latest or mark)
         write_note(spark, f"{checkpoint}/marks/{batch_id + 1}.json", next_mark.isoformat())
 
@@ -59,7 +54,7 @@ def stream_daily_close(
 def read_daily_close(spark: SparkSession, path: str) -> DataFrame:
     """Per day and borough, the trips counted in time and those that came too late."""
     return (
-        spark.read.parquet(literal_path(f"{path}/counts"))
+        read_batches(spark, f"{path}/counts")
         .groupBy(*_DAY)
         .agg(F.sum("nb_courses").alias("nb_courses"), F.sum("late_trips").alias("late_trips"))
     )
@@ -67,4 +62,4 @@ def read_daily_close(spark: SparkSession, path: str) -> DataFrame:
 
 def read_late_trips(spark: SparkSession, path: str) -> DataFrame:
     """The trips that were set aside, each with the ``batch`` that brought it."""
-    return spark.read.parquet(literal_path(f"{path}/late"))
+    return read_batches(spark, f"{path}/late")

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.schema import TRIP_SCHEMA
-from farelake.sources.datasets import distribute, note_layout
+from farelake.sources.datasets import note_layout, rebalanced, replacing_writer
+from farelake.sources.files import literal_path
+from farelake.sources.trip_files import EXTENSION
 
 # State outlives any watermark here, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
@@ -27,7 +29,9 @@ def read_trip_stream(
     spark: SparkSession, inbox: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The trips of every Parquet file that appears under ``inbox``, by the declared schema."""
-    reader = spark.readStream.schema(TRIP_SCHEMA).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(TRIP_SCHEMA).options(
+        recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}"
+    )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.parquet(inbox)
@@ -38,7 +42,7 @@ def append_files(
 ) -> StreamingQuery:
     """Append a stream to a Parquet folder, each row exactly once."""
     note_layout(rows, path, partition_by)
-    writer = distribute(rows, partition_by).writeStream.format("parquet").option("path", path)
+    writer = rebalanced(rows, partition_by).writeStream.format("parquet").option("path", path)
     return _start(rows.sparkSession, writer.partitionBy(*partition_by), checkpoint, every)
 
 
@@ -50,6 +54,16 @@ def on_changes(
     return _start(rows.sparkSession, writer, checkpoint, every)
 
 
+def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
+    """Add a batch's rows to ``path`` in a folder of their own, which a retry replaces."""
+    replacing_writer(rows).save(f"{path}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """All rows that ``write_batch`` added, each with the ``batch`` that brought it."""
+    return spark.read.parquet(literal_path(path))
+
+
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait until a job's queries have ended. If one fails, stop the others and raise its error."""
     running = [started] if isinstance(started, StreamingQuery) else list(started)

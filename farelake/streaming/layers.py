@@ -69,6 +69,7 @@ def stream_marts(
     def upsert(changed: DataFrame, batch_id: int) -> None:
         totals.commit(changed, batch_id)
         rows = totals.read()
-        publish_marts({m: m.from_totals(rows.where(F.col("mart") == m.name)) for m in MARTS}, target)
+        marts = {mart: mart.from_totals(rows.where(F.col("mart") == mart.name)) for mart in MARTS}
+        publish_marts(marts, target)
 
     return on_changes(total_by(per_mart, *totals.keys), upsert, checkpoint, every)

@@ -4,14 +4,15 @@ A partner may come any number of batches later, so state keeps an entry per reco
 evenly by the whole key, and a batch only looks up its own keys.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType
 
-from farelake.schema import DROPOFF, PICKUP, RECORD_COLUMNS, ROUTE, TRIP_SCHEMA
+from farelake.schema import DROPOFF, PICKUP, RECORD_COLUMNS, ROUTE
 from farelake.sources.changelog import ChangeLog
-from farelake.streaming.inbox import append_files, on_changes
+from farelake.streaming.inbox import on_changes, read_batches, write_batch
 
 _SAME_TRIP = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 
@@ -19,11 +20,25 @@ _SAME_TRIP = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 def stream_distinct_records(
     trips: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each record to ``path`` in the batch that first brings it, and never again."""
-    # State compares keys byte by byte. Adding 0.0 turns -0.0 into 0.0 and changes nothing else.
-    amounts = {f.name: F.col(f.name) + 0.0 for f in TRIP_SCHEMA if f.dataType == DoubleType()}
-    records = trips.select(*RECORD_COLUMNS).withColumns(amounts).dropDuplicates()
-    return append_files(records, path, [], checkpoint, every)
+    """Append each record to ``path`` in the batch that first brings it, and never again.
+
+    A streaming ``dropDuplicates`` would send all copies of a record to one task. An aggregation
+    folds them before the shuffle. A record is new while its copies all bear the same batch time,
+    which Spark saves with its progress and repeats on a retry.
+    """
+    new_records = (
+        trips.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*RECORD_COLUMNS)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    return on_changes(new_records, partial(write_batch, path=path), checkpoint, every)
+
+
+def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
+    """The output of ``stream_distinct_records``."""
+    return read_batches(spark, path).select(*RECORD_COLUMNS)
 
 
 def reversal_table(spark: SparkSession, path: str) -> ChangeLog:
@@ -38,13 +53,13 @@ def stream_reversal_matches(
 
     Counting under one key, instead of joining two streams, keeps repeats from multiplying.
     """
-    fare = F.col("fare_amount")
+    fare, charged = F.col("fare_amount"), F.col("charged")
     matches = (
         trips.dropna(subset=_SAME_TRIP)
         .where(fare != 0)
         .select(*_SAME_TRIP, F.abs(fare).alias("fare_amount"), (fare > 0).alias("charged"))
         .groupBy(*_SAME_TRIP, "fare_amount")
-        .agg(F.count_if("charged").alias("charges"), F.count_if(~F.col("charged")).alias("reversals"))
+        .agg(F.count_if(charged).alias("charges"), F.count_if(~charged).alias("reversals"))
         .where((F.col("charges") > 0) & (F.col("reversals") > 0))
     )
     return on_changes(matches, reversal_table(trips.sparkSession, path).commit, checkpoint, every)

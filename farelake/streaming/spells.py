@@ -9,7 +9,6 @@ from farelake.functions.money import sum_cents
 from farelake.operators.quality import accepted_trips
 from farelake.operators.totals import revenue
 from farelake.schema import PICKUP
-from farelake.session import persisted
 from farelake.sources.changelog import ChangeLog
 from farelake.streaming.inbox import on_changes
 
@@ -30,17 +29,15 @@ def stream_busy_spells(
 
     Spark's session windows would need a watermark and would sort a hot zone's trips in one task.
     Here a batch is first reduced to slots of ``max_gap`` seconds, inside which no spell can break,
-    and only those pieces are merged with the stored spells near them.
+    and those pieces are merged with the stored spells. A zone has at most one of each per slot.
     """
     spells = _spell_table(trips.sparkSession, path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        with persisted(_pieces(batch, max_gap)) as pieces:
-            parts = pieces.withColumn("is_stored", F.lit(False))
-            if (stored := spells.read_before(batch_id)) is not None:
-                nearby = _near(stored, pieces, max_gap)
-                parts = parts.unionByName(nearby.withColumn("is_stored", F.lit(True)))
-            spells.commit(_changes(parts, max_gap), batch_id, deleted=F.isnull("total_trips"))
+        parts = _pieces(batch, max_gap).withColumn("is_stored", F.lit(False))
+        if (stored := spells.read_before(batch_id)) is not None:
+            parts = parts.unionByName(stored.withColumn("is_stored", F.lit(True)))
+        spells.commit(_changes(parts, max_gap), batch_id, deleted=F.isnull("total_trips"))
 
     return on_changes(accepted_trips(trips, zones), merge_batch, checkpoint, every)
 
@@ -68,20 +65,6 @@ def _pieces(trips: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
-def _near(stored: DataFrame, pieces: DataFrame, max_gap: int) -> DataFrame:
-    """The stored spells within reach of the time that a zone's pieces span on some day."""
-    reach = pieces.groupBy(F.col("pulocationid").alias("zone"), F.to_date("first_pickup")).agg(
-        (F.min("first_pickup") - seconds(max_gap)).alias("earliest"),
-        (F.max("last_pickup") + seconds(max_gap)).alias("latest"),
-    )
-    overlaps = [
-        F.col("pulocationid") == F.col("zone"),
-        F.col("last_pickup") >= F.col("earliest"),
-        F.col("first_pickup") <= F.col("latest"),
-    ]
-    return stored.join(reach, overlaps, "left_semi")
-
-
 def _changes(parts: DataFrame, max_gap: int) -> DataFrame:
     """The spells that gained trips, and without totals the stored spells that they swallowed."""
     in_order = Window.partitionBy("pulocationid").orderBy("first_pickup")
@@ -102,8 +85,8 @@ def _changes(parts: DataFrame, max_gap: int) -> DataFrame:
     return (
         parts.withColumn("breaks", breaks)
         .withColumn("spell_no", F.count_if("breaks").over(in_order))
-        .select("pulocationid", entries.alias("entries"), F.every("is_stored").over(spell).alias("same"))
-        .where(~F.col("same"))
+        .withColumns({"entries": entries, "unchanged": F.every("is_stored").over(spell)})
+        .where(~F.col("unchanged"))
         .select("pulocationid", F.inline("entries"))
         .groupBy(*_SPELL)
         .agg(F.sum("total_trips").alias("total_trips"), F.sum("fare_cents").alias("fare_cents"))

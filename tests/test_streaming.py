@@ -11,7 +11,7 @@ from farelake.schema import DATE_PARTS, DROPOFF, PICKUP, ROUTE
 from farelake.sources.datasets import read_dataset
 from farelake.sources.partitions import PartitionedDataset
 from farelake.streaming import daily_close, layers, records, spells, windows
-from farelake.streaming.inbox import await_all, read_trip_stream
+from farelake.streaming.inbox import await_all, read_batches, read_trip_stream
 from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import ZONE_NAMES, as_tuples, is_clean, trip
@@ -129,7 +129,10 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, zones, feed):
 
 def test_each_record_passes_once(spark, feed):
     feed.send_all(records.stream_distinct_records, feed.output, batches=[*BATCHES, TRIPS])
-    assert_same_rows(read_dataset(spark, feed.output), {row[1:] for row in as_tuples(SENT)})
+    passed = records.read_distinct_records(spark, feed.output)
+    assert_same_rows(passed, {row[1:] for row in as_tuples(SENT)})
+    first_batch = read_batches(spark, feed.output).where("batch = 0").drop("batch")
+    assert_same_rows(first_batch, {row[1:] for row in as_tuples(BATCHES[0])})
 
 
 def test_reversals_meet_their_charges_in_either_order(spark, feed):
@@ -159,7 +162,7 @@ def test_spells_do_not_depend_on_batching(spark, zones, feed, max_gap):
 
 
 def test_a_late_trip_joins_two_spells_across_midnight(spark, zones, feed):
-    first, bridge, last = (datetime(2024, 3, 31, 23, 50) + timedelta(minutes=n) for n in (0, 10, 20))
+    first, bridge, last = (datetime(2024, 4, 1) + timedelta(minutes=n) for n in (-10, 0, 10))
     steps = [
         ([trip(first), trip(last)], [(2, first, first, 1, 10.0), (2, last, last, 1, 10.0)]),
         ([trip(bridge)], [(2, first, last, 3, 30.0)]),
