@@ -20,7 +20,13 @@ from farelake.operators.marts import HOURLY_MART, MARTS, PAYMENT_MART, ZONE_MART
 from farelake.plans.catalogue import library_queries
 from farelake.plans.inputs import REPORTING_YEAR
 from farelake.session import build_session
-from farelake.sources.databases import CatalogDatabase, JdbcDatabase, TableStore
+from farelake.sources.databases import (
+    JDBC,
+    SQLITE,
+    CatalogDatabase,
+    TableStore,
+    relational_database,
+)
 from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.files import require_outside
 from farelake.sources.zone_files import read_numbered_lines, read_zone_csv
@@ -166,7 +172,7 @@ def _update_zone_mart(spark: SparkSession, args: Namespace) -> None:
     if args.start:
         mart.start(bronze.landed_trips(spark, args.root), zones)
     mart.apply(read_dataset(spark, args.deliveries), zones)
-    _target(spark, args).write(ZONE_MART.table, mart.read())
+    gold.publish_marts({ZONE_MART: mart.read()}, _target(spark, args))
 
 
 @_command("page", "mart", "--root", "--target", "--skip", "--limit")
@@ -256,8 +262,8 @@ def _database(spark: SparkSession, args: Namespace) -> CatalogDatabase:
 
 
 def _target(spark: SparkSession, args: Namespace) -> TableStore:
-    if args.target.startswith("jdbc:"):
-        return JdbcDatabase(spark, args.target)
+    if args.target.startswith((JDBC, SQLITE)):
+        return relational_database(spark, args.target)
     return CatalogDatabase(spark, args.target, f"{args.root}/{args.target}")
 
 

@@ -1,13 +1,15 @@
 """Merge the small files of the landed trips into few per day, without changing a row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.jobs.bronze import RAW_TRIPS
 from farelake.operators.joins import join_null_safe, measured
 from farelake.schema import DATE_PARTS
 from farelake.sources.files import literal_path
-from farelake.sources.partitions import FILE_SLOT, PartitionedDataset
+from farelake.sources.partitions import PartitionedDataset
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -17,26 +19,30 @@ def compact_bronze(
 ) -> set[str]:
     """Rewrite the days that have more files than their size calls for; return those partitions.
 
-    The choice is made from the file listing alone. A large day is dealt out over as many tasks as
-    it gets files, by each row's position, so that even identical rows spread.
+    The choice is made from the file listing alone. Every new file is a task of its own. A large
+    day's rows are dealt over its files by their position, so that even identical rows spread.
     """
     trips = PartitionedDataset(spark, f"{root}/{RAW_TRIPS}")
+    files_so_far = F.sum("wanted_files").over(Window.orderBy(*DATE_PARTS))
     fragmented = measured(
         files_per_day(spark, root)
         .withColumn("wanted_files", F.ceil(F.col("bytes") / target_file_bytes))
         .where(F.col("files") > F.col("wanted_files"))
-        .select(*DATE_PARTS, "wanted_files")
+        .select(*DATE_PARTS, "wanted_files", files_so_far.alias("files_so_far"))
     )
+
+    def one_task_per_file(rows: DataFrame, day: Sequence[str]) -> DataFrame:
+        position = F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        file_number = F.col("files_so_far") - 1 - F.pmod("position", "wanted_files")
+        (file_count,) = fragmented.agg(F.max("files_so_far")).first()
+        return (
+            join_null_safe(rows.withColumn("position", position), fragmented, day)
+            .repartitionById(file_count, file_number.cast("int"))
+            .select(*rows.columns)
+        )
+
     days = trips.partitions_of(fragmented)
-    positioned = (
-        trips.read()
-        .where(trips.partition_name().isin(days))
-        .withColumn(FILE_SLOT, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    )
-    slotted = join_null_safe(positioned, fragmented, DATE_PARTS).withColumn(
-        FILE_SLOT, F.pmod(FILE_SLOT, "wanted_files")
-    )
-    trips.rewrite(days, slotted.drop("wanted_files"))
+    trips.rewrite(days, trips.read().where(trips.partition_name().isin(days)), one_task_per_file)
     return days
 
 

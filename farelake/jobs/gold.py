@@ -1,7 +1,7 @@
 """Gold: build the three marts and publish them to a catalog or a relational database."""
 
 from collections.abc import Mapping
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from farelake.functions.money import cents, dollars
 from farelake.jobs.silver import TRIPS_CLEANED
 from farelake.operators.marts import MART_KEYS, MARTS, Mart
 from farelake.operators.totals import roll_up, total_by
-from farelake.session import cut_lineage, run_together
+from farelake.session import cut_lineage
 from farelake.sources.databases import CatalogDatabase, TableStore
 
 
@@ -29,9 +29,8 @@ def build_marts(silver: DataFrame) -> dict[Mart, DataFrame]:
 
 
 def publish_marts(marts: Mapping[Mart, DataFrame], target: TableStore) -> None:
-    """Replace each mart's table. The tables change one by one, not in one transaction."""
-    writes = [partial(target.write, mart.table, rows) for mart, rows in marts.items()]
-    run_together(target.spark, writes, target.concurrent_writes)
+    """Replace each mart's table. Rows go in in the mart's order, for readers that do not sort."""
+    target.replace_tables({mart.table: mart.in_order(rows) for mart, rows in marts.items()})
 
 
 def published_marts(store: TableStore) -> dict[Mart, DataFrame]:

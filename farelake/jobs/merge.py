@@ -17,6 +17,7 @@ from farelake.operators.joins import split_by_keys
 from farelake.operators.summaries import daily_borough_trips
 from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
+from farelake.sources.datasets import spread_partitions
 from farelake.sources.files import exists, literal_path
 from farelake.sources.partitions import PartitionedDataset
 
@@ -52,7 +53,7 @@ def refresh_silver(deliveries: DataFrame, zones: DataFrame, database: CatalogDat
     if merge is None:
         return set()
     # The counts go first: once the old trips are gone, nothing tells which days held them.
-    daily.rewrite(merge.days, daily_borough_trips(merge.rows))
+    daily.rewrite(merge.days, daily_borough_trips(merge.rows), spread_partitions)
     trips.rewrite(merge.days, merge.rows)
     run_together(
         spark,

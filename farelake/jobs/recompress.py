@@ -1,17 +1,27 @@
 """Give every Parquet source a Snappy copy beside it, for readers that lack its codec."""
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.money import sum_cents
 from farelake.session import run_together
+from farelake.sources.fan_out import write_folders
 from farelake.sources.files import list_names, literal_path, require_outside
 from farelake.sources.footers import file_footers
-from farelake.sources.trip_files import COPY_MARKER, EXTENSION, entry_name, original_name
+from farelake.sources.trip_files import (
+    COPY_MARKER,
+    EXTENSION,
+    copy_name,
+    entry_name,
+    original_name,
+)
 
-MAX_CONCURRENT_COPIES = 256
+CODEC = "snappy"
 
 
 def unconverted_names(spark: SparkSession, folder: str, marker: str = COPY_MARKER) -> list[str]:
@@ -23,9 +33,7 @@ def unconverted_names(spark: SparkSession, folder: str, marker: str = COPY_MARKE
     ]
 
 
-def recompress_parquet(
-    spark: SparkSession, source: str, target: str, codec: str = "snappy"
-) -> None:
+def recompress_parquet(spark: SparkSession, source: str, target: str, codec: str = CODEC) -> None:
     """Replace ``target`` by the rows of ``source`` in another codec, without a shuffle."""
     require_outside(spark, source, target)
     require_outside(spark, target, source)
@@ -36,46 +44,71 @@ def recompress_parquet(
 def recompress_folder(spark: SparkSession, folder: str) -> list[str]:
     """Write or replace the copy of each source in the folder, and return the copies' names.
 
-    Every source is a Spark job of its own, so that it keeps its own schema and a large one is
-    split over many tasks. The jobs run side by side.
+    All sources of one layout are converted by one job, without a shuffle. So every copy keeps the
+    schema of its source, a large source is split over many tasks, and many small ones share one.
     """
-    copies = {
-        name: name.removesuffix(EXTENSION) + COPY_MARKER + EXTENSION
-        for name in unconverted_names(spark, folder)
-    }
-    conversions = (
-        partial(recompress_parquet, spark, f"{folder}/{name}", f"{folder}/{copy}")
-        for name, copy in copies.items()
-    )
-    at_once = min(2 * spark.sparkContext.defaultParallelism, MAX_CONCURRENT_COPIES)
-    run_together(spark, conversions, at_once)
-    return list(copies.values())
+    names = unconverted_names(spark, folder)
+    groups = _group_by_layout(spark, folder, names) if names else []
+    run_together(spark, [partial(_convert, spark, folder, group) for group in groups])
+    return [copy_name(name) for name in names]
 
 
 def describe_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Each copy in the folder with the codec that its files declare, its rows and its fares."""
-    pattern = f"{literal_path(folder)}/*{COPY_MARKER}{EXTENSION}"
-    declared = (
-        file_footers(spark, pattern)
-        .groupBy(entry_name(F.col("path")).alias("copy_name"))
-        .agg(
-            F.array_join(F.sort_array(F.collect_set("codec")), ",").alias("codec"),
-            F.sum("row_count").alias("row_count"),
-        )
-    )
+    copies = [
+        literal_path(f"{folder}/{name}")
+        for name in list_names(spark, folder)
+        if name.endswith(COPY_MARKER + EXTENSION)
+    ]
     decoded_path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
     fares = (
         spark.read.schema("fare_amount double")
-        .parquet(pattern)
+        .parquet(*copies)
         .groupBy(F.col("_metadata.file_path").alias("uri"))
         .agg(sum_cents("fare_amount").alias("fare_cents"))
-        .groupBy(entry_name(decoded_path).alias("copy_name"))
-        .agg(F.sum("fare_cents").alias("fare_cents"))
+        .select(decoded_path.alias("path"), "fare_cents")
+    )
+    name = entry_name(F.col("path"))
+    return (
+        file_footers(spark, copies)
+        .unionByName(fares, allowMissingColumns=True)
+        .groupBy(original_name(name).alias("source_file"), name.alias("copy_name"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_set("codec")), ",").alias("codec"),
+            F.sum("row_count").alias("row_count"),
+            F.coalesce(F.sum("fare_cents"), F.lit(0)).alias("fare_cents"),
+        )
     )
-    return declared.join(fares, "copy_name", "left").select(
-        original_name(F.col("copy_name")).alias("source_file"),
-        "copy_name",
-        "codec",
-        "row_count",
-        F.coalesce("fare_cents", F.lit(0)).alias("fare_cents"),
+
+
+def _group_by_layout(spark: SparkSession, folder: str, names: Sequence[str]) -> list[list[str]]:
+    """The sources that can share a job.
+
+    A shared job tells rows apart by the URI of their file. A source stands alone if it has no
+    rows, if its own files differ in layout, or if a URI spells its name differently.
+    """
+    layouts = dict(
+        file_footers(spark, [literal_path(f"{folder}/{name}") for name in names])
+        .groupBy(entry_name(F.col("path")).alias("name"))
+        .agg(
+            F.min("layout").alias("layout"),
+            F.max("layout").alias("other_layout"),
+            F.sum("row_count").alias("row_count"),
+        )
+        .where("layout = other_layout AND row_count > 0")
+        .select("name", "layout")
+        .collect()
     )
+    groups = defaultdict(list)
+    for name in names:
+        groups[layouts.get(name, name) if quote(name) == name else name].append(name)
+    return list(groups.values())
+
+
+def _convert(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
+    if len(names) == 1:
+        recompress_parquet(spark, f"{folder}/{names[0]}", f"{folder}/{copy_name(names[0])}")
+        return
+    rows = spark.read.parquet(*(literal_path(f"{folder}/{name}") for name in names))
+    source = entry_name(F.col("_metadata.file_path"))
+    write_folders(rows, source, folder, {name: copy_name(name) for name in names}, CODEC)

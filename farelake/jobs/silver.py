@@ -7,6 +7,7 @@ from farelake.operators.enrich import silver_trips
 from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
+from farelake.sources.datasets import spread_partitions
 
 TRIPS_CLEANED = "trips_cleaned"
 ZONE_HOUR_RANKS = "revenue_par_zone_heure"
@@ -42,9 +43,10 @@ def write_trips_cleaned(silver: DataFrame, database: CatalogDatabase) -> None:
 
 def write_zone_hour_ranks(silver: DataFrame, database: CatalogDatabase) -> None:
     """Replace the table that ranks each zone's hours by mean fare."""
-    database.write(ZONE_HOUR_RANKS, rank_hours_in_zone(zone_hour_fare(silver)), ["pickup_zone"])
+    ranks = rank_hours_in_zone(zone_hour_fare(silver))
+    database.write(ZONE_HOUR_RANKS, ranks, ["pickup_zone"], spread_partitions)
 
 
 def write_daily_counts(silver: DataFrame, database: CatalogDatabase) -> None:
     """Replace the table of trips per day and borough."""
-    database.write(DAILY_COUNTS, daily_borough_trips(silver), ["pickup_date"])
+    database.write(DAILY_COUNTS, daily_borough_trips(silver), ["pickup_date"], spread_partitions)

@@ -50,6 +50,7 @@ def split_by_keys(
     (column,) = keys.columns
     listed = [row[column] for row in keys.take(max_pushed_keys + 1)]
     if len(listed) > max_pushed_keys:
-        return rows.join(keys, column, "left_semi"), rows.join(keys, column, "left_anti")
+        keys, matches = keys.toDF("_key"), F.col(column) == F.col("_key")
+        return rows.join(keys, matches, "left_semi"), rows.join(keys, matches, "left_anti")
     is_listed = F.col(column).isin(listed)
     return rows.where(is_listed), rows.where(~F.coalesce(is_listed, F.lit(False)))

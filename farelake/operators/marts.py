@@ -48,8 +48,8 @@ class Mart:
         return self.from_totals(total_by(silver, *self.keys))
 
     def in_order(self, rows: DataFrame) -> DataFrame:
-        """The mart's rows, sorted."""
-        return rows.orderBy(*self.order())
+        """The mart's rows, sorted. They are too few to be worth sampling and a range shuffle."""
+        return rows.repartition(1).orderBy(*self.order())
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counting from 1 in the mart's order."""

@@ -18,7 +18,7 @@ from farelake.plans.inputs import (
 )
 from farelake.plans.serving import STACKED_MARTS_SQL
 from farelake.session import scratch_folder
-from farelake.sources.databases import JdbcDatabase
+from farelake.sources.databases import relational_database
 from farelake.sources.datasets import read_dataset
 
 REFINE_SILVER_SQL = f"{WITH_CLEAN_SQL} SELECT * FROM silver"
@@ -72,13 +72,15 @@ EXPORT_MARTS_TO_DATABASE_SQL = f"""
 """
 
 
-def export_marts_to_database(spark: SparkSession, data_dir: str, url: str = "") -> DataFrame:
-    """Load the marts into the database at a JDBC ``url``, and sum up what it then holds.
+def export_marts_to_database(
+    spark: SparkSession, data_dir: str, address: str = "sqlite::memory:"
+) -> DataFrame:
+    """Load the marts into a relational database, and sum up what it then holds.
 
-    The load is repeated, to show that the database lets existing tables be replaced. Without an
-    address, an in-memory Derby database is used, which only a local session's tasks can reach.
+    The ``address`` is a JDBC URL or ``sqlite:<file>``. The load is repeated, to show that the
+    database lets existing tables be replaced.
     """
-    database = JdbcDatabase(spark, url or f"jdbc:derby:memory:marts{uuid.uuid4().hex};create=true")
+    database = relational_database(spark, address)
     marts = gold.build_marts(read_silver(spark, data_dir))
     gold.publish_marts(marts, database)
     gold.publish_marts(marts, database)

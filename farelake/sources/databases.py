@@ -1,27 +1,51 @@
-"""Places that hold tables by name: a database of Spark's catalog, or one reached over JDBC."""
+"""Places that hold tables by name: Spark's catalog, a database server, or a SQLite file."""
 
+import sqlite3
+import weakref
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import Protocol
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from farelake.sources.datasets import note_layout, read_layout, replacing_writer
+from farelake.session import run_together
+from farelake.sources.datasets import (
+    Arrangement,
+    note_layout,
+    read_layout,
+    rebalanced,
+    replacing_writer,
+)
+from farelake.sources.files import full_path
+from farelake.sources.quoting import identifier, text
+
+JDBC = "jdbc:"
+SQLITE = "sqlite:"
+MAX_EMBEDDED_ROWS = 100_000
+
+# SQLite's column type for each Spark type that a mart may have.
+_SQLITE_TYPES = {"string": "TEXT", "int": "INT", "bigint": "INTEGER", "double": "REAL"}
 
 
 class TableStore(Protocol):
     """Where marts are published."""
 
-    spark: SparkSession
-    concurrent_writes: int
-
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Replace a table, or create it."""
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace each named table, or create it."""
 
     def read(self, table: str) -> DataFrame:
         """All rows and columns of a table."""
 
 
+def relational_database(spark: SparkSession, address: str) -> TableStore:
+    """The database at a JDBC URL, at ``sqlite:<file>`` or, for a trial, at ``sqlite::memory:``."""
+    if address.startswith(SQLITE):
+        return SqliteDatabase(spark, address.removeprefix(SQLITE))
+    return JdbcDatabase(spark, address)
+
+
 class CatalogDatabase:
     """A database of Parquet tables in Spark's catalog, created if it is missing.
 
@@ -29,23 +53,33 @@ class CatalogDatabase:
     catalog does not know a table yet registers it from there, so no metastore is required.
     """
 
-    concurrent_writes = 8
-
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark, self.name = spark, name
-        placed = f" LOCATION {_text(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)}{placed}")
+        # The catalog would resolve a relative path against its warehouse, unlike the readers.
+        location = location and full_path(spark, location)
+        placed = f" LOCATION {text(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{placed}")
         self.location = location or unquote(spark.catalog.getDatabase(name).locationUri)
 
     def path(self, table: str) -> str:
         """The folder of a table's files."""
         return f"{self.location}/{table}"
 
-    def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        arrange: Arrangement = rebalanced,
+    ) -> None:
         """Replace a table, or create it."""
-        path = self.path(table)
-        replacing_writer(rows, partition_by).option("path", path).saveAsTable(self._full(table))
-        note_layout(rows, path, partition_by)
+        writer = replacing_writer(rows, partition_by, arrange)
+        writer.option("path", self.path(table)).saveAsTable(self._full(table))
+        note_layout(rows, self.path(table), partition_by)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace unpartitioned tables side by side. They do not change in one transaction."""
+        run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
     def read(self, table: str) -> DataFrame:
         """A table by its name. One that was left half written is refused."""
@@ -64,31 +98,29 @@ class CatalogDatabase:
             raise FileNotFoundError(f"There is no finished table at {path}")
         if self.spark.catalog.tableExists(name):
             return
-        keys = ", ".join(map(_identifier, layout.partition_by))
+        keys = ", ".join(map(identifier, layout.partition_by))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toNullable().toDDL()}) "
-            f"USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {_text(path)}"
+            f"USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {text(path)}"
         )
         if keys:
             self.spark.catalog.recoverPartitions(name)
 
     def _full(self, table: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(table)}"
+        return f"{identifier(self.name)}.{identifier(table)}"
 
 
 class JdbcDatabase:
-    """A relational database. The executors load it; ``properties`` are Spark's JDBC options."""
-
-    # Many databases lock their own catalog while a table is dropped or created.
-    concurrent_writes = 1
+    """A database server. The executors load it; ``properties`` are Spark's JDBC options."""
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str] | None = None):
         self.spark, self.url, self.properties = spark, url, dict(properties or {})
 
-    def write(self, table: str, rows: DataFrame) -> None:
-        """Drop the table if it exists, create it, and load it in one transaction by default."""
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Drop, create and load the tables one by one, each load in one transaction by default."""
         options = {"numPartitions": "1", **self.properties}
-        rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
+        for table, rows in tables.items():
+            rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
 
     def read(self, table: str) -> DataFrame:
         """A table by its name. Spark does the filtering: not every database compares long text."""
@@ -96,9 +128,42 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self.url, table, properties=options)
 
 
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+class SqliteDatabase:
+    """An embedded database for marts, from which a web service can page without Spark.
 
+    Executors cannot reach it, so its rows pass through this process. That suits marts, which have
+    at most one row per zone. A table of more than ``max_rows`` is refused.
+    """
+
+    def __init__(self, spark: SparkSession, file: str, max_rows: int = MAX_EMBEDDED_ROWS):
+        self.spark, self.max_rows = spark, max_rows
+        self._connection = sqlite3.connect(file, check_same_thread=False)
+        weakref.finalize(self, self._connection.close)
+
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
+        """Drop, create and load all tables in one transaction, keeping the order of their rows."""
+        contents = run_together(self.spark, [partial(self._fetch, *t) for t in tables.items()])
+        with self._connection as database:
+            database.execute("BEGIN")
+            for (table, rows), content in zip(tables.items(), contents):
+                name, slots = identifier(table), ", ".join("?" * len(rows.columns))
+                columns = (f"{identifier(c)} {_SQLITE_TYPES[kind]}" for c, kind in rows.dtypes)
+                database.execute(f"DROP TABLE IF EXISTS {name}")
+                database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
+                database.executemany(f"INSERT INTO {name} VALUES ({slots})", content)
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def read(self, table: str) -> DataFrame:
+        """A table as it stands now."""
+        content = self._connection.execute(f"SELECT * FROM {identifier(table)}").fetchall()
+        declared = self._connection.execute("SELECT name, type FROM pragma_table_info(?)", [table])
+        spark_types = {stored: kind for kind, stored in _SQLITE_TYPES.items()}
+        columns = {name: spark_types[stored] for name, stored in declared}
+        arrays = {name: [row[place] for row in content] for place, name in enumerate(columns)}
+        schema = ", ".join(f"{identifier(name)} {kind}" for name, kind in columns.items())
+        return self.spark.createDataFrame(pa.table(arrays), schema)
+
+    def _fetch(self, table: str, rows: DataFrame) -> list[Row]:
+        content = rows.take(self.max_rows + 1)
+        if len(content) > self.max_rows:
+            raise ValueError(f"{table} has over {self.max_rows} rows; publish it over JDBC instead")
+        return content

@@ -5,7 +5,7 @@ keeps its types even when it is empty, and a finished write can be told from an
 Other readers ignore the note and see plain Parquet.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from farelake.sources.files import literal_path, read_note, write_note
 
+# Decides which task writes which rows, given the partition columns.
+Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _LAYOUT_NOTE = "_layout.json"
 
 
@@ -23,30 +26,37 @@ class Layout(NamedTuple):
     partition_by: tuple[str, ...]
 
 
-def distribute(rows: DataFrame, partition_by: Sequence[str], tasks: int | None = None) -> DataFrame:
-    """Arrange rows so that a partitioned write makes few files.
+def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together, for few files. Adaptive execution splits hot ones."""
+    return rows.hint("rebalance", *partition_by) if partition_by else rows
+
+
+def spread_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Deal whole partitions over all cores: for summaries, whose partitions hold a few rows each.
 
-    Each partition's rows are brought together, and adaptive execution splits the ones that are too
-    large for a task. Giving ``tasks`` deals the rows evenly over that many writers instead.
+    Their cost lies in creating files. Going by size, Spark would leave that to a single task.
     """
-    if tasks:
-        return rows.repartition(tasks)
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+
+
+def round_robin(tasks: int) -> Arrangement:
+    """Deal the rows evenly over so many writers, each of which makes a file in every partition."""
+    return lambda rows, _: rows.repartition(tasks)
 
 
 def replacing_writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), tasks: int | None = None
+    rows: DataFrame, partition_by: Sequence[str] = (), arrange: Arrangement = rebalanced
 ) -> DataFrameWriter:
     """A Parquet writer that keeps nothing of its target, whatever the session's overwrite mode."""
-    writer = distribute(rows, partition_by, tasks).write.format("parquet").mode("overwrite")
+    writer = arrange(rows, partition_by).write.format("parquet").mode("overwrite")
     return writer.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
 
 
 def write_dataset(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), tasks: int | None = None
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), arrange: Arrangement = rebalanced
 ) -> None:
     """Replace the dataset at ``path``."""
-    replacing_writer(rows, partition_by, tasks).save(path)
+    replacing_writer(rows, partition_by, arrange).save(path)
     note_layout(rows, path, partition_by)
 
 

@@ -1,0 +1,37 @@
+"""Replace many separate Parquet folders in a single Spark job."""
+
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+
+from farelake.sources.files import WorkFolder
+from farelake.sources.quoting import text
+
+
+def write_folders(
+    rows: DataFrame, key: Column, parent: str, names: Mapping[str, str], codec: str
+) -> None:
+    """Write the rows of each ``key`` to the folder under ``parent`` that ``names`` gives for it.
+
+    ``partitionBy`` only makes folders called ``column=value``. Here the folders are instead
+    declared as the partitions of a short-lived external table, and Spark overwrites those that get
+    rows when the job commits.
+    """
+    spark, table = rows.sparkSession, f"folders_{uuid.uuid4().hex}"
+    partitions = " ".join(
+        f"PARTITION (folder_key = {text(value)}) LOCATION {text(f'{parent}/{name}')}"
+        for value, name in names.items()
+    )
+    staging = WorkFolder(spark, parent, prefix="_staging-")
+    try:
+        spark.sql(
+            f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}, folder_key STRING) "
+            f"USING parquet OPTIONS (compression {text(codec)}, partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY (folder_key) LOCATION {text(staging.path)}"
+        )
+        spark.sql(f"ALTER TABLE {table} ADD {partitions}")
+        rows.select("*", key).write.insertInto(table, overwrite=True)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        staging.remove()

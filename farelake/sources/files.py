@@ -33,12 +33,15 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system and working directory spelt out."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a source that would be lost when ``target`` is replaced."""
-    inner, outer = (
-        system.makeQualified(location).toString().rstrip("/") + "/"
-        for system, location in (_locate(spark, source), _locate(spark, target))
-    )
+    inner, outer = (full_path(spark, path).rstrip("/") + "/" for path in (source, target))
     if inner.startswith(outer):
         raise ValueError(f"Replacing {target} would destroy the source {source}")
 
@@ -70,10 +73,11 @@ def read_note(spark: SparkSession, path: str) -> Any:
 class WorkFolder:
     """A newly made folder with a unique name: the only kind of path that this library removes."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.path = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
 
     def remove(self) -> None:
+        """Remove the folder and what has been put in it since it was made."""
         self._system.delete(self._location, True)

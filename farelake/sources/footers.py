@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_footers(spark: SparkSession, pattern: str) -> DataFrame:
+def file_footers(spark: SparkSession, pattern: str | list[str]) -> DataFrame:
     """One row per data file under ``pattern``: its ``path``, ``layout``, ``codec`` and row count.
 
     Files have the same ``layout`` if their columns agree in name, order and type. On storage

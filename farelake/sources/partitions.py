@@ -13,7 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.sources.datasets import distribute, read_dataset, read_layout, write_dataset
+from farelake.sources.datasets import (
+    Arrangement,
+    read_dataset,
+    read_layout,
+    rebalanced,
+    write_dataset,
+)
 from farelake.sources.files import (
     WorkFolder,
     exists,
@@ -23,9 +29,6 @@ from farelake.sources.files import (
     write_note,
 )
 
-# An optional column of the new rows: those of a partition that agree in it share a file.
-FILE_SLOT = "file_slot"
-
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
 _PENDING = "_pending"
@@ -46,7 +49,7 @@ class PartitionedDataset:
             raise ValueError(f"{path} belongs to a stream, whose log a rewrite would break")
         self.spark, self.path, self.layout = spark, path, layout
         for name in list_names(spark, f"{path}/{_PENDING}"):
-            self._finish(f"{path}/{_PENDING}/{name}")
+            self._finish(f"{path}/{_PENDING}/{name}", rebalanced)
 
     def read(self) -> DataFrame:
         """The rows that the dataset holds now."""
@@ -65,33 +68,30 @@ class PartitionedDataset:
         days = rows.select(*self.layout.partition_by).distinct()
         return {name for (name,) in days.select(self.partition_name()).collect()}
 
-    def rewrite(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def rewrite(
+        self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = rebalanced
+    ) -> None:
         """Make ``rows`` the whole content of these partitions, and leave the others alone."""
         if not partitions:
             return
         pending = WorkFolder(self.spark, f"{self.path}/{_PENDING}")
-        write_dataset(rows, f"{pending.path}/rows")
+        write_dataset(rows.select(*self.layout.schema.names), f"{pending.path}/rows")
         write_note(self.spark, f"{pending.path}/{_PENDING_NOTE}", sorted(partitions))
-        self._finish(pending.path)
+        self._finish(pending.path, arrange)
         pending.remove()
 
-    def _finish(self, pending: str) -> None:
+    def _finish(self, pending: str, arrange: Arrangement) -> None:
         partitions = read_note(self.spark, f"{pending}/{_PENDING_NOTE}")
         if not partitions:
             return
         rows = read_dataset(self.spark, f"{pending}/rows")
-        self._overwrite(rows)
+        self._overwrite(arrange(rows, self.layout.partition_by))
         self._overwrite_with_nothing(set(partitions) - self.partitions_of(rows))
         write_note(self.spark, f"{pending}/{_PENDING_NOTE}", [])
 
     def _overwrite(self, rows: DataFrame) -> None:
-        keys = self.layout.partition_by
-        if FILE_SLOT in rows.columns:
-            rows = rows.repartition(*keys, FILE_SLOT)
-        else:
-            rows = distribute(rows, keys)
-        writer = rows.select(*self.layout.schema.names).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(self.path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.layout.partition_by).parquet(self.path)
 
     def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
         """A dynamic overwrite passes over partitions that get no rows; these must be named."""

@@ -56,7 +56,13 @@ def conform_trips(scan: DataFrame) -> DataFrame:
 
 def entry_name(path: Column) -> Column:
     """The name of the ``.parquet`` file or folder that a data file's path belongs to."""
-    return F.regexp_extract(path, r"([^/]+\.parquet)(/[^/]+)?$", 1)
+    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+    return F.when(parent.endswith(EXTENSION), parent).otherwise(F.substring_index(path, "/", -1))
+
+
+def copy_name(name: str) -> str:
+    """The name of an entry's converted copy."""
+    return name.removesuffix(EXTENSION) + COPY_MARKER + EXTENSION
 
 
 def original_name(name: Column) -> Column:

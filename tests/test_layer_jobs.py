@@ -1,6 +1,8 @@
 """The jobs that take source files to the published marts."""
 
 import logging
+import sqlite3
+from contextlib import closing
 from datetime import date
 
 import pyarrow as pa
@@ -13,7 +15,9 @@ from farelake.jobs.word_count import run_word_count
 from farelake.operators.marts import HOURLY_MART, MARTS
 from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.schema import DATE_PARTS, TRIP_SCHEMA, MissingColumnsError
+from farelake.sources.databases import SqliteDatabase
 from farelake.sources.datasets import read_dataset
+from farelake.sources.trip_files import copy_name
 from tests import samples
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import APRIL, MARCH, ZONES, as_table, as_tuples, trip, write_file
@@ -68,6 +72,29 @@ def test_recompression_copies_sources_once_and_leaves_them_alone(spark, source):
     assert described["empty.parquet"][3:] == (0, 0)
 
 
+def test_many_sources_of_one_layout_share_a_job(spark, tmp_path):
+    sources = {f"tripdata_2024-03_{n:03}.parquet": as_table(TRIPS[n::20]) for n in range(20)}
+    for name, table in sources.items():
+        write_file(table, tmp_path / name, "zstd")
+    write_file(as_table(NEWER_TRIPS), tmp_path / copy_name(MARCH))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "many sources")
+    try:
+        recompress_folder(spark, str(tmp_path))
+        copies = recompress_folder(spark, str(tmp_path))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("many sources")) <= 10
+    assert {path.name for path in tmp_path.iterdir()} == {*sources, *copies}
+    for name, table in sources.items():
+        assert pq.read_table(tmp_path / copy_name(name)).equals(table)
+    assert {row.codec for row in describe_copies(spark, str(tmp_path)).collect()} == {"snappy"}
+
+
+def test_a_folder_without_sources_has_no_copies(spark, tmp_path):
+    assert recompress_folder(spark, str(tmp_path)) == []
+    assert describe_copies(spark, str(tmp_path)).isEmpty()
+
+
 @pytest.mark.parametrize("target", ["", APRIL, f"{APRIL}/inside"])
 def test_recompression_refuses_a_target_that_overlaps_its_source(spark, source, target):
     with pytest.raises(ValueError):
@@ -130,6 +157,15 @@ def test_the_three_jobs_replace_what_an_earlier_run_left(spark, zones, lake):
     assert [lake.gold.read(m.table).columns for m in MARTS] == [list(m.columns) for m in MARTS]
 
 
+def test_a_sqlite_reader_can_page_the_marts_without_sorting(spark, tmp_path):
+    clean, file = samples.silver_frame(spark, TRIPS), str(tmp_path / "marts.db")
+    gold.publish_marts(gold.build_marts(clean), SqliteDatabase(spark, file))
+    with closing(sqlite3.connect(file)) as reader:
+        for mart in MARTS:
+            page = reader.execute(f"SELECT * FROM {mart.table} LIMIT 3 OFFSET 1").fetchall()
+            assert page == rows_of(mart.build(clean).orderBy(*mart.order()))[1:4]
+
+
 def test_a_reload_reconciles_and_notices_a_stale_mart(spark, source, lake):
     report = {name: rest for name, *rest in rows_of(reload.run_all_layers(str(source), lake))}
     assert_lake_holds(spark, lake, TRIPS)
@@ -143,7 +179,9 @@ def test_a_reload_reconciles_and_notices_a_stale_mart(spark, source, lake):
         reload.reconcile_layers(lake)
 
 
-@pytest.mark.parametrize("stopped_in", ["bronze", silver.TRIPS_CLEANED, silver.DAILY_COUNTS, "gold"])
+@pytest.mark.parametrize(
+    "stopped_in", ["bronze", silver.TRIPS_CLEANED, silver.DAILY_COUNTS, "gold"]
+)
 def test_a_stopped_reload_is_finished_without_redoing_its_work(spark, source, lake, stopped_in):
     reload.run_stages(reload.reload_stages(str(source), lake), lake, "older")
     write_file(as_table(NEWER_TRIPS), source / MARCH, "zstd")

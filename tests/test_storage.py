@@ -1,5 +1,6 @@
-"""Datasets, catalog and JDBC tables, the change log and the shared folder."""
+"""Datasets, catalog and relational tables, the change log and the shared folder."""
 
+import sqlite3
 import uuid
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,8 +10,14 @@ from pyspark.sql import functions as F
 
 from farelake.session import cut_lineage, persisted, scratch_folder, shared_folder
 from farelake.sources.changelog import ChangeLog
-from farelake.sources.databases import CatalogDatabase, JdbcDatabase
-from farelake.sources.datasets import read_dataset, write_dataset
+from farelake.sources.databases import CatalogDatabase, SqliteDatabase, relational_database
+from farelake.sources.datasets import (
+    read_dataset,
+    rebalanced,
+    round_robin,
+    spread_partitions,
+    write_dataset,
+)
 from farelake.sources.files import read_note, write_note
 from tests.comparing import assert_same_rows
 from tests.samples import ZONES, data_files
@@ -35,10 +42,12 @@ def test_a_dataset_keeps_its_types_when_the_files_cannot_tell(spark, tmp_path, r
     assert read_dataset(spark, str(tmp_path)).dtypes == [("text", "string"), ("key", "int")]
 
 
-@pytest.mark.parametrize("tasks, files", [(None, 2), (4, 8)])
-def test_partitions_get_one_file_unless_rows_are_dealt_out(spark, tmp_path, tasks, files):
+@pytest.mark.parametrize(
+    "arrange, files", [(rebalanced, 2), (spread_partitions, 2), (round_robin(4), 8)]
+)
+def test_partitions_get_one_file_unless_rows_are_dealt_out(spark, tmp_path, arrange, files):
     rows = spark.range(400).withColumn("key", F.col("id") % 2)
-    write_dataset(rows, str(tmp_path), ["key"], tasks)
+    write_dataset(rows, str(tmp_path), ["key"], arrange)
     assert len(data_files(tmp_path)) == files
 
 
@@ -71,19 +80,37 @@ def test_a_half_written_table_is_refused(zones, new_database):
         database.read("zones")
 
 
-def test_jdbc_tables_are_replaced_and_keep_their_text(spark):
-    database = JdbcDatabase(spark, f"jdbc:derby:memory:db{uuid.uuid4().hex};create=true")
+@pytest.mark.parametrize("address", ["jdbc:derby:memory:names;create=true", "sqlite::memory:"])
+def test_relational_tables_are_replaced_and_keep_their_text(spark, address):
+    database = relational_database(spark, address)
     rows = [(1, 'King\'s "Quay" ' + "x" * 300), (2, None), (3, "TWIN"), (4, "Twin")]
-    database.write("names", pairs(spark, (9, "stale")))
-    database.write("names", pairs(spark, *rows))
+    database.replace_tables({"names": pairs(spark, (9, "stale"))})
+    database.replace_tables({"names": pairs(spark, *rows), "nobody": pairs(spark)})
     assert_same_rows(database.read("names"), rows)
     assert_same_rows(database.read("names").where("text = 'Twin'"), [(4, "Twin")])
+    assert database.read("nobody").dtypes == pairs(spark).dtypes
+    assert database.read("nobody").isEmpty()
+
+
+@pytest.mark.parametrize("second, error", [(["id"], ValueError), (["max(id)"] * 2, sqlite3.Error)])
+def test_sqlite_tables_change_together_or_not_at_all(spark, tmp_path, second, error):
+    database = SqliteDatabase(spark, str(tmp_path / "marts.db"), max_rows=2)
+    database.replace_tables({"first": pairs(spark, (1, "old"))})
+    refused = spark.range(3).selectExpr(*second)
+    with pytest.raises(error):
+        database.replace_tables({"first": pairs(spark, (2, "new")), "second": refused})
+    assert_same_rows(database.read("first"), [(1, "old")])
 
 
 @pytest.mark.parametrize("max_open_versions", [2, 20])
 def test_change_log_upserts_deletes_and_revives(spark, tmp_path, max_open_versions):
     table = ChangeLog(spark, str(tmp_path), ["key"], max_open_versions)
-    commits = [[(1, "a"), (2, "b"), (None, "c")], [(1, None), (None, "d")], [], [(1, "e"), (2, None)]]
+    commits = [
+        [(1, "a"), (2, "b"), (None, "c")],
+        [(1, None), (None, "d")],
+        [],
+        [(1, "e"), (2, None)],
+    ]
     expected = {}
     for version, changes in enumerate(commits):
         assert table.next_version() == version

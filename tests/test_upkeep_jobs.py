@@ -74,8 +74,8 @@ def database(spark, new_database):
 
 
 def test_current_trips(spark):
-    current = current_trips(frame(spark, STAYING + REPLACED), deliveries(spark, NEWER + OLDER + ADDED))
-    assert_same_rows(current, as_tuples(CURRENT))
+    delivered = deliveries(spark, NEWER + OLDER + ADDED)
+    assert_same_rows(current_trips(frame(spark, STAYING + REPLACED), delivered), as_tuples(CURRENT))
 
 
 def test_a_merge_rewrites_only_the_days_it_touches(spark, root):
