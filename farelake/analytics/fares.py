@@ -10,7 +10,12 @@ from farelake.functions.money import cents, dollars
 from farelake.functions.numbers import quotient
 from farelake.operators.enrich import rename_for_role
 from farelake.operators.joins import join_null_safe, measured
-from farelake.operators.order_statistics import exact_medians, value_counts, values_at_ranks
+from farelake.operators.order_statistics import (
+    exact_medians,
+    quartile_rank,
+    value_counts,
+    values_at_ranks,
+)
 from farelake.operators.totals import fare_totals, mean_fare, revenue
 from farelake.schema import CARD, PICKUP, PICKUP_NAMES, ROUTE
 
@@ -118,12 +123,11 @@ def fare_percentiles_by_zone(
 
 def fare_outliers_by_route(silver: DataFrame, min_trips: int = 5, fence: int = 3) -> DataFrame:
     """Trips whose fare lies over ``fence`` interquartile ranges outside their route's quartiles."""
-    fare, size = cents("fare_amount"), F.col("size")
-    ranks = {"q1": quotient(size + 3, 4), "q3": quotient(3 * size + 3, 4)}
+    fare, ranks = cents("fare_amount"), {"q1": quartile_rank(1), "q3": quartile_rank(3)}
     quartiles = values_at_ranks(value_counts(silver, ROUTE, fare), ROUTE, ranks)
     reach = fence * (F.col("q3") - F.col("q1"))
     return (
-        silver.join(measured(quartiles.where(size >= min_trips)), list(ROUTE))
+        silver.join(measured(quartiles.where(F.col("size") >= min_trips)), list(ROUTE))
         .where(~fare.between(F.col("q1") - reach, F.col("q3") + reach))
         .select(
             *ROUTE,

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import trip_minutes
 from farelake.functions.money import added_cents, bill_gap_cents, dollars
-from farelake.functions.numbers import quotient
 from farelake.operators.joins import measured
-from farelake.operators.order_statistics import value_counts, values_at_ranks
+from farelake.operators.order_statistics import quartile_rank, value_counts, values_at_ranks
 from farelake.schema import CHARGES, DROPOFF, PICKUP, ROUTE
 
 MIN_PEERS = 10
@@ -94,14 +93,14 @@ def _peer_norms(observed: DataFrame, signal_count: int, min_peers: int) -> DataF
         for n in range(signal_count)
         for cell in (F.lit(n), F.col(f"peers_{n}"), F.col(f"value_{n}"))
     )
-    stacked = observed.select(F.stack(F.lit(signal_count), *cells).alias("signal", "peers", "steps"))
     keys, size = ["signal", "peers"], F.col("size")
+    stacked = observed.select(F.stack(F.lit(signal_count), *cells).alias(*keys, "steps"))
     counts = (
         value_counts(stacked, keys, F.col("steps"))
         .groupingSets([[*keys, "value"], ["signal", "value"]], *keys, "value")
         .agg(F.sum("weight").alias("weight"))
     )
-    quartiles = {f"q{n}": quotient(n * size + 3, 4) for n in (1, 2, 3)}
+    quartiles = {f"q{n}": quartile_rank(n) for n in (1, 2, 3)}
     norm = F.struct(
         F.col("q2").alias("median"),
         ((F.col("q3") - F.col("q1")) / _IQR_PER_DEVIATION).alias("spread"),

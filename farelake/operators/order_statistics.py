@@ -1,20 +1,26 @@
-"""Exact percentiles and medians that never bring a group's rows into one task.
+"""Exact percentiles and medians that never bring a large group into one task.
 
 Spark's ``percentile`` and ``median`` hold every value of a group in one executor's memory. These
-operators count instead, and only put the counts in order.
+operators count the rows in coarse cells of the value range instead, find the cells that hold the
+wanted ranks, and keep only those. Cells that are still too full for one task are split again.
+
+A rank counts from 1, and is an expression over the column ``size``: the rows of the group.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import quotient
 from farelake.operators.joins import MAX_BROADCAST_ROWS, join_null_safe
 from farelake.session import cut_lineage
 
-MAX_VALUES_PER_TASK = 1_000_000
+MAX_VALUES_PER_TASK = 250_000
 
-_CELLS_PER_DOUBLING = 8
+_CELLS_PER_LOG_UNIT = 16
 _CELLS_PER_SPLIT = 1024
 
 
@@ -27,26 +33,26 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFra
     )
 
 
+def quartile_rank(quarters: int) -> Column:
+    """The lowest rank that has so many quarters of its group at or below it."""
+    return quotient(quarters * F.col("size") + 3, 4)
+
+
 def values_at_ranks(
-    counts: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]
+    counts: DataFrame,
+    keys: Sequence[str],
+    ranks: Mapping[str, Column],
+    max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
     """Per key, the group's ``size`` and the value at each named rank of its ``value_counts``.
 
-    Ranks count from 1 and may use the column ``size``. This takes a single pass, and suits values
-    on a fixed grid, such as fares in cents, whose variety does not grow with the rows.
+    This reads the rows once, and suits values that repeat often, such as fares in cents.
     """
-    group = Window.partitionBy(*keys)
-    placed = counts.withColumns(
-        {
-            "size": F.sum("weight").over(group),
-            "through": F.sum("weight").over(group.orderBy("value")),
-        }
-    )
-    picks = (
-        F.min(F.when(F.col("through") >= rank, F.col("value"))).alias(name)
-        for name, rank in ranks.items()
-    )
-    return placed.groupBy(*keys).agg(F.max("size").alias("size"), *picks)
+    counts = cut_lineage(counts)
+    values = _whole_groups(counts)
+    if not counts.groupBy(*keys).count().where(F.col("count") > max_values_per_task).isEmpty():
+        values = _near_ranks(values, keys, ranks.values(), max_values_per_task)
+    return _pick(values, keys, ranks)
 
 
 def exact_medians(
@@ -55,36 +61,40 @@ def exact_medians(
     value: Column,
     max_values_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
-    """Per key, the group's ``size`` and the ``median`` of a positive value of any variety.
+    """Per key, the group's ``size`` and the ``median`` of a value that seldom repeats.
 
-    A first pass counts rows in coarse logarithmic cells and finds the one or two cells in the
-    middle of each group. A second keeps only their rows. Cells that are still too full for one
-    task are split again, from those rows alone.
+    This reads the rows twice, but shuffles only those near the middle of their group.
     """
-    values = rows.where(value.isNotNull()).select(
-        *keys,
-        value.cast("double").alias("value"),
-        F.lit(1).cast("long").alias("weight"),
-        F.lit(0).cast("long").alias("before"),
-        F.lit(None).cast("long").alias("size"),
-    )
-    cell = F.floor(F.log2("value") * _CELLS_PER_DOUBLING)
+    ranks = {"lower": quartile_rank(2), "upper": quotient(F.col("size"), 2) + 1}
+    values = rows.select(*keys, value.alias("value"), F.lit(1).cast("long").alias("weight"))
+    values = _whole_groups(values.dropna(subset="value"))
+    middle = _near_ranks(values, keys, ranks.values(), max_values_per_task)
+    median = (F.col("lower") + F.col("upper")) / 2
+    return _pick(middle, keys, ranks).select(*keys, "size", median.alias("median"))
+
+
+def _whole_groups(values: DataFrame) -> DataFrame:
+    """No rows come ``before`` the values in hand yet, and no group's ``size`` is known."""
+    return values.withColumns({"before": F.lit(0).cast("long"), "size": F.lit(None).cast("long")})
+
+
+def _near_ranks(
+    values: DataFrame, keys: Sequence[str], ranks: Iterable[Column], max_values_per_task: int
+) -> DataFrame:
+    """The values of the cells that hold the ranks: logarithmic ones first, then equal parts."""
+    holds_a_rank = reduce(or_, map(_holds, ranks))
+    cell = F.floor(F.signum("value") * F.log1p(F.abs("value")) * _CELLS_PER_LOG_UNIT)
     while True:
-        values, fullest_cell = _narrow(values.withColumn("cell", cell), keys)
+        values, fullest_cell = _keep_cells(values.withColumn("cell", cell), keys, holds_a_rank)
         if fullest_cell <= max_values_per_task:
-            break
+            return values
         values = cut_lineage(values)
         offset = F.try_divide(F.col("value") - F.col("low"), F.col("high") - F.col("low"))
         cell = F.floor(offset * _CELLS_PER_SPLIT)
-    return (
-        _in_the_middle(values, keys, "value")
-        .groupBy(*keys)
-        .agg(F.max("size").alias("size"), ((F.min("value") + F.max("value")) / 2).alias("median"))
-    )
 
 
-def _narrow(values: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
-    """The different values in each group's middle cells, and the most that one cell may hold.
+def _keep_cells(values: DataFrame, keys: Sequence[str], wanted: Column) -> tuple[DataFrame, int]:
+    """The different values in the wanted cells, and the most that one of those cells may hold.
 
     ``before`` is the number of the group's rows below a value's cell.
     """
@@ -96,26 +106,36 @@ def _narrow(values: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, int]:
         F.max("value").alias("high"),
         F.max("size").alias("size"),
     )
-    size = F.coalesce("size", F.sum("weight").over(Window.partitionBy(*keys, "before")))
-    middle = cut_lineage(_in_the_middle(cells.withColumn("size", size), keys, "low"))
+    cells = cut_lineage(_placed(cells, keys, "low").where(wanted))
     divisible_entries = F.when(F.col("low") < F.col("high"), F.col("entries"))
-    cell_count, fullest_cell = middle.agg(F.count("*"), F.max(divisible_entries)).first()
-    middle = middle.select(*cell_keys, "size", "start", "low", "high")
+    cell_count, fullest_cell = cells.agg(F.count("*"), F.max(divisible_entries)).first()
+    cells = cells.select(*cell_keys, "size", "start", "low", "high")
     if cell_count <= MAX_BROADCAST_ROWS:
-        middle = F.broadcast(middle)
+        cells = F.broadcast(cells)
     kept = (
-        join_null_safe(values.select(*cell_keys, "value", "weight"), middle, cell_keys)
+        join_null_safe(values.select(*cell_keys, "value", "weight"), cells, cell_keys)
         .groupBy(*keys, "size", F.col("start").alias("before"), "low", "high", "value")
         .agg(F.sum("weight").alias("weight"))
     )
     return kept, fullest_cell or 0
 
 
-def _in_the_middle(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The weighted parts that hold a middle row of their group, each with its ``start``."""
-    ascending = Window.partitionBy(*keys, "before").orderBy(order)
-    start = F.col("before") + F.sum("weight").over(ascending) - F.col("weight")
-    end = F.col("start") + F.col("weight")
-    return parts.withColumn("start", start).where(
-        F.col("size").between(2 * F.col("start"), 2 * end)
+def _pick(values: DataFrame, keys: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    picks = (F.min(F.when(_holds(at), F.col("value"))).alias(name) for name, at in ranks.items())
+    return _placed(values, keys, "value").groupBy(*keys).agg(F.max("size").alias("size"), *picks)
+
+
+def _placed(parts: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Give weighted parts their group's ``size``, and as ``start`` its rows below them."""
+    siblings = Window.partitionBy(*keys, "before")
+    through = F.col("before") + F.sum("weight").over(siblings.orderBy(order))
+    return parts.withColumns(
+        {
+            "size": F.coalesce("size", F.sum("weight").over(siblings)),
+            "start": through - F.col("weight"),
+        }
     )
+
+
+def _holds(rank: Column) -> Column:
+    return (rank - F.col("start")).between(1, F.col("weight"))

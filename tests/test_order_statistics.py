@@ -18,6 +18,7 @@ GROUPS = {
     "mostly alike": [7.25] * 90 + [_draw.uniform(7, 8) for _ in range(91)],
     "neighbouring doubles": [1 + n * 2**-52 for n in range(60)] + [1.05],
     "spread": [_draw.lognormvariate(0, 3) for _ in range(500)],
+    "either sign": [0.0, -0.0, *(_draw.uniform(-50, 20) for _ in range(99))],
     None: [1.0, 2.0, 4.0, 8.0],
 }
 
@@ -35,8 +36,12 @@ def test_medians_are_exact_however_often_cells_are_split(values, max_values_per_
     assert {name: (size, median) for name, size, median in medians.collect()} == expected
 
 
-def test_values_at_ranks(values):
+@pytest.mark.parametrize("max_values_per_task", [1, 1_000_000])
+def test_values_at_ranks(values, max_values_per_task):
     ranks = {"least": F.lit(1), "middle": F.ceil(F.col("size") / 2), "greatest": F.col("size")}
-    picked = values_at_ranks(value_counts(values, ["name"], F.col("x")), ["name"], ranks)
-    expected = [(name, len(g), min(g), statistics.median_low(g), max(g)) for name, g in GROUPS.items()]
-    assert_same_rows(picked, expected)
+    counts = value_counts(values, ["name"], F.col("x"))
+    expected = [
+        (name, len(group), min(group), statistics.median_low(group), max(group))
+        for name, group in GROUPS.items()
+    ]
+    assert_same_rows(values_at_ranks(counts, ["name"], ranks, max_values_per_task), expected)
