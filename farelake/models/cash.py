@@ -1,67 +1,51 @@
 """Whether a trip will be paid in cash rather than by card."""
 
-from dataclasses import dataclass
+import math
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.models.features import TRIP_INPUTS, describe_trips, training_cells, with_features
+from farelake.models.effects import TRIP_INPUTS, TripEffects, training_cells
 from farelake.schema import CARD, CASH
 from farelake.session import cut_lineage
 
-# The ridge penalty: one over the variance that an effect on the log-odds is expected to have.
-_PRIOR_PRECISION = 5
-_MAX_ITERATIONS = 30
+# Each effect is pulled towards 0 as if this many trips had shown none.
+_PRIOR_TRIPS = 30
+_LOG_ODDS_TOLERANCE = 1e-3
 
 
-@dataclass(frozen=True)
-class CashModel:
-    """A logistic regression. Until it has seen both outcomes, it gives the smoothed cash share."""
+def fit_cash_model(silver: DataFrame, zones: DataFrame) -> TripEffects:
+    """A logistic regression on trips paid by card or in cash. Tips would give the answer away.
 
-    cash_share: float
-    regression: LogisticRegressionModel | None
+    Until it has seen both outcomes, it gives every trip the smoothed cash share.
+    """
+    cells = cut_lineage(training_cells(_card_or_cash(silver), F.col("paid_cash").cast("int")))
+    weight, cash_share = F.col("weight"), F.col("label")
+    cash, card = cells.agg(F.sum(weight * cash_share), F.sum(weight * (1 - cash_share))).first()
+    if not cash or not card:
+        return TripEffects(math.log1p(cash or 0) - math.log1p(card or 0))
+    regression = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="weight",
+        regParam=_PRIOR_TRIPS / (cash + card),
+        tol=_LOG_ODDS_TOLERANCE,
+    )
+    return TripEffects.fit(cells, zones, regression)
 
-    @classmethod
-    def fit(cls, silver: DataFrame, zones: DataFrame) -> "CashModel":
-        """Learn from clean trips paid by card or in cash. Tips would give the answer away."""
-        cells = training_cells(_card_or_cash(silver), F.count_if("paid_cash").alias("cash"))
-        outcomes = F.stack(
-            F.lit(2), F.lit(1.0), F.col("cash"), F.lit(0.0), F.col("weight") - F.col("cash")
-        )
-        cells = cut_lineage(
-            with_features(cells, zones)
-            .select("features", outcomes.alias("label", "trips"))
-            .where(F.col("trips") > 0)
-        )
-        trips, cash = cells.agg(F.sum("trips"), F.sum(F.col("label") * F.col("trips"))).first()
-        cash_share = ((cash or 0) + 1) / ((trips or 0) + 2)
-        if not cash or cash == trips:
-            return cls(cash_share, None)
-        regression = LogisticRegression(
-            weightCol="trips",
-            regParam=_PRIOR_PRECISION / trips,
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        )
-        return cls(cash_share, regression.fit(cells))
 
-    def predict(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        """Add ``cash_probability``."""
-        if self.regression is None:
-            return trips.withColumn("cash_probability", F.lit(self.cash_share))
-        scored = self.regression.transform(with_features(describe_trips(trips), zones))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*trips.columns, probability.alias("cash_probability"))
+def add_cash_probability(trips: DataFrame, zones: DataFrame, model: TripEffects) -> DataFrame:
+    """Add ``cash_probability``."""
+    probability = (1 / (1 + F.exp(-F.col("score")))).alias("cash_probability")
+    return model.add_score(trips, zones).select(*trips.columns, probability)
 
 
 def predict_cash_payment(silver: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Learn from the trips before ``first_day``, and score the rest beside how they were paid."""
     is_later = F.col("pickup_date") >= first_day
-    model = CashModel.fit(silver.where(~is_later), zones)
-    return model.predict(_card_or_cash(silver.where(is_later)), zones)
+    later = _card_or_cash(silver.where(is_later))
+    return add_cash_probability(later, zones, fit_cash_model(silver.where(~is_later), zones))
 
 
 def _card_or_cash(silver: DataFrame) -> DataFrame:

@@ -1,14 +1,14 @@
 """How long a trip will take, from its route, distance and start time."""
 
-from dataclasses import dataclass
+import math
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import trip_minutes
-from farelake.models.features import TRIP_INPUTS, describe_trips, training_cells, with_features
+from farelake.models.effects import TRIP_INPUTS, TripEffects, training_cells
 from farelake.models.tariff import without_meter_faults
 from farelake.session import cut_lineage
 
@@ -17,44 +17,32 @@ UNTRAINED_MINUTES = 15.0
 
 # Each effect is pulled towards 0 as if this many trips had shown none.
 _PRIOR_TRIPS = 5
-_MAX_ITERATIONS = 30
-
-
-@dataclass(frozen=True)
-class DurationModel:
-    """A ridge regression on the logarithm of minutes, so effects multiply and times are positive."""
-
-    regression: LinearRegressionModel | None
-
-    @classmethod
-    def fit(cls, silver: DataFrame, zones: DataFrame) -> "DurationModel":
-        """Learn from clean trips, apart from those whose meter ran for seconds or for hours."""
-        sound = without_meter_faults(silver).where(F.col("minutes") >= MIN_TRAINING_MINUTES)
-        cells = training_cells(sound, F.avg(F.log("minutes")).alias("label"))
-        cells = cut_lineage(with_features(cells, zones).select("features", "label", "weight"))
-        trips = cells.agg(F.sum("weight")).first()[0]
-        if not trips:
-            return cls(None)
-        regression = LinearRegression(
-            weightCol="weight",
-            regParam=_PRIOR_TRIPS / trips,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=_MAX_ITERATIONS,
-        )
-        return cls(regression.fit(cells))
-
-    def predict(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
-        """Add ``predicted_minutes``."""
-        if self.regression is None:
-            return trips.withColumn("predicted_minutes", F.lit(UNTRAINED_MINUTES))
-        scored = self.regression.transform(with_features(describe_trips(trips), zones))
-        return scored.select(*trips.columns, F.exp("prediction").alias("predicted_minutes"))
+
+
+def fit_duration_model(silver: DataFrame, zones: DataFrame) -> TripEffects:
+    """A ridge regression on the logarithm of minutes, so effects multiply and times are positive.
+
+    It leaves out trips whose meter ran for seconds or for hours.
+    """
+    sound = without_meter_faults(silver).where(F.col("minutes") >= MIN_TRAINING_MINUTES)
+    cells = cut_lineage(training_cells(sound, F.log("minutes")))
+    (trips,) = cells.agg(F.sum("weight")).first()
+    if not trips:
+        return TripEffects(math.log(UNTRAINED_MINUTES))
+    regression = LinearRegression(
+        weightCol="weight", regParam=_PRIOR_TRIPS / trips, standardization=False
+    )
+    return TripEffects.fit(cells, zones, regression)
+
+
+def add_predicted_minutes(trips: DataFrame, zones: DataFrame, model: TripEffects) -> DataFrame:
+    """Add ``predicted_minutes``."""
+    scored = model.add_score(trips, zones)
+    return scored.select(*trips.columns, F.exp("score").alias("predicted_minutes"))
 
 
 def predict_trip_duration(silver: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Learn from the trips before ``first_day``, and score the rest beside their true minutes."""
     is_later = F.col("pickup_date") >= first_day
-    model = DurationModel.fit(silver.where(~is_later), zones)
     later = silver.where(is_later).select(*TRIP_INPUTS, trip_minutes().alias("actual_minutes"))
-    return model.predict(later, zones)
+    return add_predicted_minutes(later, zones, fit_duration_model(silver.where(~is_later), zones))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from farelake.models import cash, clustering, duration, forecast, suspicion, tariff
+from farelake.models.effects import TripEffects
 from farelake.plans import models
 from farelake.plans.inputs import read_silver
 from farelake.schema import DROPOFF, PICKUP
@@ -41,8 +42,8 @@ def test_tariffs_agree_with_least_squares(spark, request, tables):
 def test_tariffs_of_perfect_and_undetermined_fits(spark):
     def trips(code, shapes):
         return [
-            trip(ratecodeid=code, trip_distance=miles, minutes=minutes, fare=3 + 2 * miles + minutes)
-            for miles, minutes in shapes
+            trip(ratecodeid=code, trip_distance=miles, minutes=time, fare=3 + 2 * miles + time)
+            for miles, time in shapes
         ]
 
     rows = [
@@ -89,6 +90,22 @@ def test_predictions_cover_unseen_zones_and_ignore_scored_trips(spark, zones, pr
     assert prediction(minutes=170, payment_type=2) == pytest.approx(first, rel=1e-6)
 
 
+def test_a_model_comes_back_as_it_was_saved(spark, zones, tmp_path):
+    silver, path = silver_frame(spark, EARLIER), str(tmp_path / "duration.json")
+    fitted = duration.fit_duration_model(silver, zones)
+    with pytest.raises(FileNotFoundError):
+        TripEffects.load(spark, path)
+    fitted.save(spark, path)
+    assert TripEffects.load(spark, path) == fitted
+
+
+def test_a_score_is_the_sum_of_the_effects_that_apply(spark, zones):
+    effects = {"pulocationid": {"1": 0.5}, "area_pair": {"North/Inner>North/Airfields": 0.25}}
+    trips = [trip(route=(1, 2), trip_distance=4.0), trip(route=(7, 1), trip_distance=1.0)]
+    scored = TripEffects(10.0, 1.0, effects).add_score(silver_frame(spark, trips), zones)
+    assert_same_rows(scored.select("pulocationid", "score"), [(1, 12.5), (7, 10.25)])
+
+
 @pytest.mark.parametrize("tables, allowed", [("medium_tables", 1.0), ("large_tables", 0.85)])
 def test_the_forecast_beats_each_zones_flat_mean(spark, request, tables, allowed):
     data_dir = request.getfixturevalue(tables)
@@ -138,7 +155,7 @@ def test_zones_lie_nearest_their_own_centre(spark, request, tables, allowed):
 
 @pytest.mark.parametrize("hours", [[8] * 7, [8] * 6 + [9], [8, 8, 8, 8, 9, 10, 11]])
 def test_each_different_profile_gets_a_cluster_while_they_last(spark, hours):
-    trips = [trip(f"2024-03-01 {h:02}:00", route=(zone, 1)) for zone, h in enumerate(hours, start=1)]
+    trips = [trip(f"2024-03-01 {h:02}:00", route=(zone, 1)) for zone, h in enumerate(hours, 1)]
     zones = clustering.cluster_zones_by_hour_profile(silver_frame(spark, trips * 24)).collect()
     assert {zone.cluster_id for zone in zones} == set(range(len(set(hours))))
     assert {zone.centre_distance for zone in zones} == {0.0}
