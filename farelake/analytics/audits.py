@@ -25,13 +25,8 @@ def quality_funnel(trips: DataFrame, zones: DataFrame) -> DataFrame:
     One pass counts the rows per combination of broken rules; the funnel follows from those counts.
     """
     rules = broken_rules()
-    combinations = (
-        flag_known_zones(trips, zones)
-        .groupBy(
-            sum(rule.cast("int") * 2**bit for bit, rule in enumerate(rules.values())).alias("broken")
-        )
-        .count()
-    )
+    bits = sum(rule.cast("int") * 2**bit for bit, rule in enumerate(rules.values()))
+    combinations = flag_known_zones(trips, zones).groupBy(bits.alias("broken")).count()
 
     def rows(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
@@ -68,21 +63,21 @@ def vendor_quality_scorecard(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """For each column of a table: its nulls, its exact number of different values and its range.
+def profile_trip_columns(trips: DataFrame) -> DataFrame:
+    """For each column: its nulls, its exact number of different values and its range.
 
     Columns of one type are stacked and counted by value, so every column is read once and only
     its different values are shuffled.
     """
     by_type = defaultdict(list)
-    for field in rows.schema:
+    for field in trips.schema:
         by_type[field.dataType].append(field.name)
     counts = reduce(
-        DataFrame.unionByName, (_count_values(rows, *typed) for typed in by_type.items())
+        DataFrame.unionByName, (_count_values(trips, *typed) for typed in by_type.items())
     )
     # A weightless entry per column gives it a row even if the table is empty.
-    placeholders = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(rows.columns)).alias("column_name"),
+    placeholders = trips.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(trips.columns)).alias("column_name"),
         F.lit(True).alias("is_null"),
         F.lit(0).alias("count"),
     )

@@ -6,7 +6,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import DAYS_PER_WEEK, every_day, every_hour, every_weekday, iso_weekday
+from farelake.functions.clock import (
+    DAYS_PER_WEEK,
+    every_day,
+    every_hour,
+    every_weekday,
+    iso_weekday,
+)
 from farelake.operators.quality import distinct_keys
 from farelake.operators.summaries import daily_borough_trips
 

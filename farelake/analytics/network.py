@@ -4,7 +4,7 @@ The trips are reduced once to a table of links, at most one per pair of zones. T
 joins on that table, with their lineage cut in the shared checkpoint folder.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import SECONDS_PER_MINUTE, trip_seconds
@@ -39,19 +39,16 @@ def zone_flow_rank(
         raise ValueError("follow_chance must be at least 0 and below 1")
     moves = measured(_moves_with_jumps(silver, zones, follow_chance))
     scores = moves.select(F.col("from_id").alias("id"), F.lit(1.0).alias("score")).distinct()
-    drift = float("inf")
-    while drift > tolerance:
+    departs, arrives = F.col("id").eqNullSafe(F.col("from_id")), F.col("to_id").alias("id")
+    received = F.sum(F.col("score") * F.col("chance")).alias("score")
+    held = F.max(F.when(F.col("stays"), F.col("score"))).alias("last_score")
+    still_moving = F.abs(F.col("last_score") / F.col("score") - 1) > tolerance
+    while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = (
-                scores.join(moves, F.col("id").eqNullSafe(F.col("from_id")))
-                .groupBy(F.col("to_id").alias("id"))
-                .agg(
-                    F.sum(F.col("score") * F.col("chance")).alias("score"),
-                    F.max(F.when(F.col("stays"), F.col("score"))).alias("last_score"),
-                )
-            )
+            scores = scores.join(moves, departs).groupBy(arrives).agg(received, held)
         scores = cut_lineage(scores)
-        drift = scores.agg(F.max(F.abs(F.col("last_score") / F.col("score") - 1))).first()[0] or 0
+        if scores.where(still_moving).isEmpty():
+            break
     all_zones = Window.partitionBy()
     return zones.join(scores, F.col("locationid") == F.col("id")).select(
         "locationid",
@@ -71,7 +68,8 @@ def zone_earning_value(
     links = measured(
         silver.groupBy(*ROUTE)
         .agg(*fare_totals(), (F.avg(trip_seconds()) / SECONDS_PER_MINUTE).alias("minutes"))
-        .select(*ROUTE, _share_of_departures().alias("chance"), mean_fare().alias("fare"), "minutes")
+        .withColumns({"chance": _share_of_departures(), "fare": mean_fare()})
+        .select(*ROUTE, "chance", "fare", "minutes")
     )
     gains = {"expected_fares": "fare", "expected_minutes": "minutes"}
     values = zones.select("locationid", *(F.lit(0.0).alias(name) for name in gains))
@@ -192,7 +190,7 @@ def zone_catchments(silver: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _share_of_departures():
+def _share_of_departures() -> Column:
     return F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy("pulocationid"))
 
 

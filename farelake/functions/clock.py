@@ -54,6 +54,12 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(F.to_date(day), "month")
 
 
+def in_period(day: Column, first: date | None, last: date | None) -> Column:
+    """Whether a date lies from ``first`` to ``last``, both included. None leaves an end open."""
+    begun = day >= first if first else F.lit(True)
+    return begun & (day <= last) if last else begun
+
+
 def iso_weekday(day: Column | str) -> Column:
     """1 for Monday up to 7 for Sunday."""
     return F.weekday(day) + 1

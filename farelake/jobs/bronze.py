@@ -4,9 +4,10 @@ import logging
 from contextlib import nullcontext
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.functions.clock import in_period
 from farelake.functions.formatting import json_record
 from farelake.operators.enrich import add_date_parts
 from farelake.schema import DATE_PARTS
@@ -49,16 +50,16 @@ def land_trip_files(
 ) -> int:
     """Replace the landed trips by the files that match ``pattern``, of whatever layouts.
 
-    Logs a preview and returns the number of trips. They are counted while they are written, so
+    Logs a preview and returns the number of trips. The count comes from the files' footers, so
     ``cache`` only pays where even the preview is costly to read.
     """
     require_outside(spark, pattern, f"{root}/{RAW_TRIPS}")
-    trips, landed = read_trip_files(spark, pattern), Observation()
+    trips = read_trip_files(spark, pattern)
     with persisted(trips) if cache else nullcontext():
         for (text,) in preview(trips).select(json_record(["*"])).collect():
             log.info("Preview: %s", text)
-        land_trips(trips.observe(landed, F.count("*").alias("rows")), root, tasks)
-    row_count = landed.get.get("rows", 0)
+        row_count = trips.count()
+        land_trips(trips, root, tasks)
     log.info("Landed %d trips in %s/%s", row_count, root, RAW_TRIPS)
     return row_count
 
@@ -91,9 +92,11 @@ def landed_trips(spark: SparkSession, root: str) -> DataFrame:
     return read_dataset(spark, f"{root}/{RAW_TRIPS}")
 
 
-def landed_trips_between(spark: SparkSession, root: str, first: date, last: date) -> DataFrame:
+def landed_trips_between(
+    spark: SparkSession, root: str, first: date | None, last: date | None
+) -> DataFrame:
     """The trips picked up from ``first`` to ``last``, read from those days' folders alone."""
-    return landed_trips(spark, root).where(F.make_date(*DATE_PARTS).between(first, last))
+    return landed_trips(spark, root).where(in_period(F.make_date(*DATE_PARTS), first, last))
 
 
 def landed_zones(spark: SparkSession, root: str) -> DataFrame:

@@ -42,7 +42,7 @@ def compact_bronze(
         )
 
     days = trips.partitions_of(fragmented)
-    trips.rewrite(days, trips.read().where(trips.partition_name().isin(days)), one_task_per_file)
+    trips.rewrite(days, trips.read().where(trips.lies_in(days)), one_task_per_file)
     return days
 
 

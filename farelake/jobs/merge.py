@@ -10,14 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from farelake.jobs.bronze import RAW_TRIPS
-from farelake.jobs.silver import DAILY_COUNTS, TRIPS_CLEANED
+from farelake.jobs.silver import DatedTables
 from farelake.operators.deliveries import DELIVERY, delivered_trips, newer_deliveries
 from farelake.operators.enrich import add_date_parts, silver_trips
 from farelake.operators.joins import split_by_keys
-from farelake.operators.summaries import daily_borough_trips
-from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
-from farelake.sources.datasets import spread_partitions
 from farelake.sources.files import exists, literal_path
 from farelake.sources.partitions import PartitionedDataset
 
@@ -46,23 +43,14 @@ def merge_into_bronze(deliveries: DataFrame, root: str) -> set[str]:
 
 def refresh_silver(deliveries: DataFrame, zones: DataFrame, database: CatalogDatabase) -> set[str]:
     """Do the same for the two silver tables that are stored by date."""
-    spark = database.spark
-    trips = PartitionedDataset(spark, database.path(TRIPS_CLEANED))
-    daily = PartitionedDataset(spark, database.path(DAILY_COUNTS))
-    merge = _plan_merge(trips, deliveries, lambda new: silver_trips(add_date_parts(new), zones))
+    tables = DatedTables(database)
+    merge = _plan_merge(
+        tables.trips, deliveries, lambda new: silver_trips(add_date_parts(new), zones)
+    )
     if merge is None:
         return set()
-    # The counts go first: once the old trips are gone, nothing tells which days held them.
-    daily.rewrite(merge.days, daily_borough_trips(merge.rows), spread_partitions)
-    trips.rewrite(merge.days, merge.rows)
-    run_together(
-        spark,
-        [
-            lambda: database.sync_partitions(DAILY_COUNTS),
-            lambda: database.sync_partitions(TRIPS_CLEANED),
-        ],
-    )
-    _record(trips, merge)
+    tables.rewrite(merge.days, merge.rows)
+    _record(tables.trips, merge)
     return merge.days
 
 
@@ -80,7 +68,7 @@ def _plan_merge(
     old, others = split_by_keys(dataset.read(), due.select("source_file"))
     new = prepare(delivered_trips(deliveries, due))
     days = dataset.partitions_of(old.unionByName(new, allowMissingColumns=True))
-    kept = others.where(dataset.partition_name().isin(days))
+    kept = others.where(dataset.lies_in(days))
     return _Merge(due, days, kept.unionByName(new, allowMissingColumns=True))
 
 

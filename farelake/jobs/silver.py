@@ -1,5 +1,8 @@
 """Silver: the clean, enriched trips and two summaries of them, as partitioned tables."""
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.bronze import landed_trips, landed_zones
@@ -8,6 +11,7 @@ from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone
 from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
 from farelake.sources.datasets import spread_partitions
+from farelake.sources.partitions import PartitionedDataset
 
 TRIPS_CLEANED = "trips_cleaned"
 ZONE_HOUR_RANKS = "revenue_par_zone_heure"
@@ -50,3 +54,20 @@ def write_zone_hour_ranks(silver: DataFrame, database: CatalogDatabase) -> None:
 def write_daily_counts(silver: DataFrame, database: CatalogDatabase) -> None:
     """Replace the table of trips per day and borough."""
     database.write(DAILY_COUNTS, daily_borough_trips(silver), ["pickup_date"], spread_partitions)
+
+
+class DatedTables:
+    """The two silver tables that are stored by date, opened to have some days rewritten."""
+
+    def __init__(self, database: CatalogDatabase):
+        self.database = database
+        self.trips = PartitionedDataset(database.spark, database.path(TRIPS_CLEANED))
+        self.counts = PartitionedDataset(database.spark, database.path(DAILY_COUNTS))
+
+    def rewrite(self, days: Collection[str], silver: DataFrame) -> None:
+        """Make ``silver`` the clean trips of these partitions, and tell the catalog."""
+        # The counts go first: once the old trips are gone, nothing tells which days held them.
+        self.counts.rewrite(days, daily_borough_trips(silver), spread_partitions)
+        self.trips.rewrite(days, silver)
+        syncs = (partial(self.database.sync_partitions, t) for t in (DAILY_COUNTS, TRIPS_CLEANED))
+        run_together(self.database.spark, syncs)

@@ -55,6 +55,6 @@ class ZoneLookup:
         self._versions.commit(changed, self._versions.next_version())
 
     def read(self) -> DataFrame:
-        """The ids in force, each with its ``revision_id``, which is null if it was never revised."""
+        """The ids in force, each with its ``revision_id``: null if it was never revised."""
         in_force = self._versions.read().where(~F.col("retired"))
         return in_force.select(*ZONE_SCHEMA.names, "revision_id")

@@ -28,10 +28,12 @@ class Mart:
 
     @property
     def table(self) -> str:
+        """The name under which the mart is published."""
         return f"dm_{self.name}"
 
     @property
     def columns(self) -> tuple[str, ...]:
+        """The mart's columns, keys first."""
         return (*self.keys, *self.measures)
 
     def order(self) -> list[Column]:
@@ -51,6 +53,10 @@ class Mart:
         """The mart's rows, sorted. They are too few to be worth sampling and a range shuffle."""
         return rows.repartition(1).orderBy(*self.order())
 
+    def report(self, silver: DataFrame) -> DataFrame:
+        """The mart's rows from clean trips, sorted."""
+        return self.in_order(self.build(silver))
+
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_no``, counting from 1 in the mart's order."""
         return rows.withColumn("row_no", F.row_number().over(Window.orderBy(*self.order())))

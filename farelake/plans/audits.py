@@ -68,7 +68,7 @@ PROFILE_TRIP_COLUMNS_SQL = " UNION ALL ".join(
 
 def profile_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, different values and range of every column of the raw trips."""
-    return audits.profile_columns(read_table(spark, data_dir, "trips"))
+    return audits.profile_trip_columns(read_table(spark, data_dir, "trips"))
 
 
 UNMATCHED_CODES_SQL = """

@@ -14,7 +14,7 @@ ZONE_PERFORMANCE_SQL = f"""{WITH_CLEAN_SQL}
 
 def zone_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pickup zones earn the most: trips, mean fare and revenue, richest first."""
-    return ZONE_MART.in_order(ZONE_MART.build(read_silver(spark, data_dir)))
+    return ZONE_MART.report(read_silver(spark, data_dir))
 
 
 HOURLY_DEMAND_SQL = f"""{WITH_CLEAN_SQL}
@@ -25,7 +25,7 @@ HOURLY_DEMAND_SQL = f"""{WITH_CLEAN_SQL}
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean fare in each hour of the day."""
-    return HOURLY_MART.in_order(HOURLY_MART.build(read_silver(spark, data_dir)))
+    return HOURLY_MART.report(read_silver(spark, data_dir))
 
 
 PAYMENT_ANALYSIS_SQL = f"""{WITH_CLEAN_SQL}
@@ -36,7 +36,7 @@ PAYMENT_ANALYSIS_SQL = f"""{WITH_CLEAN_SQL}
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, mean fare and revenue per payment method, the commonest first."""
-    return PAYMENT_MART.in_order(PAYMENT_MART.build(read_silver(spark, data_dir)))
+    return PAYMENT_MART.report(read_silver(spark, data_dir))
 
 
 DAILY_BOROUGH_TRIPS_SQL = f"""{WITH_CLEAN_SQL}

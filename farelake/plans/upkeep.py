@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.jobs import bronze, silver
+from farelake.jobs.incremental_mart import IncrementalMart
 from farelake.jobs.merge import merge_into_bronze, refresh_silver
+from farelake.jobs.repair import repair_silver
 from farelake.jobs.zone_lookup import ZoneLookup, load_zone_edition
-from farelake.jobs.zone_mart import IncrementalZoneMart
 from farelake.operators import deliveries as delivery_operators
 from farelake.operators.enrich import add_date_parts, silver_trips
 from farelake.operators.joins import join_null_safe
@@ -23,6 +24,7 @@ from farelake.plans.inputs import (
     DATE_PARTS_SQL,
     FARE_CENTS_SQL,
     FARE_MEASURES_SQL,
+    WITH_CLEAN_SQL,
     scratch_database,
     trips_and_zones,
     with_clean_sql,
@@ -30,6 +32,7 @@ from farelake.plans.inputs import (
 from farelake.plans.marts import ZONE_PERFORMANCE_SQL
 from farelake.schema import DATE_PARTS, PICKUP_NAMES
 from farelake.session import run_together, scratch_folder
+from farelake.sources.partitions import partition_name
 from farelake.sources.tables import read_table
 
 MERGE_DELIVERIES_INTO_BRONZE_SQL = f"""
@@ -78,6 +81,27 @@ def refresh_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+REPAIR_SILVER_DAYS_SQL = f"""
+    WITH old AS ({WITH_CLEAN_SQL} FROM silver),
+    new AS ({with_clean_sql(CURRENT_TRIPS_SQL)} FROM silver),
+    changed AS ((FROM old EXCEPT ALL FROM new) UNION ALL (FROM new EXCEPT ALL FROM old))
+    SELECT pickup_date, count(*) AS row_count, {FARE_CENTS_SQL} AS fare_cents,
+           pickup_date IN (SELECT pickup_date FROM changed) AS rebuilt
+    FROM new GROUP BY pickup_date
+"""
+
+
+def repair_silver_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and fares per day of a silver layer that missed the deliveries and was then repaired."""
+    root, database = scratch_folder(spark, "lake"), scratch_database(spark, "silver")
+    bronze.land(*trips_and_zones(spark, data_dir), root)
+    silver.run_silver(root, database)
+    merge_into_bronze(read_table(spark, data_dir, "trip_deliveries"), root)
+    rebuilt = repair_silver(root, database)
+    days = control_totals(database.read(silver.TRIPS_CLEANED), "pickup_date")
+    return days.withColumn("rebuilt", partition_name(["pickup_date"]).isin(rebuilt))
+
+
 UPSERT_ZONE_MART_SQL = f"""
     SELECT after.*, after.total_trips - coalesce(before.total_trips, 0) AS trips_change
     FROM (
@@ -92,7 +116,7 @@ def upsert_zone_mart(
     spark: SparkSession, data_dir: str, second_batch_from: date = date(2025, 2, 12)
 ) -> DataFrame:
     """The zone mart after two batches of deliveries, with the trips that each zone gained."""
-    mart = IncrementalZoneMart(spark, scratch_folder(spark, "zone-mart"))
+    mart = IncrementalMart(spark, scratch_folder(spark, "zone-mart"), ZONE_MART)
     trips, zones = trips_and_zones(spark, data_dir)
     deliveries = read_table(spark, data_dir, "trip_deliveries")
     mart.start(trips, zones)

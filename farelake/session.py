@@ -12,6 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 T = TypeVar("T")
 
 
@@ -20,8 +27,9 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or start a session. Whatever is not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """Get or start a session, without a web UI. Sizing is left to ``spark-submit``."""
+    settings = {**_DEFAULT_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()

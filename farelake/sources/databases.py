@@ -55,9 +55,7 @@ class CatalogDatabase:
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark, self.name = spark, name
-        # The catalog would resolve a relative path against its warehouse, unlike the readers.
-        location = location and full_path(spark, location)
-        placed = f" LOCATION {text(location)}" if location else ""
+        placed = f" LOCATION {text(full_path(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(name)}{placed}")
         self.location = location or unquote(spark.catalog.getDatabase(name).locationUri)
 
@@ -73,9 +71,9 @@ class CatalogDatabase:
         arrange: Arrangement = rebalanced,
     ) -> None:
         """Replace a table, or create it."""
-        writer = replacing_writer(rows, partition_by, arrange)
-        writer.option("path", self.path(table)).saveAsTable(self._full(table))
-        note_layout(rows, self.path(table), partition_by)
+        name, path = self._full(table), full_path(self.spark, self.path(table))
+        replacing_writer(rows, partition_by, arrange).option("path", path).saveAsTable(name)
+        note_layout(rows, path, partition_by)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace unpartitioned tables side by side. They do not change in one transaction."""
@@ -92,7 +90,7 @@ class CatalogDatabase:
         self.spark.sql(f"REPAIR TABLE {self._full(table)} SYNC PARTITIONS")
 
     def _register(self, table: str) -> None:
-        name, path = self._full(table), self.path(table)
+        name, path = self._full(table), full_path(self.spark, self.path(table))
         layout = read_layout(self.spark, path)
         if layout is None:
             raise FileNotFoundError(f"There is no finished table at {path}")

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 
-from farelake.sources.files import WorkFolder
+from farelake.sources.files import WorkFolder, full_path
 from farelake.sources.quoting import text
 
 
@@ -19,6 +19,7 @@ def write_folders(
     rows when the job commits.
     """
     spark, table = rows.sparkSession, f"folders_{uuid.uuid4().hex}"
+    parent = full_path(spark, parent)
     partitions = " ".join(
         f"PARTITION (folder_key = {text(value)}) LOCATION {text(f'{parent}/{name}')}"
         for value, name in names.items()

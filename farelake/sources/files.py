@@ -34,7 +34,7 @@ def literal_path(path: str) -> str:
 
 
 def full_path(spark: SparkSession, path: str) -> str:
-    """A path with its file system and working directory spelt out."""
+    """A path spelt out in full. Spark's catalog would take a relative one from its warehouse."""
     system, location = _locate(spark, path)
     return system.makeQualified(location).toString()
 

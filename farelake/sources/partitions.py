@@ -7,7 +7,7 @@ Only one writer may work on a dataset at a time.
 """
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +35,17 @@ _PENDING = "_pending"
 _PENDING_NOTE = "partitions.json"
 
 
-class PartitionedDataset:
-    """A dataset partitioned by dates or numbers, opened for change.
+def partition_name(partition_by: Sequence[str]) -> Column:
+    """The folder that a row belongs in, as in ``year=2024/month=3/day=9``."""
+    levels = (
+        F.concat(F.lit(f"{key}="), F.nvl(F.col(key).cast("string"), F.lit(_NULL_PARTITION)))
+        for key in partition_by
+    )
+    return F.concat_ws("/", *levels)
+
 
-    A partition is named by its folder, as in ``year=2024/month=3/day=9``.
-    """
+class PartitionedDataset:
+    """A dataset partitioned by dates or numbers, opened for change."""
 
     def __init__(self, spark: SparkSession, path: str):
         layout = read_layout(spark, path)
@@ -55,18 +61,14 @@ class PartitionedDataset:
         """The rows that the dataset holds now."""
         return read_dataset(self.spark, self.path)
 
-    def partition_name(self) -> Column:
-        """The partition that a row belongs in. A filter on it prunes folders."""
-        levels = (
-            F.concat(F.lit(f"{key}="), F.nvl(F.col(key).cast("string"), F.lit(_NULL_PARTITION)))
-            for key in self.layout.partition_by
-        )
-        return F.concat_ws("/", *levels)
+    def lies_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs in one of these partitions. A filter on it prunes folders."""
+        return partition_name(self.layout.partition_by).isin(*partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` fall in: at most one per day of the calendar."""
         days = rows.select(*self.layout.partition_by).distinct()
-        return {name for (name,) in days.select(self.partition_name()).collect()}
+        return {name for (name,) in days.select(partition_name(days.columns)).collect()}
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = rebalanced

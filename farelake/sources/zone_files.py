@@ -21,6 +21,7 @@ def read_zone_csv(
         inferSchema=schema is None,
         enforceSchema=False,
         escape='"',
+        multiLine=True,
         mode="FAILFAST",
     )
 

@@ -41,11 +41,6 @@ def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
     return read_batches(spark, path).select(*RECORD_COLUMNS)
 
 
-def reversal_table(spark: SparkSession, path: str) -> ChangeLog:
-    """The output of ``stream_reversal_matches``."""
-    return ChangeLog(spark, path, [*_SAME_TRIP, "fare_amount"])
-
-
 def stream_reversal_matches(
     trips: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -62,4 +57,13 @@ def stream_reversal_matches(
         .agg(F.count_if(charged).alias("charges"), F.count_if(~charged).alias("reversals"))
         .where((F.col("charges") > 0) & (F.col("reversals") > 0))
     )
-    return on_changes(matches, reversal_table(trips.sparkSession, path).commit, checkpoint, every)
+    return on_changes(matches, _reversal_table(trips.sparkSession, path).commit, checkpoint, every)
+
+
+def read_reversal_matches(spark: SparkSession, path: str) -> DataFrame:
+    """The output of ``stream_reversal_matches`` as it stands."""
+    return _reversal_table(spark, path).read()
+
+
+def _reversal_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, [*_SAME_TRIP, "fare_amount"])

@@ -19,16 +19,6 @@ MIN_SURGE_TRIPS = 3
 PRIOR_HOURS = 3
 
 
-def zone_hour_table(spark: SparkSession, path: str) -> ChangeLog:
-    """The output of ``stream_zone_hours`` or ``stream_surge_alerts``."""
-    return ChangeLog(spark, path, ["pulocationid", "window_start"])
-
-
-def borough_window_table(spark: SparkSession, path: str) -> ChangeLog:
-    """The output of ``stream_borough_demand``."""
-    return ChangeLog(spark, path, ["pickup_borough", "window_start"])
-
-
 def stream_zone_hours(
     trips: DataFrame, zones: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
@@ -40,7 +30,7 @@ def stream_zone_hours(
         "total_trips",
         revenue().alias("total_revenue"),
     )
-    return on_changes(rows, zone_hour_table(trips.sparkSession, path).commit, checkpoint, every)
+    return on_changes(rows, _zone_hour_table(trips.sparkSession, path).commit, checkpoint, every)
 
 
 def stream_borough_demand(
@@ -59,7 +49,7 @@ def stream_borough_demand(
             "passengers",
         )
     )
-    table = borough_window_table(trips.sparkSession, path)
+    table = _borough_window_table(trips.sparkSession, path)
     return on_changes(rows, table.commit, checkpoint, every)
 
 
@@ -88,9 +78,27 @@ def stream_surge_alerts(
         )
         .where(F.col("total_trips") >= min_trips)
     )
-    alerts = zone_hour_table(trips.sparkSession, path)
+    alerts = _zone_hour_table(trips.sparkSession, path)
 
     def raise_or_withdraw(changed: DataFrame, batch_id: int) -> None:
         alerts.commit(changed, batch_id, deleted=F.col("total_trips") <= F.col("prior_trips"))
 
     return on_changes(hours, raise_or_withdraw, checkpoint, every)
+
+
+def read_zone_hours(spark: SparkSession, path: str) -> DataFrame:
+    """The output of ``stream_zone_hours`` or ``stream_surge_alerts`` as it stands."""
+    return _zone_hour_table(spark, path).read()
+
+
+def read_borough_demand(spark: SparkSession, path: str) -> DataFrame:
+    """The output of ``stream_borough_demand`` as it stands."""
+    return _borough_window_table(spark, path).read()
+
+
+def _zone_hour_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, ["pulocationid", "window_start"])
+
+
+def _borough_window_table(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, ["pickup_borough", "window_start"])

@@ -178,8 +178,8 @@ def as_tuples(rows: list[dict]) -> list[tuple]:
 
 
 def older_layout(rows: list[dict]) -> pa.Table:
-    """Trips without ``airport_fee``, with the columns in another order and three of another type."""
-    types = {"passenger_count": pa.float64(), "ratecodeid": pa.float64(), "payment_type": pa.int32()}
+    """Trips without ``airport_fee``, with the columns reversed and three of another type."""
+    types = {"passenger_count": "float64", "ratecodeid": "float64", "payment_type": "int32"}
     fields = [(f.name, types.get(f.name, f.type)) for f in to_arrow_schema(TRIP_SCHEMA)]
     return pa.Table.from_pylist(rows, pa.schema(fields[-2::-1]))
 

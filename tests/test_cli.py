@@ -1,15 +1,22 @@
 """The commands, one after another on a small lake."""
 
+import inspect
 import json
+import os
 import uuid
+from pathlib import Path
 
 import pytest
 
-from farelake.cli import main
+from farelake.analytics.catalogue import ANALYSES
+from farelake.cli import COMMANDS, main
+from farelake.cli.streams import STREAMS
 from farelake.jobs.zone_lookup import ZoneLookup
+from farelake.plans.catalogue import library_queries
 from farelake.schema import DELIVERY_SCHEMA, ZONE_REVISION_SCHEMA
 from farelake.sources.datasets import read_dataset
 from tests import samples
+from tests.comparing import assert_same_rows
 from tests.samples import MARCH, as_table, trip, write_file
 
 
@@ -23,6 +30,15 @@ def run(spark, capsys):
     return command
 
 
+@pytest.fixture
+def result_of(spark, run, tmp_path):
+    def saved(*words):
+        run(*words, "--save", tmp_path / "result")
+        return read_dataset(spark, f"{tmp_path}/result")
+
+    return saved
+
+
 @pytest.fixture
 def source(tmp_path):
     trips = [trip(fare=12.5), trip(route=(1, 2), fare=70.0), trip(fare=0.0)]
@@ -31,6 +47,19 @@ def source(tmp_path):
     return tmp_path / "source"
 
 
+@pytest.fixture(scope="module")
+def lake(spark, tmp_path_factory):
+    """The arguments that name a loaded lake's root and silver database, by relative paths."""
+    folder = Path(os.path.relpath(tmp_path_factory.mktemp("cli")))
+    for day in (1, 2):
+        trips = [trip(f"2024-03-0{day} 08:00", payment_type=code) for code in (1, 1, 2, 9)]
+        write_file(as_table(trips), folder / f"source/tripdata_2024-03_{day}.parquet")
+    samples.write_zone_csv(folder / "source/zones.csv")
+    named = ("--root", str(folder / "lake"), "--database", f"silver_{uuid.uuid4().hex}")
+    main(["reload", "--source", str(folder / "source"), *named, "--target", "sqlite::memory:"])
+    return named
+
+
 def test_from_source_files_to_a_page_and_on_to_a_correction(spark, run, source, tmp_path):
     root = ("--root", tmp_path / "lake")
     silver = (*root, "--database", f"silver_{uuid.uuid4().hex}")
@@ -51,9 +80,13 @@ def test_from_source_files_to_a_page_and_on_to_a_correction(spark, run, source,
 
     late = tmp_path / "late.parquet"
     write_file(as_table(samples.delivery([trip()], MARCH, "2025-01-01"), DELIVERY_SCHEMA), late)
-    run("update-zone-mart", "--deliveries", late, *root, *target, "--start")
+    assert "|-7250" in run("diff", "--deliveries", late, *root)
+    run("update-marts", "--deliveries", late, *root, *target, "--start")
     assert revenues() == [10.0]
+    assert "Moyenne : 10.00 $" in run("view", "fare_profile", *root, *target)
     assert "1 days of bronze and 1 days of silver" in run("merge", "--deliveries", late, *silver)
+    assert "2024" not in run("reconcile", *silver)
+    assert "0 days" in run("repair", *silver)
     assert "0 days" in run("compact", *root)
 
     revisions = tmp_path / "revisions.parquet"
@@ -65,21 +98,77 @@ def test_from_source_files_to_a_page_and_on_to_a_correction(spark, run, source,
     assert revenues() == [70.0, 12.5]
 
 
-@pytest.mark.parametrize("stream, rows", [("bronze", 3), ("silver", 2)])
-def test_streams(spark, run, source, tmp_path, stream, rows):
+def test_page_requests_are_answered_from_a_sqlite_file(run, result_of, lake, odd_tables, tmp_path):
+    target = ("--target", f"sqlite:{tmp_path}/marts.db")
+    run("gold", *lake, *target)
+    pages = ("pages", "--requests", f"{odd_tables}/page_requests.parquet", *lake[:2], *target)
+    rows = result_of(*pages).count()
+    assert result_of(*pages, "--json").groupBy().sum("row_count").first()[0] == rows > 0
+
+
+def test_reports_read_the_stored_days_that_they_are_given(result_of, lake):
+    everything = result_of("report", "payment_analysis", *lake)
+    assert_same_rows(everything, [("Credit card", 4, 10.0, 40.0), ("Cash", 2, 10.0, 20.0)])
+    second_day = result_of("report", "hourly_demand", *lake, "--first-day", "2024-03-02")
+    assert_same_rows(second_day, [(8, 3, 10.0)])
+    first_day = result_of("report", "unmatched_codes", *lake, "--last-day", "2024-03-01")
+    assert_same_rows(first_day.select("code", "row_count"), [(9, 1)])
+    assert result_of("report", "daily_demand_trend", *lake, "--set", "year=2024").count() == 4 * 366
+
+
+def test_every_analysis_reads_a_layer_that_the_command_offers():
+    for analysis in ANALYSES.values():
+        assert next(iter(inspect.signature(analysis).parameters)) in ("trips", "silver")
+
+
+@pytest.mark.parametrize("kind, expected", [("duration", 10.0), ("cash", 1 / 3)])
+def test_a_model_is_trained_and_applied_later(run, result_of, lake, tmp_path, kind, expected):
+    model = (kind, "--model", tmp_path / "model.json", *lake)
+    run("train", *model, "--last-day", "2024-03-01")
+    scored = result_of("score", *model, "--first-day", "2024-03-02").collect()
+    assert [row[-1] for row in scored] == pytest.approx([expected] * 3, rel=1e-3)
+
+
+@pytest.mark.parametrize("stream, rows", [("bronze", 3), ("silver", 2), ("zone-hours", 2)])
+def test_streams(run, result_of, source, tmp_path, stream, rows):
     run("stream", stream, "--source", source, "--zones", source / "zones.csv", "--root", tmp_path)
-    assert read_dataset(spark, f"{tmp_path}/streams/{stream}/output").count() == rows
+    assert result_of("stream-output", stream, "--root", tmp_path).count() == rows
 
 
 def test_text_jobs(spark, run, source, tmp_path):
-    assert "loaded" in run("load-zones", "--zones", source / "zones.csv", "--output", tmp_path / "z")
-    run("word-count", "--source", source / "zones.csv", "--output", tmp_path / "words")
+    text = source / "zones.csv"
+    assert "loaded" in run("load-zones", "--zones", text, "--output", tmp_path / "edition")
+    run("word-count", "--source", text, "--output", tmp_path / "words")
     assert not read_dataset(spark, f"{tmp_path}/words").isEmpty()
 
 
-def test_named_queries_are_listed_and_take_parameters(spark, run, odd_tables, tmp_path):
+def test_named_queries_are_listed_and_take_parameters(run, result_of, odd_tables):
     assert "zone_performance: Which pickup zones earn the most" in run("queries")
-    run("query", "top_zones", "--tables", odd_tables, "--set", "count=2", "--save", tmp_path / "top")
-    assert read_dataset(spark, f"{tmp_path}/top").count() == 2
+    assert result_of("query", "top_zones", "--tables", odd_tables, "--set", "count=2").count() == 2
     period = ("--set", "first_day=2009-01-01", "--set", "last_day=2009-01-01")
     assert "|Twin" in run("query", "zone_performance_for_period", "--tables", odd_tables, *period)
+
+
+@pytest.mark.parametrize(
+    "words, complaint",
+    [
+        (("report", "daily_demand_trend"), "'year'"),
+        (("report", "revenue_cube", "--set", "depth=2"), "'depth'"),
+        (("report", "revenue_cube", "--set", "depth"), "NAME=VALUE"),
+    ],
+)
+def test_unsuitable_arguments_are_named(run, lake, capsys, words, complaint):
+    with pytest.raises(SystemExit):
+        run(*words, *lake)
+    assert complaint in capsys.readouterr().err
+
+
+def test_a_result_is_never_saved_over_the_lake(run, lake):
+    with pytest.raises(ValueError, match="would destroy"):
+        run("report", "hourly_demand", *lake, "--save", lake[1])
+
+
+def test_the_readme_names_every_command_stream_and_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    names = [*(command.name for command in COMMANDS), *STREAMS, *ANALYSES, *library_queries()]
+    assert [name for name in names if f"`{name}`" not in readme] == []

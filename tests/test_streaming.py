@@ -89,7 +89,7 @@ def test_zone_hours_take_in_late_trips(spark, zones, feed):
     for row in CLEAN:
         fares[hour_of(row), row["pulocationid"]].append(row["fare_amount"])
     expected = [(*key, len(paid), sum(paid)) for key, paid in fares.items()]
-    assert_same_rows(windows.zone_hour_table(spark, feed.output).read(), expected)
+    assert_same_rows(windows.read_zone_hours(spark, feed.output), expected)
 
 
 def test_every_pickup_lies_in_four_borough_windows(spark, zones, feed):
@@ -101,7 +101,7 @@ def test_every_pickup_lies_in_four_borough_windows(spark, zones, feed):
             borough = ZONE_NAMES[row["pulocationid"]][0]
             parties[start, start + timedelta(hours=1), borough].append(row["passenger_count"])
     expected = [(*key, len(sizes), sum(sizes)) for key, sizes in parties.items()]
-    assert_same_rows(windows.borough_window_table(spark, feed.output).read(), expected)
+    assert_same_rows(windows.read_borough_demand(spark, feed.output), expected)
 
 
 def test_standing_alerts_are_the_surges_of_all_trips(spark, zones, feed):
@@ -112,7 +112,7 @@ def test_standing_alerts_are_the_surges_of_all_trips(spark, zones, feed):
         for (zone, hour), trips in counts.items()
     ]
     expected = [hour for hour in hours if hour[2] >= 3 and hour[2] > hour[3]]
-    assert_same_rows(windows.zone_hour_table(spark, feed.output).read(), expected)
+    assert_same_rows(windows.read_zone_hours(spark, feed.output), expected)
 
 
 def test_an_alert_is_raised_withdrawn_and_raised_again(spark, zones, feed):
@@ -124,7 +124,7 @@ def test_an_alert_is_raised_withdrawn_and_raised_again(spark, zones, feed):
     ]
     for rows, alerts in steps:
         feed.send(rows, windows.stream_surge_alerts, zones, feed.output)
-        assert_same_rows(windows.zone_hour_table(spark, feed.output).read(), alerts)
+        assert_same_rows(windows.read_zone_hours(spark, feed.output), alerts)
 
 
 def test_each_record_passes_once(spark, feed):
@@ -145,7 +145,7 @@ def test_reversals_meet_their_charges_in_either_order(spark, feed):
         if None not in key and (fare or 0) > 0 and counts[(*key, -fare)]
     ]
     assert expected
-    assert_same_rows(records.reversal_table(spark, feed.output).read(), expected)
+    assert_same_rows(records.read_reversal_matches(spark, feed.output), expected)
 
 
 @pytest.mark.parametrize("max_gap", [300, 600])
@@ -202,5 +202,5 @@ def test_a_running_job_follows_new_files_and_leaves_the_session_as_it_was(spark,
         query.processAllAvailable()
     finally:
         query.stop()
-    assert windows.zone_hour_table(spark, feed.output).read().first().total_trips == 2
+    assert windows.read_zone_hours(spark, feed.output).first().total_trips == 2
     assert spark.conf.getAll == settings

@@ -1,17 +1,19 @@
-"""Merging deliveries and compacting, also when a run stops at its worst moment."""
+"""Merging, repairing and compacting, also when a run stops at its worst moment."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from farelake.jobs import bronze, silver
 from farelake.jobs.compaction import compact_bronze, files_per_day
+from farelake.jobs.incremental_mart import IncrementalMart
 from farelake.jobs.merge import merge_into_bronze, refresh_silver
-from farelake.jobs.zone_mart import IncrementalZoneMart
+from farelake.jobs.repair import reconcile_days, repair_silver
 from farelake.operators.deliveries import current_trips
 from farelake.operators.enrich import add_date_parts
-from farelake.operators.marts import ZONE_MART
-from farelake.operators.summaries import daily_borough_trips
+from farelake.operators.marts import HOURLY_MART, PAYMENT_MART, ZONE_MART
+from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.schema import DATE_PARTS, DELIVERY_SCHEMA
 from farelake.sources.changelog import ChangeLog
 from farelake.sources.partitions import PartitionedDataset
@@ -131,18 +133,25 @@ def test_a_refresh_ends_as_a_full_build(spark, zones, database, monkeypatch, sto
 
 
 @pytest.mark.parametrize(
-    "batches", [[OLDER + NEWER + ADDED], [OLDER, NEWER, NEWER + ADDED], [NEWER + ADDED, OLDER, []]]
+    "mart, batches",
+    [
+        (ZONE_MART, [OLDER + NEWER + ADDED]),
+        (ZONE_MART, [OLDER, NEWER, NEWER + ADDED]),
+        (ZONE_MART, [NEWER + ADDED, OLDER, []]),
+        (HOURLY_MART, [OLDER, NEWER + ADDED]),
+        (PAYMENT_MART, [NEWER + ADDED, OLDER]),
+    ],
 )
-def test_the_zone_mart_equals_a_rebuild_in_any_batches(spark, zones, tmp_path, batches):
-    mart = IncrementalZoneMart(spark, str(tmp_path))
-    mart.start(frame(spark, STAYING + REPLACED), zones)
+def test_a_running_mart_equals_a_rebuild_in_any_batches(spark, zones, tmp_path, mart, batches):
+    running = IncrementalMart(spark, str(tmp_path), mart)
+    running.start(frame(spark, STAYING + REPLACED), zones)
     for batch in batches:
-        mart.apply(deliveries(spark, batch), zones)
-    assert_same_rows(mart.read(), ZONE_MART.build(silver_frame(spark, CURRENT)))
+        running.apply(deliveries(spark, batch), zones)
+    assert_same_rows(running.read(), mart.build(silver_frame(spark, CURRENT)))
 
 
 def test_the_zone_mart_survives_a_stop_between_its_two_commits(spark, zones, tmp_path, monkeypatch):
-    mart, commit = IncrementalZoneMart(spark, str(tmp_path)), ChangeLog.commit
+    mart, commit = IncrementalMart(spark, str(tmp_path), ZONE_MART), ChangeLog.commit
     mart.start(frame(spark, STAYING + REPLACED), zones)
 
     def interrupted(table, *arguments, **options):
@@ -157,6 +166,39 @@ def test_the_zone_mart_survives_a_stop_between_its_two_commits(spark, zones, tmp
     assert_same_rows(mart.read(), ZONE_MART.build(silver_frame(spark, CURRENT)))
 
 
+@pytest.mark.parametrize("stops", [False, True])
+def test_a_repair_rebuilds_just_the_days_that_drifted(spark, zones, tmp_path, new_database, stops):
+    root, database = str(tmp_path), new_database()
+    unchanged = [trip("2024-03-05 08:00"), trip("2024-03-06 08:00"), trip(pickup=None)]
+    before = [trip("2024-03-01 08:00", extra=None, mta_tax=0.5)] * 2 + [trip("2024-03-02 08:00")]
+    after = [trip("2024-03-01 08:00", extra=0.5, mta_tax=None)] * 2 + [trip("2024-03-03 09:00")]
+    bronze.land(frame(spark, unchanged + before), zones, root)
+    silver.run_silver(root, database)
+    bronze.land_trips(frame(spark, unchanged + after), root)
+    for lost in Path(database.path(silver.DAILY_COUNTS)).glob("*=2024-03-05/*.parquet"):
+        lost.unlink()
+    days = {1: (2, 2, 2), 2: (0, 1, 1), 3: (1, 0, 0), 5: (1, 1, 0), 6: (1, 1, 1)}
+    found = [(date(2024, 3, day), *trips, day == 6) for day, trips in days.items()]
+    assert_same_rows(reconcile_days(root, database), found)
+
+    files = data_files(database.path(silver.TRIPS_CLEANED))
+    if stops:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            stop_while_overwriting(patch, silver.TRIPS_CLEANED)
+            repair_silver(root, database)
+    repair_silver(root, database)
+    clean = add_date_parts(silver_frame(spark, unchanged + after))
+    tables = {
+        silver.TRIPS_CLEANED: clean,
+        silver.DAILY_COUNTS: daily_borough_trips(clean),
+        silver.ZONE_HOUR_RANKS: rank_hours_in_zone(zone_hour_fare(clean)),
+    }
+    for table, expected in tables.items():
+        assert_same_rows(database.read(table).select(expected.columns), expected)
+    assert len(files & data_files(database.path(silver.TRIPS_CLEANED))) == 1
+    assert repair_silver(root, database) == set()
+
+
 @pytest.mark.parametrize("stops", [False, True])
 def test_compaction_leaves_one_file_a_day_and_every_row(spark, tmp_path, monkeypatch, stops):
     root, trips = str(tmp_path), (STAYING + REPLACED) * 40 + [trip("2024-06-01 08:00")]
