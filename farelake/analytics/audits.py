@@ -3,7 +3,7 @@
 from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
@@ -16,6 +16,7 @@ from farelake.operators.quality import (
     broken_rules,
     flag_known_zones,
 )
+from farelake.operators.totals import revenue, roll_up, total_by
 from farelake.schema import PICKUP, RECORD_COLUMNS
 
 
@@ -172,6 +173,25 @@ def file_date_audit(trips: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_profile(silver: DataFrame) -> DataFrame:
+    """Per vendor, the clean trips and fares by how many months after pickup their file is dated.
+
+    ``share_arrived`` is the part of the vendor's trips that has come by then, which tells how long
+    to keep a month open. A negative delay is a meter whose clock ran ahead.
+    """
+    days = total_by(silver, "vendorid", "source_file", "pickup_date")
+    delay = F.months_between(file_month(), month_start("pickup_date")).cast("int")
+    vendor = Window.partitionBy("vendorid")
+    arrived = F.sum("total_trips").over(vendor.orderBy(F.asc_nulls_last("months_late")))
+    return roll_up(days, "vendorid", delay.alias("months_late")).select(
+        "vendorid",
+        "months_late",
+        "total_trips",
+        revenue().alias("total_revenue"),
+        (arrived / F.sum("total_trips").over(vendor)).alias("share_arrived"),
+    )
+
+
 def _count_values(rows: DataFrame, kind: DataType, columns: list[str]) -> DataFrame:
     value, nothing = F.col("value"), F.lit(None)
     return (

@@ -24,12 +24,15 @@ _FUNCTIONS = (
     audits.unmatched_codes,
     audits.repeated_trips,
     audits.file_date_audit,
+    audits.late_arrival_profile,
     revenue.route_performance,
     revenue.best_zones_per_slot,
+    revenue.best_shift_per_zone,
     revenue.revenue_cube,
     revenue.revenue_concentration,
     revenue.receipts_by_service_zone,
     revenue.monthly_zone_growth,
+    revenue.revenue_change_by_cause,
     revenue.year_over_year_by_borough,
     revenue.net_revenue_after_reversals,
     fares.payment_shares_by_zone,
@@ -37,6 +40,7 @@ _FUNCTIONS = (
     fares.fare_by_distance_band,
     fares.earnings_per_minute,
     fares.fare_percentiles_by_zone,
+    fares.zone_hour_fare_margins,
     fares.fare_outliers_by_route,
     demand.weekday_hour_demand,
     demand.daily_demand_trend,

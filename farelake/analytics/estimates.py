@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import every_hour, month_start, trip_minutes
+from farelake.functions.numbers import Z_95
 from farelake.operators.totals import mean_fare, total_by
 from farelake.schema import ROUTE
 
@@ -20,7 +21,6 @@ HEAVY_ROUTE_SHARE = 0.002
 ROUTE_SHARDS = 16
 
 SAMPLE_RATE = 0.1
-Z_95 = 1.96
 
 # A frequent-items sketch that tracks k items is off by less than 3.5 / k of what it has seen.
 _SKETCH_ERROR_FACTOR = 3.5

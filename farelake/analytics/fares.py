@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.clock import SECONDS_PER_MINUTE, trip_minutes, trip_seconds
 from farelake.functions.money import cents, dollars
-from farelake.functions.numbers import quotient
+from farelake.functions.numbers import Z_95, quotient
 from farelake.operators.enrich import rename_for_role
 from farelake.operators.joins import join_null_safe, measured
 from farelake.operators.order_statistics import (
@@ -23,6 +23,7 @@ DISTANCE_BANDS = (0, 1, 2, 5, 10, 20)
 PERCENTILES = (25, 50, 75, 90, 99)
 MINUTES_PER_HOUR = 60
 
+_HALF_A_CENT = 0.005
 _SHARE_COLUMNS = {
     1: "credit_card_share",
     2: "cash_share",
@@ -121,6 +122,33 @@ def fare_percentiles_by_zone(
     )
 
 
+def zone_hour_fare_margins(silver: DataFrame) -> DataFrame:
+    """How far the ranking of a zone's hours can be trusted: each mean fare with its 95% margin.
+
+    An hour is ``clearly_above`` or ``clearly_below`` if its zone's overall mean lies outside that
+    margin by over half a cent. An hour with a single trip has no margin and no verdict.
+    """
+    hours = silver.groupBy("pickup_zone", "pickup_hour").agg(
+        *fare_totals(), dollars(F.stddev_samp(cents("fare_amount"))).alias("deviation")
+    )
+    zone = Window.partitionBy("pickup_zone")
+    zone_revenue, zone_trips = dollars(F.sum("fare_cents").over(zone)), F.sum("priced_trips")
+    lead, margin = F.col("avg_fare") - F.col("zone_avg_fare"), F.col("fare_margin")
+    return hours.select(
+        "pickup_zone",
+        "pickup_hour",
+        "total_trips",
+        mean_fare().alias("avg_fare"),
+        F.try_divide(Z_95 * F.col("deviation"), F.sqrt("priced_trips")).alias("fare_margin"),
+        F.try_divide(zone_revenue, zone_trips.over(zone)).alias("zone_avg_fare"),
+    ).withColumns(
+        {
+            "clearly_above": lead > margin + _HALF_A_CENT,
+            "clearly_below": -lead > margin + _HALF_A_CENT,
+        }
+    )
+
+
 def fare_outliers_by_route(silver: DataFrame, min_trips: int = 5, fence: int = 3) -> DataFrame:
     """Trips whose fare lies over ``fence`` interquartile ranges outside their route's quartiles."""
     fare, ranks = cents("fare_amount"), {"q1": quartile_rank(1), "q3": quartile_rank(3)}

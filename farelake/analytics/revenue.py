@@ -9,15 +9,30 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import SECONDS_PER_MINUTE, iso_weekday, month_start, trip_seconds
-from farelake.functions.money import added_cents, cents, sum_cents
+from farelake.functions.clock import (
+    HOURS_PER_DAY,
+    SECONDS_PER_MINUTE,
+    iso_weekday,
+    month_start,
+    trip_seconds,
+)
+from farelake.functions.money import added_cents, cents, dollars, sum_cents
 from farelake.operators.enrich import join_pickup_zone
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.quality import breaks_any_rule, flag_known_zones
-from farelake.operators.totals import fare_measures, fare_totals, revenue, summed_totals, total_by
+from farelake.operators.totals import (
+    fare_measures,
+    fare_totals,
+    mean_fare,
+    revenue,
+    roll_up,
+    summed_totals,
+    total_by,
+)
 from farelake.schema import DROPOFF, DROPOFF_NAMES, PICKUP, PICKUP_NAMES, ROUTE, SURCHARGES
 
 MONTHS_PER_YEAR = 12
+SHIFT_HOURS = 8
 
 
 def route_performance(silver: DataFrame) -> DataFrame:
@@ -58,6 +73,33 @@ def best_zones_per_slot(silver: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def best_shift_per_zone(silver: DataFrame, hours: int = SHIFT_HOURS) -> DataFrame:
+    """For each zone, the run of so many hours of the day with the most revenue, and its share.
+
+    A shift may run over midnight. Of equally good ones, the one with the earliest start is given.
+    """
+    if not 1 <= hours <= HOURS_PER_DAY:
+        raise ValueError(f"A shift lasts from 1 to {HOURS_PER_DAY} hours")
+    start = F.pmod(F.col("pickup_hour") - F.col("hours_in"), F.lit(HOURS_PER_DAY))
+    zone_hours = total_by(silver, *PICKUP_NAMES, "pickup_hour")
+    in_shifts = zone_hours.withColumn("hours_in", F.explode(F.sequence(F.lit(0), F.lit(hours - 1))))
+    zone = Window.partitionBy(*PICKUP_NAMES)
+    # Every hour lies in as many shifts as a shift has hours.
+    zone_cents = F.sum("fare_cents").over(zone) / hours
+    return (
+        roll_up(in_shifts, *PICKUP_NAMES, start.alias("start_hour"))
+        .select(
+            *PICKUP_NAMES,
+            "start_hour",
+            *fare_measures(),
+            F.try_divide("fare_cents", zone_cents).alias("revenue_share"),
+            F.row_number().over(zone.orderBy(F.desc("fare_cents"), "start_hour")).alias("place"),
+        )
+        .where(F.col("place") == 1)
+        .drop("place")
+    )
+
+
 def revenue_cube(silver: DataFrame) -> DataFrame:
     """Trips and fares by month, borough, hour and payment method; a null dimension means all.
 
@@ -121,6 +163,40 @@ def monthly_zone_growth(silver: DataFrame) -> DataFrame:
     ).withColumn("revenue_ratio", F.try_divide("total_revenue", "previous_revenue"))
 
 
+def revenue_change_by_cause(silver: DataFrame) -> DataFrame:
+    """Why a borough's revenue moved since the month before, as three effects that add up.
+
+    ``volume_effect`` is the change in trips at the old mean fare. ``fare_effect`` is the change in
+    each zone's own mean fare, over this month's trips. ``mix_effect`` is the rest: custom moving
+    between cheap and dear zones. Only months that follow a month with trips have a row.
+    """
+    place = ["pickup_month", "pickup_borough"]
+    zones = total_by(_with_month(silver), *place, "pickup_zone").withColumn("avg_fare", mean_fare())
+    dearer = F.col("avg_fare") - _months_before("avg_fare", 1, *PICKUP_NAMES)
+    boroughs = (
+        zones.withColumn("fare_effect", F.coalesce(dearer * F.col("total_trips"), F.lit(0.0)))
+        .groupBy(*place)
+        .agg(
+            F.sum("total_trips").alias("trips"),
+            F.sum("fare_cents").alias("fare_cents"),
+            F.sum("fare_effect").alias("fare_effect"),
+        )
+        .withColumn("old_trips", _months_before("trips", 1, "pickup_borough"))
+        .withColumn("old_cents", _months_before("fare_cents", 1, "pickup_borough"))
+        .where(F.col("old_trips").isNotNull())
+    )
+    change = dollars(F.col("fare_cents") - F.col("old_cents"))
+    volume = dollars(F.col("old_cents")) * (F.col("trips") / F.col("old_trips") - 1)
+    return boroughs.select(
+        *place,
+        revenue().alias("total_revenue"),
+        change.alias("revenue_change"),
+        volume.alias("volume_effect"),
+        (change - volume - F.col("fare_effect")).alias("mix_effect"),
+        "fare_effect",
+    )
+
+
 def year_over_year_by_borough(silver: DataFrame) -> DataFrame:
     """Each borough's trips and revenue in the months that also had trips a year before."""
     months = total_by(_with_month(silver), "pickup_month", "pickup_borough").select(

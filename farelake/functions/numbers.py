@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A 95% margin of error spans so many standard errors either way.
+Z_95 = 1.96
+
 _DIGITS_PER_STEP = 10**18
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics import audits
-from farelake.plans.inputs import trips_and_zones
+from farelake.plans.inputs import WITH_CLEAN_SQL, read_silver, trips_and_zones
 from farelake.plans.layers import BROKEN_RULES_SQL
 from farelake.schema import TRIP_SCHEMA
 from farelake.sources.tables import read_table
@@ -125,3 +125,18 @@ FILE_DATE_AUDIT_SQL = """
 def file_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rows, wrong clocks and missing days in each monthly file."""
     return audits.file_date_audit(read_table(spark, data_dir, "trips"))
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""{WITH_CLEAN_SQL}
+    SELECT vendorid,
+           date_diff('month', pickup_month, (source_file[10:16] || '-01')::DATE)::INT months_late,
+           count(*) AS total_trips, sum(cents) / 100 AS total_revenue,
+           sum(count(*)) OVER (PARTITION BY vendorid ORDER BY months_late)
+           / sum(count(*)) OVER (PARTITION BY vendorid) AS share_arrived
+    FROM clean GROUP BY vendorid, months_late
+"""
+
+
+def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months late each vendor's trips come, to decide how long a month stays open."""
+    return audits.late_arrival_profile(read_silver(spark, data_dir))

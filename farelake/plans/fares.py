@@ -81,6 +81,24 @@ def fare_percentiles_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.fare_percentiles_by_zone(read_silver(spark, data_dir))
 
 
+ZONE_HOUR_FARE_MARGINS_SQL = f"""{WITH_CLEAN_SQL}
+    SELECT *, avg_fare - fare_margin > zone_avg_fare + 0.005 AS clearly_above,
+           avg_fare + fare_margin < zone_avg_fare - 0.005 AS clearly_below
+    FROM (
+        SELECT pickup_zone, pickup_hour, count(*) AS total_trips, avg(cents) / 100 AS avg_fare,
+               1.96 * stddev_samp(cents) / 100 / sqrt(count(*)) AS fare_margin
+        FROM clean GROUP BY ALL
+    )
+    JOIN (SELECT pickup_zone, avg(cents) / 100 AS zone_avg_fare FROM clean GROUP BY ALL)
+    USING (pickup_zone)
+"""
+
+
+def zone_hour_fare_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of a zone's best and worst hours stand out by more than chance."""
+    return fares.zone_hour_fare_margins(read_silver(spark, data_dir))
+
+
 FARE_OUTLIERS_BY_ROUTE_SQL = f"""{WITH_CLEAN_SQL}, quartiles AS (
         SELECT pulocationid, dolocationid,
                list(cents ORDER BY cents)[ceil(count(*) / 4)::BIGINT] AS q1,

@@ -1,6 +1,5 @@
 """Run a layer's job on the folder's tables, in the shared folder, and return what it stored."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession

@@ -51,6 +51,28 @@ def best_zones_per_slot(spark: SparkSession, data_dir: str, places: int = 5) ->
     return revenue.best_zones_per_slot(read_silver(spark, data_dir), places)
 
 
+BEST_SHIFT_PER_ZONE_SQL = f"""{WITH_CLEAN_SQL}
+    SELECT pickup_borough, pickup_zone, start_hour::INT AS start_hour, {FARE_MEASURES_SQL},
+           sum(cents) / any_value(zone_cents) AS revenue_share
+    FROM (
+        SELECT *, sum(cents) OVER (PARTITION BY pickup_borough, pickup_zone) AS zone_cents,
+               unnest(range(24)) AS start_hour
+        FROM clean
+    )
+    WHERE (pickup_hour + 24 - start_hour) % 24 < 8
+    GROUP BY pickup_borough, pickup_zone, start_hour
+    QUALIFY 1 = row_number()
+        OVER (PARTITION BY pickup_borough, pickup_zone ORDER BY sum(cents) DESC, start_hour)
+"""
+
+
+def best_shift_per_zone(
+    spark: SparkSession, data_dir: str, hours: int = revenue.SHIFT_HOURS
+) -> DataFrame:
+    """When to work a zone: the shift that takes in the most of its revenue."""
+    return revenue.best_shift_per_zone(read_silver(spark, data_dir), hours)
+
+
 REVENUE_CUBE_SQL = f"""{WITH_CLEAN_SQL}
     SELECT pickup_month, pickup_borough, pickup_hour, payment_method, {FARE_MEASURES_SQL}
     FROM clean GROUP BY CUBE (pickup_month, pickup_borough, pickup_hour, payment_method)
@@ -115,6 +137,32 @@ def monthly_zone_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_zone_growth(read_silver(spark, data_dir))
 
 
+REVENUE_CHANGE_BY_CAUSE_SQL = f"""{WITH_CLEAN_SQL}, zone_months AS (
+        SELECT pickup_month, pickup_borough, pickup_zone, {FARE_MEASURES_SQL}
+        FROM clean GROUP BY ALL
+    ), borough_months AS (
+        SELECT pickup_month, pickup_borough, {FARE_MEASURES_SQL} FROM clean GROUP BY ALL
+    )
+    SELECT z.pickup_month, z.pickup_borough, round(sum(z.total_revenue), 2) AS total_revenue,
+           round(sum(z.total_revenue) - b.total_revenue, 2) AS revenue_change,
+           (sum(z.total_trips) - b.total_trips) * b.avg_fare AS volume_effect,
+           sum(z.total_trips * (coalesce(old.avg_fare, z.avg_fare) - b.avg_fare)) AS mix_effect,
+           coalesce(sum(z.total_trips * (z.avg_fare - old.avg_fare)), 0) AS fare_effect
+    FROM zone_months z
+    JOIN borough_months b
+      ON b.pickup_borough = z.pickup_borough AND b.pickup_month = z.pickup_month - INTERVAL 1 MONTH
+    LEFT JOIN zone_months old
+      ON (old.pickup_month, old.pickup_borough, old.pickup_zone)
+         = (b.pickup_month, z.pickup_borough, z.pickup_zone)
+    GROUP BY z.pickup_month, z.pickup_borough, b.total_trips, b.avg_fare, b.total_revenue
+"""
+
+
+def revenue_change_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a borough's revenue moved through more trips, other zones or higher fares."""
+    return revenue.revenue_change_by_cause(read_silver(spark, data_dir))
+
+
 YEAR_OVER_YEAR_BY_BOROUGH_SQL = f"""
     {with_clean_sql("(FROM trips UNION ALL BY NAME FROM archive_trips)")}, monthly AS (
         SELECT pickup_month, pickup_borough, count(*) total_trips, sum(cents) / 100 total_revenue

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.sources.files import literal_path, read_note, write_note
@@ -34,9 +35,11 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def spread_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Deal whole partitions over all cores: for summaries, whose partitions hold a few rows each.
 
-    Their cost lies in creating files. Going by size, Spark would leave that to a single task.
+    Their cost lies in creating files. Going by size, Spark would leave that to a single task. The
+    key is hashed, or Spark would drop this step after a grouping on the same columns.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, F.xxhash64(*partition_by))
 
 
 def round_robin(tasks: int) -> Arrangement:
