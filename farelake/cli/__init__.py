@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from farelake.cli import layers, reports, streams, upkeep
 from farelake.cli.invocation import Invocation, UsageError, name_and_value
+from farelake.plans.catalogue import library_queries
+from farelake.session import build_session
 
 COMMANDS = (*layers.COMMANDS, *upkeep.COMMANDS, *streams.COMMANDS, *reports.COMMANDS)
 
@@ -30,6 +32,7 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(run=command.run)
         for name, options in command.arguments:
             subparser.add_argument(name, **options)
+    subparsers.add_parser("queries", help="List the named queries.")
     return parser
 
 
@@ -37,10 +40,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = build_parser()
     call = parser.parse_args(argv, Invocation())
+    if call.command == "queries":
+        for name, query in library_queries().items():
+            print(f"{name}: {query.__doc__.splitlines()[0]}")
+        return
     logging.basicConfig(filename=call.log_file, format="%(asctime)s %(name)s: %(message)s")
     log = logging.getLogger("farelake")
     log.setLevel(logging.INFO)
     log.info("Started %s", call.command)
+    call.spark = build_session(f"farelake {call.command}", call.master, dict(call.conf))
     try:
         call.run(call)
     except UsageError as error:

@@ -7,7 +7,6 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.session import build_session
 from farelake.sources.databases import (
     JDBC,
     SQLITE,
@@ -28,12 +27,9 @@ class UsageError(ValueError):
 
 
 class Invocation(Namespace):
-    """A command's parsed arguments. The session starts when the command first needs it."""
+    """A command's parsed arguments, with the session that it runs in."""
 
-    @cached_property
-    def spark(self) -> SparkSession:
-        """The session that ``--master`` and ``--conf`` describe."""
-        return build_session(f"farelake {self.command}", self.master, dict(self.conf))
+    spark: SparkSession
 
     @cached_property
     def silver(self) -> CatalogDatabase:

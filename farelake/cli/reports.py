@@ -157,13 +157,6 @@ def query(call: Invocation) -> None:
     call.deliver(_run(named, spark=call.spark, data_dir=call.tables, **dict(call.set)), call.tables)
 
 
-@command("queries")
-def queries(_: Invocation) -> None:
-    """List the named queries."""
-    for name, named in library_queries().items():
-        print(f"{name}: {inspect.getdoc(named).splitlines()[0]}")
-
-
 def _run(function: Callable[..., DataFrame], **arguments: Any) -> DataFrame:
     try:
         inspect.signature(function).bind(**arguments)
@@ -182,4 +175,4 @@ def _clean_trips(call: Invocation) -> DataFrame:
     return call.silver.read(TRIPS_CLEANED).where(wanted)
 
 
-COMMANDS = (page, pages, view, report, train, score, query, queries)
+COMMANDS = (page, pages, view, report, train, score, query)

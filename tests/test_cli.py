@@ -3,6 +3,8 @@
 import inspect
 import json
 import os
+import subprocess
+import sys
 import uuid
 from pathlib import Path
 
@@ -19,6 +21,8 @@ from tests import samples
 from tests.comparing import assert_same_rows
 from tests.samples import MARCH, as_table, trip, write_file
 
+PROJECT = Path(__file__).parents[1]
+
 
 @pytest.fixture
 def run(spark, capsys):
@@ -116,6 +120,22 @@ def test_reports_read_the_stored_days_that_they_are_given(result_of, lake):
     assert result_of("report", "daily_demand_trend", *lake, "--set", "year=2024").count() == 4 * 366
 
 
+def test_a_new_process_finds_the_stored_tables_and_keeps_a_log(lake, tmp_path):
+    _, root, *database = lake
+    words = ["--log-file", "run.log", "report", "hourly_demand", "--last-day", "2024-03-01"]
+    finished = subprocess.run(
+        [sys.executable, "-m", "farelake", *words, "--root", os.path.abspath(root), *database],
+        cwd=tmp_path,
+        env={**os.environ, "PYTHONPATH": str(PROJECT)},
+        capture_output=True,
+        text=True,
+        timeout=300,
+        check=True,
+    )
+    assert "|8          |3          |10.0    |" in finished.stdout
+    assert "Finished report" in (tmp_path / "run.log").read_text()
+
+
 def test_every_analysis_reads_a_layer_that_the_command_offers():
     for analysis in ANALYSES.values():
         assert next(iter(inspect.signature(analysis).parameters)) in ("trips", "silver")
@@ -169,6 +189,6 @@ def test_a_result_is_never_saved_over_the_lake(run, lake):
 
 
 def test_the_readme_names_every_command_stream_and_query():
-    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    readme = (PROJECT / "README.md").read_text(encoding="utf-8")
     names = [*(command.name for command in COMMANDS), *STREAMS, *ANALYSES, *library_queries()]
     assert [name for name in names if f"`{name}`" not in readme] == []
