@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.cli.invocation import (
     ROOT,
     SAVE,
-    SOURCE,
     TARGET,
     Invocation,
     UsageError,
@@ -46,7 +45,7 @@ STREAMS = {
 @command(
     "stream",
     argument("stream", choices=STREAMS),
-    SOURCE,
+    argument("--source", required=True, help="folder into which the files arrive, without copies"),
     ROOT,
     TARGET,
     argument("--zones", help="the zone CSV, for the jobs that clean trips"),

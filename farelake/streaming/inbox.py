@@ -15,6 +15,9 @@ from farelake.sources.datasets import note_layout, rebalanced, replacing_writer
 from farelake.sources.files import literal_path
 from farelake.sources.trip_files import EXTENSION
 
+# By default Spark passes over a file whose modification time is a week behind the newest one's.
+_NEVER_TOO_OLD = "36500d"
+
 # State outlives any watermark here, so it belongs on disk rather than on the executors' heaps.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,7 +33,7 @@ def read_trip_stream(
 ) -> DataFrame:
     """The trips of every Parquet file that appears under ``inbox``, by the declared schema."""
     reader = spark.readStream.schema(TRIP_SCHEMA).options(
-        recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}"
+        recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}", maxFileAge=_NEVER_TOO_OLD
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

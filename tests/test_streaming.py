@@ -1,5 +1,6 @@
 """The streaming jobs, restarted after every batch and made to run batches again."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
@@ -67,6 +68,16 @@ def test_bronze_gets_every_row_once(spark, feed):
         PartitionedDataset(spark, feed.output)
 
 
+def test_a_file_that_keeps_an_old_modification_time_is_not_lost(spark, feed):
+    feed.send([trip()], layers.stream_bronze, feed.output)
+    restored = feed.folder / "inbox/restored.parquet"
+    samples.write_file(samples.as_table([trip()]), restored)
+    os.utime(restored, (0, datetime(2020, 1, 1).timestamp()))
+    for _ in range(2):
+        feed.run(layers.stream_bronze, feed.output)
+        assert read_dataset(spark, feed.output).count() == 2
+
+
 def test_silver_and_quarantine_share_the_rows(spark, zones, feed):
     quarantine = str(feed.folder / "quarantine")
     feed.send_all(layers.stream_silver, zones, feed.output, quarantine)
