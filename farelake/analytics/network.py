@@ -1,9 +1,11 @@
 """The zones as a network whose links are the trips between them.
 
 The trips are reduced once to a table of links, at most one per pair of zones. The iterations are
-joins on that table, with their lineage cut in the shared checkpoint folder.
+joins on that table, with their lineage cut in the shared checkpoint folder every few steps.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,13 +44,11 @@ def zone_flow_rank(
     departs, arrives = F.col("id").eqNullSafe(F.col("from_id")), F.col("to_id").alias("id")
     received = F.sum(F.col("score") * F.col("chance")).alias("score")
     held = F.max(F.when(F.col("stays"), F.col("score"))).alias("last_score")
-    still_moving = F.abs(F.col("last_score") / F.col("score") - 1) > tolerance
-    while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            scores = scores.join(moves, departs).groupBy(arrives).agg(received, held)
-        scores = cut_lineage(scores)
-        if scores.where(still_moving).isEmpty():
-            break
+    scores = _iterate(
+        scores,
+        lambda scores: scores.join(moves, departs).groupBy(arrives).agg(received, held),
+        unsettled=F.abs(F.col("last_score") / F.col("score") - 1) > tolerance,
+    )
     all_zones = Window.partitionBy()
     return zones.join(scores, F.col("locationid") == F.col("id")).select(
         "locationid",
@@ -65,30 +65,30 @@ def zone_earning_value(
 
     Each trip is drawn from those that begin where the last one ended.
     """
-    links = measured(
+    routes = (
         silver.groupBy(*ROUTE)
         .agg(*fare_totals(), (F.avg(trip_seconds()) / SECONDS_PER_MINUTE).alias("minutes"))
         .withColumns({"chance": _share_of_departures(), "fare": mean_fare()})
         .select(*ROUTE, "chance", "fare", "minutes")
     )
+    # A link that is never taken keeps each zone in the table, also where no trip starts.
+    idle = zones.select("locationid", "locationid", *[F.lit(0.0)] * 3)
+    links = measured(routes.union(idle))
     gains = {"expected_fares": "fare", "expected_minutes": "minutes"}
     values = zones.select("locationid", *(F.lit(0.0).alias(name) for name in gains))
     one_trip_more = [
-        F.sum(F.col("chance") * (F.col(gain) + F.coalesce(name, F.lit(0.0)))).alias(name)
+        F.sum(F.col("chance") * (F.col(gain) + F.col(name))).alias(name)
         for name, gain in gains.items()
     ]
+    ends_here = F.col("dolocationid") == F.col("locationid")
+    start = F.col("pulocationid").alias("locationid")
     for step in range(1, trips_ahead + 1):
-        values = (
-            links.join(values, F.col("dolocationid") == F.col("locationid"), "left")
-            .groupBy(F.col("pulocationid").alias("locationid"))
-            .agg(*one_trip_more)
-        )
+        values = values.join(links, ends_here).groupBy(start).agg(*one_trip_more)
         if step % _STEPS_PER_CHECKPOINT == 0:
             values = cut_lineage(values)
     return (
         zones.select("locationid", "borough", "zone")
-        .join(values, "locationid", "left")
-        .fillna(0.0, list(gains))
+        .join(values, "locationid")
         .withColumn("fare_per_minute", F.try_divide(*gains))
     )
 
@@ -99,7 +99,7 @@ def fastest_zone_paths(silver: DataFrame, min_leg_trips: int = MIN_LEG_TRIPS) ->
     A leg is a pair of different zones with enough trips, and takes their median time.
     """
     between_zones = silver.where(F.col("pulocationid") != F.col("dolocationid"))
-    legs = measured(
+    legs = cut_lineage(
         exact_medians(between_zones, ROUTE, trip_seconds())
         .where(F.col("size") >= min_leg_trips)
         .select(*ROUTE, "median")
@@ -120,25 +120,34 @@ def fastest_zone_paths(silver: DataFrame, min_leg_trips: int = MIN_LEG_TRIPS) ->
 def shortest_paths(legs: DataFrame) -> DataFrame:
     """The least total ``length`` from each ``from_id`` to each other ``to_id`` that it can reach.
 
-    Only the paths that the last step improved are extended, until a step improves none.
+    Only the paths that the last step improved are extended, until a step improves none. The
+    others take a leg that stays in place. The paths from one zone stay together, so while the legs
+    are few enough to be broadcast, the steps need no shuffle.
     """
-    onward = legs.toDF("via", "next_id", "leg_length")
-    paths = legs.withColumn("improved", F.lit(True))
-    while not paths.where("improved").isEmpty():
-        extended = (
-            paths.where("improved")
-            .join(onward, (F.col("to_id") == F.col("via")) & (F.col("next_id") != F.col("from_id")))
-            .select("from_id", "next_id", F.col("length") + F.col("leg_length"), F.lit(None))
-        )
-        paths = cut_lineage(
-            paths.select(*PAIR, "length", F.col("length").alias("known"))
-            .union(extended)
-            .groupBy(*PAIR)
-            .agg(
-                F.min("length").alias("length"),
-                (~F.min("length").eqNullSafe(F.min("known"))).alias("improved"),
-            )
+    ends = legs.select(F.col("to_id").alias("via")).distinct()
+    onward = measured(
+        legs.toDF("via", "next_id", "leg_length")
+        .withColumn("extends", F.lit(True))
+        .union(ends.select("via", "via", F.lit(0.0), F.explode(F.lit([True, False]))))
+    )
+    continues = [
+        F.col("to_id") == F.col("via"),
+        F.col("improved") == F.col("extends"),
+        F.col("next_id") != F.col("from_id"),
+    ]
+    best = F.min(F.col("length") + F.col("leg_length"))
+    known = F.min(F.when(F.col("next_id") == F.col("via"), F.col("length")))
+    cores = legs.sparkSession.sparkContext.defaultParallelism
+
+    def one_leg_more(paths: DataFrame) -> DataFrame:
+        return (
+            paths.repartition(cores, "from_id")
+            .join(onward, continues)
+            .groupBy("from_id", F.col("next_id").alias("to_id"))
+            .agg(best.alias("length"), (~best.eqNullSafe(known)).alias("improved"))
         )
+
+    paths = _iterate(legs.withColumn("improved", F.lit(True)), one_leg_more, F.col("improved"))
     return paths.drop("improved")
 
 
@@ -190,6 +199,18 @@ def zone_catchments(silver: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _iterate(
+    state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
+) -> DataFrame:
+    """Repeat ``step`` until it leaves no row ``unsettled``."""
+    while True:
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            state = step(state)
+        state = cut_lineage(state)
+        if state.where(unsettled).isEmpty():
+            return state
+
+
 def _share_of_departures() -> Column:
     return F.col("total_trips") / F.sum("total_trips").over(Window.partitionBy("pulocationid"))
 

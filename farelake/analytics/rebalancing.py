@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.analytics.fleet import zone_flows
 from farelake.analytics.network import fastest_zone_paths
+from farelake.functions.clock import HOURS_PER_DAY
 from farelake.session import cut_lineage
 
 _MOVE_SCHEMA = "hour_of_day int, from_id long, to_id long, cabs long, minutes_per_cab double"
@@ -45,6 +46,7 @@ def plan_moves(surpluses: DataFrame, travel_times: DataFrame) -> DataFrame:
         travel_times.select("from_id", "to_id", F.col("best_minutes").alias("minutes_per_cab"))
         .join(spare, "from_id")
         .join(short, ["hour_of_day", "to_id"])
+        .repartitionById(HOURS_PER_DAY, "hour_of_day")
         .groupBy("hour_of_day")
         .applyInPandas(_plan_hour, _MOVE_SCHEMA)
         .withColumn("total_minutes", F.col("cabs") * F.col("minutes_per_cab"))

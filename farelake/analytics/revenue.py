@@ -166,33 +166,35 @@ def monthly_zone_growth(silver: DataFrame) -> DataFrame:
 def revenue_change_by_cause(silver: DataFrame) -> DataFrame:
     """Why a borough's revenue moved since the month before, as three effects that add up.
 
-    ``volume_effect`` is the change in trips at the old mean fare. ``fare_effect`` is the change in
-    each zone's own mean fare, over this month's trips. ``mix_effect`` is the rest: custom moving
-    between cheap and dear zones. Only months that follow a month with trips have a row.
+    ``volume_effect`` is the change in trips at the borough's old mean fare. ``mix_effect`` is
+    custom moving between cheap and dear zones, at their old mean fares; a zone that had no trips
+    enters at its new one. ``fare_effect`` is the change in each zone's own mean fare. Only months
+    that follow a month with trips have a row.
     """
     place = ["pickup_month", "pickup_borough"]
-    zones = total_by(_with_month(silver), *place, "pickup_zone").withColumn("avg_fare", mean_fare())
-    dearer = F.col("avg_fare") - _months_before("avg_fare", 1, *PICKUP_NAMES)
+    old_fare = F.coalesce(_months_before("avg_fare", 1, *PICKUP_NAMES), "avg_fare")
+    trips = F.col("total_trips")
     boroughs = (
-        zones.withColumn("fare_effect", F.coalesce(dearer * F.col("total_trips"), F.lit(0.0)))
+        total_by(_with_month(silver), *place, "pickup_zone")
+        .withColumn("avg_fare", mean_fare())
+        .withColumn("old_fare", old_fare)
         .groupBy(*place)
         .agg(
-            F.sum("total_trips").alias("trips"),
-            F.sum("fare_cents").alias("fare_cents"),
-            F.sum("fare_effect").alias("fare_effect"),
+            *summed_totals(),
+            F.sum(trips * F.col("old_fare")).alias("at_old_fares"),
+            F.sum(trips * (F.col("avg_fare") - F.col("old_fare"))).alias("fare_effect"),
         )
-        .withColumn("old_trips", _months_before("trips", 1, "pickup_borough"))
+        .withColumn("old_trips", _months_before("total_trips", 1, "pickup_borough"))
         .withColumn("old_cents", _months_before("fare_cents", 1, "pickup_borough"))
         .where(F.col("old_trips").isNotNull())
     )
-    change = dollars(F.col("fare_cents") - F.col("old_cents"))
-    volume = dollars(F.col("old_cents")) * (F.col("trips") / F.col("old_trips") - 1)
+    old_mean = dollars(F.col("old_cents")) / F.col("old_trips")
     return boroughs.select(
         *place,
         revenue().alias("total_revenue"),
-        change.alias("revenue_change"),
-        volume.alias("volume_effect"),
-        (change - volume - F.col("fare_effect")).alias("mix_effect"),
+        dollars(F.col("fare_cents") - F.col("old_cents")).alias("revenue_change"),
+        ((trips - F.col("old_trips")) * old_mean).alias("volume_effect"),
+        (F.col("at_old_fares") - trips * old_mean).alias("mix_effect"),
         "fare_effect",
     )
 

@@ -103,12 +103,12 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 RECEIPTS_BY_SERVICE_ZONE_SQL = f"""{WITH_CLEAN_SQL}
     SELECT p.service_zone AS pickup_service_zone, d.service_zone AS dropoff_service_zone,
            count(*) AS total_trips, sum(cents)::BIGINT AS fare_cents,
-           sum(round(100 * coalesce(tip_amount, 0)))::BIGINT AS tip_cents,
-           sum(round(100 * coalesce(tolls_amount, 0)))::BIGINT AS toll_cents,
+           sum(round(100 * coalesce(tip_amount, 0))::BIGINT)::BIGINT AS tip_cents,
+           sum(round(100 * coalesce(tolls_amount, 0))::BIGINT)::BIGINT AS toll_cents,
            sum(round(100 * list_sum([
                0, extra, mta_tax, improvement_surcharge, congestion_surcharge, airport_fee
-           ])))::BIGINT AS surcharge_cents,
-           sum(round(100 * coalesce(total_amount, 0)))::BIGINT AS billed_cents
+           ]))::BIGINT)::BIGINT AS surcharge_cents,
+           sum(round(100 * coalesce(total_amount, 0))::BIGINT)::BIGINT AS billed_cents
     FROM clean JOIN zones p ON p.locationid = pu_locid JOIN zones d ON d.locationid = do_locid
     GROUP BY ALL
 """
