@@ -16,6 +16,7 @@ from farelake.functions.clock import (
     slot_number,
 )
 from farelake.functions.money import sum_cents
+from farelake.operators.enrich import join_pickup_zone
 from farelake.operators.quality import MAX_PASSENGERS
 from farelake.schema import DROPOFF, PICKUP, PICKUP_NAMES, ROUTE
 
@@ -119,7 +120,7 @@ def wait_for_next_pickup(silver: DataFrame, max_wait: int = MAX_WAIT_SECONDS) ->
 
 
 def poolable_trips(
-    silver: DataFrame, within: int = POOLING_SECONDS, seats: int = MAX_PASSENGERS
+    silver: DataFrame, zones: DataFrame, within: int = POOLING_SECONDS, seats: int = MAX_PASSENGERS
 ) -> DataFrame:
     """Per zone, the trips that could have shared a cab with another on the same route.
 
@@ -133,7 +134,7 @@ def poolable_trips(
         slot_number(F.col(PICKUP) + reach, slot_seconds),
     )
     parties = (
-        silver.groupBy(*PICKUP_NAMES, *ROUTE, PICKUP, "passenger_count")
+        silver.groupBy(*ROUTE, PICKUP, "passenger_count")
         .agg(F.count("*").alias("trips"), sum_cents("fare_amount").alias("fare_cents"))
         .withColumn("slot", F.explode(slots))
     )
@@ -149,6 +150,7 @@ def poolable_trips(
     return (
         parties.withColumn("pooled", F.when(has_partner, 1).otherwise(0))
         .where(F.col("slot") == slot_number(F.col(PICKUP), slot_seconds))
+        .transform(join_pickup_zone, zones)
         .groupBy(*PICKUP_NAMES)
         .agg(
             F.sum("trips").alias("total_trips"),

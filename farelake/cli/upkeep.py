@@ -12,7 +12,7 @@ from farelake.cli.invocation import (
     command,
     show,
 )
-from farelake.jobs.bronze import landed_trips, landed_zones
+from farelake.jobs.bronze import land_zones, landed_trips, landed_zones
 from farelake.jobs.compaction import TARGET_FILE_BYTES, compact_bronze
 from farelake.jobs.gold import publish_marts
 from farelake.jobs.incremental_mart import IncrementalMart
@@ -42,7 +42,7 @@ def merge(call: Invocation) -> None:
     deliveries = read_dataset(call.spark, call.deliveries)
     landed = merge_into_bronze(deliveries, call.root)
     refined = refresh_silver(deliveries, landed_zones(call.spark, call.root), call.silver)
-    print(f"Rewrote {len(landed)} days of bronze and {len(refined)} days of silver")
+    print(f"Changed {len(landed)} days of bronze and {len(refined)} days of silver")
 
 
 @command("update-marts", DELIVERIES, ROOT, TARGET, START)
@@ -93,6 +93,7 @@ def load_zones(call: Invocation) -> None:
     argument("--revisions", required=True, help="Parquet revisions of the zones"),
     ROOT,
     START,
+    argument("--land", action="store_true", help="then make it bronze's lookup; 'repair' follows"),
 )
 def revise_zones(call: Invocation) -> None:
     """Apply revisions to the lookup in <root>/zone_lookup."""
@@ -100,6 +101,8 @@ def revise_zones(call: Invocation) -> None:
     if call.start:
         lookup.start(landed_zones(call.spark, call.root))
     lookup.apply(read_dataset(call.spark, call.revisions))
+    if call.land:
+        land_zones(lookup.read().drop("revision_id"), call.root)
 
 
 COMMANDS = (diff, merge, update_marts, reconcile, repair, compact, load_zones, revise_zones)

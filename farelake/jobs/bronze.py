@@ -41,7 +41,7 @@ def run_bronze(
         require_outside(spark, source, f"{root}/{RAW_ZONES}")
     zones = cut_lineage(read_zone_csv(spark, zone_csv))
     row_count = land_trip_files(spark, trip_pattern, root, tasks, cache)
-    write_dataset(zones, f"{root}/{RAW_ZONES}")
+    land_zones(zones, root)
     return row_count
 
 
@@ -72,13 +72,8 @@ def preview(trips: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def land(trips: DataFrame, zones: DataFrame, root: str, tasks: int | None = None) -> None:
     """Replace both bronze datasets."""
     require_trip_columns(trips.schema, "The trip table")
-    run_together(
-        trips.sparkSession,
-        [
-            lambda: land_trips(trips, root, tasks),
-            lambda: write_dataset(zones, f"{root}/{RAW_ZONES}"),
-        ],
-    )
+    writes = [lambda: land_trips(trips, root, tasks), lambda: land_zones(zones, root)]
+    run_together(trips.sparkSession, writes)
 
 
 def land_trips(trips: DataFrame, root: str, tasks: int | None = None) -> None:
@@ -87,6 +82,11 @@ def land_trips(trips: DataFrame, root: str, tasks: int | None = None) -> None:
     write_dataset(add_date_parts(trips), f"{root}/{RAW_TRIPS}", DATE_PARTS, arrange)
 
 
+def land_zones(zones: DataFrame, root: str) -> None:
+    """Replace the landed zone lookup."""
+    write_dataset(zones, f"{root}/{RAW_ZONES}")
+
+
 def landed_trips(spark: SparkSession, root: str) -> DataFrame:
     """All landed trips, with ``year``, ``month`` and ``day``."""
     return read_dataset(spark, f"{root}/{RAW_TRIPS}")

@@ -1,7 +1,11 @@
-"""Take late and corrected files into bronze and silver by rewriting only the days they touch.
+"""Take late and corrected files into bronze and silver, at the cost of the days that they touch.
+
+Only days that hold old rows of a delivered file are rewritten. Days that merely gain rows get new
+files beside their old ones, so a file that comes for the first time rewrites nothing.
 
 A dataset keeps a list of the deliveries that it has taken in, and extends it last. So a delivery
-counts once, an older one never displaces a newer one, and a merge that stops can be run again.
+counts once, and an older one never displaces a newer one. A merge that stops can be run again:
+whatever rows it had already added are then old rows, and are replaced.
 """
 
 from collections.abc import Callable
@@ -14,30 +18,49 @@ from farelake.jobs.silver import DatedTables
 from farelake.operators.deliveries import DELIVERY, delivered_trips, newer_deliveries
 from farelake.operators.enrich import add_date_parts, silver_trips
 from farelake.operators.joins import split_by_keys
+from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
 from farelake.sources.files import exists, literal_path
 from farelake.sources.partitions import PartitionedDataset
+from farelake.sources.trip_files import require_trip_columns
 
 _APPLIED = "_deliveries/applied"
 
 
 @dataclass(frozen=True)
 class _Merge:
-    """The deliveries that are due, the days that they touch, and those days' new content."""
+    """The deliveries that are due in a dataset, their rows, and the rows of all other files."""
 
+    dataset: PartitionedDataset
     deliveries: DataFrame
+    new: DataFrame
+    others: DataFrame
+    old_days: set[str]
     days: set[str]
-    rows: DataFrame
+
+    def content(self, days: set[str]) -> DataFrame:
+        """The rows that these days are to hold."""
+        return self.others.unionByName(self.new).where(self.dataset.lies_in(days))
+
+    def apply(self) -> None:
+        """Change the dataset's files."""
+        self.dataset.rewrite(self.old_days, self.content(self.old_days))
+        if growing := self.days - self.old_days:
+            self.dataset.append(self.new.where(self.dataset.lies_in(growing)))
+
+    def record(self) -> None:
+        """Add the deliveries to the dataset's list."""
+        self.deliveries.write.parquet(f"{self.dataset.path}/{_APPLIED}", mode="append")
 
 
 def merge_into_bronze(deliveries: DataFrame, root: str) -> set[str]:
-    """Replace redelivered files' rows and add new files; return the partitions rewritten."""
+    """Replace redelivered files' rows and add new files; return the partitions changed."""
     trips = PartitionedDataset(deliveries.sparkSession, f"{root}/{RAW_TRIPS}")
     merge = _plan_merge(trips, deliveries, add_date_parts)
     if merge is None:
         return set()
-    trips.rewrite(merge.days, merge.rows)
-    _record(trips, merge)
+    merge.apply()
+    merge.record()
     return merge.days
 
 
@@ -49,14 +72,20 @@ def refresh_silver(deliveries: DataFrame, zones: DataFrame, database: CatalogDat
     )
     if merge is None:
         return set()
-    tables.rewrite(merge.days, merge.rows)
-    _record(tables.trips, merge)
+    # The counts go first: once the old trips are gone, nothing tells which days held them.
+    tables.recount(merge.days, merge.content(merge.days))
+    merge.apply()
+    tables.sync_catalog()
+    merge.record()
     return merge.days
 
 
 def _plan_merge(
     dataset: PartitionedDataset, deliveries: DataFrame, prepare: Callable[[DataFrame], DataFrame]
 ) -> _Merge | None:
+    require_trip_columns(deliveries.schema, "The delivery table")
+    if unknown := set(deliveries.columns) - {*DELIVERY, *dataset.layout.schema.names}:
+        raise ValueError(f"Only a full reload can add the columns {', '.join(sorted(unknown))}")
     spark, ledger = dataset.spark, f"{dataset.path}/{_APPLIED}"
     applied = None
     if exists(spark, ledger):
@@ -66,11 +95,8 @@ def _plan_merge(
     if due.isEmpty():
         return None
     old, others = split_by_keys(dataset.read(), due.select("source_file"))
-    new = prepare(delivered_trips(deliveries, due))
-    days = dataset.partitions_of(old.unionByName(new, allowMissingColumns=True))
-    kept = others.where(dataset.lies_in(days))
-    return _Merge(due, days, kept.unionByName(new, allowMissingColumns=True))
-
-
-def _record(dataset: PartitionedDataset, merge: _Merge) -> None:
-    merge.deliveries.write.parquet(f"{dataset.path}/{_APPLIED}", mode="append")
+    new = prepare(delivered_trips(deliveries, due)).to(dataset.layout.schema)
+    old_days, new_days = run_together(
+        spark, [lambda: dataset.partitions_of(old), lambda: dataset.partitions_of(new)]
+    )
+    return _Merge(dataset, due, new, others, old_days, old_days | new_days)

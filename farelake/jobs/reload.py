@@ -19,6 +19,7 @@ from farelake.jobs.recompress import recompress_folder
 from farelake.operators.marts import MARTS
 from farelake.session import cut_lineage, run_together
 from farelake.sources.databases import CatalogDatabase, TableStore
+from farelake.sources.datasets import in_place
 from farelake.sources.files import literal_path, read_note, write_note
 from farelake.sources.trip_files import CONVERTED_TRIP_FILES
 
@@ -69,13 +70,14 @@ def reload_stages(source_folder: str, lake: Lake, zone_csv: str | None = None) -
 
 def stages_after_bronze(lake: Lake) -> list[Stage]:
     """The silver and gold stages of a reload."""
-    refined = cache(lambda: silver.refined_trips(lake.silver.spark, lake.root))
+    database = lake.silver
+    refined = cache(lambda: silver.refined_trips(database.spark, lake.root))
     return [
-        {silver.TRIPS_CLEANED: lambda: silver.write_trips_cleaned(refined(), lake.silver)},
+        {silver.TRIPS_CLEANED: lambda: silver.write_trips_cleaned(refined(), database, in_place)},
         {
-            silver.ZONE_HOUR_RANKS: lambda: silver.write_zone_hour_ranks(refined(), lake.silver),
-            silver.DAILY_COUNTS: lambda: silver.write_daily_counts(refined(), lake.silver),
-            "gold": lambda: gold.run_gold(lake.silver, lake.gold),
+            silver.ZONE_HOUR_RANKS: lambda: silver.write_zone_hour_ranks(refined(), database),
+            silver.DAILY_COUNTS: lambda: silver.write_daily_counts(refined(), database),
+            "gold": lambda: gold.run_gold(database, lake.gold),
         },
     ]
 

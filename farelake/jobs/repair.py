@@ -50,7 +50,10 @@ def repair_silver(root: str, database: CatalogDatabase) -> set[str]:
     days = tables.trips.partitions_of(reconcile_days(root, database).where("NOT in_step"))
     dated = landed_trips(spark, root).withColumn("pickup_date", F.make_date(*DATE_PARTS))
     due = dated.where(tables.trips.lies_in(days)).drop("pickup_date")
-    tables.rewrite(days, silver_trips(due, landed_zones(spark, root)))
+    rebuilt = silver_trips(due, landed_zones(spark, root))
+    tables.recount(days, rebuilt)
+    tables.trips.rewrite(days, rebuilt)
+    tables.sync_catalog()
     write_zone_hour_ranks(database.read(TRIPS_CLEANED), database)
     return days
 

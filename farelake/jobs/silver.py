@@ -10,7 +10,7 @@ from farelake.operators.enrich import silver_trips
 from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
-from farelake.sources.datasets import spread_partitions
+from farelake.sources.datasets import Arrangement, in_place, rebalanced, spread_partitions
 from farelake.sources.partitions import PartitionedDataset
 
 TRIPS_CLEANED = "trips_cleaned"
@@ -21,14 +21,15 @@ DAILY_COUNTS = "courses_par_jour_borough"
 def run_silver(root: str, database: CatalogDatabase) -> None:
     """Replace the three silver tables from the bronze datasets under ``root``.
 
-    Each summary scans the few bronze columns that it needs. That costs less than caching all the
-    enriched trips, and lets the three tables be written side by side.
+    Bronze is already stored by day, so the trips are not shuffled. Each summary scans the few
+    columns that it needs. That costs less than caching all the enriched trips, and lets the three
+    tables be written side by side.
     """
     silver = refined_trips(database.spark, root)
     run_together(
         database.spark,
         [
-            lambda: write_trips_cleaned(silver, database),
+            lambda: write_trips_cleaned(silver, database, in_place),
             lambda: write_zone_hour_ranks(silver, database),
             lambda: write_daily_counts(silver, database),
         ],
@@ -40,9 +41,11 @@ def refined_trips(spark: SparkSession, root: str) -> DataFrame:
     return silver_trips(landed_trips(spark, root), landed_zones(spark, root))
 
 
-def write_trips_cleaned(silver: DataFrame, database: CatalogDatabase) -> None:
+def write_trips_cleaned(
+    silver: DataFrame, database: CatalogDatabase, arrange: Arrangement = rebalanced
+) -> None:
     """Replace the table of clean trips."""
-    database.write(TRIPS_CLEANED, silver, ["pickup_date"])
+    database.write(TRIPS_CLEANED, silver, ["pickup_date"], arrange)
 
 
 def write_zone_hour_ranks(silver: DataFrame, database: CatalogDatabase) -> None:
@@ -64,10 +67,11 @@ class DatedTables:
         self.trips = PartitionedDataset(database.spark, database.path(TRIPS_CLEANED))
         self.counts = PartitionedDataset(database.spark, database.path(DAILY_COUNTS))
 
-    def rewrite(self, days: Collection[str], silver: DataFrame) -> None:
-        """Make ``silver`` the clean trips of these partitions, and tell the catalog."""
-        # The counts go first: once the old trips are gone, nothing tells which days held them.
+    def recount(self, days: Collection[str], silver: DataFrame) -> None:
+        """Replace the counts of these partitions, all of whose clean trips are in ``silver``."""
         self.counts.rewrite(days, daily_borough_trips(silver), spread_partitions)
-        self.trips.rewrite(days, silver)
+
+    def sync_catalog(self) -> None:
+        """Tell the catalog which days the tables have now."""
         syncs = (partial(self.database.sync_partitions, t) for t in (DAILY_COUNTS, TRIPS_CLEANED))
         run_together(self.database.spark, syncs)

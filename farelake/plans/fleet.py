@@ -85,4 +85,4 @@ def poolable_trips(
     spark: SparkSession, data_dir: str, within: int = fleet.POOLING_SECONDS
 ) -> DataFrame:
     """How many trips from each zone could have shared a cab with another trip."""
-    return fleet.poolable_trips(read_silver(spark, data_dir), within)
+    return fleet.poolable_trips(*silver_and_zones(spark, data_dir), within)

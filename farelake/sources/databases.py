@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from farelake.session import run_together
 from farelake.sources.datasets import (
     Arrangement,
+    Layout,
+    layout_of,
     note_layout,
     read_layout,
     rebalanced,
-    replacing_writer,
 )
 from farelake.sources.files import full_path
 from farelake.sources.quoting import identifier, text
@@ -71,9 +72,13 @@ class CatalogDatabase:
         arrange: Arrangement = rebalanced,
     ) -> None:
         """Replace a table, or create it."""
-        name, path = self._full(table), full_path(self.spark, self.path(table))
-        replacing_writer(rows, partition_by, arrange).option("path", path).saveAsTable(name)
-        note_layout(rows, path, partition_by)
+        name, layout = self._full(table), layout_of(rows, partition_by)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self._declare(table, layout)
+        # Unlike ``saveAsTable``, an insert registers its partitions without listing them again.
+        columns = rows.select(*map(identifier, layout.schema.names))
+        arrange(columns, partition_by).write.insertInto(name, overwrite=True)
+        note_layout(rows, self.path(table), partition_by)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace unpartitioned tables side by side. They do not change in one transaction."""
@@ -90,19 +95,22 @@ class CatalogDatabase:
         self.spark.sql(f"REPAIR TABLE {self._full(table)} SYNC PARTITIONS")
 
     def _register(self, table: str) -> None:
-        name, path = self._full(table), full_path(self.spark, self.path(table))
-        layout = read_layout(self.spark, path)
+        layout = read_layout(self.spark, self.path(table))
         if layout is None:
-            raise FileNotFoundError(f"There is no finished table at {path}")
-        if self.spark.catalog.tableExists(name):
-            return
+            raise FileNotFoundError(f"There is no finished table at {self.path(table)}")
+        if not self.spark.catalog.tableExists(self._full(table)):
+            self._declare(table, layout)
+            if layout.partition_by:
+                self.spark.catalog.recoverPartitions(self._full(table))
+
+    def _declare(self, table: str, layout: Layout) -> None:
         keys = ", ".join(map(identifier, layout.partition_by))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toNullable().toDDL()}) "
-            f"USING parquet {f'PARTITIONED BY ({keys})' if keys else ''} LOCATION {text(path)}"
+            f"CREATE TABLE IF NOT EXISTS {self._full(table)} ({layout.schema.toDDL()}) "
+            "USING parquet OPTIONS (partitionOverwriteMode 'static') "
+            f"{f'PARTITIONED BY ({keys})' if keys else ''} "
+            f"LOCATION {text(full_path(self.spark, self.path(table)))}"
         )
-        if keys:
-            self.spark.catalog.recoverPartitions(name)
 
     def _full(self, table: str) -> str:
         return f"{identifier(self.name)}.{identifier(table)}"

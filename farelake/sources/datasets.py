@@ -32,6 +32,11 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *partition_by) if partition_by else rows
 
 
+def in_place(rows: DataFrame, _: Sequence[str]) -> DataFrame:
+    """No shuffle: for rows that are read from files of one partition each."""
+    return rows
+
+
 def spread_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Deal whole partitions over all cores: for summaries, whose partitions hold a few rows each.
 
@@ -70,12 +75,17 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(literal_path(path))
 
 
+def layout_of(rows: DataFrame, partition_by: Sequence[str]) -> Layout:
+    """The layout in which ``rows`` come back once they are stored."""
+    schema = rows.schema.toNullable()
+    names = [name for name in schema.names if name not in partition_by] + list(partition_by)
+    return Layout(StructType([schema[name] for name in names]), tuple(partition_by))
+
+
 def note_layout(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Record that ``rows`` have been written to ``path`` in full."""
-    schema = rows.schema
-    names = [name for name in schema.names if name not in partition_by] + list(partition_by)
-    stored = StructType([schema[name] for name in names])
-    note = {"schema": stored.jsonValue(), "partition_by": list(partition_by)}
+    layout = layout_of(rows, partition_by)
+    note = {"schema": layout.schema.jsonValue(), "partition_by": layout.partition_by}
     write_note(rows.sparkSession, f"{path}/{_LAYOUT_NOTE}", note)
 
 

@@ -6,6 +6,7 @@ that stops midway is finished from that copy the next time the dataset is opened
 Only one writer may work on a dataset at a time.
 """
 
+import secrets
 import uuid
 from collections.abc import Collection, Sequence
 
@@ -82,6 +83,14 @@ class PartitionedDataset:
         self._finish(pending.path, arrange)
         pending.remove()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` in new files. If this stops midway, some of them may have been added."""
+        keys = self.layout.partition_by
+        writer = rebalanced(rows.select(*self.layout.schema.names), keys).write.partitionBy(*keys)
+        # Hadoop stages files by attempt, and would commit those that a killed writer left behind.
+        attempt = 1 + secrets.randbits(30)
+        writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
+
     def _finish(self, pending: str, arrange: Arrangement) -> None:
         partitions = read_note(self.spark, f"{pending}/{_PENDING_NOTE}")
         if not partitions:

@@ -95,8 +95,10 @@ def test_from_source_files_to_a_page_and_on_to_a_correction(spark, run, source,
 
     revisions = tmp_path / "revisions.parquet"
     write_file(as_table(samples.REVISIONS, ZONE_REVISION_SCHEMA), revisions)
-    run("revise-zones", "--revisions", revisions, *root, "--start")
+    run("revise-zones", "--revisions", revisions, *root, "--start", "--land")
     assert ZoneLookup(spark, f"{tmp_path}/lake/zone_lookup").read().where("zone = 'New'").count()
+    assert "1 days" in run("repair", *silver)
+    assert "|Renamed " in run("report", "zone_performance", *silver)
 
     assert "dm_payment_analysis" in run("reload", "--source", source, *silver, *target)
     assert revenues() == [70.0, 12.5]

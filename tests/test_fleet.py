@@ -43,7 +43,7 @@ def test_wait_for_next_pickup(silver, max_wait):
 
 
 @pytest.mark.parametrize("within, seats", [(0, 6), (300, 6), (2400, 4), (300, 8)])
-def test_poolable_trips(silver, within, seats):
+def test_poolable_trips(silver, zones, within, seats):
     def are_partners(a, b):
         return (
             all(a[end] == b[end] for end in ROUTE)
@@ -51,12 +51,12 @@ def test_poolable_trips(silver, within, seats):
             and a["passenger_count"] + b["passenger_count"] <= seats
         )
 
-    zones = defaultdict(list)
+    by_zone = defaultdict(list)
     for i, row in enumerate(TRIPS):
         pooled = any(are_partners(row, other) for j, other in enumerate(TRIPS) if i != j)
-        zones[ZONE_NAMES[row["pulocationid"]]].append(round(row["fare_amount"] * 100) * pooled)
+        by_zone[ZONE_NAMES[row["pulocationid"]]].append(round(row["fare_amount"] * 100) * pooled)
     expected = []
-    for names, fares in zones.items():
+    for names, fares in by_zone.items():
         pooled = sum(map(bool, fares))
         expected.append((*names, len(fares), pooled, pooled / len(fares), sum(fares)))
-    assert_same_rows(fleet.poolable_trips(silver, within, seats), expected)
+    assert_same_rows(fleet.poolable_trips(silver, zones, within, seats), expected)

@@ -157,6 +157,12 @@ def test_the_three_jobs_replace_what_an_earlier_run_left(spark, zones, lake):
     assert [lake.gold.read(m.table).columns for m in MARTS] == [list(m.columns) for m in MARTS]
 
 
+def test_silver_keeps_the_files_of_bronze_apart_instead_of_shuffling(spark, zones, lake):
+    bronze.land(samples.frame(spark, [trip()] * 100), zones, lake.root, tasks=2)
+    silver.run_silver(lake.root, lake.silver)
+    assert len(samples.data_files(lake.silver.path(silver.TRIPS_CLEANED))) == 2
+
+
 def test_a_sqlite_reader_can_page_the_marts_without_sorting(spark, tmp_path):
     clean, file = samples.silver_frame(spark, TRIPS), str(tmp_path / "marts.db")
     gold.publish_marts(gold.build_marts(clean), SqliteDatabase(spark, file))

@@ -22,12 +22,14 @@ from tests.samples import (
     APRIL,
     APRIL_EXTRA,
     MARCH,
+    as_table,
     as_tuples,
     data_files,
     delivery,
     frame,
     silver_frame,
     trip,
+    write_file,
 )
 
 STAYING = [trip("2024-03-01 09:00", source_file=APRIL), trip("2024-04-02 09:00", source_file=APRIL)]
@@ -90,6 +92,37 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, root):
     assert not any((folder / "_pending").iterdir())
 
 
+def test_a_new_file_is_appended_without_what_a_killed_writer_left(spark, root):
+    folder = Path(root) / bronze.RAW_TRIPS
+    before = data_files(folder)
+    added = delivery([trip("2024-03-01 10:00"), trip(pickup=None)], APRIL_EXTRA, "2025-02-15")
+    left_over = folder / "_temporary/0/task_0_0000_m_000000/year=2024/month=3/day=1/part-9.parquet"
+    write_file(as_table(added[:1]), left_over)
+    assert len(merge_into_bronze(deliveries(spark, added), root)) == 2
+    assert_same_rows(landed(spark, root), as_tuples(STAYING + REPLACED + added))
+    assert before < data_files(folder)
+
+
+def test_a_merge_that_stops_after_appending_doubles_no_row(spark, root, monkeypatch):
+    append = PartitionedDataset.append
+
+    def interrupted(dataset, rows):
+        append(dataset, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedDataset, "append", interrupted)
+        merge_into_bronze(deliveries(spark, NEWER + ADDED), root)
+    merge_into_bronze(deliveries(spark, NEWER + ADDED), root)
+    assert_same_rows(landed(spark, root), as_tuples(CURRENT))
+
+
+@pytest.mark.parametrize("column, complaint", [("fare_amount", "lacks"), ("extra", "full reload")])
+def test_deliveries_with_other_columns_are_refused(spark, root, column, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        merge_into_bronze(deliveries(spark, NEWER).withColumnRenamed(column, "renamed"), root)
+
+
 def test_repeated_and_outdated_deliveries_change_nothing(spark, root):
     merge_into_bronze(deliveries(spark, NEWER + ADDED), root)
     assert merge_into_bronze(deliveries(spark, OLDER + ADDED), root) == set()
