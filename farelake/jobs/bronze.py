@@ -12,7 +12,8 @@ from farelake.functions.formatting import json_record
 from farelake.operators.enrich import add_date_parts
 from farelake.schema import DATE_PARTS
 from farelake.session import cut_lineage, persisted, run_together
-from farelake.sources.datasets import read_dataset, rebalanced, round_robin, write_dataset
+from farelake.sources.arrangements import round_robin, salted
+from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.files import require_outside
 from farelake.sources.trip_files import read_trip_files, require_trip_columns
 from farelake.sources.zone_files import read_zone_csv
@@ -78,7 +79,7 @@ def land(trips: DataFrame, zones: DataFrame, root: str, tasks: int | None = None
 
 def land_trips(trips: DataFrame, root: str, tasks: int | None = None) -> None:
     """Replace the landed trips. Trips without a pickup time go in the null partition."""
-    arrange = round_robin(tasks) if tasks else rebalanced
+    arrange = round_robin(tasks) if tasks else salted
     write_dataset(add_date_parts(trips), f"{root}/{RAW_TRIPS}", DATE_PARTS, arrange)
 
 

@@ -18,8 +18,8 @@ from farelake.jobs import bronze, gold, silver
 from farelake.jobs.recompress import recompress_folder
 from farelake.operators.marts import MARTS
 from farelake.session import cut_lineage, run_together
+from farelake.sources.arrangements import in_place
 from farelake.sources.databases import CatalogDatabase, TableStore
-from farelake.sources.datasets import in_place
 from farelake.sources.files import literal_path, read_note, write_note
 from farelake.sources.trip_files import CONVERTED_TRIP_FILES
 

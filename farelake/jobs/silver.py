@@ -9,8 +9,8 @@ from farelake.jobs.bronze import landed_trips, landed_zones
 from farelake.operators.enrich import silver_trips
 from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.session import run_together
+from farelake.sources.arrangements import Arrangement, in_place, salted, spread_partitions
 from farelake.sources.databases import CatalogDatabase
-from farelake.sources.datasets import Arrangement, in_place, rebalanced, spread_partitions
 from farelake.sources.partitions import PartitionedDataset
 
 TRIPS_CLEANED = "trips_cleaned"
@@ -42,7 +42,7 @@ def refined_trips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_trips_cleaned(
-    silver: DataFrame, database: CatalogDatabase, arrange: Arrangement = rebalanced
+    silver: DataFrame, database: CatalogDatabase, arrange: Arrangement = salted
 ) -> None:
     """Replace the table of clean trips."""
     database.write(TRIPS_CLEANED, silver, ["pickup_date"], arrange)

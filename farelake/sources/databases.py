@@ -11,14 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from farelake.session import run_together
-from farelake.sources.datasets import (
-    Arrangement,
-    Layout,
-    layout_of,
-    note_layout,
-    read_layout,
-    rebalanced,
-)
+from farelake.sources.arrangements import Arrangement, salted
+from farelake.sources.datasets import Layout, layout_of, note_layout, read_layout
 from farelake.sources.files import full_path
 from farelake.sources.quoting import identifier, text
 
@@ -69,7 +63,7 @@ class CatalogDatabase:
         table: str,
         rows: DataFrame,
         partition_by: Sequence[str] = (),
-        arrange: Arrangement = rebalanced,
+        arrange: Arrangement = salted,
     ) -> None:
         """Replace a table, or create it."""
         name, layout = self._full(table), layout_of(rows, partition_by)

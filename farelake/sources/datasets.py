@@ -5,18 +5,15 @@ keeps its types even when it is empty, and a finished write can be told from an
 Other readers ignore the note and see plain Parquet.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelake.sources.arrangements import Arrangement, salted
 from farelake.sources.files import literal_path, read_note, write_note
 
-# Decides which task writes which rows, given the partition columns.
-Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
-
 _LAYOUT_NOTE = "_layout.json"
 
 
@@ -27,33 +24,8 @@ class Layout(NamedTuple):
     partition_by: tuple[str, ...]
 
 
-def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Bring each partition's rows together, for few files. Adaptive execution splits hot ones."""
-    return rows.hint("rebalance", *partition_by) if partition_by else rows
-
-
-def in_place(rows: DataFrame, _: Sequence[str]) -> DataFrame:
-    """No shuffle: for rows that are read from files of one partition each."""
-    return rows
-
-
-def spread_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Deal whole partitions over all cores: for summaries, whose partitions hold a few rows each.
-
-    Their cost lies in creating files. Going by size, Spark would leave that to a single task. The
-    key is hashed, or Spark would drop this step after a grouping on the same columns.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, F.xxhash64(*partition_by))
-
-
-def round_robin(tasks: int) -> Arrangement:
-    """Deal the rows evenly over so many writers, each of which makes a file in every partition."""
-    return lambda rows, _: rows.repartition(tasks)
-
-
 def replacing_writer(
-    rows: DataFrame, partition_by: Sequence[str] = (), arrange: Arrangement = rebalanced
+    rows: DataFrame, partition_by: Sequence[str] = (), arrange: Arrangement = salted
 ) -> DataFrameWriter:
     """A Parquet writer that keeps nothing of its target, whatever the session's overwrite mode."""
     writer = arrange(rows, partition_by).write.format("parquet").mode("overwrite")
@@ -61,7 +33,7 @@ def replacing_writer(
 
 
 def write_dataset(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), arrange: Arrangement = rebalanced
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), arrange: Arrangement = salted
 ) -> None:
     """Replace the dataset at ``path``."""
     replacing_writer(rows, partition_by, arrange).save(path)

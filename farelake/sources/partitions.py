@@ -14,13 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from farelake.sources.datasets import (
-    Arrangement,
-    read_dataset,
-    read_layout,
-    rebalanced,
-    write_dataset,
-)
+from farelake.sources.arrangements import Arrangement, salted
+from farelake.sources.datasets import read_dataset, read_layout, write_dataset
 from farelake.sources.files import (
     WorkFolder,
     exists,
@@ -56,7 +51,7 @@ class PartitionedDataset:
             raise ValueError(f"{path} belongs to a stream, whose log a rewrite would break")
         self.spark, self.path, self.layout = spark, path, layout
         for name in list_names(spark, f"{path}/{_PENDING}"):
-            self._finish(f"{path}/{_PENDING}/{name}", rebalanced)
+            self._finish(f"{path}/{_PENDING}/{name}", salted)
 
     def read(self) -> DataFrame:
         """The rows that the dataset holds now."""
@@ -72,7 +67,7 @@ class PartitionedDataset:
         return {name for (name,) in days.select(partition_name(days.columns)).collect()}
 
     def rewrite(
-        self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = rebalanced
+        self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = salted
     ) -> None:
         """Make ``rows`` the whole content of these partitions, and leave the others alone."""
         if not partitions:
@@ -86,7 +81,7 @@ class PartitionedDataset:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files. If this stops midway, some of them may have been added."""
         keys = self.layout.partition_by
-        writer = rebalanced(rows.select(*self.layout.schema.names), keys).write.partitionBy(*keys)
+        writer = salted(rows.select(*self.layout.schema.names), keys).write.partitionBy(*keys)
         # Hadoop stages files by attempt, and would commit those that a killed writer left behind.
         attempt = 1 + secrets.randbits(30)
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.schema import TRIP_SCHEMA
-from farelake.sources.datasets import note_layout, rebalanced, replacing_writer
+from farelake.sources.arrangements import rebalanced
+from farelake.sources.datasets import note_layout, replacing_writer
 from farelake.sources.files import literal_path
 from farelake.sources.trip_files import EXTENSION
 

@@ -9,15 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.session import cut_lineage, persisted, scratch_folder, shared_folder
+from farelake.sources.arrangements import rebalanced, round_robin, salted, spread_partitions
 from farelake.sources.changelog import ChangeLog
 from farelake.sources.databases import CatalogDatabase, SqliteDatabase, relational_database
-from farelake.sources.datasets import (
-    read_dataset,
-    rebalanced,
-    round_robin,
-    spread_partitions,
-    write_dataset,
-)
+from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.files import read_note, write_note
 from tests.comparing import assert_same_rows
 from tests.samples import ZONES, data_files
@@ -43,7 +38,7 @@ def test_a_dataset_keeps_its_types_when_the_files_cannot_tell(spark, tmp_path, r
 
 
 @pytest.mark.parametrize(
-    "arrange, files", [(rebalanced, 2), (spread_partitions, 2), (round_robin(4), 8)]
+    "arrange, files", [(rebalanced, 2), (salted, 2), (spread_partitions, 2), (round_robin(4), 8)]
 )
 def test_partitions_get_one_file_unless_rows_are_dealt_out(spark, tmp_path, arrange, files):
     rows = spark.range(400).withColumn("key", F.col("id") % 2)
@@ -51,6 +46,18 @@ def test_partitions_get_one_file_unless_rows_are_dealt_out(spark, tmp_path, arra
     assert len(data_files(tmp_path)) == files
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_hot_partition_of_identical_rows_gets_several_writers(spark, hot_key):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    key = F.when(F.col("id") % 10 == 0, F.col("id") % 3).otherwise(hot_key)
+    rows = session.range(1200, numPartitions=8).select(key.alias("key"))
+    placed = salted(rows, ["key"], min_rows_per_lane=100).withColumn("task", F.spark_partition_id())
+    keys = placed.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert_same_rows(keys, [(hot_key, 1080, True), *((cold, 40, False) for cold in range(3))])
+
+
 def test_odd_names_survive_as_partition_values(zones, new_database):
     database = new_database()
     database.write("by_zone", zones.limit(1).withColumn("zone", F.lit("stale")), ["zone"])
