@@ -65,13 +65,19 @@ class CatalogDatabase:
         partition_by: Sequence[str] = (),
         arrange: Arrangement = salted,
     ) -> None:
-        """Replace a table, or create it."""
-        name, layout = self._full(table), layout_of(rows, partition_by)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self._declare(table, layout)
-        # Unlike ``saveAsTable``, an insert registers its partitions without listing them again.
+        """Replace a table, or create it.
+
+        Unlike ``saveAsTable``, an insert registers its partitions without listing them again. It
+        runs under another name, so that the catalog never shows a table that is still empty.
+        """
+        name, loading = self._full(table), self._full(f"{table}_loading")
+        layout = layout_of(rows, partition_by)
+        self.spark.sql(f"DROP TABLE IF EXISTS {loading}")
+        self._declare(loading, layout, self.path(table))
         columns = rows.select(*map(identifier, layout.schema.names))
-        arrange(columns, partition_by).write.insertInto(name, overwrite=True)
+        arrange(columns, partition_by).write.insertInto(loading, overwrite=True)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
         note_layout(rows, self.path(table), partition_by)
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
@@ -89,21 +95,22 @@ class CatalogDatabase:
         self.spark.sql(f"REPAIR TABLE {self._full(table)} SYNC PARTITIONS")
 
     def _register(self, table: str) -> None:
-        layout = read_layout(self.spark, self.path(table))
+        name, path = self._full(table), self.path(table)
+        layout = read_layout(self.spark, path)
         if layout is None:
-            raise FileNotFoundError(f"There is no finished table at {self.path(table)}")
-        if not self.spark.catalog.tableExists(self._full(table)):
-            self._declare(table, layout)
+            raise FileNotFoundError(f"There is no finished table at {path}")
+        if not self.spark.catalog.tableExists(name):
+            self._declare(name, layout, path)
             if layout.partition_by:
-                self.spark.catalog.recoverPartitions(self._full(table))
+                self.spark.catalog.recoverPartitions(name)
 
-    def _declare(self, table: str, layout: Layout) -> None:
+    def _declare(self, name: str, layout: Layout, path: str) -> None:
         keys = ", ".join(map(identifier, layout.partition_by))
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._full(table)} ({layout.schema.toDDL()}) "
+            f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) "
             "USING parquet OPTIONS (partitionOverwriteMode 'static') "
             f"{f'PARTITIONED BY ({keys})' if keys else ''} "
-            f"LOCATION {text(full_path(self.spark, self.path(table)))}"
+            f"LOCATION {text(full_path(self.spark, path))}"
         )
 
     def _full(self, table: str) -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.operators.enrich import silver_trips
-from farelake.session import persisted
+from farelake.session import run_together
 from farelake.sources.files import read_note, write_note
 from farelake.streaming.inbox import on_changes, read_batches, write_batch
 
@@ -40,10 +40,14 @@ def stream_daily_close(
         counts = batch.groupBy(*_DAY).agg(
             F.count_if(~is_late).alias("nb_courses"), F.count_if(is_late).alias("late_trips")
         )
-        with persisted(counts):
-            write_batch(counts, batch_id, f"{path}/counts")
-            (latest,) = counts.agg(F.max("pickup_date")).first()
-        write_batch(batch.where(is_late), batch_id, f"{path}/late")
+        latest, _, _ = run_together(
+            spark,
+            [
+                lambda: batch.agg(F.max("pickup_date")).first()[0],
+                lambda: write_batch(counts, batch_id, f"{path}/counts"),
+                lambda: write_batch(batch.where(is_late), batch_id, f"{path}/late"),
+            ],
+        )
         next_mark = max(mark, latest or mark)
         write_note(spark, f"{checkpoint}/marks/{batch_id + 1}.json", next_mark.isoformat())
 

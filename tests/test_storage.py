@@ -6,6 +6,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from farelake.session import cut_lineage, persisted, scratch_folder, shared_folder
@@ -80,6 +81,17 @@ def test_a_database_without_a_location_lies_in_the_warehouse(spark, zones):
     assert_same_rows(spark.table(f"{database.name}.zones"), ZONES)
 
 
+def test_a_write_that_fails_before_its_first_file_leaves_the_table_whole(zones, new_database):
+    database = new_database()
+    database.write("by_zone", zones, ["zone"])
+    failing = zones.repartition(2).where(F.assert_true(F.rand() < 0).isNull())
+    with pytest.raises(PySparkException):
+        database.write("by_zone", failing, ["zone"])
+    assert_same_rows(database.read("by_zone").select(zones.columns), ZONES)
+    database.write("by_zone", zones.where("locationid = 1"), ["zone"])
+    assert_same_rows(database.read("by_zone").select(zones.columns), ZONES[:1])
+
+
 def test_a_half_written_table_is_refused(zones, new_database):
     database = new_database()
     zones.write.parquet(database.path("zones"))
