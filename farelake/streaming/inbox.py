@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.schema import TRIP_SCHEMA
+from farelake.session import temporary_settings
 from farelake.sources.arrangements import rebalanced
 from farelake.sources.datasets import note_layout, replacing_writer
 from farelake.sources.files import literal_path
@@ -85,10 +86,5 @@ def _start(
     """Start a query with those state settings that the session has not made for itself."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
+    with temporary_settings(spark, unset):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

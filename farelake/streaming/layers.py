@@ -13,10 +13,14 @@ from farelake.operators.marts import MART_KEYS, MARTS
 from farelake.operators.quality import rejected_trips
 from farelake.operators.totals import total_by
 from farelake.schema import DATE_PARTS
+from farelake.session import temporary_settings
 from farelake.sources.changelog import ChangeLog
 from farelake.sources.databases import TableStore
 from farelake.streaming.inbox import append_files, on_changes
 
+# Every shuffle partition commits a state store in every batch, and the marts have few rows.
+_MART_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def stream_bronze(
     trips: DataFrame, path: str, checkpoint: str, every: str | None = None
@@ -72,4 +76,5 @@ def stream_marts(
         marts = {mart: mart.from_totals(rows.where(F.col("mart") == mart.name)) for mart in MARTS}
         publish_marts(marts, target)
 
-    return on_changes(total_by(per_mart, *totals.keys), upsert, checkpoint, every)
+    with temporary_settings(trips.sparkSession, _MART_STATE_SETTINGS):
+        return on_changes(total_by(per_mart, *totals.keys), upsert, checkpoint, every)

@@ -9,7 +9,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from farelake.session import cut_lineage, persisted, scratch_folder, shared_folder
+from farelake.session import (
+    cut_lineage,
+    persisted,
+    scratch_folder,
+    shared_folder,
+    temporary_settings,
+)
 from farelake.sources.arrangements import rebalanced, round_robin, salted, spread_partitions
 from farelake.sources.changelog import ChangeLog
 from farelake.sources.databases import CatalogDatabase, SqliteDatabase, relational_database
@@ -179,3 +185,12 @@ def test_persisted_rows_are_released_after_a_failure(spark):
         assert rows.storageLevel.useMemory
         raise ZeroDivisionError
     assert not rows.storageLevel.useMemory
+
+
+def test_temporary_settings_are_undone_after_a_failure(spark):
+    before = spark.conf.getAll
+    changes = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
+    with pytest.raises(ZeroDivisionError), temporary_settings(spark, changes):
+        assert spark.conf.getAll == before | changes
+        raise ZeroDivisionError
+    assert spark.conf.getAll == before
