@@ -84,8 +84,9 @@ def describe_copies(spark: SparkSession, folder: str) -> DataFrame:
 def _group_by_layout(spark: SparkSession, folder: str, names: Sequence[str]) -> list[list[str]]:
     """The sources that can share a job.
 
-    A shared job tells rows apart by the URI of their file. A source stands alone if it has no
-    rows, if its own files differ in layout, or if a URI spells its name differently.
+    A shared job tells rows apart by the URI of their file, and replaces only folders that get
+    rows. So a source stands alone if a URI spells its name differently, if its present copy is a
+    plain file, if it has no rows, or if its own files differ in layout.
     """
     layouts = dict(
         file_footers(spark, [literal_path(f"{folder}/{name}") for name in names])
@@ -99,9 +100,10 @@ def _group_by_layout(spark: SparkSession, folder: str, names: Sequence[str]) ->
         .select("name", "layout")
         .collect()
     )
-    groups = defaultdict(list)
+    plain_files, groups = set(list_names(spark, folder, files_only=True)), defaultdict(list)
     for name in names:
-        groups[layouts.get(name, name) if quote(name) == name else name].append(name)
+        can_share = name in layouts and quote(name) == name and copy_name(name) not in plain_files
+        groups[layouts[name] if can_share else name].append(name)
     return list(groups.values())
 
 

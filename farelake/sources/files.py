@@ -20,12 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
+def list_names(spark: SparkSession, folder: str, files_only: bool = False) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location) if system.exists(location) else []
+    return sorted(e.getPath().getName() for e in entries if not files_only or e.isFile())
 
 
 def literal_path(path: str) -> str:
