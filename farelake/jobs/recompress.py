@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import sum_cents
 from farelake.session import run_together
-from farelake.sources.fan_out import write_folders
 from farelake.sources.files import list_names, literal_path, require_outside
 from farelake.sources.footers import file_footers
+from farelake.sources.overwrites import write_folders
 from farelake.sources.trip_files import (
     COPY_MARKER,
     EXTENSION,

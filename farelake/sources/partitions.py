@@ -7,23 +7,15 @@ Only one writer may work on a dataset at a time.
 """
 
 import secrets
-import uuid
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.sources.arrangements import Arrangement, salted
 from farelake.sources.datasets import read_dataset, read_layout, write_dataset
-from farelake.sources.files import (
-    WorkFolder,
-    exists,
-    list_names,
-    literal_path,
-    read_note,
-    write_note,
-)
+from farelake.sources.files import WorkFolder, exists, list_names, read_note, write_note
+from farelake.sources.overwrites import overwrite_with_no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
@@ -92,27 +84,10 @@ class PartitionedDataset:
             return
         rows = read_dataset(self.spark, f"{pending}/rows")
         self._overwrite(arrange(rows, self.layout.partition_by))
-        self._overwrite_with_nothing(set(partitions) - self.partitions_of(rows))
+        if emptied := set(partitions) - self.partitions_of(rows):
+            overwrite_with_no_rows(self.spark, self.path, self.layout.partition_by, emptied)
         write_note(self.spark, f"{pending}/{_PENDING_NOTE}", [])
 
     def _overwrite(self, rows: DataFrame) -> None:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self.layout.partition_by).parquet(self.path)
-
-    def _overwrite_with_nothing(self, partitions: Collection[str]) -> None:
-        """A dynamic overwrite passes over partitions that get no rows; these must be named."""
-        if not partitions:
-            return
-        keys = self.layout.partition_by
-        data = [field for field in self.layout.schema if field.name not in keys]
-        schema = StructType(data + [StructField(key, StringType()) for key in keys])
-        view = f"partitions_{uuid.uuid4().hex}"
-        reader = self.spark.read.schema(schema).option("partitionOverwriteMode", "static")
-        reader.parquet(literal_path(self.path)).createTempView(view)
-        no_rows = f"SELECT {', '.join(['NULL'] * len(data))} WHERE false"
-        try:
-            for name in sorted(partitions):
-                spec = ", ".join("{} = '{}'".format(*part.split("=")) for part in name.split("/"))
-                self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({spec}) {no_rows}")
-        finally:
-            self.spark.catalog.dropTempView(view)

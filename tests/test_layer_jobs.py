@@ -143,7 +143,8 @@ def test_a_period_is_read_from_its_own_days_alone(spark, tmp_path):
     bronze.land_trips(samples.frame(spark, trips), str(tmp_path))
     for outside in ("year=2024/month=2/day=28", "year=2024/month=3/day=2", "year=2023"):
         for path in (tmp_path / bronze.RAW_TRIPS / outside).rglob("*.parquet"):
-            path.write_bytes(b"corrupted on purpose, so that opening it fails")
+            # Damage made up for the test, so that opening the file fails.
+            path.write_bytes(b"not a Parquet file")
     period = bronze.landed_trips_between(spark, str(tmp_path), date(2024, 2, 29), date(2024, 3, 1))
     assert_same_rows(period.drop(*DATE_PARTS), as_tuples(trips[1:3]))
 

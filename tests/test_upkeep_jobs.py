@@ -92,6 +92,25 @@ def test_a_merge_rewrites_only_the_days_it_touches(spark, root):
     assert not any((folder / "_pending").iterdir())
 
 
+def test_many_emptied_days_go_and_their_neighbours_stay(spark, tmp_path):
+    root, days = str(tmp_path), [f"2009-01-{day:02} 08:00" for day in range(1, 32)]
+    staying = [trip(day, source_file=APRIL) for day in days[9::10]]
+    bronze.land_trips(frame(spark, [*map(trip, days), *staying]), root)
+    merge_into_bronze(deliveries(spark, NEWER), root)
+    assert_same_rows(landed(spark, root), as_tuples(staying + NEWER))
+    left = (tmp_path / bronze.RAW_TRIPS).glob("year=2009/month=1/*")
+    assert {folder.name for folder in left} == {"day=10", "day=20", "day=30"}
+
+
+def test_a_filter_on_partition_names_opens_no_other_day(spark, root):
+    for path in (Path(root) / bronze.RAW_TRIPS).glob("year=2024/month=3/*/*.parquet"):
+        # Damage made up for the test, so that opening the file fails.
+        path.write_bytes(b"not a Parquet file")
+    trips = PartitionedDataset(spark, f"{root}/{bronze.RAW_TRIPS}")
+    april = trips.read().where(trips.lies_in({"year=2024/month=4/day=2"}))
+    assert_same_rows(april.drop(*DATE_PARTS), as_tuples(STAYING[1:]))
+
+
 def test_a_new_file_is_appended_without_what_a_killed_writer_left(spark, root):
     folder = Path(root) / bronze.RAW_TRIPS
     before = data_files(folder)
