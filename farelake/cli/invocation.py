@@ -7,6 +7,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.jobs.reload import Lake
 from farelake.sources.databases import (
     JDBC,
     SQLITE,
@@ -43,6 +44,11 @@ class Invocation(Namespace):
             return relational_database(self.spark, self.target)
         return CatalogDatabase(self.spark, self.target, f"{self.root}/{self.target}")
 
+    @cached_property
+    def lake(self) -> Lake:
+        """All three layers."""
+        return Lake(self.root, self.silver, self.gold)
+
     def deliver(self, rows: DataFrame, source: str) -> None:
         """Write a result that was read from ``source`` to ``--save``, or else show its start."""
         if self.save:

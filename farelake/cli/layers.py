@@ -16,7 +16,7 @@ from farelake.jobs.bronze import landed_trips, landed_zones, run_bronze
 from farelake.jobs.gold import run_gold
 from farelake.jobs.quarantine import run_quarantine
 from farelake.jobs.recompress import recompress_folder
-from farelake.jobs.reload import Lake, run_all_layers
+from farelake.jobs.reload import run_all_layers
 from farelake.jobs.silver import run_silver
 from farelake.jobs.word_count import run_word_count
 
@@ -63,8 +63,7 @@ def gold(call: Invocation) -> None:
 )
 def reload(call: Invocation) -> None:
     """Run every layer from the source folder and reconcile them."""
-    lake = Lake(call.root, call.silver, call.gold)
-    show(run_all_layers(call.source, lake, call.run_id, call.zones))
+    show(run_all_layers(call.source, call.lake, call.run_id, call.zones))
 
 
 @command("quarantine", ROOT, OUTPUT)

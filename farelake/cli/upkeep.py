@@ -14,13 +14,11 @@ from farelake.cli.invocation import (
 )
 from farelake.jobs.bronze import land_zones, landed_trips, landed_zones
 from farelake.jobs.compaction import TARGET_FILE_BYTES, compact_bronze
-from farelake.jobs.gold import publish_marts
-from farelake.jobs.incremental_mart import IncrementalMart
+from farelake.jobs.incremental_mart import update_marts
 from farelake.jobs.merge import merge_into_bronze, refresh_silver
 from farelake.jobs.repair import reconcile_days, repair_silver
 from farelake.jobs.zone_lookup import ZoneLookup, load_zone_edition
 from farelake.operators.deliveries import redelivery_diff
-from farelake.operators.marts import MARTS
 from farelake.schema import DATE_PARTS
 from farelake.sources.datasets import read_dataset
 from farelake.sources.zone_files import read_numbered_lines
@@ -45,18 +43,10 @@ def merge(call: Invocation) -> None:
     print(f"Changed {len(landed)} days of bronze and {len(refined)} days of silver")
 
 
-@command("update-marts", DELIVERIES, ROOT, TARGET, START)
-def update_marts(call: Invocation) -> None:
-    """Apply deliveries to the running totals in <root>/running, and publish the marts."""
-    deliveries = read_dataset(call.spark, call.deliveries)
-    zones, current = landed_zones(call.spark, call.root), {}
-    for mart in MARTS:
-        running = IncrementalMart(call.spark, f"{call.root}/running/{mart.name}", mart)
-        if call.start:
-            running.start(landed_trips(call.spark, call.root), zones)
-        running.apply(deliveries, zones)
-        current[mart] = running.read()
-    publish_marts(current, call.gold)
+@command("update-marts", DELIVERIES, ROOT, DATABASE, TARGET, START)
+def update(call: Invocation) -> None:
+    """Take late and corrected files into the marts and the hour ranking."""
+    update_marts(read_dataset(call.spark, call.deliveries), call.lake, call.start)
 
 
 @command("reconcile", ROOT, DATABASE, SAVE)
@@ -105,4 +95,4 @@ def revise_zones(call: Invocation) -> None:
         land_zones(lookup.read().drop("revision_id"), call.root)
 
 
-COMMANDS = (diff, merge, update_marts, reconcile, repair, compact, load_zones, revise_zones)
+COMMANDS = (diff, merge, update, reconcile, repair, compact, load_zones, revise_zones)

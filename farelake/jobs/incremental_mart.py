@@ -1,15 +1,24 @@
 """Keep a mart current as files are added or replaced, without summing all trips again."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.jobs.bronze import landed_trips, landed_zones
+from farelake.jobs.gold import publish_marts
+from farelake.jobs.reload import Lake
+from farelake.jobs.silver import write_ranks_of_totals
 from farelake.operators.deliveries import delivered_trips, newer_deliveries
 from farelake.operators.enrich import silver_trips
-from farelake.operators.marts import Mart
+from farelake.operators.marts import MARTS, Mart
+from farelake.operators.summaries import ZONE_HOUR
 from farelake.operators.totals import TOTALS, roll_up, summed_totals, total_by
-from farelake.session import cut_lineage
+from farelake.session import cut_lineage, run_together
 from farelake.sources.changelog import ChangeLog
 
+_ZONE_HOURS = Mart("zone_hours", ZONE_HOUR)
+
 
 class IncrementalMart:
     """A mart at ``path``, stored with what each source file contributes to it.
@@ -32,7 +41,7 @@ class IncrementalMart:
 
     def apply(self, deliveries: DataFrame, zones: DataFrame) -> None:
         """Take in those deliveries that are newer than what the mart holds of their files."""
-        totals, version = self._totals.read(), self._totals.next_version()
+        totals, version = self.totals(), self._totals.next_version()
         files = self._files.read_before(version)
         due = newer_deliveries(deliveries, files)
         if due.isEmpty():
@@ -52,9 +61,13 @@ class IncrementalMart:
         self._files.commit(new, version)
         self._totals.commit(updated, version, deleted=F.col("total_trips") == 0)
 
+    def totals(self) -> DataFrame:
+        """The exact totals behind the mart's rows."""
+        return self._totals.read()
+
     def read(self) -> DataFrame:
         """The mart as it stands."""
-        return self.mart.from_totals(self._totals.read())
+        return self.mart.from_totals(self.totals())
 
     def _contributions(self, trips: DataFrame, zones: DataFrame) -> DataFrame:
         """One row per source file, with its totals in a list of at most one entry per mart row."""
@@ -65,5 +78,25 @@ class IncrementalMart:
         )
 
 
+def update_marts(deliveries: DataFrame, lake: Lake, start: bool = False) -> None:
+    """Take deliveries into the tables that span all dates: the marts and the hour ranking.
+
+    Their running totals lie under the lake's root. ``start`` first builds those from bronze.
+    """
+    spark = deliveries.sparkSession
+    zones = landed_zones(spark, lake.root)
+
+    def updated(mart: Mart) -> IncrementalMart:
+        running = IncrementalMart(spark, f"{lake.root}/running/{mart.name}", mart)
+        if start:
+            running.start(landed_trips(spark, lake.root), zones)
+        running.apply(deliveries, zones)
+        return running
+
+    zone_hours, *marts = run_together(spark, [partial(updated, m) for m in (_ZONE_HOURS, *MARTS)])
+    write_ranks_of_totals(zone_hours.totals(), lake.silver)
+    publish_marts({running.mart: running.read() for running in marts}, lake.gold)
+
+
 def _totals_in(contributions: DataFrame) -> DataFrame:
     return contributions.select(F.inline("totals"))

@@ -50,7 +50,12 @@ def write_trips_cleaned(
 
 def write_zone_hour_ranks(silver: DataFrame, database: CatalogDatabase) -> None:
     """Replace the table that ranks each zone's hours by mean fare."""
-    ranks = rank_hours_in_zone(zone_hour_fare(silver))
+    write_ranks_of_totals(zone_hour_fare(silver), database)
+
+
+def write_ranks_of_totals(zone_hours: DataFrame, database: CatalogDatabase) -> None:
+    """Do the same from totals per zone name and hour."""
+    ranks = rank_hours_in_zone(zone_hours)
     database.write(ZONE_HOUR_RANKS, ranks, ["pickup_zone"], spread_partitions)
 
 

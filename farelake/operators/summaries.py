@@ -6,23 +6,24 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import exact_ratio_key
 from farelake.operators.totals import mean_fare, total_by
 
+ZONE_HOUR = ("pickup_zone", "pickup_hour")
+
 
 def zone_hour_fare(silver: DataFrame) -> DataFrame:
     """Totals and mean fare (``revenu_moyen``) per zone name and hour of the day.
 
     Ids that share a name merge, even across boroughs.
     """
-    return total_by(silver, "pickup_zone", "pickup_hour").withColumn("revenu_moyen", mean_fare())
+    return total_by(silver, *ZONE_HOUR).withColumn("revenu_moyen", mean_fare())
 
 
 def rank_hours_in_zone(zone_hours: DataFrame) -> DataFrame:
-    """Rank each zone's hours by mean fare, best first. Equal means share a rank (1, 1, 3)."""
+    """Rank each zone's hourly totals by mean fare, best first. Ties share a rank (1, 1, 3)."""
     exact_mean = exact_ratio_key(F.col("fare_cents"), F.col("priced_trips"))
     best_first = Window.partitionBy("pickup_zone").orderBy(exact_mean.desc())
     return zone_hours.select(
-        "pickup_zone",
-        "pickup_hour",
-        "revenu_moyen",
+        *ZONE_HOUR,
+        mean_fare().alias("revenu_moyen"),
         F.rank().over(best_first).alias("rang_rentabilite"),
     )
 

@@ -85,8 +85,10 @@ def test_from_source_files_to_a_page_and_on_to_a_correction(spark, run, source,
     late = tmp_path / "late.parquet"
     write_file(as_table(samples.delivery([trip()], MARCH, "2025-01-01"), DELIVERY_SCHEMA), late)
     assert "|-7250" in run("diff", "--deliveries", late, *root)
-    run("update-marts", "--deliveries", late, *root, *target, "--start")
+    run("update-marts", "--deliveries", late, *silver, *target, "--start")
     assert revenues() == [10.0]
+    ranking = spark.table(f"{silver[-1]}.revenue_par_zone_heure")
+    assert_same_rows(ranking, [(8, 10.0, 1, "Twin")])
     assert "Moyenne : 10.00 $" in run("view", "fare_profile", *root, *target)
     assert "1 days of bronze and 1 days of silver" in run("merge", "--deliveries", late, *silver)
     assert "2024" not in run("reconcile", *silver)
