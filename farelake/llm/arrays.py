@@ -90,13 +90,26 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 def rolling_hashes(codes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every ``width`` consecutive codes."""
-    count = max(len(codes) - width + 1, 0)
-    codes = codes.astype(np.uint64, copy=False)
-    hashes = np.full(count, width, np.uint64)
-    for place in range(width):
-        hashes *= np.uint64(_SCRAMBLER)
-        hashes += codes[place : place + count]
-    return scramble(hashes)
+    return scramble(_polynomials(codes.astype(np.uint64, copy=False), width))
+
+
+def _polynomials(codes: np.ndarray, width: int) -> np.ndarray:
+    """Each run of codes as the digits of a number, put together from runs of half the width."""
+    if width == 1:
+        return codes
+    half = width // 2
+    halves = _polynomials(codes, half)
+    numbers = halves[:-half] * np.uint64(pow(_SCRAMBLER, half, 2**64)) + halves[half:]
+    return numbers[:-1] * np.uint64(_SCRAMBLER) + codes[width - 1 :] if width % 2 else numbers
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 class Words(NamedTuple):

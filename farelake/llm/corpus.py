@@ -4,7 +4,7 @@ import json
 from collections.abc import Iterable, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.session import scratch_folder
@@ -28,19 +28,35 @@ def texts(docs: DataFrame) -> DataFrame:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """As ``texts``, with a key that is never null and differs for two texts under one id."""
-    return texts(docs).withColumns(_key_of(F.col("doc_id"), F.col("text")))
+    return texts(docs).select("*", *_key())
 
 
 def without_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose key is not in ``keys``."""
-    text = F.coalesce(docs["text"].cast("string"), F.lit(""))
-    own_key = _key_of(docs["doc_id"].cast("long"), text)
-    listed = keys.select(*DOCUMENT_KEY)
-    return docs.join(listed, [part == listed[name] for name, part in own_key.items()], "left_anti")
-
-
-def _key_of(doc_id: Column, text: Column) -> dict[str, Column]:
-    return {"doc_order": F.coalesce(doc_id, F.lit(_LAST_ID)), "doc_hash": F.xxhash64(doc_id, text)}
+    own = by_position(docs).columns
+    rows = docs.select("*", *_key()).toDF(*own, *DOCUMENT_KEY)
+    return rows.join(keys, DOCUMENT_KEY, "left_anti").select(own).toDF(*docs.columns)
+
+
+def one_row_for_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each of ``keys``. The other columns decide among rows of one key."""
+    own = by_position(docs).columns
+    others = [working for working, name in zip(own, docs.columns) if name != "text"]
+    twins = Window.partitionBy(DOCUMENT_KEY).orderBy(F.to_json(F.struct(others)))
+    rows = docs.select("*", *_key()).toDF(*own, *DOCUMENT_KEY)
+    # Spark keeps only the first row of each key before it shuffles for this window.
+    firsts = rows.withColumn("twin", F.row_number().over(twins)).where("twin = 1")
+    return firsts.join(keys, DOCUMENT_KEY, "left_semi").select(own).toDF(*docs.columns)
+
+
+def _key() -> list[Column]:
+    """The hash is negative unless the id is null, which so comes after even the largest id."""
+    doc_id = F.col("doc_id").cast("long")
+    digest = F.shiftrightunsigned(F.xxhash64(whole_text()), 1)
+    return [
+        F.coalesce(doc_id, F.lit(_LAST_ID)).alias("doc_order"),
+        F.when(doc_id.isNull(), digest).otherwise(F.bitwise_not(digest)).alias("doc_hash"),
+    ]
 
 
 def by_position(rows: DataFrame) -> DataFrame:
