@@ -11,15 +11,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import texts
+from farelake.llm.decontamination import benchmark_matches
 from farelake.llm.exact_dedup import exact_duplicates
 from farelake.llm.mixing import Source, fit_mix
+from farelake.llm.near_dedup import near_duplicates
 from farelake.llm.sharding import assign_shards
+from farelake.llm.substring_dedup import remove_repeated_passages
+from farelake.llm.suffix_dedup import remove_repeated_bytes
 from farelake.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the first document that chains of close fingerprints reach."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur more than once."""
+    removed = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return removed.select("doc_id", "n_words", "n_removed", digest)
+
+
+REPEATED_PASSAGES_SQL = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+), windows AS (
+    SELECT *, CASE WHEN count(*) OVER ahead = 35 THEN string_agg(word, ' ') OVER ahead END AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), starts AS (
+    SELECT doc_id, word, place, count(passage) OVER (PARTITION BY passage) > 1 AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS gone
+    FROM starts
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (gone) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM split LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occurred earlier."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold an item of the ``benchmark`` table, with a row for each such item."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return benchmark_matches(docs, benchmark)
+
+
 def source_weights(sources: Sequence[Source]) -> dict[Source, float]:
     """``SOURCE_WEIGHTS`` dealt out to the sources in their order, over and over."""
     return dict(zip(sources, cycle(SOURCE_WEIGHTS)))
