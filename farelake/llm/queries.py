@@ -4,10 +4,11 @@ The reports give digests in place of texts, so that two runs are cheap to compar
 state a report, it stands beside it, written for DuckDB.
 """
 
+import os
 from collections.abc import Sequence
 from itertools import cycle
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import texts
@@ -15,13 +16,20 @@ from farelake.llm.decontamination import benchmark_matches
 from farelake.llm.exact_dedup import exact_duplicates
 from farelake.llm.mixing import Source, fit_mix
 from farelake.llm.near_dedup import near_duplicates
+from farelake.llm.pii import find_personal_data
+from farelake.llm.pii_patterns import PATTERN_KINDS
+from farelake.llm.quality import MIN_SCORE, QualityModel
 from farelake.llm.sharding import assign_shards
 from farelake.llm.substring_dedup import remove_repeated_passages
 from farelake.llm.suffix_dedup import remove_repeated_bytes
+from farelake.llm.token_shards import write_token_shards
+from farelake.session import scratch_folder
 from farelake.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 SHARDS = 16
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,3 +133,58 @@ SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group
 FROM normalised
 WINDOW copies AS (PARTITION BY text)
 """
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token shards in a scratch folder, and describe what the files hold.
+
+    The tokenizer lies in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names.
+    """
+    shards = write_token_shards(
+        read_table(spark, data_dir, "documents"),
+        scratch_folder(spark, "token-shards"),
+        os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE),
+        END_OF_DOCUMENT,
+        word_by_word=True,
+    )
+    digest = F.crc32("ids").alias("ids_crc32")
+    return shards.documents().select("doc_id", "start", "n_tokens", digest)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, and counts and a digest of those found by pattern."""
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long")
+
+    base = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def is_held_out() -> Column:
+    """Whether a document is in the quarter whose labels are kept for judging the model."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's ``labels`` without those that are held out."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether that accepts it."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = QualityModel.fit(docs, training_labels(spark, data_dir)).score(docs)
+    predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
