@@ -1,9 +1,10 @@
 """What the operators share on Spark's side: the view of a document, and intermediate tables."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +14,13 @@ from farelake.sources.files import literal_path
 # The columns of ``keyed_texts`` that tell documents apart and put them in order.
 DOCUMENT_KEY = ["doc_order", "doc_hash"]
 
+ARROW_BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _LAST_ID = 2**63 - 1
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null as the empty text."""
@@ -64,6 +70,24 @@ def by_position(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
 
 
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for wide rows, which keeps little memory outside the executor's heap.
+
+    Spark's batches hold up to 64 MB, several times over on both sides. It reads that limit only
+    when the result is computed, so the limit is lowered for the session, unless that has set one.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+    def work_and_release(batches: Batches) -> Batches:
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
     return stored_at(rows, scratch_folder(rows.sparkSession, purpose))

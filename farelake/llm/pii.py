@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import owners, text_blocks
-from farelake.llm.corpus import texts
+from farelake.llm.corpus import map_batches, texts
 from farelake.llm.pii_examples import Example, planted_examples
 from farelake.llm.pii_features import CUE, FEATURE_BUCKETS, Passage, lattice_of, passages
 from farelake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
@@ -100,7 +100,7 @@ def find_personal_data(docs: DataFrame, model: PiiModel | None = None) -> DataFr
                 {"doc_id": block["doc_id"], "spans": pa.array(spans, _SPAN_LIST), "masked_text": masked}
             )
 
-    return texts(docs).mapInArrow(find, _RESULT)
+    return map_batches(texts(docs), find, _RESULT)
 
 
 def _batched(items: Iterable, size: int) -> Iterator[list]:

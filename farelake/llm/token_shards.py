@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farelake.llm.arrays import Words, flat_bytes, offsets_of, owners, text_blocks
-from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts
+from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, map_batches
 from farelake.llm.wavelet import BitPlane, WaveletMatrix
 from farelake.operators.joins import measured
 from farelake.sources.files import literal_path
@@ -69,7 +69,7 @@ def write_token_shards(
         .sortWithinPartitions(DOCUMENT_KEY)
         .select(F.spark_partition_id().alias("part"), "doc_id", "text")
     )
-    in_order.mapInArrow(build, _SHARD).write.options(**_FILE_OPTIONS).parquet(path)
+    map_batches(in_order, build, _SHARD).write.options(**_FILE_OPTIONS).parquet(path)
     return TokenShards(docs.sparkSession, path)
 
 
@@ -153,7 +153,7 @@ class TokenShards:
                 for row in batch.to_struct_array():
                     yield from map(pa.record_batch, question(_opened(row)))
 
-        return self._shards.where(where).mapInArrow(answer, schema)
+        return map_batches(self._shards.where(where), answer, schema)
 
 
 def _opened(row: pa.StructScalar) -> _Shard:
