@@ -4,28 +4,29 @@ import math
 from datetime import date
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import trip_minutes
 from farelake.models.effects import TRIP_INPUTS, TripEffects, training_cells
-from farelake.models.tariff import without_meter_faults
 from farelake.session import cut_lineage
 
-MIN_TRAINING_MINUTES = 1
 UNTRAINED_MINUTES = 15.0
 
 # Each effect is pulled towards 0 as if this many trips had shown none.
 _PRIOR_TRIPS = 5
 
+# A trip this many times faster or slower than the median one counts half.
+_HALF_WEIGHT_PACE = 4.5
+
 
 def fit_duration_model(silver: DataFrame, zones: DataFrame) -> TripEffects:
     """A ridge regression on the logarithm of minutes, so effects multiply and times are positive.
 
-    It leaves out trips whose meter ran for seconds or for hours.
+    Every trip counts, but the less the further its pace is from the usual one. So a meter that ran
+    for seconds or for days cannot pull the fit.
     """
-    sound = without_meter_faults(silver).where(F.col("minutes") >= MIN_TRAINING_MINUTES)
-    cells = cut_lineage(training_cells(sound, F.log("minutes")))
+    cells = cut_lineage(training_cells(silver, F.log(trip_minutes()), _pace_weight(silver)))
     (trips,) = cells.agg(F.sum("weight")).first()
     if not trips:
         return TripEffects(math.log(UNTRAINED_MINUTES))
@@ -35,6 +36,13 @@ def fit_duration_model(silver: DataFrame, zones: DataFrame) -> TripEffects:
     return TripEffects.fit(cells, zones, regression)
 
 
+def _pace_weight(silver: DataFrame) -> Column:
+    """A weight above 0. The median is taken of rounded logarithms, of which there are few."""
+    pace = F.log(trip_minutes()) - F.log("trip_distance")
+    (usual,) = silver.agg(F.median(F.rint(pace * 100) / 100)).first()
+    return 1 / (1 + F.pow((pace - F.lit(usual)) / math.log(_HALF_WEIGHT_PACE), 4))
+
+
 def add_predicted_minutes(trips: DataFrame, zones: DataFrame, model: TripEffects) -> DataFrame:
     """Add ``predicted_minutes``."""
     scored = model.add_score(trips, zones)

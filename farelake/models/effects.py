@@ -20,8 +20,6 @@ from farelake.sources.files import read_note, write_note
 
 TRIP_INPUTS = (PICKUP, *ROUTE, "trip_distance")
 
-_SHORTEST_MILES = 0.1
-_LONGEST_MILES = 60.0
 _BANDS_PER_DOUBLING = 2
 
 _CELL = (*ROUTE, "day_part", "distance_band")
@@ -87,25 +85,29 @@ class TripEffects:
         return scored.select(*trips.columns, score.alias("score"))
 
 
-def training_cells(trips: DataFrame, outcome: Column) -> DataFrame:
-    """Group trips that look alike, with their number as ``weight`` and mean outcome as ``label``.
+def training_cells(trips: DataFrame, outcome: Column, weight: Column | float = 1.0) -> DataFrame:
+    """Group trips that look alike, with their summed ``weight`` and mean outcome as ``label``.
 
     Zones, hours and distance bands limit the number of cells, so training iterates over a table
     that stops growing with the trips.
     """
-    means = (F.avg("log_miles").alias("log_miles"), F.avg(outcome).alias("label"))
-    return _describe(trips).groupBy(*_CELL).agg(F.count("*").alias("weight"), *means)
+    weight = F.lit(weight)
+    return _describe(trips).groupBy(*_CELL).agg(
+        F.sum(weight).alias("weight"),
+        (F.sum(weight * F.col("log_miles")) / F.sum(weight)).alias("log_miles"),
+        (F.sum(weight * outcome) / F.sum(weight)).alias("label"),
+    )
 
 
 def _describe(trips: DataFrame) -> DataFrame:
     """Add the hour of a weekday or weekend, and the distance on a logarithmic scale."""
-    miles = F.least(F.greatest("trip_distance", F.lit(_SHORTEST_MILES)), F.lit(_LONGEST_MILES))
+    log_miles = F.log2("trip_distance")
     weekend = (iso_weekday(PICKUP) >= SATURDAY).cast("int")
     return trips.withColumns(
         {
             "day_part": weekend * HOURS_PER_DAY + F.hour(PICKUP),
-            "log_miles": F.log2(miles),
-            "distance_band": F.floor(F.log2(miles) * _BANDS_PER_DOUBLING),
+            "log_miles": log_miles,
+            "distance_band": F.floor(log_miles * _BANDS_PER_DOUBLING),
         }
     )
 

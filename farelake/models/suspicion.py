@@ -11,7 +11,11 @@ from farelake.operators.joins import measured
 from farelake.operators.order_statistics import quartile_rank, value_counts, values_at_ranks
 from farelake.schema import CHARGES, DROPOFF, PICKUP, ROUTE
 
-MIN_PEERS = 10
+# A group's spread is pulled towards the city's as if this many more trips had shown that.
+PRIOR_PEERS = 10
+
+# The charge for starting a trip, as the distance that costs about as much.
+_STARTING_MILES = 1.5
 
 # Signals are natural logarithms in whole hundredths, so a step is about one percent.
 _STEPS_PER_UNIT = 100
@@ -28,7 +32,7 @@ class _Signal(NamedTuple):
     min_spread: int
 
 
-def score_suspicious_trips(silver: DataFrame, min_peers: int = MIN_PEERS) -> DataFrame:
+def score_suspicious_trips(silver: DataFrame, prior_peers: int = PRIOR_PEERS) -> DataFrame:
     """Every clean trip with a ``suspicion_score``, its ``main_reason`` and its rank, oddest first.
 
     Each signal is measured from its peers' median in robust standard deviations, and the score is
@@ -41,7 +45,7 @@ def score_suspicious_trips(silver: DataFrame, min_peers: int = MIN_PEERS) -> Dat
         *(F.xxhash64(*s.peers).alias(f"peers_{n}") for n, s in enumerate(signals)),
         *(_in_steps(s.quantity).alias(f"value_{n}") for n, s in enumerate(signals)),
     )
-    norms = measured(_peer_norms(observed, len(signals), min_peers))
+    norms = measured(_peer_norms(observed, signals, prior_peers))
     for n, signal in enumerate(signals):
         own = norms.where(F.col("signal") == n).select(
             F.col("peers").alias(f"peers_{n}"), "median", "spread"
@@ -68,14 +72,14 @@ def score_suspicious_trips(silver: DataFrame, min_peers: int = MIN_PEERS) -> Dat
 
 
 def _signals() -> list[_Signal]:
+    """Fare and speed have no peers by distance, so absurd distances cannot vouch for each other."""
     miles, fare = F.col("trip_distance"), F.col("fare_amount")
-    # Absurd distances share the outer bands with real ones, and cannot vouch for each other.
-    band = F.floor(3 * F.log2(F.least(F.greatest(miles, F.lit(0.5)), F.lit(25.0))))
+    band = F.floor(3 * F.log2(miles))
     extras = dollars(added_cents(charge for charge in CHARGES if charge != "fare_amount"))
     unexplained = F.abs(dollars(bill_gap_cents()))
     return [
-        _Signal("fare_for_distance", fare, ("ratecodeid", band), 10),
-        _Signal("speed", miles / trip_minutes(), ("pickup_borough", band), 20),
+        _Signal("fare_for_distance", fare / (_STARTING_MILES + miles), ("ratecodeid",), 10),
+        _Signal("speed", miles / trip_minutes(), ("pickup_borough", "dropoff_borough"), 20),
         _Signal("distance_for_route", miles, ROUTE, 20),
         _Signal("tips_and_charges", 1 + F.abs(extras) / fare, ("payment_type", band), 15),
         _Signal("bill_mismatch", 1 + unexplained / fare, ("vendorid",), 10),
@@ -86,15 +90,19 @@ def _in_steps(quantity: Column) -> Column:
     return F.rint(F.log(quantity) * _STEPS_PER_UNIT).try_cast("long")
 
 
-def _peer_norms(observed: DataFrame, signal_count: int, min_peers: int) -> DataFrame:
-    """Each signal's median and spread per peer group; a small group gets those of the city."""
+def _peer_norms(observed: DataFrame, signals: list[_Signal], prior_peers: int) -> DataFrame:
+    """Each signal's median and spread per peer group, blended with the city's by the group's size.
+
+    Two medians count by their precision. Where the city's trips differ widely, as in distance, even
+    a few peers therefore say more than the city does.
+    """
     cells = (
         cell
-        for n in range(signal_count)
+        for n in range(len(signals))
         for cell in (F.lit(n), F.col(f"peers_{n}"), F.col(f"value_{n}"))
     )
     keys, size = ["signal", "peers"], F.col("size")
-    stacked = observed.select(F.stack(F.lit(signal_count), *cells).alias(*keys, "steps"))
+    stacked = observed.select(F.stack(F.lit(len(signals)), *cells).alias(*keys, "steps"))
     counts = (
         value_counts(stacked, keys, F.col("steps"))
         .groupingSets([[*keys, "value"], ["signal", "value"]], *keys, "value")
@@ -105,11 +113,21 @@ def _peer_norms(observed: DataFrame, signal_count: int, min_peers: int) -> DataF
         F.col("q2").alias("median"),
         ((F.col("q3") - F.col("q1")) / _IQR_PER_DEVIATION).alias("spread"),
     )
-    city_norm = F.max(F.when(F.isnull("peers"), norm)).over(Window.partitionBy("signal"))
+    city = F.max(F.when(F.isnull("peers"), norm)).over(Window.partitionBy("signal"))
+    least_spread = F.lit([signal.min_spread for signal in signals])[F.col("signal")]
+
+    def blended(measure: str, own_weight: Column, city_weight: Column | int) -> Column:
+        total = own_weight * F.col(f"own.{measure}") + city_weight * F.col(f"city.{measure}")
+        return (total / (own_weight + city_weight)).alias(measure)
+
     return (
         values_at_ranks(counts, keys, quartiles)
-        .select(*keys, F.when(size >= min_peers, norm).otherwise(city_norm).alias("norm"))
-        .select(*keys, "norm.*")
+        .withColumns({"own": norm, "city": city})
+        .select(
+            *keys,
+            blended("median", size * F.col("city.spread") ** 2, least_spread**2),
+            blended("spread", size, prior_peers),
+        )
     )
 
 

@@ -170,7 +170,7 @@ def test_planted_faults_rank_first_with_their_reasons(spark):
     faults = {
         "fare_for_distance": trip(fare=900.0),
         "speed": trip(minutes=0.1),
-        "distance_for_route": trip(trip_distance=60.0, minutes=300),
+        "distance_for_route": trip(trip_distance=60.0, minutes=300, fare=175.0),
         "tips_and_charges": trip(tolls_amount=200.0, total_amount=210.0),
         "bill_mismatch": trip(total_amount=500.0),
     }
@@ -183,3 +183,35 @@ def test_planted_faults_rank_first_with_their_reasons(spark):
     for row in scored:
         higher = sum(other.suspicion_score > row.suspicion_score for other in scored)
         assert row.suspicion_rank == higher + 1
+
+
+def metered(miles, **columns):
+    return trip(trip_distance=miles, minutes=2 + 3 * miles, fare=3 + 2.5 * miles, **columns)
+
+
+def test_longer_trips_are_predicted_longer_despite_faulty_meters(spark, zones):
+    sound = [metered(n / 4) for n in range(1, 400)]
+    faulty = [trip(minutes=0.05), trip(minutes=4000), trip(trip_distance=1e5)] * 5
+    model = duration.fit_duration_model(silver_frame(spark, sound + faulty), zones)
+    asked = silver_frame(spark, [metered(miles) for miles in (2.0, 60.0, 80.0, 100.0)])
+    scored = duration.add_predicted_minutes(asked, zones, model).orderBy("trip_distance").collect()
+    assert [row.predicted_minutes for row in scored] == pytest.approx([8, 182, 242, 302], rel=0.1)
+
+
+def test_very_long_trips_are_learnt_from(spark, zones):
+    silver = silver_frame(spark, [trip(trip_distance=150.0, minutes=240)] * 3)
+    model = duration.fit_duration_model(silver, zones)
+    scored = duration.add_predicted_minutes(silver, zones, model)
+    assert scored.first().predicted_minutes == pytest.approx(240)
+
+
+def test_a_long_trip_on_a_rare_route_is_judged_by_its_own_distance(spark):
+    routes = {(1, 2): 1.0, (2, 1): 2.0, (2, 3): 4.0, (3, 2): 8.0}
+    usual = [metered(miles + n / 100, route=r) for r, miles in routes.items() for n in range(30)]
+    honest = metered(60.0, route=(8, 24), source_file="honest")
+    # A fault made up for the test: 60 miles for the fare of 2.
+    cheap = trip(trip_distance=60.0, minutes=300, route=(24, 8), source_file="cheap")
+    scored = suspicion.score_suspicious_trips(silver_frame(spark, [*usual, honest, cheap]))
+    found = {row.source_file: row for row in scored.collect()}
+    assert found["honest"].suspicion_score < 2
+    assert (found["cheap"].suspicion_rank, found["cheap"].main_reason) == (1, "fare_for_distance")
