@@ -1,6 +1,7 @@
 """Moves of empty cabs from zones where trips end to zones where trips begin."""
 
 import sys
+from datetime import date
 
 import numpy as np
 import pandas as pd
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.analytics.fleet import zone_flows
-from farelake.analytics.network import fastest_zone_paths
-from farelake.functions.clock import HOURS_PER_DAY
+from farelake.analytics.network import MIN_LEG_TRIPS, fastest_zone_paths
+from farelake.functions.clock import HOURS_PER_DAY, in_period
 from farelake.session import cut_lineage
 
 _MOVE_SCHEMA = "hour_of_day int, from_id long, to_id long, cabs long, minutes_per_cab double"
@@ -19,16 +20,24 @@ _MOVE_SCHEMA = "hour_of_day int, from_id long, to_id long, cabs long, minutes_pe
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def rebalance_empty_cabs(silver: DataFrame, min_leg_trips: int = 1) -> DataFrame:
-    """For each hour of the day, the moves that fill the most shortfall in the least driving time.
+def rebalance_empty_cabs(
+    silver: DataFrame, first_day: date, last_day: date, min_leg_trips: int = MIN_LEG_TRIPS
+) -> DataFrame:
+    """For each hour of an average day, the moves that fill the most shortfall in the least time.
 
-    A zone's surplus is its dropoffs minus its pickups in that hour, over all dates. Driving times
-    are those of the fastest chain of legs; a zone that no chain reaches keeps its imbalance.
+    A zone's surplus is its dropoffs minus its pickups in that hour, per day from ``first_day`` to
+    ``last_day``. So 0.5 ``cabs`` means one every other day. Driving times are those of the fastest
+    chain of legs with ``min_leg_trips`` each; a zone that no chain reaches keeps its imbalance.
     """
-    surpluses = zone_flows(silver).select(
+    days = (last_day - first_day).days + 1
+    if days < 1:
+        raise ValueError("The period ends before it begins")
+    planned = silver.where(in_period(F.col("pickup_date"), first_day, last_day))
+    surpluses = zone_flows(planned).select(
         "hour_of_day", "locationid", (F.col("dropoffs") - F.col("pickups")).alias("surplus")
     )
-    return plan_moves(cut_lineage(surpluses), fastest_zone_paths(silver, min_leg_trips))
+    moves = plan_moves(cut_lineage(surpluses), fastest_zone_paths(silver, min_leg_trips))
+    return moves.withColumns({total: F.col(total) / days for total in ("cabs", "total_minutes")})
 
 
 def plan_moves(surpluses: DataFrame, travel_times: DataFrame) -> DataFrame:

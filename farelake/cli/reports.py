@@ -126,7 +126,9 @@ def report(call: Invocation) -> None:
     }
     wanted = inspect.signature(analysis).parameters
     inputs = {name: read() for name, read in offered.items() if name in wanted}
-    call.deliver(_run(analysis, **inputs, **dict(call.set)), call.root)
+    period = {"first_day": call.first_day, "last_day": call.last_day}
+    inputs |= {name: day for name, day in period.items() if day and name in wanted}
+    call.deliver(_run(analysis, **(inputs | dict(call.set))), call.root)
 
 
 @command("train", *MODEL, ROOT, DATABASE, *PERIOD)

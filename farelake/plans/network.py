@@ -1,9 +1,11 @@
 """Reports on the network that the trips form between zones."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.analytics import network, rebalancing
-from farelake.plans.inputs import WITH_CLEAN_SQL, read_silver, silver_and_zones
+from farelake.plans.inputs import REPORTING_YEAR, WITH_CLEAN_SQL, read_silver, silver_and_zones
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +49,9 @@ def zone_catchments(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.zone_catchments(*silver_and_zones(spark, data_dir))
 
 
-def rebalance_empty_cabs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly moves of empty cabs from surplus to shortfall, at the least driving time."""
-    return rebalancing.rebalance_empty_cabs(read_silver(spark, data_dir))
+def rebalance_empty_cabs(
+    spark: SparkSession, data_dir: str, year: int = REPORTING_YEAR
+) -> DataFrame:
+    """Hourly moves of empty cabs on an average day of the year, at the least driving time."""
+    period = date(year, 1, 1), date(year, 12, 31)
+    return rebalancing.rebalance_empty_cabs(read_silver(spark, data_dir), *period)

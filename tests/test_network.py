@@ -3,6 +3,7 @@
 import itertools
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -138,11 +139,25 @@ def test_rebalancing_fills_nearly_all_shortfall_and_overshoots_nowhere(city):
     flows = zone_flows(city.silver).collect()
     surplus = {(row.hour_of_day, row.locationid): row.dropoffs - row.pickups for row in flows}
     sent, received, spare, short = Counter(), Counter(), Counter(), Counter()
-    for move in rebalance_empty_cabs(city.silver).collect():
-        sent[move.hour_of_day, move.from_id] += move.cabs
-        received[move.hour_of_day, move.to_id] += move.cabs
+    first, last = date(1900, 1, 1), date(2099, 12, 31)
+    for move in rebalance_empty_cabs(city.silver, first, last, min_leg_trips=1).collect():
+        cabs = round(move.cabs * ((last - first).days + 1))
+        sent[move.hour_of_day, move.from_id] += cabs
+        received[move.hour_of_day, move.to_id] += cabs
     for (hour, _), cabs in surplus.items():
         (spare if cabs > 0 else short)[hour] += abs(cabs)
     assert all(cabs <= surplus[place] for place, cabs in sent.items())
     assert all(cabs <= -surplus[place] for place, cabs in received.items())
     assert sent.total() >= 0.9 * (spare & short).total()
+
+
+@pytest.mark.parametrize("days", [1, 2])
+def test_moves_are_per_day_and_take_no_leg_from_a_faulty_meter(spark, days):
+    def day(number):
+        out, back = (f"2024-03-{number:02} {hour}:00" for hour in ("08", "17"))
+        return [trip(out, route=(1, 2)), trip(back, route=(2, 1), minutes=12)] * 3
+
+    faulty = [trip("2024-02-01 08:00", 5 / 60, route) for route in ((2, 3), (3, 1))]
+    silver = silver_frame(spark, [*faulty, *(row for n in range(days) for row in day(n + 1))])
+    moves = rebalance_empty_cabs(silver, date(2024, 3, 1), date(2024, 3, days))
+    assert_same_rows(moves, [(8, 2, 1, 3.0, 12.0, 36.0), (17, 1, 2, 3.0, 10.0, 30.0)])
