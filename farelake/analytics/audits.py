@@ -9,7 +9,6 @@ from pyspark.sql.types import DataType, NumericType, TimestampNTZType
 
 from farelake.functions.clock import month_start
 from farelake.functions.money import bill_gap_cents, cents
-from farelake.operators.joins import measured
 from farelake.operators.quality import (
     KNOWN_ZONE_FLAGS,
     breaks_any_rule,
@@ -125,14 +124,10 @@ def unmatched_codes(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def repeated_trips(trips: DataFrame) -> DataFrame:
     """Records that were sent more than once, with their copies and files.
 
-    Fingerprints are counted first, so that whole rows are grouped only where one repeats. Records
-    that merely share a fingerprint part again in that grouping.
+    The trips are read once, and each task folds its copies of a record before the shuffle.
     """
-    marked = trips.withColumn("fingerprint", F.xxhash64(*RECORD_COLUMNS))
-    suspects = marked.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     return (
-        marked.join(measured(suspects), "fingerprint", "left_semi")
-        .groupBy(*RECORD_COLUMNS, "source_file")
+        trips.groupBy(*RECORD_COLUMNS, "source_file")
         .count()
         .groupBy(*RECORD_COLUMNS)
         .agg(

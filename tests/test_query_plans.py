@@ -81,3 +81,9 @@ def test_keys_split_rows_alike_as_a_filter_or_a_join(spark, plan_of, max_pushed_
     assert ("Join" in plan_of(listed)) == (max_pushed_keys == 1)
     assert_same_rows(listed, [(1, "a"), (3, "a")])
     assert_same_rows(others, [(2, "b"), (4, None)])
+
+
+def test_repeats_are_folded_in_the_one_scan(cautious, small_tables, plan_of):
+    plan = plan_of(audits.repeated_trips(cautious, small_tables))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+    assert "partial_count" in plan.rsplit("Exchange", 1)[1]
