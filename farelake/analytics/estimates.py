@@ -9,6 +9,7 @@ from farelake.functions.clock import every_hour, month_start, trip_minutes
 from farelake.functions.numbers import Z_95
 from farelake.operators.totals import mean_fare, total_by
 from farelake.schema import ROUTE
+from farelake.sources.files import uri_path
 
 FARE_PERCENTILES = (50, 90, 99)
 MINUTE_PERCENTILES = (50, 90)
@@ -97,13 +98,17 @@ def approx_heavy_routes(
     )
 
 
-def sample_stored_rows(scan: DataFrame, seed: int, rate: float = SAMPLE_RATE) -> DataFrame:
-    """Keep each row of a Parquet scan with chance ``rate``.
+def sample_stored_rows(
+    scan: DataFrame, root: str, seed: int, rate: float = SAMPLE_RATE
+) -> DataFrame:
+    """Keep each row of a scan of Parquet files under the folder ``root`` with chance ``rate``.
 
-    The draw is a hash of the row's file and position. Unlike ``DataFrame.sample``, it does not
-    change with the way a cluster splits the files, and identical rows still draw separately.
+    The draw is a hash of the row's position and of its file's path below ``root``; a name alone
+    recurs in every partition. Unlike ``DataFrame.sample``, it does not change with the way a
+    cluster splits the files or with the folder's place, and identical rows still draw separately.
     """
-    draw = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    below_root = F.substring_index("_metadata.file_path", f"{uri_path(scan.sparkSession, root)}/", -1)
+    draw = F.xxhash64(F.lit(seed), below_root, "_metadata.row_index")
     return scan.where(F.pmod(draw, F.lit(_DRAWS)) < rate * _DRAWS)
 
 

@@ -33,5 +33,5 @@ def sampled_hourly_demand(
 ) -> DataFrame:
     """A preview of the hourly mart from a sample of the trips, with a margin of error."""
     trips, zones = trips_and_zones(spark, data_dir)
-    sample = silver_trips(estimates.sample_stored_rows(trips, seed, rate), zones)
+    sample = silver_trips(estimates.sample_stored_rows(trips, data_dir, seed, rate), zones)
     return estimates.estimate_hourly_demand(sample, rate)

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file at ``path``, rather than a folder or nothing."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def list_names(spark: SparkSession, folder: str, files_only: bool = False) -> list[str]:
     """The sorted names of a folder's entries; none if there is no such folder."""
     system, location = _locate(spark, folder)
@@ -38,6 +44,22 @@ def full_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def uri_path(spark: SparkSession, path: str) -> str:
+    """A path as it stands in a file's URI: in full and escaped, but without scheme and host."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().getRawPath()
+
+
+def move_data_files(spark: SparkSession, source: str, target: str, levels: int) -> None:
+    """Move the files that Spark wrote so many folders below ``source`` to the same in ``target``."""
+    system, pattern = _locate(spark, literal_path(source) + "/*" * levels + "/part-*")
+    for status in system.globStatus(pattern) or ():
+        below = status.getPath().toString().split("/")[-levels - 1 :]
+        moved = spark._jvm.org.apache.hadoop.fs.Path("/".join([target, *below]))
+        if not (system.mkdirs(moved.getParent()) and system.rename(status.getPath(), moved)):
+            raise OSError(f"Could not move {status.getPath()} to {moved}")
+
+
 def require_outside(spark: SparkSession, source: str, target: str) -> None:
     """Refuse a source that would be lost when ``target`` is replaced."""
     inner, outer = (full_path(spark, path).rstrip("/") + "/" for path in (source, target))

@@ -1,12 +1,13 @@
 """Sketches and samples, against exact counts and their stated errors."""
 
 import math
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from farelake.analytics.estimates import approx_heavy_routes
+from farelake.analytics.estimates import approx_heavy_routes, sample_stored_rows
 from farelake.plans import estimates
 from farelake.plans.inputs import read_silver
 from farelake.schema import DROPOFF, PICKUP
@@ -86,3 +87,14 @@ def test_a_sample_follows_its_seed_and_not_the_file_splits(spark, medium_tables)
     assert_same_rows(estimates.sampled_hourly_demand(finely_split, medium_tables, seed=7), sample)
     other = estimates.sampled_hourly_demand(spark, medium_tables, seed=8)
     assert sorted(other.collect()) != sorted(sample.collect())
+
+
+def test_partitions_whose_files_share_a_name_are_sampled_independently(spark, tmp_path):
+    path = str(tmp_path / "two words")
+    rows = spark.range(4000, numPartitions=1).selectExpr("id DIV 100 AS day", "id % 100 AS place")
+    rows.write.parquet(path, partitionBy="day")
+    sample = sample_stored_rows(spark.read.parquet(path), path, seed=1).collect()
+    assert 300 <= len(sample) <= 500
+    assert max(Counter(row.place for row in sample).values()) <= 15
+    copy = str(shutil.copytree(path, tmp_path / "elsewhere"))
+    assert_same_rows(sample_stored_rows(spark.read.parquet(copy), copy, seed=1), sample)
