@@ -11,6 +11,10 @@ from farelake.operators.joins import join_null_safe
 Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 MIN_ROWS_PER_LANE = 100_000
+ROWS_PER_BLOCK = 500_000
+
+# Spark numbers a task's rows in the low 33 bits of their increasing ids.
+_IDS_PER_TASK = 1 << 33
 
 
 def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -42,6 +46,19 @@ def salted(
     )
 
 
+def in_blocks(
+    scan: DataFrame, partition_by: Sequence[str], rows_per_block: int = ROWS_PER_BLOCK
+) -> DataFrame:
+    """As ``rebalanced``, but each block of a reading task's rows takes a lane of its own.
+
+    Adaptive execution splits a hot partition between readers, and this splits what one reader
+    brings, without a counting pass. The rows must come from files with no shuffle on the way, so
+    that a task that runs again meets them in the same order.
+    """
+    lane = F.floor(F.monotonically_increasing_id() % _IDS_PER_TASK / rows_per_block)
+    return rebalanced(scan.withColumn("_lane", lane), [*partition_by, "_lane"]).drop("_lane")
+
+
 def in_place(rows: DataFrame, _: Sequence[str]) -> DataFrame:
     """No shuffle: for rows that are read from files of one partition each."""
     return rows

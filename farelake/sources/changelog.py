@@ -1,9 +1,9 @@
 """A keyed table on plain Parquet that takes upserts and deletes at the cost of the change.
 
 Each numbered version is a folder of changed rows, and reading takes every key's latest one.
-Committing a version again replaces it, which makes a retried batch harmless. Now and then a
-version holds the whole table, so that a read never opens more than a few folders. Folders before
-the last whole version are no longer read.
+Committing a version again replaces it, which makes a retried batch harmless. When enough folders
+of one tier have gathered, the next version merges them into one of the tier above. So the folders
+that a read opens, and the times that a row is rewritten, grow only with the logarithm of history.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,9 @@ class _Commit(NamedTuple):
     version: int
     schema: dict
     whole: bool
+    tier: int = 0
+    # The oldest version whose changes were merged into this one, if any were.
+    since: int | None = None
 
 
 class ChangeLog:
@@ -68,36 +71,53 @@ class ChangeLog:
         No key may come twice in a commit.
         """
         entries = _marked(changes, version, deleted)
-        earlier = self._open_commits(before=version)
-        whole = len(earlier) >= self.max_open_versions
+        earlier, merged, tier = self._open_commits(before=version), [], 0
+        while peers := [commit for commit in earlier if commit.tier == tier]:
+            if len(peers) + 1 < self.max_open_versions:
+                break
+            merged, tier = merged + peers, tier + 1
+        whole = len(merged) == len(earlier)
+        if merged:
+            entries = self._latest(entries.unionByName(self._entries(merged)))
         if whole:
-            entries = self._latest(entries.unionByName(self._entries(earlier)))
             entries = entries.where(~F.col("_deleted"))
-        self._write(version, entries, whole)
+        self._write(version, entries, whole, tier, _oldest(merged[-1]) if merged else None)
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table from this version on."""
         self._write(version, _marked(rows, version), whole=True)
 
-    def _write(self, version: int, entries: DataFrame, whole: bool) -> None:
+    def _write(
+        self, version: int, entries: DataFrame, whole: bool, tier: int = 0, since: int | None = None
+    ) -> None:
+        """Files are sorted by key, so that a filter on the first key skips most of their pages."""
         folder = self._folder(version)
-        replacing_writer(entries).save(folder)
-        commit = _Commit(version, entries.schema.jsonValue(), whole)
+        replacing_writer(entries.sortWithinPartitions(*self.keys)).save(folder)
+        commit = _Commit(version, entries.schema.jsonValue(), whole, tier, since)
         write_note(self.spark, f"{folder}/{_COMMIT_NOTE}", commit._asdict())
 
     def _open_commits(self, before: int | None) -> list[_Commit]:
-        """The finished versions back to the last whole one, newest first."""
-        versions = [int(name) for name in list_names(self.spark, self.path) if name.isdigit()]
+        """The finished versions that no later one has merged or replaced, newest first."""
         commits = []
-        for version in reversed(versions):
-            if before is not None and version >= before:
-                continue
-            if note := read_note(self.spark, f"{self._folder(version)}/{_COMMIT_NOTE}"):
-                commits.append(_Commit(**note))
-                if commits[-1].whole:
-                    break
+        while commit := self._newest(before):
+            commits.append(commit)
+            if commit.whole:
+                break
+            before = _oldest(commit)
         return commits
 
+    def _newest(self, before: int | None) -> _Commit | None:
+        """The table's folder is listed only if the version just before is not a finished one."""
+        if before and (commit := self._finished(before - 1)):
+            return commit
+        versions = (int(name) for name in list_names(self.spark, self.path) if name.isdigit())
+        earlier = [version for version in versions if before is None or version < before]
+        return next(filter(None, map(self._finished, reversed(earlier))), None)
+
+    def _finished(self, version: int) -> _Commit | None:
+        note = read_note(self.spark, f"{self._folder(version)}/{_COMMIT_NOTE}")
+        return _Commit(**note) if note else None
+
     def _entries(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = (literal_path(self._folder(commit.version)) for commit in commits)
         return self.spark.read.schema(StructType.fromJson(commits[0].schema)).parquet(*folders)
@@ -111,5 +131,9 @@ class ChangeLog:
         return f"{self.path}/{version:012d}"
 
 
+def _oldest(commit: _Commit) -> int:
+    return commit.version if commit.since is None else commit.since
+
+
 def _marked(rows: DataFrame, version: int, deleted: Column | bool = False) -> DataFrame:
     return rows.withColumns({"_deleted": F.lit(deleted), "_version": F.lit(version).cast("long")})

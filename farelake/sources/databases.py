@@ -1,19 +1,22 @@
 """Places that hold tables by name: Spark's catalog, a database server, or a SQLite file."""
 
+import json
 import sqlite3
 import weakref
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from functools import partial
-from typing import Protocol
+from typing import NamedTuple, Protocol
 from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from farelake.operators.joins import join_null_safe
 from farelake.session import run_together
 from farelake.sources.arrangements import Arrangement, salted
 from farelake.sources.datasets import Layout, layout_of, note_layout, read_layout
-from farelake.sources.files import full_path
+from farelake.sources.files import full_path, read_note, require_outside, write_note
 from farelake.sources.quoting import identifier, text
 
 JDBC = "jdbc:"
@@ -23,6 +26,21 @@ MAX_EMBEDDED_ROWS = 100_000
 # SQLite's column type for each Spark type that a mart may have.
 _SQLITE_TYPES = {"string": "TEXT", "int": "INT", "bigint": "INTEGER", "double": "REAL"}
 
+_EDITION_NOTE = "_edition.json"
+_EDITION_PROPERTY = "farelake.edition"
+
+
+class Changes(NamedTuple):
+    """Rows that are new to a table, or replace those with the same ``keys``. Null is a key too."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        """The whole table after these changes."""
+        changed = self.rows.select(*self.keys)
+        return join_null_safe(stored, changed, self.keys, "left_anti").unionByName(self.rows)
+
 
 class TableStore(Protocol):
     """Where marts are published."""
@@ -30,6 +48,9 @@ class TableStore(Protocol):
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace each named table, or create it."""
 
+    def upsert_tables(self, tables: Mapping[str, Changes]) -> None:
+        """Change rows of existing tables. A reader finds each table whole, before or after."""
+
     def read(self, table: str) -> DataFrame:
         """All rows and columns of a table."""
 
@@ -41,11 +62,20 @@ def relational_database(spark: SparkSession, address: str) -> TableStore:
     return JdbcDatabase(spark, address)
 
 
+class _Edition(NamedTuple):
+    """One load of a table. ``number`` is None if another program made the table."""
+
+    number: int | None
+    path: str
+
+
 class CatalogDatabase:
     """A database of Parquet tables in Spark's catalog, created if it is missing.
 
-    Each table lies in the folder of its name under the database's location. A session whose
-    catalog does not know a table yet registers it from there, so no metastore is required.
+    The loads of a table take turns between two folders under the database's location, ``<table>``
+    and ``<table>.alternate``. So a load that fails leaves the table whole, and a reader can finish
+    on the edition that it began with. A session registers the newest finished edition by itself,
+    so no metastore is required. Tables that other programs made are read as the catalog has them.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -55,8 +85,9 @@ class CatalogDatabase:
         self.location = location or unquote(spark.catalog.getDatabase(name).locationUri)
 
     def path(self, table: str) -> str:
-        """The folder of a table's files."""
-        return f"{self.location}/{table}"
+        """The folder that holds a table's files now."""
+        current = self._current(table)
+        return current.path if current else self._folders(table)[0]
 
     def write(
         self,
@@ -65,25 +96,34 @@ class CatalogDatabase:
         partition_by: Sequence[str] = (),
         arrange: Arrangement = salted,
     ) -> None:
-        """Replace a table, or create it.
+        """Replace a table, or create it. ``rows`` may come from the table itself.
 
         Unlike ``saveAsTable``, an insert registers its partitions without listing them again. It
-        runs under another name, so that the catalog never shows a table that is still empty.
+        runs under another name, so that the catalog never shows a table that is still empty. An
+        unpartitioned table that keeps its columns is only pointed elsewhere, and is never missing.
         """
         name, loading = self._full(table), self._full(f"{table}_loading")
-        layout = layout_of(rows, partition_by)
+        layout, edition = layout_of(rows, partition_by), self._next_edition(table)
         self.spark.sql(f"DROP TABLE IF EXISTS {loading}")
-        self._declare(loading, layout, self.path(table))
+        self._declare(loading, layout, edition)
         columns = rows.select(*map(identifier, layout.schema.names))
         arrange(columns, partition_by).write.insertInto(loading, overwrite=True)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
-        note_layout(rows, self.path(table), partition_by)
+        write_note(self.spark, f"{edition.path}/{_EDITION_NOTE}", edition.number)
+        note_layout(rows, edition.path, partition_by)
+        if self._repoint(table, layout, edition):
+            self.spark.sql(f"DROP TABLE {loading}")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"ALTER TABLE {loading} RENAME TO {name}")
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace unpartitioned tables side by side. They do not change in one transaction."""
         run_together(self.spark, [partial(self.write, *table) for table in tables.items()])
 
+    def upsert_tables(self, tables: Mapping[str, Changes]) -> None:
+        """Parquet files cannot change, so each table gets a new edition with its changes."""
+        self.replace_tables({name: new.applied_to(self.read(name)) for name, new in tables.items()})
+
     def read(self, table: str) -> DataFrame:
         """A table by its name. One that was left half written is refused."""
         self._register(table)
@@ -94,23 +134,80 @@ class CatalogDatabase:
         self._register(table)
         self.spark.sql(f"REPAIR TABLE {self._full(table)} SYNC PARTITIONS")
 
-    def _register(self, table: str) -> None:
-        name, path = self._full(table), self.path(table)
-        layout = read_layout(self.spark, path)
-        if layout is None:
-            raise FileNotFoundError(f"There is no finished table at {path}")
+    def _folders(self, table: str) -> tuple[str, str]:
+        return f"{self.location}/{table}", f"{self.location}/{table}.alternate"
+
+    def _finished(self, table: str) -> _Edition | None:
+        """The newest edition that was loaded to its end."""
+        editions = (
+            _Edition(read_note(self.spark, f"{folder}/{_EDITION_NOTE}") or 0, folder)
+            for folder in self._folders(table)
+            if read_layout(self.spark, folder)
+        )
+        return max(editions, default=None)
+
+    def _listed(self, table: str) -> _Edition | None:
+        """The edition that the catalog shows."""
+        name = self._full(table)
         if not self.spark.catalog.tableExists(name):
-            self._declare(name, layout, path)
+            return None
+        details = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").first()[0])
+        number = details.get("table_properties", {}).get(_EDITION_PROPERTY)
+        return _Edition(None if number is None else int(number), details.get("location"))
+
+    def _current(self, table: str) -> _Edition | None:
+        listed = self._listed(table)
+        return listed if listed and listed.number is None else self._finished(table)
+
+    def _next_edition(self, table: str) -> _Edition:
+        current, finished = self._current(table), self._finished(table)
+        folder, alternate = self._folders(table)
+        if current:
+            if full_path(self.spark, current.path) == full_path(self.spark, folder):
+                folder = alternate
+            require_outside(self.spark, current.path, folder)
+        return _Edition(finished.number + 1 if finished else 1, folder)
+
+    def _register(self, table: str) -> None:
+        listed = self._listed(table)
+        if listed and listed.number is None:
+            return
+        if (edition := self._finished(table)) is None:
+            raise FileNotFoundError(f"There is no finished table at {self.path(table)}")
+        if listed and listed.number == edition.number:
+            return
+        name, layout = self._full(table), read_layout(self.spark, edition.path)
+        if not self._repoint(table, layout, edition):
+            if listed:
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self._declare(name, layout, edition)
             if layout.partition_by:
                 self.spark.catalog.recoverPartitions(name)
 
-    def _declare(self, name: str, layout: Layout, path: str) -> None:
+    def _repoint(self, table: str, layout: Layout, edition: _Edition) -> bool:
+        """Move the catalog's entry to ``edition``, if it differs in nothing but its folder."""
+        name, listed = self._full(table), self._listed(table)
+        if layout.partition_by or not listed or listed.number is None:
+            return False
+        columns = [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(name)]
+        if columns != [(f.name, f.dataType.simpleString(), False) for f in layout.schema]:
+            return False
+        for clause in self._placement(edition):
+            self.spark.sql(f"ALTER TABLE {name} SET {clause}")
+        return True
+
+    def _declare(self, name: str, layout: Layout, edition: _Edition) -> None:
         keys = ", ".join(map(identifier, layout.partition_by))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({layout.schema.toDDL()}) "
             "USING parquet OPTIONS (partitionOverwriteMode 'static') "
-            f"{f'PARTITIONED BY ({keys})' if keys else ''} "
-            f"LOCATION {text(full_path(self.spark, path))}"
+            f"{f'PARTITIONED BY ({keys})' if keys else ''} {' '.join(self._placement(edition))}"
+        )
+
+    def _placement(self, edition: _Edition) -> tuple[str, str]:
+        return (
+            f"LOCATION {text(full_path(self.spark, edition.path))}",
+            f"TBLPROPERTIES ({text(_EDITION_PROPERTY)} = '{edition.number}')",
         )
 
     def _full(self, table: str) -> str:
@@ -129,6 +226,28 @@ class JdbcDatabase:
         for table, rows in tables.items():
             rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
 
+    def upsert_tables(self, tables: Mapping[str, Changes]) -> None:
+        """Stage each changed table as ``<table>_loading``, and take all over in one transaction.
+
+        Spark matches the keys, because not every database compares long text.
+        """
+        self.replace_tables(
+            {f"{name}_loading": new.applied_to(self.read(name)) for name, new in tables.items()}
+        )
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                statement = connection.createStatement()
+                for table in tables:
+                    statement.executeUpdate(f"DELETE FROM {table}")
+                    statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {table}_loading")
+                connection.commit()
+            finally:
+                connection.rollback()
+
     def read(self, table: str) -> DataFrame:
         """A table by its name. Spark does the filtering: not every database compares long text."""
         options = {"pushDownPredicate": "false", **self.properties}
@@ -159,6 +278,20 @@ class SqliteDatabase:
                 database.execute(f"CREATE TABLE {name} ({', '.join(columns)})")
                 database.executemany(f"INSERT INTO {name} VALUES ({slots})", content)
 
+    def upsert_tables(self, tables: Mapping[str, Changes]) -> None:
+        """Delete and insert just the changed rows of all tables, in one transaction."""
+        fetches = [partial(self._fetch, table, new.rows) for table, new in tables.items()]
+        contents = run_together(self.spark, fetches)
+        with self._connection as database:
+            database.execute("BEGIN")
+            for (table, (rows, keys)), content in zip(tables.items(), contents):
+                name, slots = identifier(table), ", ".join("?" * len(rows.columns))
+                columns = ", ".join(map(identifier, rows.columns))
+                same_key = " AND ".join(f"{identifier(key)} IS ?" for key in keys)
+                changed = [[row[key] for key in keys] for row in content]
+                database.executemany(f"DELETE FROM {name} WHERE {same_key}", changed)
+                database.executemany(f"INSERT INTO {name} ({columns}) VALUES ({slots})", content)
+
     def read(self, table: str) -> DataFrame:
         """A table as it stands now."""
         content = self._connection.execute(f"SELECT * FROM {identifier(table)}").fetchall()

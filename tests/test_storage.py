@@ -16,9 +16,17 @@ from farelake.session import (
     shared_folder,
     temporary_settings,
 )
-from farelake.sources.arrangements import rebalanced, round_robin, salted, spread_partitions
+from farelake.sources import changelog
+from farelake.sources.arrangements import (
+    in_blocks,
+    in_place,
+    rebalanced,
+    round_robin,
+    salted,
+    spread_partitions,
+)
 from farelake.sources.changelog import ChangeLog
-from farelake.sources.databases import CatalogDatabase, SqliteDatabase, relational_database
+from farelake.sources.databases import CatalogDatabase, Changes, SqliteDatabase, relational_database
 from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.files import read_note, write_note
 from tests.comparing import assert_same_rows
@@ -65,6 +73,15 @@ def test_a_hot_partition_of_identical_rows_gets_several_writers(spark, hot_key):
     assert_same_rows(keys, [(hot_key, 1080, True), *((cold, 40, False) for cold in range(3))])
 
 
+def test_one_readers_hot_partition_gets_several_writers(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(1200, numPartitions=1).select((F.col("id") * 0).alias("key"))
+    placed = in_blocks(rows, ["key"], rows_per_block=100)
+    loads = [task["count"] for task in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1200 and max(loads) <= 600
+
+
 def test_odd_names_survive_as_partition_values(zones, new_database):
     database = new_database()
     database.write("by_zone", zones.limit(1).withColumn("zone", F.lit("stale")), ["zone"])
@@ -98,6 +115,58 @@ def test_a_write_that_fails_before_its_first_file_leaves_the_table_whole(zones,
     assert_same_rows(database.read("by_zone").select(zones.columns), ZONES[:1])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["zone"]])
+@pytest.mark.parametrize("managed", [False, True])
+def test_a_table_changes_only_when_its_load_ends(spark, zones, new_database, partition_by, managed):
+    database = new_database()
+    name = f"{database.name}.zones"
+    if managed:
+        zones.write.saveAsTable(name, partitionBy=partition_by)
+    else:
+        database.write("zones", zones, partition_by)
+    fails_in_a_writing_task = database.read("zones").where(F.assert_true(F.rand() < 0).isNull())
+    with pytest.raises(PySparkException):
+        database.write("zones", fails_in_a_writing_task, partition_by, in_place)
+    for rows in (spark.table(name), database.read("zones")):
+        assert_same_rows(rows.select(zones.columns), ZONES)
+    for count in (3, 2, 1):
+        database.write("zones", spark.table(name).where(F.col("locationid") <= count), partition_by)
+        assert_same_rows(spark.table(name).select(zones.columns), ZONES[:count])
+
+
+@pytest.mark.parametrize("partition_by", [[], ["zone"]])
+def test_a_catalog_follows_a_load_by_another_process(spark, zones, new_database, partition_by):
+    writer = new_database()
+    reader = CatalogDatabase(spark, f"{writer.name}_again", writer.location)
+    for count in (1, 2, 3):
+        writer.write("zones", zones.where(F.col("locationid") <= count), partition_by)
+        assert_same_rows(reader.read("zones").select(zones.columns), ZONES[:count])
+
+
+@pytest.mark.parametrize("address", [None, "jdbc:derby:memory:keys;create=true", "sqlite::memory:"])
+def test_an_upsert_changes_only_the_rows_of_its_keys(spark, new_database, address):
+    store = relational_database(spark, address) if address else new_database()
+    store.replace_tables({"names": pairs(spark, (1, "stays"), (2, "old"), (None, "old"))})
+    changed = [(2, "new"), (None, "new"), (3, "added")]
+    for _ in range(2):
+        store.upsert_tables({"names": Changes(pairs(spark, *changed), ["key"])})
+        assert_same_rows(store.read("names"), [(1, "stays"), *changed])
+
+
+def test_a_table_is_whole_at_every_step_of_an_upsert(spark, new_database, monkeypatch):
+    database, execute, seen = new_database(), spark.sql, set()
+    database.write("names", pairs(spark, (1, "a")))
+
+    def watched(statement):
+        result = execute(statement)
+        seen.add(spark.table(f"{database.name}.names").count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", watched)
+    database.upsert_tables({"names": Changes(pairs(spark, (2, "b")), ["key"])})
+    assert seen == {1, 2}
+
+
 def test_a_half_written_table_is_refused(zones, new_database):
     database = new_database()
     zones.write.parquet(database.path("zones"))
@@ -148,6 +217,18 @@ def test_change_log_upserts_deletes_and_revives(spark, tmp_path, max_open_versio
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= max_open_versions
 
 
+def test_a_commit_neither_lists_nor_rewrites_all_history(spark, tmp_path, monkeypatch):
+    table, commits = ChangeLog(spark, str(tmp_path), ["key"], max_open_versions=4), 42
+    table.commit(spark.sql("SELECT 0 AS key"), 0)
+    with monkeypatch.context() as patch:
+        patch.delattr(changelog, "list_names")
+        for version in range(1, commits):
+            table.commit(spark.sql(f"SELECT {version} AS key"), version)
+    assert_same_rows(table.read(), [(key,) for key in range(commits)])
+    assert spark.read.parquet(f"{tmp_path}/*").count() <= 3 * commits
+    assert len({Path(name).parent for name in table.read().inputFiles()}) == 6
+
+
 def test_change_log_ignores_an_unfinished_version(spark, tmp_path):
     table = ChangeLog(spark, str(tmp_path), ["key"])
     table.commit(pairs(spark, (1, "a")), 0)
