@@ -4,7 +4,7 @@ import logging
 from contextlib import nullcontext
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import in_period
@@ -12,9 +12,10 @@ from farelake.functions.formatting import json_record
 from farelake.operators.enrich import add_date_parts
 from farelake.schema import DATE_PARTS
 from farelake.session import cut_lineage, persisted, run_together
-from farelake.sources.arrangements import round_robin, salted
+from farelake.sources.arrangements import in_blocks, in_place, round_robin
 from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.files import require_outside
+from farelake.sources.ledger import applied_deliveries
 from farelake.sources.trip_files import read_trip_files, require_trip_columns
 from farelake.sources.zone_files import read_zone_csv
 
@@ -51,16 +52,16 @@ def land_trip_files(
 ) -> int:
     """Replace the landed trips by the files that match ``pattern``, of whatever layouts.
 
-    Logs a preview and returns the number of trips. The count comes from the files' footers, so
+    Logs a preview and returns the number of trips. They are counted while they are written, so
     ``cache`` only pays where even the preview is costly to read.
     """
     require_outside(spark, pattern, f"{root}/{RAW_TRIPS}")
-    trips = read_trip_files(spark, pattern)
+    trips, landing = read_trip_files(spark, pattern), Observation()
     with persisted(trips) if cache else nullcontext():
         for (text,) in preview(trips).select(json_record(["*"])).collect():
             log.info("Preview: %s", text)
-        row_count = trips.count()
-        land_trips(trips, root, tasks)
+        land_trips(trips, root, tasks, landing)
+    row_count = landing.get["row_count"]
     log.info("Landed %d trips in %s/%s", row_count, root, RAW_TRIPS)
     return row_count
 
@@ -77,10 +78,18 @@ def land(trips: DataFrame, zones: DataFrame, root: str, tasks: int | None = None
     run_together(trips.sparkSession, writes)
 
 
-def land_trips(trips: DataFrame, root: str, tasks: int | None = None) -> None:
-    """Replace the landed trips. Trips without a pickup time go in the null partition."""
-    arrange = round_robin(tasks) if tasks else salted
-    write_dataset(add_date_parts(trips), f"{root}/{RAW_TRIPS}", DATE_PARTS, arrange)
+def land_trips(
+    trips: DataFrame, root: str, tasks: int | None = None, landing: Observation | None = None
+) -> None:
+    """Replace the landed trips by a scan of files, and report their ``row_count`` to ``landing``.
+
+    Trips without a pickup time go in the null partition.
+    """
+    arrange = round_robin(tasks) if tasks else in_blocks
+    rows = arrange(add_date_parts(trips), DATE_PARTS)
+    if landing:
+        rows = rows.observe(landing, F.count("*").alias("row_count"))
+    write_dataset(rows, f"{root}/{RAW_TRIPS}", DATE_PARTS, in_place)
 
 
 def land_zones(zones: DataFrame, root: str) -> None:
@@ -100,6 +109,11 @@ def landed_trips_between(
     return landed_trips(spark, root).where(in_period(F.make_date(*DATE_PARTS), first, last))
 
 
+def landed_deliveries(spark: SparkSession, root: str) -> DataFrame | None:
+    """The deliveries that have been merged into the landed trips, if any."""
+    return applied_deliveries(spark, f"{root}/{RAW_TRIPS}")
+
+
 def landed_zones(spark: SparkSession, root: str) -> DataFrame:
     """The landed zone lookup."""
     return read_dataset(spark, f"{root}/{RAW_ZONES}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.money import sum_cents
 from farelake.session import run_together
-from farelake.sources.files import list_names, literal_path, require_outside
+from farelake.sources.files import is_file, list_names, literal_path, require_outside
 from farelake.sources.footers import file_footers
 from farelake.sources.overwrites import write_folders
 from farelake.sources.trip_files import (
@@ -19,10 +19,14 @@ from farelake.sources.trip_files import (
     copy_name,
     entry_name,
     original_name,
+    scans_by_layout,
 )
 
 CODEC = "snappy"
 
+# A job registers a partition for each of its sources in one statement, which a metastore must take.
+MAX_SOURCES_PER_JOB = 500
+
 
 def unconverted_names(spark: SparkSession, folder: str, marker: str = COPY_MARKER) -> list[str]:
     """The folder's Parquet entries, files or folders, that are not copies themselves."""
@@ -34,17 +38,22 @@ def unconverted_names(spark: SparkSession, folder: str, marker: str = COPY_MARKE
 
 
 def recompress_parquet(spark: SparkSession, source: str, target: str, codec: str = CODEC) -> None:
-    """Replace ``target`` by the rows of ``source`` in another codec, without a shuffle."""
+    """Replace ``target`` by the rows of ``source`` in another codec, without a shuffle.
+
+    Where the files of a folder differ in layout, each layout is converted on its own.
+    """
     require_outside(spark, source, target)
     require_outside(spark, target, source)
-    rows = spark.read.parquet(literal_path(source))
-    rows.write.parquet(target, mode="overwrite", compression=codec)
+    pattern = literal_path(source)
+    layouts = [] if is_file(spark, source) else scans_by_layout(spark, pattern)
+    for number, rows in enumerate([scan.rows for scan in layouts] or [spark.read.parquet(pattern)]):
+        rows.write.parquet(target, "append" if number else "overwrite", compression=codec)
 
 
 def recompress_folder(spark: SparkSession, folder: str) -> list[str]:
     """Write or replace the copy of each source in the folder, and return the copies' names.
 
-    All sources of one layout are converted by one job, without a shuffle. So every copy keeps the
+    Sources of one layout are converted together, without a shuffle. So every copy keeps the
     schema of its source, a large source is split over many tasks, and many small ones share one.
     """
     names = unconverted_names(spark, folder)
@@ -104,7 +113,11 @@ def _group_by_layout(spark: SparkSession, folder: str, names: Sequence[str]) ->
     for name in names:
         can_share = name in layouts and quote(name) == name and copy_name(name) not in plain_files
         groups[layouts[name] if can_share else name].append(name)
-    return list(groups.values())
+    return [
+        group[start : start + MAX_SOURCES_PER_JOB]
+        for group in groups.values()
+        for start in range(0, len(group), MAX_SOURCES_PER_JOB)
+    ]
 
 
 def _convert(spark: SparkSession, folder: str, names: Sequence[str]) -> None:

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql.types import FractionalType, LongType, StructField, StructType
 
 from farelake.functions.numbers import whole_number
 from farelake.schema import REQUIRED_TRIP_COLUMNS, TRIP_SCHEMA, MissingColumnsError
-from farelake.session import run_together
+from farelake.session import persisted, run_together
 from farelake.sources.files import literal_path
 from farelake.sources.footers import file_footers
 
@@ -18,22 +19,54 @@ COPY_MARKER = "_snappy"
 CONVERTED_TRIP_FILES = f"*tripdata_*{COPY_MARKER}{EXTENSION}"
 
 
+class LayoutScan(NamedTuple):
+    """The rows of all files that have one schema, and the path of one of those files."""
+
+    rows: DataFrame
+    example: str
+
+
 def read_trip_files(spark: SparkSession, pattern: str) -> DataFrame:
     """All trip files that match ``pattern`` as one table in the standard layout.
 
     Files of one layout share one scan. Raises ``MissingColumnsError``, before any row is read, if
     even one file lacks a column that cleaning needs.
     """
-    layouts = _files_by_schema(spark, pattern)
-    if not layouts:
+    scans = scans_by_layout(spark, pattern)
+    if not scans:
         raise FileNotFoundError(f"No trip files match {pattern}")
-    scans = []
-    for schema, paths in layouts.items():
-        require_trip_columns(schema, paths[0])
-        reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-        sources = map(literal_path, paths) if len(layouts) > 1 else [pattern]
-        scans.append(conform_trips(reader.parquet(*sources)))
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+    for scan in scans:
+        require_trip_columns(scan.rows.schema, scan.example)
+    conformed = (conform_trips(scan.rows) for scan in scans)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), conformed)
+
+
+def scans_by_layout(spark: SparkSession, pattern: str) -> list[LayoutScan]:
+    """One scan for each schema among the Parquet files under ``pattern``.
+
+    The executors group the files by their footers. Only if those differ are the files named one by
+    one, because Spark's reader has no other way to pick some of a folder's files.
+    """
+
+    def schema_of(path: str) -> StructType:
+        return spark.read.parquet(literal_path(path)).schema
+
+    def scan(schema: StructType, *sources: str) -> DataFrame:
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*sources)
+
+    layout = F.coalesce("layout", "path").alias("layout")
+    with persisted(file_footers(spark, pattern).select(layout, "path")) as files:
+        examples = dict(files.groupBy("layout").agg(F.min("path")).collect())
+        found = run_together(spark, (partial(schema_of, path) for path in examples.values()))
+        if len(set(found)) == 1:
+            return [LayoutScan(scan(found[0], pattern), min(examples.values()))]
+        schemas, paths_of = dict(zip(examples, found)), defaultdict(list)
+        for file in sorted(files.collect(), key=lambda file: file.path):
+            paths_of[schemas[file.layout]].append(file.path)
+    return [
+        LayoutScan(scan(schema, *map(literal_path, paths)), paths[0])
+        for schema, paths in paths_of.items()
+    ]
 
 
 def require_trip_columns(schema: StructType, origin: str) -> None:
@@ -78,19 +111,3 @@ def _conformed(found: StructField | None, wanted: StructField) -> Column:
     if wanted.dataType == LongType() and isinstance(found.dataType, FractionalType):
         return whole_number(F.col(found.name))
     return F.col(found.name).cast(wanted.dataType)
-
-
-def _files_by_schema(spark: SparkSession, pattern: str) -> dict[StructType, list[str]]:
-    """Group the paths by footer, then let Spark read the schema of one file of each group."""
-    alike = defaultdict(list)
-    for path, layout in sorted(file_footers(spark, pattern).select("path", "layout").collect()):
-        alike[layout or path].append(path)
-
-    def schema_of(path: str) -> StructType:
-        return spark.read.parquet(literal_path(path)).schema
-
-    schemas = run_together(spark, (partial(schema_of, paths[0]) for paths in alike.values()))
-    by_schema = defaultdict(list)
-    for schema, paths in zip(schemas, alike.values()):
-        by_schema[schema].extend(paths)
-    return by_schema

@@ -225,3 +225,21 @@ def test_word_count_splits_on_five_characters_only(spark, tmp_path):
     run_word_count(spark, str(texts), f"{tmp_path}/counts")
     once = [(word, 1) for word in ("Cab", "cab,", "no break\vhere", "é", "é")]
     assert_same_rows(read_dataset(spark, f"{tmp_path}/counts"), [("cab", 3), *once])
+
+
+def test_a_folder_of_two_layouts_keeps_both_in_its_copy(spark, tmp_path):
+    tables = [samples.older_layout(NEWER_TRIPS), as_table(NEWER_TRIPS)]
+    for number, table in enumerate(tables):
+        write_file(table, tmp_path / MARCH / f"part-{number}.parquet", "zstd")
+    for _ in range(2):
+        (name,) = recompress_folder(spark, str(tmp_path))
+        copies = map(pq.read_table, (tmp_path / name).glob("*.parquet"))
+        copies = sorted(copies, key=lambda copy: copy.num_columns)
+        assert [copy.schema.types for copy in copies] == [table.schema.types for table in tables]
+        assert [copy.to_pylist() for copy in copies] == [table.to_pylist() for table in tables]
+
+
+@pytest.mark.parametrize("trips", [[], NEWER_TRIPS])
+def test_trips_are_counted_while_they_land(spark, tmp_path, trips):
+    write_file(as_table(trips), tmp_path / MARCH)
+    assert bronze.land_trip_files(spark, f"{tmp_path}/{MARCH}", f"{tmp_path}/lake") == len(trips)
