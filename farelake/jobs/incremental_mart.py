@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.jobs.bronze import landed_trips, landed_zones
+from farelake.jobs.bronze import landed_deliveries, landed_trips, landed_zones
 from farelake.jobs.gold import publish_marts
 from farelake.jobs.reload import Lake
 from farelake.jobs.silver import write_ranks_of_totals
-from farelake.operators.deliveries import delivered_trips, newer_deliveries
+from farelake.operators.deliveries import delivered_trips, latest_deliveries, newer_deliveries
 from farelake.operators.enrich import silver_trips
 from farelake.operators.marts import MARTS, Mart
 from farelake.operators.summaries import ZONE_HOUR
@@ -32,10 +32,13 @@ class IncrementalMart:
         self._files = ChangeLog(spark, f"{path}/files", ["source_file"])
         self._totals = ChangeLog(spark, f"{path}/totals", mart.keys)
 
-    def start(self, trips: DataFrame, zones: DataFrame) -> None:
-        """Build the mart from ``trips`` alone."""
-        version, never = self._totals.next_version(), F.lit(None).cast("timestamp_ntz")
-        files = self._contributions(trips, zones).withColumn("delivered_at", never)
+    def start(self, trips: DataFrame, zones: DataFrame, applied: DataFrame | None = None) -> None:
+        """Build the mart from ``trips``, which already hold the deliveries listed in ``applied``."""
+        version, files = self._totals.next_version(), self._contributions(trips, zones)
+        if applied is None:
+            files = files.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))
+        else:
+            files = files.join(latest_deliveries(applied), "source_file", "full")
         self._files.replace(files, version)
         self._totals.replace(roll_up(_totals_in(self._files.read()), *self.mart.keys), version)
 
@@ -89,7 +92,8 @@ def update_marts(deliveries: DataFrame, lake: Lake, start: bool = False) -> None
     def updated(mart: Mart) -> IncrementalMart:
         running = IncrementalMart(spark, f"{lake.root}/running/{mart.name}", mart)
         if start:
-            running.start(landed_trips(spark, lake.root), zones)
+            trips = landed_trips(spark, lake.root)
+            running.start(trips, zones, landed_deliveries(spark, lake.root))
         running.apply(deliveries, zones)
         return running
 

@@ -20,12 +20,10 @@ from farelake.operators.enrich import add_date_parts, silver_trips
 from farelake.operators.joins import split_by_keys
 from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
-from farelake.sources.files import exists, literal_path
+from farelake.sources.ledger import applied_deliveries, record_deliveries
 from farelake.sources.partitions import PartitionedDataset
 from farelake.sources.trip_files import require_trip_columns
 
-_APPLIED = "_deliveries/applied"
-
 
 @dataclass(frozen=True)
 class _Merge:
@@ -50,7 +48,7 @@ class _Merge:
 
     def record(self) -> None:
         """Add the deliveries to the dataset's list."""
-        self.deliveries.write.parquet(f"{self.dataset.path}/{_APPLIED}", mode="append")
+        record_deliveries(self.deliveries, self.dataset.path)
 
 
 def merge_into_bronze(deliveries: DataFrame, root: str) -> set[str]:
@@ -86,15 +84,12 @@ def _plan_merge(
     require_trip_columns(deliveries.schema, "The delivery table")
     if unknown := set(deliveries.columns) - {*DELIVERY, *dataset.layout.schema.names}:
         raise ValueError(f"Only a full reload can add the columns {', '.join(sorted(unknown))}")
-    spark, ledger = dataset.spark, f"{dataset.path}/{_APPLIED}"
-    applied = None
-    if exists(spark, ledger):
-        schema = deliveries.select(*DELIVERY).schema
-        applied = spark.read.schema(schema).parquet(literal_path(ledger))
-    due = newer_deliveries(deliveries, applied)
+    spark = dataset.spark
+    due = newer_deliveries(deliveries, applied_deliveries(spark, dataset.path))
     if due.isEmpty():
         return None
     old, others = split_by_keys(dataset.read(), due.select("source_file"))
+    old = old.where(dataset.lies_in(dataset.partitions_with(due)))
     new = prepare(delivered_trips(deliveries, due)).to(dataset.layout.schema)
     old_days, new_days = run_together(
         spark, [lambda: dataset.partitions_of(old), lambda: dataset.partitions_of(new)]

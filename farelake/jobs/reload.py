@@ -18,7 +18,6 @@ from farelake.jobs import bronze, gold, silver
 from farelake.jobs.recompress import recompress_folder
 from farelake.operators.marts import MARTS
 from farelake.session import cut_lineage, run_together
-from farelake.sources.arrangements import in_place
 from farelake.sources.databases import CatalogDatabase, TableStore
 from farelake.sources.files import literal_path, read_note, write_note
 from farelake.sources.trip_files import CONVERTED_TRIP_FILES
@@ -70,10 +69,10 @@ def reload_stages(source_folder: str, lake: Lake, zone_csv: str | None = None) -
 
 def stages_after_bronze(lake: Lake) -> list[Stage]:
     """The silver and gold stages of a reload."""
-    database = lake.silver
-    refined = cache(lambda: silver.refined_trips(database.spark, lake.root))
+    root, database = lake.root, lake.silver
+    refined = cache(lambda: silver.refined_trips(database.spark, root))
     return [
-        {silver.TRIPS_CLEANED: lambda: silver.write_trips_cleaned(refined(), database, in_place)},
+        {silver.TRIPS_CLEANED: lambda: silver.rebuild_trips_cleaned(refined(), root, database)},
         {
             silver.ZONE_HOUR_RANKS: lambda: silver.write_zone_hour_ranks(refined(), database),
             silver.DAILY_COUNTS: lambda: silver.write_daily_counts(refined(), database),

@@ -5,12 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.jobs.bronze import landed_trips, landed_zones
+from farelake.jobs.bronze import landed_deliveries, landed_trips, landed_zones
 from farelake.operators.enrich import silver_trips
 from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.session import run_together
 from farelake.sources.arrangements import Arrangement, in_place, salted, spread_partitions
 from farelake.sources.databases import CatalogDatabase
+from farelake.sources.ledger import record_deliveries
 from farelake.sources.partitions import PartitionedDataset
 
 TRIPS_CLEANED = "trips_cleaned"
@@ -29,7 +30,7 @@ def run_silver(root: str, database: CatalogDatabase) -> None:
     run_together(
         database.spark,
         [
-            lambda: write_trips_cleaned(silver, database, in_place),
+            lambda: rebuild_trips_cleaned(silver, root, database),
             lambda: write_zone_hour_ranks(silver, database),
             lambda: write_daily_counts(silver, database),
         ],
@@ -41,6 +42,16 @@ def refined_trips(spark: SparkSession, root: str) -> DataFrame:
     return silver_trips(landed_trips(spark, root), landed_zones(spark, root))
 
 
+def rebuild_trips_cleaned(refined: DataFrame, root: str, database: CatalogDatabase) -> None:
+    """Replace the table of clean trips by the ``refined_trips`` of the bronze under ``root``.
+
+    The table inherits bronze's list of deliveries, so that an older one cannot displace them.
+    """
+    write_trips_cleaned(refined, database, in_place)
+    if (merged := landed_deliveries(database.spark, root)) is not None:
+        record_deliveries(merged, database.path(TRIPS_CLEANED))
+
+
 def write_trips_cleaned(
     silver: DataFrame, database: CatalogDatabase, arrange: Arrangement = salted
 ) -> None:

@@ -12,15 +12,25 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.sources.arrangements import Arrangement, salted
+from farelake.sources.arrangements import Arrangement, rebalanced, salted
 from farelake.sources.datasets import read_dataset, read_layout, write_dataset
-from farelake.sources.files import WorkFolder, exists, list_names, read_note, write_note
+from farelake.sources.files import (
+    WorkFolder,
+    exists,
+    list_names,
+    move_data_files,
+    read_note,
+    write_note,
+)
 from farelake.sources.overwrites import overwrite_with_no_rows
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _STREAM_LOG = "_spark_metadata"
 _PENDING = "_pending"
 _PENDING_NOTE = "partitions.json"
+_LANDING = "_landing"
+_LANDING_NOTE = "_batch.json"
+_SOURCE_INDEX = "_index/source_files"
 
 
 def partition_name(partition_by: Sequence[str]) -> Column:
@@ -58,6 +68,17 @@ class PartitionedDataset:
         days = rows.select(*self.layout.partition_by).distinct()
         return {name for (name,) in days.select(partition_name(days.columns)).collect()}
 
+    def partitions_with(self, files: DataFrame) -> set[str]:
+        """The partitions that hold, or once held, rows of any ``source_file`` in ``files``.
+
+        The first call builds an index from that one column, and every later change extends it
+        before it adds rows. From then on no data file is opened for the answer.
+        """
+        index = f"{self.path}/{_SOURCE_INDEX}"
+        if read_layout(self.spark, index) is None:
+            write_dataset(self._sources_of(self.read()), index)
+        return self.partitions_of(read_dataset(self.spark, index).join(files, "source_file", "semi"))
+
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = salted
     ) -> None:
@@ -73,16 +94,37 @@ class PartitionedDataset:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` in new files. If this stops midway, some of them may have been added."""
         keys = self.layout.partition_by
+        self._extend_index(rows)
         writer = salted(rows.select(*self.layout.schema.names), keys).write.partitionBy(*keys)
         # Hadoop stages files by attempt, and would commit those that a killed writer left behind.
         attempt = 1 + secrets.randbits(30)
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
 
+    def append_once(self, rows: DataFrame, stream_id: str, batch_id: int) -> None:
+        """Add a stream's batch exactly once, however often it is tried before the next one.
+
+        Its files are written aside and then moved in. A retry moves those that are left.
+        """
+        keys, aside = self.layout.partition_by, f"{self.path}/{_LANDING}/{stream_id}"
+        if read_note(self.spark, f"{aside}/{_LANDING_NOTE}") != batch_id:
+            write_dataset(rows, aside, keys, rebalanced)
+            write_note(self.spark, f"{aside}/{_LANDING_NOTE}", batch_id)
+        self._extend_index(rows)
+        move_data_files(self.spark, aside, self.path, len(keys))
+
+    def _sources_of(self, rows: DataFrame) -> DataFrame:
+        return rows.select("source_file", *self.layout.partition_by).distinct()
+
+    def _extend_index(self, rows: DataFrame) -> None:
+        if read_layout(self.spark, index := f"{self.path}/{_SOURCE_INDEX}"):
+            self._sources_of(rows).write.parquet(index, "append")
+
     def _finish(self, pending: str, arrange: Arrangement) -> None:
         partitions = read_note(self.spark, f"{pending}/{_PENDING_NOTE}")
         if not partitions:
             return
         rows = read_dataset(self.spark, f"{pending}/rows")
+        self._extend_index(rows)
         self._overwrite(arrange(rows, self.layout.partition_by))
         if emptied := set(partitions) - self.partitions_of(rows):
             overwrite_with_no_rows(self.spark, self.path, self.layout.partition_by, emptied)

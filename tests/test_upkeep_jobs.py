@@ -7,8 +7,9 @@ import pytest
 
 from farelake.jobs import bronze, silver
 from farelake.jobs.compaction import compact_bronze, files_per_day
-from farelake.jobs.incremental_mart import IncrementalMart
+from farelake.jobs.incremental_mart import IncrementalMart, update_marts
 from farelake.jobs.merge import merge_into_bronze, refresh_silver
+from farelake.jobs.reload import Lake
 from farelake.jobs.repair import reconcile_days, repair_silver
 from farelake.operators.deliveries import current_trips
 from farelake.operators.enrich import add_date_parts
@@ -273,3 +274,26 @@ def test_compaction_spreads_a_large_day_of_identical_rows(spark, tmp_path):
     compact_bronze(spark, root, target_file_bytes=files_per_day(spark, root).first().bytes // 4 + 1)
     assert files_per_day(spark, root).first().files == 4
     assert_same_rows(landed(spark, root), as_tuples([trip()] * 600))
+
+
+def test_an_older_delivery_displaces_nothing_after_a_rebuild(spark, zones, root, new_database):
+    lake = Lake(root, new_database(), new_database())
+    bronze.land_zones(zones, root)
+    merge_into_bronze(deliveries(spark, NEWER), root)
+    silver.run_silver(root, lake.silver)
+    assert refresh_silver(deliveries(spark, OLDER), zones, lake.silver) == set()
+    update_marts(deliveries(spark, OLDER), lake, start=True)
+    clean = silver_frame(spark, STAYING + NEWER)
+    assert_same_rows(lake.silver.read(silver.TRIPS_CLEANED).select(clean.columns), clean)
+    assert_same_rows(lake.gold.read(ZONE_MART.table), ZONE_MART.build(clean))
+
+
+def test_later_merges_open_no_file_of_an_untouched_day(spark, root):
+    merge_into_bronze(deliveries(spark, OLDER), root)
+    (untouched,) = Path(root, bronze.RAW_TRIPS).glob("year=2024/month=4/day=2/*.parquet")
+    content = untouched.read_bytes()
+    # Corrupted for the test, so that opening the file would fail.
+    untouched.write_bytes(bytes(len(content)))
+    merge_into_bronze(deliveries(spark, NEWER + ADDED), root)
+    untouched.write_bytes(content)
+    assert_same_rows(landed(spark, root), as_tuples(CURRENT))
