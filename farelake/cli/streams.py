@@ -45,7 +45,9 @@ STREAMS = {
 @command(
     "stream",
     argument("stream", choices=STREAMS),
-    argument("--source", required=True, help="folder into which the files arrive, without copies"),
+    argument("--source", required=True, help="folder into which the files arrive"),
+    argument("--pattern", help="which entries of that folder to read, as in '*_snappy.parquet'"),
+    argument("--output", help="folder to write to instead, such as <root>/raw/trips for bronze"),
     ROOT,
     TARGET,
     argument("--zones", help="the zone CSV, for the jobs that clean trips"),
@@ -61,10 +63,12 @@ def stream(call: Invocation) -> None:
         if name in wanted and getattr(call, name) is None:
             raise UsageError(f"the stream {call.stream} needs --{name}")
     offered = {
-        "trips": lambda: read_trip_stream(call.spark, call.source, call.files_per_batch),
+        "trips": lambda: read_trip_stream(
+            call.spark, call.source, call.files_per_batch, call.pattern
+        ),
         "zones": lambda: read_zone_csv(call.spark, call.zones),
         "target": lambda: call.gold,
-        "path": lambda: f"{folder}/output",
+        "path": lambda: call.output or f"{folder}/output",
         "quarantine": lambda: f"{folder}/quarantine",
         "checkpoint": lambda: f"{folder}/checkpoint",
         "year": lambda: call.year,

@@ -11,7 +11,7 @@ from farelake.jobs.silver import TRIPS_CLEANED
 from farelake.operators.marts import MART_KEYS, MARTS, Mart
 from farelake.operators.totals import roll_up, total_by
 from farelake.session import cut_lineage
-from farelake.sources.databases import CatalogDatabase, TableStore
+from farelake.sources.databases import CatalogDatabase, Changes, TableStore
 
 
 def run_gold(database: CatalogDatabase, target: TableStore) -> None:
@@ -33,6 +33,11 @@ def publish_marts(marts: Mapping[Mart, DataFrame], target: TableStore) -> None:
     target.replace_tables({mart.table: mart.in_order(rows) for mart, rows in marts.items()})
 
 
+def upsert_marts(changed: Mapping[Mart, DataFrame], target: TableStore) -> None:
+    """Put new and changed rows into the published marts, and leave their other rows."""
+    target.upsert_tables({mart.table: Changes(rows, mart.keys) for mart, rows in changed.items()})
+
+
 def published_marts(store: TableStore) -> dict[Mart, DataFrame]:
     """The three marts as they are stored."""
     return {mart: store.read(mart.table).select(*mart.columns) for mart in MARTS}

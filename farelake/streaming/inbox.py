@@ -8,14 +8,16 @@ are there and stops.
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.schema import TRIP_SCHEMA
 from farelake.session import temporary_settings
 from farelake.sources.arrangements import rebalanced
-from farelake.sources.datasets import note_layout, replacing_writer
-from farelake.sources.files import literal_path
-from farelake.sources.trip_files import EXTENSION
+from farelake.sources.datasets import note_layout, read_layout, replacing_writer
+from farelake.sources.files import literal_path, read_note
+from farelake.sources.partitions import PartitionedDataset
+from farelake.sources.trip_files import EXTENSION, entry_name, original_name
 
 # By default Spark passes over a file whose modification time is a week behind the newest one's.
 _NEVER_TOO_OLD = "36500d"
@@ -31,15 +33,43 @@ _STATE_SETTINGS = {
 
 
 def read_trip_stream(
-    spark: SparkSession, inbox: str, max_files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    max_files_per_batch: int | None = None,
+    pattern: str | None = None,
 ) -> DataFrame:
-    """The trips of every Parquet file that appears under ``inbox``, by the declared schema."""
+    """The trips of every Parquet file that appears under ``inbox``, by the declared schema.
+
+    ``pattern`` picks among the inbox's entries, files or folders, as ``*_snappy.parquet`` picks the
+    converted copies. Rows that name no ``source_file`` get the name of their entry.
+    """
     reader = spark.readStream.schema(TRIP_SCHEMA).options(
         recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}", maxFileAge=_NEVER_TOO_OLD
     )
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(inbox)
+    trips = reader.parquet(f"{literal_path(inbox)}/{pattern}" if pattern else inbox)
+    entry = original_name(entry_name(F.col("_metadata.file_path")))
+    return trips.withColumn("source_file", F.coalesce("source_file", entry))
+
+
+def append_to_dataset(
+    rows: DataFrame, path: str, partition_by: Sequence[str], checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Append a stream to an ordinary dataset, new or not, each row exactly once.
+
+    Unlike Spark's file sink, this leaves no log that readers need. So the dataset can be compacted
+    or merged into whenever the stream is stopped.
+    """
+    spark = rows.sparkSession
+    if read_layout(spark, path) is None:
+        note_layout(rows, path, partition_by)
+    dataset = PartitionedDataset(spark, path)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        dataset.append_once(batch, read_note(spark, f"{checkpoint}/metadata")["id"], batch_id)
+
+    return on_changes(rows, append, checkpoint, every)
 
 
 def append_files(

@@ -1,22 +1,21 @@
 """Bronze, silver and gold, kept up as files arrive.
 
-Bronze and silver use Spark's file sink, whose log makes a batch that runs again count once.
+A batch that runs again counts once in each.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.jobs.gold import publish_marts
+from farelake.jobs.gold import publish_marts, upsert_marts
 from farelake.operators.enrich import add_date_parts, silver_trips
 from farelake.operators.marts import MART_KEYS, MARTS
 from farelake.operators.quality import rejected_trips
 from farelake.operators.totals import total_by
 from farelake.schema import DATE_PARTS
-from farelake.session import temporary_settings
-from farelake.sources.changelog import ChangeLog
+from farelake.session import cut_lineage, temporary_settings
 from farelake.sources.databases import TableStore
-from farelake.streaming.inbox import append_files, on_changes
+from farelake.streaming.inbox import append_files, append_to_dataset, on_changes
 
 # Every shuffle partition commits a state store in every batch, and the marts have few rows.
 _MART_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
@@ -25,8 +24,8 @@ _MART_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 def stream_bronze(
     trips: DataFrame, path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append every arriving trip to ``path``, stored by day of pickup."""
-    return append_files(add_date_parts(trips), path, DATE_PARTS, checkpoint, every)
+    """Append every arriving trip by day of pickup to ``path``, which may hold landed trips."""
+    return append_to_dataset(add_date_parts(trips), path, DATE_PARTS, checkpoint, every)
 
 
 def stream_silver(
@@ -57,24 +56,24 @@ def stream_marts(
 ) -> StreamingQuery:
     """Keep the three marts in ``target`` current, without reading earlier batches again.
 
-    Spark's state holds the running totals. After each batch the changed rows are upserted into a
-    keyed table beside the checkpoint, from which the marts are published.
+    Spark's state holds the running totals. The first batch replaces whatever marts the target had,
+    and each later one upserts the rows that it changed.
     """
-    totals = ChangeLog(trips.sparkSession, f"{checkpoint}/mart_totals", ["mart", *MART_KEYS])
+    keys = ["mart", *MART_KEYS]
     cells = (
         cell
         for mart in MARTS
         for cell in (F.lit(mart.name), *(k if k in mart.keys else F.lit(None) for k in MART_KEYS))
     )
     per_mart = silver_trips(trips, zones).select(
-        F.stack(F.lit(len(MARTS)), *cells).alias(*totals.keys), "fare_amount"
+        F.stack(F.lit(len(MARTS)), *cells).alias(*keys), "fare_amount"
     )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        totals.commit(changed, batch_id)
-        rows = totals.read()
+        rows = cut_lineage(changed)
         marts = {mart: mart.from_totals(rows.where(F.col("mart") == mart.name)) for mart in MARTS}
-        publish_marts(marts, target)
+        store = upsert_marts if batch_id else publish_marts
+        store(marts, target)
 
     with temporary_settings(trips.sparkSession, _MART_STATE_SETTINGS):
-        return on_changes(total_by(per_mart, *totals.keys), upsert, checkpoint, every)
+        return on_changes(total_by(per_mart, *keys), upsert, checkpoint, every)

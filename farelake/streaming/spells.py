@@ -1,6 +1,8 @@
 """Busy spells: unbroken runs of pickups in a zone, each close behind the one before."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,12 +11,16 @@ from farelake.functions.money import sum_cents
 from farelake.operators.quality import accepted_trips
 from farelake.operators.totals import revenue
 from farelake.schema import PICKUP
+from farelake.session import persisted
 from farelake.sources.changelog import ChangeLog
+from farelake.sources.files import read_note, write_note
 from farelake.streaming.inbox import on_changes
 
 MAX_GAP_SECONDS = 600
 
-_SPELL = ("pulocationid", "first_pickup", "last_pickup")
+_ZONE_DAY = ("pickup_date", "pulocationid")
+_SPAN = ("first_pickup", "last_pickup")
+_GAP_NOTE = "_max_gap.json"
 
 
 def stream_busy_spells(
@@ -30,31 +36,55 @@ def stream_busy_spells(
     Spark's session windows would need a watermark and would sort a hot zone's trips in one task.
     Here a batch is first reduced to slots of ``max_gap`` seconds, inside which no spell can break,
     and those pieces are merged with the stored spells. A zone has at most one of each per slot.
+    Spells are stored cut at midnight, so a batch shuffles only those of the days that it touches.
     """
-    spells = _spell_table(trips.sparkSession, path)
+    spark, spells = trips.sparkSession, _spell_table(trips.sparkSession, path)
+    if (stored_gap := read_note(spark, f"{path}/{_GAP_NOTE}")) is None:
+        write_note(spark, f"{path}/{_GAP_NOTE}", max_gap)
+    elif stored_gap != max_gap:
+        raise ValueError(f"The spells at {path} were made with a gap of {stored_gap} seconds")
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parts = _pieces(batch, max_gap).withColumn("is_stored", F.lit(False))
-        if (stored := spells.read_before(batch_id)) is not None:
-            parts = parts.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        spells.commit(_changes(parts, max_gap), batch_id, deleted=F.isnull("total_trips"))
+        with persisted(_pieces(batch, max_gap)) as pieces:
+            parts = pieces.withColumn("is_stored", F.lit(False))
+            if (stored := spells.read_before(batch_id)) is not None:
+                days = [day for (day,) in pieces.select("pickup_date").distinct().collect()]
+                touched = stored.where(F.col("pickup_date").isin(days))
+                parts = parts.unionByName(touched.withColumn("is_stored", F.lit(True)))
+            spells.commit(_changes(parts, max_gap), batch_id, deleted=F.isnull("total_trips"))
 
     return on_changes(accepted_trips(trips, zones), merge_batch, checkpoint, every)
 
 
 def read_busy_spells(spark: SparkSession, path: str) -> DataFrame:
-    """The spells as they stand, with their trips and revenue."""
-    spells = _spell_table(spark, path).read()
-    return spells.select(*_SPELL, "total_trips", revenue().alias("total_revenue"))
+    """The spells as they stand, with their trips and revenue.
+
+    Only those near a midnight can go on into another day, and a zone has at most two such a day.
+    """
+    daily, max_gap = _spell_table(spark, path).read(), read_note(spark, f"{path}/{_GAP_NOTE}")
+    gap = seconds(max_gap)
+    near_midnight = F.to_date(F.col("first_pickup") - gap) != F.to_date(F.col("last_pickup") + gap)
+    joined = (
+        _numbered(daily.where(near_midnight), ["pulocationid"], max_gap)
+        .groupBy("pulocationid", "spell_no")
+        .agg(
+            F.min("first_pickup").alias("first_pickup"),
+            F.max("last_pickup").alias("last_pickup"),
+            *_added_up(),
+        )
+    )
+    spells = daily.where(~near_midnight).unionByName(joined, allowMissingColumns=True)
+    return spells.select("pulocationid", *_SPAN, "total_trips", revenue().alias("total_revenue"))
 
 
 def _spell_table(spark: SparkSession, path: str) -> ChangeLog:
-    return ChangeLog(spark, path, _SPELL)
+    return ChangeLog(spark, path, (*_ZONE_DAY, *_SPAN))
 
 
 def _pieces(trips: DataFrame, max_gap: int) -> DataFrame:
     return (
-        trips.groupBy("pulocationid", slot_number(F.col(PICKUP), max_gap).alias("slot"))
+        trips.withColumn("pickup_date", F.to_date(PICKUP))
+        .groupBy(*_ZONE_DAY, slot_number(F.col(PICKUP), max_gap).alias("slot"))
         .agg(
             F.min(PICKUP).alias("first_pickup"),
             F.max(PICKUP).alias("last_pickup"),
@@ -65,12 +95,21 @@ def _pieces(trips: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
+def _added_up() -> list[Column]:
+    return [F.sum(total).alias(total) for total in ("total_trips", "fare_cents")]
+
+
+def _numbered(parts: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+    """Add ``spell_no``, which the parts of one spell share among those with the same ``keys``."""
+    in_order = Window.partitionBy(*keys).orderBy("first_pickup")
+    reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("breaks", F.col("first_pickup") > reached + seconds(max_gap))
+    return marked.withColumn("spell_no", F.count_if("breaks").over(in_order))
+
+
 def _changes(parts: DataFrame, max_gap: int) -> DataFrame:
     """The spells that gained trips, and without totals the stored spells that they swallowed."""
-    in_order = Window.partitionBy("pulocationid").orderBy("first_pickup")
-    reached = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    breaks = F.col("first_pickup") > reached + seconds(max_gap)
-    spell = Window.partitionBy("pulocationid", "spell_no")
+    spell = Window.partitionBy(*_ZONE_DAY, "spell_no")
     merged = F.struct(
         F.min("first_pickup").over(spell).alias("first_pickup"),
         F.max("last_pickup").over(spell).alias("last_pickup"),
@@ -83,11 +122,10 @@ def _changes(parts: DataFrame, max_gap: int) -> DataFrame:
     )
     entries = F.when(F.col("is_stored"), F.array(merged, swallowed)).otherwise(F.array(merged))
     return (
-        parts.withColumn("breaks", breaks)
-        .withColumn("spell_no", F.count_if("breaks").over(in_order))
+        _numbered(parts, _ZONE_DAY, max_gap)
         .withColumns({"entries": entries, "unchanged": F.every("is_stored").over(spell)})
         .where(~F.col("unchanged"))
-        .select("pulocationid", F.inline("entries"))
-        .groupBy(*_SPELL)
-        .agg(F.sum("total_trips").alias("total_trips"), F.sum("fare_cents").alias("fare_cents"))
+        .select(*_ZONE_DAY, F.inline("entries"))
+        .groupBy(*_ZONE_DAY, *_SPAN)
+        .agg(*_added_up())
     )

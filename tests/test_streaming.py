@@ -5,12 +5,17 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from farelake.jobs import bronze
+from farelake.jobs.compaction import compact_bronze
 from farelake.jobs.gold import published_marts
 from farelake.operators.enrich import add_date_parts
 from farelake.schema import DATE_PARTS, DROPOFF, PICKUP, ROUTE
+from farelake.sources import partitions
 from farelake.sources.datasets import read_dataset
 from farelake.sources.partitions import PartitionedDataset
+from farelake.sources.trip_files import CONVERTED_TRIP_FILES, copy_name
 from farelake.streaming import daily_close, layers, records, spells, windows
 from farelake.streaming.inbox import await_all, read_batches, read_trip_stream
 from tests import samples
@@ -64,8 +69,33 @@ def hour_of(row):
 def test_bronze_gets_every_row_once(spark, feed):
     feed.send_all(layers.stream_bronze, feed.output)
     assert_same_rows(read_dataset(spark, feed.output), add_date_parts(samples.frame(spark, SENT)))
-    with pytest.raises(ValueError, match="stream"):
-        PartitionedDataset(spark, feed.output)
+
+
+def test_streamed_bronze_can_be_compacted_even_after_a_crash(spark, feed, monkeypatch):
+    root, move = str(feed.folder), partitions.move_data_files
+    landed = f"{root}/{bronze.RAW_TRIPS}"
+
+    def moved_but_not_committed(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    bronze.land_trips(samples.frame(spark, [trip()]), root)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(partitions, "move_data_files", moved_but_not_committed)
+        feed.send([trip()], layers.stream_bronze, landed)
+    assert compact_bronze(spark, root) == {"year=2024/month=3/day=1"}
+    feed.send([trip()], layers.stream_bronze, landed)
+    feed.run(layers.stream_bronze, landed)
+    assert_same_rows(read_dataset(spark, landed).drop(*DATE_PARTS), as_tuples([trip()] * 3))
+
+
+def test_a_pattern_picks_the_copies_and_their_names_fill_the_source(spark, feed):
+    unnamed, inbox = samples.as_table([trip()]).drop_columns("source_file"), feed.folder / "inbox"
+    samples.write_file(unnamed, inbox / samples.MARCH)
+    samples.write_file(unnamed, inbox / copy_name(samples.MARCH) / "part-0.parquet")
+    stream = read_trip_stream(spark, str(inbox), pattern=CONVERTED_TRIP_FILES)
+    await_all(layers.stream_bronze(stream, feed.output, feed.checkpoint))
+    assert_same_rows(read_dataset(spark, feed.output).drop(*DATE_PARTS), as_tuples([trip()]))
 
 
 def test_a_file_that_keeps_an_old_modification_time_is_not_lost(spark, feed):
@@ -85,6 +115,8 @@ def test_silver_and_quarantine_share_the_rows(spark, zones, feed):
     assert_same_rows(clean, samples.silver_frame(spark, SENT))
     rejected = as_tuples([row for row in SENT if not is_clean(row)])
     assert_same_rows(read_dataset(spark, quarantine).drop("failed_rules"), rejected)
+    with pytest.raises(ValueError, match="stream"):
+        PartitionedDataset(spark, feed.output)
 
 
 def test_marts_cover_all_batches(spark, zones, feed, new_database):
@@ -184,6 +216,21 @@ def test_a_late_trip_joins_two_spells_across_midnight(spark, zones, feed):
         assert_same_rows(spells.read_busy_spells(spark, feed.output), expected)
 
 
+def test_a_batch_merges_only_the_spells_of_its_own_days(spark, zones, feed, monkeypatch):
+    month = [trip(f"2024-03-{day:02} 08:00") for day in range(1, 31)]
+    feed.send(month, spells.stream_busy_spells, zones, feed.output)
+    merge, merged_rows = spells._changes, []
+
+    def counted(parts, max_gap):
+        merged_rows.append(parts.count())
+        return merge(parts, max_gap)
+
+    monkeypatch.setattr(spells, "_changes", counted)
+    feed.send([trip("2024-03-15 08:05")], spells.stream_busy_spells, zones, feed.output)
+    assert merged_rows == [2]
+    assert spells.read_busy_spells(spark, feed.output).count() == 30
+
+
 def test_a_day_closes_48_hours_after_it_ends(spark, zones, feed):
     first_of_march = trip("2024-03-01 23:59")
     batches = [
