@@ -27,13 +27,14 @@ from farelake.llm.arrays import (
     scramble,
     text_blocks,
 )
-from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, shuffle_partitions, stored
+from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, map_batches, shuffle_partitions, stored
 from farelake.llm.stretches import Routing, Symbols
 from farelake.session import temporary_settings
 
 MAX_FREQUENT_SEEDS = 1 << 18
 
 _SIGHTINGS_OF_A_FREQUENT_SEED = 16
+_SIGHTINGS = "seed long, weight long"
 _PARCELS = "address long, parcel binary"
 _SPANS = "doc_order long, doc_hash long, start int, end int"
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
@@ -90,9 +91,8 @@ def remove_repeats(docs: DataFrame, matcher: Matcher, exchange: Exchange) -> Dat
     with temporary_settings(docs.sparkSession, _FREE_SHUFFLE_FILES):
         lists = stored(lists.withColumn("spans", F.sort_array("spans")), "repeated-spans")
     joined = documents.join(lists, DOCUMENT_KEY, "left")
-    return joined.select("doc_id", "text", "spans.start", "spans.end").mapInArrow(
-        partial(_cut_out, matcher), _RESULT
-    )
+    marked = joined.select("doc_id", "text", "spans.start", "spans.end")
+    return map_batches(marked, partial(_cut_out, matcher), _RESULT)
 
 
 def _repeated_spans(documents: DataFrame, matcher: Matcher, exchange: Exchange) -> DataFrame:
@@ -117,7 +117,7 @@ def _repeated_spans(documents: DataFrame, matcher: Matcher, exchange: Exchange)
     def through_relays(parcels: DataFrame, stride: int) -> DataFrame:
         return parcels.groupBy("address").applyInArrow(lambda rows: relay(stride, rows), _PARCELS)
 
-    parcels = documents.mapInArrow(send, _PARCELS)
+    parcels = map_batches(documents, send, _PARCELS)
     for level in reversed(range(levels - 1)):
         parcels = through_relays(parcels, radix**level)
     return parcels.groupBy("address").applyInArrow(match, _SPANS)
@@ -130,7 +130,7 @@ def _census(documents: DataFrame, matcher: Matcher, exchange: Exchange) -> tuple
     has it several times, so that folding has taken most of its stretches before they break up.
     """
     step = max(exchange.frequent_from // _SIGHTINGS_OF_A_FREQUENT_SEED, 1)
-    sightings = documents.mapInArrow(partial(_sight_seeds, matcher, step), "seed long, weight long")
+    sightings = map_batches(documents, partial(_sight_seeds, matcher, step), _SIGHTINGS)
     counted = (
         sightings.groupBy("seed")
         .agg(F.sum("weight").alias("weight"))
