@@ -88,6 +88,16 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(work_and_release, schema)
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int, among: int) -> DataFrame:
+    """A sample of up to ``count`` rows ``among`` so many: those with the lowest 64-bit hash ``draw``.
+
+    A plain top-k brings ``count`` rows from every task to one place. Here all tasks together bring
+    about twice ``count``, because they first drop the draws that are too high to have a chance.
+    """
+    highest = min((2 * count + 100) * 2**64 // max(among, 1), 2**64 - 1) - 2**63
+    return rows.where(draw <= highest).orderBy(draw).limit(count)
+
+
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, where they outlive any executor."""
     return stored_at(rows, scratch_folder(rows.sparkSession, purpose))

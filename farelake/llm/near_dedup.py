@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.arrays import Words, hash_strings, ranges, text_blocks
 from farelake.llm.components import connected_components
-from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_for_each, stored
+from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, map_batches, one_row_for_each, stored
 from farelake.llm.vantage_trees import spanning_links
 
 SHINGLE_WORDS = 4
@@ -32,7 +32,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     shingle, and a text without words has the fingerprint 0.
     """
     schema = "doc_id long, doc_order long, doc_hash long, fingerprint long"
-    return keyed_texts(docs).mapInArrow(partial(_fingerprint_batches, shingle_words), schema)
+    return map_batches(keyed_texts(docs), partial(_fingerprint_batches, shingle_words), schema)
 
 
 def near_duplicates(

@@ -23,7 +23,14 @@ from farelake.llm.arrays import (
     rolling_hashes,
     text_blocks,
 )
-from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, stored, without_documents
+from farelake.llm.corpus import (
+    DOCUMENT_KEY,
+    keyed_texts,
+    lowest_draws,
+    map_batches,
+    stored,
+    without_documents,
+)
 
 MIN_SCORE = 0.7
 NGRAM_WIDTHS = (3, 4, 5)
@@ -95,7 +102,7 @@ class QualityModel:
                 yield block.drop_columns("text").append_column("score", pa.array(scores))
 
         schema = "doc_id long, doc_order long, doc_hash long, score double"
-        return keyed_texts(docs).mapInArrow(score, schema)
+        return map_batches(keyed_texts(docs), score, schema)
 
 
 class _Bag(NamedTuple):
@@ -192,7 +199,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, label: str, training: T
     )
     documents, turn = keyed_texts(docs), F.xxhash64(*DOCUMENT_KEY)
     sizes = documents.select("doc_id", *DOCUMENT_KEY, F.octet_length("text").alias("bytes"))
-    chosen = sizes.distinct().join(marks, "doc_id").orderBy(turn).limit(training.max_examples)
+    labelled = marks.join(documents.select("doc_id").distinct(), "doc_id").count()
+    candidates = sizes.distinct().join(marks, "doc_id")
+    chosen = lowest_draws(candidates, turn, training.max_examples, labelled)
     before = F.sum("bytes").over(Window.partitionBy(F.lit(0)).orderBy(turn)) - F.col("bytes")
     chosen = chosen.select(*DOCUMENT_KEY, "label", before.alias("before"))
     chosen = F.broadcast(chosen.where(F.col("before") <= training.max_bytes))

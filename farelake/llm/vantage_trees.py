@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.llm.corpus import lowest_draws
+
 MAX_SAMPLE = 1 << 22
 
 _SAMPLE_PER_SHARD = 64
@@ -86,10 +88,10 @@ def spanning_links(fingerprints: DataFrame, radius: int, shard_size: int = 1 <<
     if not 0 <= radius < 64:
         raise ValueError("The radius must be from 0 to 63 bits")
     points = fingerprints.toDF("point")
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    depth = math.ceil(math.log2(max(points.count() / shard_size, cores)))
-    sample = points.orderBy(F.xxhash64("point")).limit(min(_SAMPLE_PER_SHARD << depth, MAX_SAMPLE))
-    sample = _unsigned(sample.toArrow()["point"])
+    cores, count = points.sparkSession.sparkContext.defaultParallelism, points.count()
+    depth = math.ceil(math.log2(max(count / shard_size, cores)))
+    wanted = min(_SAMPLE_PER_SHARD << depth, MAX_SAMPLE)
+    sample = _unsigned(lowest_draws(points, F.xxhash64("point"), wanted, count).toArrow()["point"])
 
     metrics = [(group, Metric(2**64 - 1, radius)) for group in _bit_groups(radius)]
     trees = [_grow(sample, tree_metrics, depth) for tree_metrics in metrics]
