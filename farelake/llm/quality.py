@@ -127,11 +127,17 @@ class _Features:
         self.pieces = (piece_hashes % buckets).astype(np.int32)
 
         pairs = rolling_hashes(word_hashes[self.places], 2)
-        pairs[self.places[1:] == self.places[:-1]] = _DOUBLED_WORD
+        is_doubled = self.places[1:] == self.places[:-1]
+        pairs[is_doubled] = _DOUBLED_WORD
         in_one_text = self.text_of_word[1:] == self.text_of_word[:-1]
         self.text_of_pair = self.text_of_word[1:][in_one_text]
         self.pairs = (pairs[in_one_text] % buckets).astype(np.int32)
 
+        # A run of one word brings its n-grams once, or they would outvote the doubled pairs.
+        is_fresh = np.ones(len(self.places), bool)
+        is_fresh[1:] = ~(is_doubled & in_one_text)
+        self.places, self.text_of_word = self.places[is_fresh], self.text_of_word[is_fresh]
+
     def averages(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean of a value per bucket over its features; 0 if it has none."""
         counts = self._sums(None, None)
