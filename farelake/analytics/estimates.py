@@ -9,6 +9,7 @@ from farelake.functions.clock import every_hour, month_start, trip_minutes
 from farelake.functions.numbers import Z_95
 from farelake.operators.totals import mean_fare, total_by
 from farelake.schema import ROUTE
+from farelake.session import cut_lineage, temporary_settings
 from farelake.sources.files import uri_path
 
 FARE_PERCENTILES = (50, 90, 99)
@@ -27,6 +28,9 @@ SAMPLE_RATE = 0.1
 _SKETCH_ERROR_FACTOR = 3.5
 _DRAWS = 2**32
 
+# With more sketches than this, 128 by default, a task sorts all the rest of its input instead.
+_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def approx_fare_quantiles(silver: DataFrame, rank_error: float = RANK_ERROR) -> DataFrame:
     """Median and tail fares and minutes per borough and hour, within ``rank_error`` in rank."""
@@ -39,7 +43,7 @@ def approx_fare_quantiles(silver: DataFrame, rank_error: float = RANK_ERROR) ->
         sketch(F.col("fare_amount"), FARE_PERCENTILES).alias("fare"),
         sketch(trip_minutes(), MINUTE_PERCENTILES).alias("minutes"),
     )
-    return groups.select(
+    return _sketched(groups).select(
         "pickup_borough",
         "pickup_hour",
         "total_trips",
@@ -50,10 +54,17 @@ def approx_fare_quantiles(silver: DataFrame, rank_error: float = RANK_ERROR) ->
 
 def daily_route_sketches(silver: DataFrame, bits: int = ROUTE_SKETCH_BITS) -> DataFrame:
     """Per borough and day, the trips and a HyperLogLog sketch of their routes, to be stored."""
-    return silver.groupBy("pickup_borough", "pickup_date").agg(
+    days = silver.groupBy("pickup_borough", "pickup_date").agg(
         F.count("*").alias("total_trips"),
         F.hll_sketch_agg(F.xxhash64(*ROUTE), bits).alias("routes"),
     )
+    return _sketched(days)
+
+
+def _sketched(groups: DataFrame) -> DataFrame:
+    """Compute an aggregation of sketches now, with all of a task's sketches held in memory."""
+    with temporary_settings(groups.sparkSession, _SKETCHES_PER_TASK):
+        return cut_lineage(groups)
 
 
 def approx_distinct_routes(sketches: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ def zone_flow_rank(
 
     Otherwise, and wherever no trip starts, the cab jumps to any zone. Jumps pass through one extra
     node, so that a step is a single join. Steps repeat until no score moves by ``tolerance``.
+    The scores, one per zone, stay in one partition, so a step against broadcast links has no shuffle.
     """
     if not 0 <= follow_chance < 1:
         raise ValueError("follow_chance must be at least 0 and below 1")
@@ -46,7 +47,7 @@ def zone_flow_rank(
     held = F.max(F.when(F.col("stays"), F.col("score"))).alias("last_score")
     scores = _iterate(
         scores,
-        lambda scores: scores.join(moves, departs).groupBy(arrives).agg(received, held),
+        lambda scores: scores.coalesce(1).join(moves, departs).groupBy(arrives).agg(received, held),
         unsettled=F.abs(F.col("last_score") / F.col("score") - 1) > tolerance,
     )
     all_zones = Window.partitionBy()

@@ -17,6 +17,7 @@ from farelake.plans.inputs import (
 )
 from farelake.plans.serving import STACKED_MARTS_SQL
 from farelake.session import scratch_folder
+from farelake.sources.arrangements import in_blocks
 from farelake.sources.databases import relational_database
 from farelake.sources.datasets import read_dataset
 
@@ -57,7 +58,7 @@ def publish_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips, publish the three marts from that table, and return their rows."""
     database, target = scratch_database(spark, "silver"), scratch_database(spark, "gold")
     trips, zones = trips_and_zones(spark, data_dir)
-    silver.write_trips_cleaned(silver_trips(add_date_parts(trips), zones), database)
+    silver.write_trips_cleaned(silver_trips(add_date_parts(trips), zones), database, in_blocks)
     gold.run_gold(database, target)
     return stack_marts(gold.published_marts(target))
 
