@@ -63,7 +63,10 @@ def recompress_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 def describe_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """Each copy in the folder with the codec that its files declare, its rows and its fares."""
+    """Each copy in the folder with the codec that its files declare, its rows and its fares.
+
+    Spark counts the rows, so that a file that cannot be read is an error and never a low count.
+    """
     copies = [
         literal_path(f"{folder}/{name}")
         for name in list_names(spark, folder)
@@ -74,17 +77,18 @@ def describe_copies(spark: SparkSession, folder: str) -> DataFrame:
         spark.read.schema("fare_amount double")
         .parquet(*copies)
         .groupBy(F.col("_metadata.file_path").alias("uri"))
-        .agg(sum_cents("fare_amount").alias("fare_cents"))
-        .select(decoded_path.alias("path"), "fare_cents")
+        .agg(F.count("*").alias("row_count"), sum_cents("fare_amount").alias("fare_cents"))
+        .select(decoded_path.alias("path"), "row_count", "fare_cents")
     )
     name = entry_name(F.col("path"))
     return (
         file_footers(spark, copies)
+        .drop("row_count")
         .unionByName(fares, allowMissingColumns=True)
         .groupBy(original_name(name).alias("source_file"), name.alias("copy_name"))
         .agg(
             F.array_join(F.sort_array(F.collect_set("codec")), ",").alias("codec"),
-            F.sum("row_count").alias("row_count"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
             F.coalesce(F.sum("fare_cents"), F.lit(0)).alias("fare_cents"),
         )
     )
