@@ -118,7 +118,8 @@ def sample_stored_rows(
     recurs in every partition. Unlike ``DataFrame.sample``, it does not change with the way a
     cluster splits the files or with the folder's place, and identical rows still draw separately.
     """
-    below_root = F.substring_index("_metadata.file_path", f"{uri_path(scan.sparkSession, root)}/", -1)
+    folder = uri_path(scan.sparkSession, root)
+    below_root = F.substring_index("_metadata.file_path", f"{folder}/", -1)
     draw = F.xxhash64(F.lit(seed), below_root, "_metadata.row_index")
     return scan.where(F.pmod(draw, F.lit(_DRAWS)) < rate * _DRAWS)
 

@@ -36,7 +36,7 @@ def zone_flow_rank(
 
     Otherwise, and wherever no trip starts, the cab jumps to any zone. Jumps pass through one extra
     node, so that a step is a single join. Steps repeat until no score moves by ``tolerance``.
-    The scores, one per zone, stay in one partition, so a step against broadcast links has no shuffle.
+    The scores, one per zone, stay in one partition, so steps over broadcast links need no shuffle.
     """
     if not 0 <= follow_chance < 1:
         raise ValueError("follow_chance must be at least 0 and below 1")

@@ -33,7 +33,7 @@ class IncrementalMart:
         self._totals = ChangeLog(spark, f"{path}/totals", mart.keys)
 
     def start(self, trips: DataFrame, zones: DataFrame, applied: DataFrame | None = None) -> None:
-        """Build the mart from ``trips``, which already hold the deliveries listed in ``applied``."""
+        """Build the mart from ``trips``, which already hold the ``applied`` deliveries."""
         version, files = self._totals.next_version(), self._contributions(trips, zones)
         if applied is None:
             files = files.withColumn("delivered_at", F.lit(None).cast("timestamp_ntz"))

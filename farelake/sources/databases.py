@@ -189,7 +189,8 @@ class CatalogDatabase:
         name, listed = self._full(table), self._listed(table)
         if layout.partition_by or not listed or listed.number is None:
             return False
-        columns = [(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(name)]
+        declared = self.spark.catalog.listColumns(name)
+        columns = [(column.name, column.dataType, column.isPartition) for column in declared]
         if columns != [(f.name, f.dataType.simpleString(), False) for f in layout.schema]:
             return False
         for clause in self._placement(edition):

@@ -51,7 +51,7 @@ def uri_path(spark: SparkSession, path: str) -> str:
 
 
 def move_data_files(spark: SparkSession, source: str, target: str, levels: int) -> None:
-    """Move the files that Spark wrote so many folders below ``source`` to the same in ``target``."""
+    """Move Spark's files, so many folders below ``source``, to the same place in ``target``."""
     system, pattern = _locate(spark, literal_path(source) + "/*" * levels + "/part-*")
     for status in system.globStatus(pattern) or ():
         below = status.getPath().toString().split("/")[-levels - 1 :]

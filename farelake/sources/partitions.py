@@ -77,7 +77,8 @@ class PartitionedDataset:
         index = f"{self.path}/{_SOURCE_INDEX}"
         if read_layout(self.spark, index) is None:
             write_dataset(self._sources_of(self.read()), index)
-        return self.partitions_of(read_dataset(self.spark, index).join(files, "source_file", "semi"))
+        listed = read_dataset(self.spark, index).join(files, "source_file", "left_semi")
+        return self.partitions_of(listed)
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = salted

@@ -36,7 +36,7 @@ def test_routes_merge_by_name_and_rank_destinations(silver):
 
 def test_subtotals_of_the_cube_are_means_per_trip(silver):
     cube = revenue.revenue_cube(silver)
-    by_method = cube.where("pickup_month IS NULL AND pickup_borough IS NULL AND pickup_hour IS NULL")
+    by_method = cube.where(" AND ".join(f"{name} IS NULL" for name in cube.columns[:3]))
     expected = [("Credit card", 3, 40.0, 120.0), ("Cash", 1, 20.0, 20.0), (None, 4, 35.0, 140.0)]
     assert_same_rows(by_method.select(cube.columns[3:]), expected)
     assert sum(row.total_trips for row in cube.collect()) == 16 * 4
@@ -105,7 +105,8 @@ def test_a_profile_takes_both_zeros_for_one_value(spark):
         ("source_file", 5, 0, 1, None, None, None, None),
         (PICKUP, 5, 1, 4, None, None, datetime(2023, 3, 1, 9), datetime(2024, 4, 1, 8)),
     ]
-    assert_same_rows(profile.where(profile.column_name.isin([row[0] for row in expected])), expected)
+    names = [row[0] for row in expected]
+    assert_same_rows(profile.where(profile.column_name.isin(names)), expected)
 
 
 def test_a_record_repeats_across_files_but_its_reversal_is_another(spark):
