@@ -8,25 +8,28 @@ can lie on any of its file systems, and a lost executor leaves no half-written s
 import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from farelake.llm.arrays import Words, flat_bytes, offsets_of, owners, text_blocks
+from farelake.llm.arrays import Words, flat_bytes, offsets_of, owners, slices, text_blocks
 from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, map_batches
 from farelake.llm.wavelet import BitPlane, WaveletMatrix
 from farelake.operators.joins import measured
 from farelake.sources.files import literal_path
 
 SHARD_TOKENS = 1 << 22
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_BYTES = 32 << 20
 
 _TEXTS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 128
+_WORD_MARK = "`"
+_ENCODED_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _SHARD = (
     "part int, start_in_part long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
     "planes array<binary>, directories array<binary>"
@@ -54,8 +57,8 @@ def write_token_shards(
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # Each Python worker loads this once, and fills its own copy of the dictionary as it goes.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    # Each Python worker loads this once, and fills its own list of encoded words as it goes.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, []))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(*shared.value, end_id, word_by_word)
@@ -167,9 +170,11 @@ def _opened(row: pa.StructScalar) -> _Shard:
 
 
 class _Encoder:
-    def __init__(self, tokenizer: Tokenizer, known: dict[str, bytes], end_id: int, by_word: bool):
+    def __init__(self, tokenizer: Tokenizer, known: list[pa.RecordBatch], end_id: int, by_word: bool):
         self._tokenizer, self._known, self._end_id, self._by_word = tokenizer, known, end_id, by_word
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab_size() - 1, end_id))
+        mark = tokenizer.encode(_WORD_MARK, add_special_tokens=False).ids
+        self._mark_id = mark[0] if len(mark) == 1 else -1
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
@@ -189,14 +194,33 @@ class _Encoder:
 
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         """The first words that a worker meets, and so the common ones, are not encoded again."""
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._known.get, words))
-        new = [place for place, own in enumerate(ids) if own is None]
-        for place, own in zip(new, self._ids([words[place] for place in new])):
-            ids[place] = own
-        room = max(MAX_REMEMBERED_WORDS - len(self._known), 0)
-        self._known.update((words[place], ids[place]) for place in islice(new, room))
-        return pa.array(ids, pa.binary())
+        known, distinct = pa.Table.from_batches(self._known, _ENCODED_WORDS), distinct.cast(pa.string())
+        places = pc.index_in(known["word"], distinct)
+        met, is_new = places.drop_null().to_numpy(), np.ones(len(distinct), bool)
+        is_new[met] = False
+        words = distinct.filter(is_new)
+        spelt = words.to_numpy(zero_copy_only=False).tolist()
+        new_ids = pa.array(list(self._ids_of_words(spelt)), pa.binary())
+        if known.nbytes < MAX_REMEMBERED_BYTES:
+            grown = pa.concat_tables([known, pa.table([words, new_ids], schema=_ENCODED_WORDS)])
+            self._known[:] = grown.combine_chunks().to_batches()
+        ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
+        return ids.take(np.argsort(np.append(met, np.flatnonzero(is_new))))
+
+    def _ids_of_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode many words as one text with a mark after each, which is faster than one by one.
+
+        Where the marks do not come out as one token per word, the words are encoded one by one.
+        """
+        size = self._id_type.itemsize
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[first : first + _WORDS_AT_ONCE]
+            (data,) = self._ids([f" {_WORD_MARK} ".join([*some, ""])])
+            (marks,) = (np.frombuffer(data, self._id_type) == self._mark_id).nonzero()
+            if len(marks) == len(some):
+                yield from slices(data, np.append(0, marks + 1) * size, marks * size)
+            else:
+                yield from self._ids(some)
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
         for first in range(0, len(texts), _TEXTS_AT_ONCE):

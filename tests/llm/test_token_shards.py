@@ -17,6 +17,7 @@ from tests.llm.corpora import bag, frame, odd_documents, with_clashing_columns
 END = 1
 ROWS = odd_documents() + [
     (30, "It's 12.5% <|endoftext|>they'LL x<|startoftext|> <|ENDOFTEXT|>"),
+    (32, "a ` alone, `quoted` and `` twice"),
     (31, "é ́e ΟΔΟΣ Σ İi no break\x85next\x1c中文  "),
 ]
 
