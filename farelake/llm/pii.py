@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.arrays import owners, text_blocks
-from farelake.llm.corpus import map_batches, texts
+from farelake.llm.corpus import lowest_draws, map_batches, texts
 from farelake.llm.pii_examples import Example, planted_examples
 from farelake.llm.pii_features import CUE, FEATURE_BUCKETS, Passage, lattice_of, passages
 from farelake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
@@ -56,8 +56,8 @@ class PiiModel:
     def for_corpus(cls, docs: DataFrame, examples: int = 3000, max_carriers: int = 500) -> "PiiModel":
         """Learn from invented values, planted among words of at most ``max_carriers`` documents."""
         sample = texts(docs).select(F.substring("text", 1, _CARRIER_CHARS).alias("text"), "doc_id")
-        sample = sample.orderBy(F.xxhash64("doc_id", "text")).take(max_carriers)
-        words = [word for row in sample for word in row.text.split() if not CUE.search(word)]
+        sample = lowest_draws(sample, F.xxhash64("doc_id", "text"), max_carriers, docs.count())
+        words = [word for row in sample.collect() for word in row.text.split() if not CUE.search(word)]
         return cls.fit(planted_examples(words, examples))
 
     def spans(self, some_texts: Sequence[str]) -> list[list[Span]]:
