@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import stored_at
+from farelake.llm.hot_keys import join_salted
 from farelake.session import shared_folder
 from farelake.sources.files import WorkFolder
 
@@ -13,7 +14,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until every component is a star, which takes a number
     of rounds that is about logarithmic even for a long chain. A node's least neighbour is an
-    aggregate, so no task gathers the links of a hub. Each round is stored in the shared folder.
+    aggregate, and is joined back with salt, so no task gathers the links of a hub. Each round is
+    stored in the shared folder.
     """
     spark, ends = links.sparkSession, links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
@@ -35,14 +37,16 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours on to its least one."""
-    handed_on = edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left")
+    least = _least_neighbours(edges).toDF("low", "least")
+    handed_on = join_salted(edges, least, ["low"], "high", "left")
     return handed_on.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to its least one."""
     node = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(_least_neighbours(edges), "high").select(node, "least").toDF("high", "low")
+    linked = join_salted(edges, _least_neighbours(edges), ["high"], "low")
+    return linked.select(node, "least").toDF("high", "low")
 
 
 def _are_stars(edges: DataFrame) -> bool:

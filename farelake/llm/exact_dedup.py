@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import stored, texts
+from farelake.llm.hot_keys import join_salted
 
 _SAME_TEXT = ["digest", "witness"]
 
@@ -61,7 +62,7 @@ def exact_duplicates(
         runs = _merge_neighbours(runs, fan_in)
 
     keep_id = F.when(F.col("copies").isNull(), doc_id).otherwise(F.col("best.doc_id"))
-    return entries.join(runs.where("copies > 1"), _SAME_TEXT, "left").select(
+    return join_salted(entries, runs.where("copies > 1"), _SAME_TEXT, "doc_id", "left").select(
         doc_id,
         keep_id.alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farelake.llm.arrays import Words, hash_strings, ranges, text_blocks
 from farelake.llm.components import connected_components
 from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, map_batches, one_row_for_each, stored
+from farelake.llm.hot_keys import join_salted
 from farelake.llm.vantage_trees import spanning_links
 
 SHINGLE_WORDS = 4
@@ -45,7 +46,7 @@ def near_duplicates(
     get the same answer. A component that has only null ids has a null ``component_id``.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    return marked.join(_leaders(marked, max_distance), "fingerprint").select(
+    return join_salted(marked, _leaders(marked, max_distance), ["fingerprint"], "doc_id").select(
         "doc_id",
         F.format_string("%016x", "fingerprint").alias("fingerprint"),
         F.col("leader.doc_id").alias("component_id"),
@@ -70,8 +71,9 @@ def _leaders(marked: DataFrame, max_distance: int) -> DataFrame:
     links = spanning_links(distinct.select("fingerprint"), max_distance)
     roots = connected_components(links).toDF("fingerprint", "root")
     leaders = distinct.join(roots, "fingerprint").groupBy("root").agg(F.min("first").alias("leader"))
+    led = join_salted(roots, leaders, ["root"], "fingerprint")
     return (
-        distinct.join(roots.join(leaders, "root"), "fingerprint", "left")
+        distinct.join(led, "fingerprint", "left")
         .select("fingerprint", F.coalesce("leader", "first").alias("leader"))
         .transform(stored, "component-leaders")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.llm.corpus import by_position, literal_table, stored, whole_text
+from farelake.llm.hot_keys import join_salted
 
 MAX_RING_NODES = 1 << 18
 
@@ -94,8 +95,10 @@ def _keyed(docs: DataFrame, group: Column | None) -> DataFrame:
     rows = rows.toDF(*by_position(docs).columns, "position", "tie_break")
     if group is None:
         return rows.withColumn("single", F.lit(True))
+    rows = stored(rows, "ring-positions")
     shared = rows.groupBy("position").count().where("count > 1")
-    return rows.join(shared, "position", "left").withColumn("single", F.col("count").isNull())
+    counted = join_salted(rows, shared, ["position"], "tie_break", "left")
+    return counted.withColumn("single", F.col("count").isNull())
 
 
 def _on_arcs(rows: DataFrame, ring: DataFrame, nodes: int) -> DataFrame:
