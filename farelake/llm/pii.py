@@ -26,7 +26,6 @@ from farelake.llm.semi_crf import Lattice, Segment, SemiMarkovCrf
 _TRAINING_BATCH = 64
 _DECODING_BATCH = 64
 _PASSAGES_AT_ONCE = 1024
-_CARRIER_CHARS = 400
 
 _RESULT = (
     "doc_id long, spans array<struct<kind string, start int, end int, by_pattern boolean>>, "
@@ -53,9 +52,14 @@ class PiiModel:
         return cls(kinds, SemiMarkovCrf.fit(batches, FEATURE_BUCKETS, len(kinds)))
 
     @classmethod
-    def for_corpus(cls, docs: DataFrame, examples: int = 3000, max_carriers: int = 500) -> "PiiModel":
-        """Learn from invented values, planted among words of at most ``max_carriers`` documents."""
-        sample = texts(docs).select(F.substring("text", 1, _CARRIER_CHARS).alias("text"), "doc_id")
+    def for_corpus(
+        cls, docs: DataFrame, examples: int = 3000, max_carriers: int = 500, carrier_chars: int = 400
+    ) -> "PiiModel":
+        """Learn from so many ``examples`` of invented values, planted among the corpus's own words.
+
+        The words are a sample: ``carrier_chars`` characters each of up to ``max_carriers`` texts.
+        """
+        sample = texts(docs).select(F.substring("text", 1, carrier_chars).alias("text"), "doc_id")
         sample = lowest_draws(sample, F.xxhash64("doc_id", "text"), max_carriers, docs.count())
         words = [word for row in sample.collect() for word in row.text.split() if not CUE.search(word)]
         return cls.fit(planted_examples(words, examples))
