@@ -4,8 +4,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, VariantType
 
 from farelake.operators.joins import join_null_safe
+from farelake.sources.quoting import identifier
 
 # Takes the rows and the partition columns.
 Arrangement = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -28,8 +30,8 @@ def salted(
     """As ``rebalanced``, but a partition with more than one core's share of rows is split first.
 
     Adaptive execution goes by bytes, and so overlooks a flood of rows that compress well. Here a
-    narrow first pass counts the rows. A row's lane is set by the task that read it, which spreads
-    identical rows too and does not change when that task is run again.
+    narrow first pass counts the rows. A row's lane is set by its values and by the task that read
+    it. That spreads one reader's rows and identical rows too, and is the same on a second attempt.
     """
     if not partition_by:
         return rows
@@ -40,7 +42,7 @@ def salted(
     hot = F.broadcast(counts.select(*partition_by, lanes.alias("_lanes")).where("_lanes > 1"))
     return (
         join_null_safe(rows, hot, partition_by, "left")
-        .withColumn("_lane", F.spark_partition_id() % F.col("_lanes"))
+        .withColumn("_lane", F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(rows)), "_lanes"))
         .transform(rebalanced, [*partition_by, "_lane"])
         .drop("_lanes", "_lane")
     )
@@ -78,5 +80,14 @@ def round_robin(tasks: int) -> Arrangement:
     return lambda rows, _: rows.repartition(tasks)
 
 
+def _hashable(rows: DataFrame) -> list[str]:
+    """The columns of plain types. Spark refuses to hash a map or a variant, even inside a struct."""
+    return [
+        identifier(field.name)
+        for field in rows.schema
+        if isinstance(field.dataType, AtomicType) and field.dataType != VariantType()
+    ]
+
+
 def _cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism

@@ -82,6 +82,17 @@ def test_one_readers_hot_partition_gets_several_writers(spark):
     assert sum(loads) == 1200 and max(loads) <= 600
 
 
+def test_salt_splits_the_different_rows_of_one_reader(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    columns = ["id * 0 AS key", "id AS `a.b`", "map(id, id) AS extras", "parse_json('1') AS note"]
+    rows = session.range(1200, numPartitions=1).selectExpr(*columns)
+    placed = salted(rows, ["key"], min_rows_per_lane=100)
+    loads = [task["count"] for task in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1200 and max(loads) <= 700
+
+
 def test_odd_names_survive_as_partition_values(zones, new_database):
     database = new_database()
     database.write("by_zone", zones.limit(1).withColumn("zone", F.lit("stale")), ["zone"])
