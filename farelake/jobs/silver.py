@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.jobs.bronze import landed_deliveries, landed_trips, landed_zones
 from farelake.operators.enrich import silver_trips
-from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
+from farelake.operators.summaries import (
+    daily_borough_trips,
+    rank_hours_in_zone,
+    zone_hour_fare,
+    zone_hours_and_daily_trips,
+)
 from farelake.session import run_together
 from farelake.sources.arrangements import Arrangement, in_place, salted, spread_partitions
 from farelake.sources.databases import CatalogDatabase
@@ -22,17 +27,16 @@ DAILY_COUNTS = "courses_par_jour_borough"
 def run_silver(root: str, database: CatalogDatabase) -> None:
     """Replace the three silver tables from the bronze datasets under ``root``.
 
-    Bronze is already stored by day, so the trips are not shuffled. Each summary scans the few
-    columns that it needs. That costs less than caching all the enriched trips, and lets the three
-    tables be written side by side.
+    Bronze is already stored by day, so the trips are not shuffled. The summaries share one scan of
+    the few columns that they need. That costs less than caching all the enriched trips, and lets
+    the three tables be written side by side.
     """
     silver = refined_trips(database.spark, root)
     run_together(
         database.spark,
         [
             lambda: rebuild_trips_cleaned(silver, root, database),
-            lambda: write_zone_hour_ranks(silver, database),
-            lambda: write_daily_counts(silver, database),
+            lambda: write_summaries(silver, database),
         ],
     )
 
@@ -59,6 +63,18 @@ def write_trips_cleaned(
     database.write(TRIPS_CLEANED, silver, ["pickup_date"], arrange)
 
 
+def write_summaries(silver: DataFrame, database: CatalogDatabase) -> None:
+    """Replace the ranking and the daily counts, from one pass over the clean trips."""
+    zone_hours, daily_trips = zone_hours_and_daily_trips(silver)
+    run_together(
+        database.spark,
+        [
+            lambda: write_ranks_of_totals(zone_hours, database),
+            lambda: _write_daily_trips(daily_trips, database),
+        ],
+    )
+
+
 def write_zone_hour_ranks(silver: DataFrame, database: CatalogDatabase) -> None:
     """Replace the table that ranks each zone's hours by mean fare."""
     write_ranks_of_totals(zone_hour_fare(silver), database)
@@ -72,7 +88,11 @@ def write_ranks_of_totals(zone_hours: DataFrame, database: CatalogDatabase) -> N
 
 def write_daily_counts(silver: DataFrame, database: CatalogDatabase) -> None:
     """Replace the table of trips per day and borough."""
-    database.write(DAILY_COUNTS, daily_borough_trips(silver), ["pickup_date"], spread_partitions)
+    _write_daily_trips(daily_borough_trips(silver), database)
+
+
+def _write_daily_trips(daily_trips: DataFrame, database: CatalogDatabase) -> None:
+    database.write(DAILY_COUNTS, daily_trips, ["pickup_date"], spread_partitions)
 
 
 class DatedTables:

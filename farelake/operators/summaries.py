@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import exact_ratio_key
-from farelake.operators.totals import mean_fare, total_by
+from farelake.operators.totals import TOTALS, fare_totals, mean_fare, total_by
+from farelake.session import cut_lineage
 
 ZONE_HOUR = ("pickup_zone", "pickup_hour")
+DAY_BOROUGH = ("pickup_date", "pickup_borough")
 
 
 def zone_hour_fare(silver: DataFrame) -> DataFrame:
@@ -30,4 +32,15 @@ def rank_hours_in_zone(zone_hours: DataFrame) -> DataFrame:
 
 def daily_borough_trips(silver: DataFrame) -> DataFrame:
     """The number of trips (``nb_courses``) per pickup date and borough."""
-    return silver.groupBy("pickup_date", "pickup_borough").agg(F.count("*").alias("nb_courses"))
+    return silver.groupBy(*DAY_BOROUGH).agg(F.count("*").alias("nb_courses"))
+
+
+def zone_hours_and_daily_trips(silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The totals per zone name and hour, and ``daily_borough_trips``, from one pass that runs now."""
+    groupings = silver.groupingSets([ZONE_HOUR, DAY_BOROUGH], *ZONE_HOUR, *DAY_BOROUGH)
+    is_daily = (F.grouping("pickup_date") == 0).alias("daily")
+    totals = cut_lineage(groupings.agg(is_daily, *fare_totals()))
+    return (
+        totals.where("NOT daily").select(*ZONE_HOUR, *TOTALS),
+        totals.where("daily").select(*DAY_BOROUGH, F.col("total_trips").alias("nb_courses")),
+    )

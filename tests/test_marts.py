@@ -4,12 +4,14 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.jobs.gold import build_marts
 from farelake.operators import paging, summaries, views
 from farelake.operators.marts import HOURLY_MART, MARTS, PAYMENT_MART, ZONE_MART
 from farelake.plans import serving
 from farelake.plans.inputs import read_silver
+from farelake.schema import PICKUP_NAMES
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import REQUESTS, odd_trips, silver_frame, trip
 
@@ -82,6 +84,14 @@ def test_daily_counts_keep_odd_dates(silver):
     assert_same_rows(summaries.daily_borough_trips(silver), expected)
 
 
+def test_one_pass_gives_both_summaries_also_for_null_names(spark):
+    silver = silver_frame(spark, odd_trips())
+    silver = silver.union(silver.withColumns(dict.fromkeys(PICKUP_NAMES, F.lit(None))))
+    zone_hours, daily_trips = summaries.zone_hours_and_daily_trips(silver)
+    assert_same_rows(zone_hours, summaries.zone_hour_fare(silver).drop("revenu_moyen"))
+    assert_same_rows(daily_trips, summaries.daily_borough_trips(silver))
+
+
 def test_figures_do_not_depend_on_partitioning(spark):
     silver = silver_frame(spark, odd_trips())
     one, many = (ZONE_MART.in_order(ZONE_MART.build(silver.repartition(n))) for n in (1, 13))
