@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import SECONDS_PER_MINUTE, trip_seconds
-from farelake.operators.joins import measured
+from farelake.operators.joins import MAX_BROADCAST_ROWS, measured
 from farelake.operators.order_statistics import exact_medians
 from farelake.operators.totals import fare_totals, mean_fare
 from farelake.schema import ROUTE
@@ -64,7 +64,8 @@ def zone_earning_value(
 ) -> DataFrame:
     """The fares and minutes that a cab can expect from its next trips, by the zone it starts in.
 
-    Each trip is drawn from those that begin where the last one ended.
+    Each trip is drawn from those that begin where the last one ended. The values, one per zone,
+    stay in one partition, so steps over broadcast links need no shuffle.
     """
     routes = (
         silver.groupBy(*ROUTE)
@@ -84,7 +85,7 @@ def zone_earning_value(
     ends_here = F.col("dolocationid") == F.col("locationid")
     start = F.col("pulocationid").alias("locationid")
     for step in range(1, trips_ahead + 1):
-        values = values.join(links, ends_here).groupBy(start).agg(*one_trip_more)
+        values = values.coalesce(1).join(links, ends_here).groupBy(start).agg(*one_trip_more)
         if step % _STEPS_PER_CHECKPOINT == 0:
             values = cut_lineage(values)
     return (
@@ -156,7 +157,7 @@ def zone_catchments(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Link each zone to its commonest other destination, and name the areas that the links form.
 
     With one link per zone, every chain ends in a cycle and an area is all that leads to the same
-    one. Doubling the links' reach finds the cycles in a logarithmic number of joins.
+    one. Each round multiplies the links' reach, so a logarithmic number of them finds the cycles.
     """
     elsewhere = F.col("dolocationid") != F.col("pulocationid")
     preference = F.when(elsewhere, F.struct(-F.col("count"), F.col("dolocationid")))
@@ -178,18 +179,12 @@ def zone_catchments(silver: DataFrame, zones: DataFrame) -> DataFrame:
             F.col("locationid").alias("lowest_passed"),
         )
     )
-    # The last doubling starts from inside the cycle, so its ``lowest_ahead`` names that cycle.
-    for _ in range(walk.count().bit_length() + 1):
-        ahead = walk.select("locationid", "reached", "lowest_passed").toDF(
-            "reached", "reached_next", "lowest_ahead"
-        )
-        walk = cut_lineage(
-            walk.drop("lowest_ahead")
-            .join(ahead, "reached")
-            .withColumn("lowest_passed", F.least("lowest_passed", "lowest_ahead"))
-            .drop("reached")
-            .withColumnRenamed("reached_next", "reached")
-        )
+    zone_count, reach = walk.count(), 1
+    while reach < zone_count:
+        walk = cut_lineage(_walk_on(walk, _STEPS_PER_CHECKPOINT, zone_count))
+        reach *= 1 + _STEPS_PER_CHECKPOINT
+    # One more stride starts from inside the cycle, so its ``lowest_ahead`` names that cycle.
+    walk = _walk_on(walk, 1, zone_count)
     area = Window.partitionBy("lowest_ahead")
     return walk.select(
         "locationid",
@@ -200,6 +195,24 @@ def zone_catchments(silver: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def _walk_on(walk: DataFrame, strides: int, zone_count: int) -> DataFrame:
+    """Extend each zone's walk, so many times, by the walk of the zone that it has ``reached``."""
+    ahead = walk.select("locationid", "reached", "lowest_passed").toDF(
+        "reached", "reached_next", "lowest_ahead"
+    )
+    if zone_count <= MAX_BROADCAST_ROWS:
+        ahead = F.broadcast(ahead)
+    for _ in range(strides):
+        walk = (
+            walk.drop("lowest_ahead")
+            .join(ahead, "reached")
+            .withColumn("lowest_passed", F.least("lowest_passed", "lowest_ahead"))
+            .drop("reached")
+            .withColumnRenamed("reached_next", "reached")
+        )
+    return walk
+
+
 def _iterate(
     state: DataFrame, step: Callable[[DataFrame], DataFrame], unsettled: Column
 ) -> DataFrame:

@@ -102,6 +102,15 @@ def test_chains_of_any_length_are_followed(spark):
     assert_same_rows(areas, expected)
 
 
+@pytest.mark.parametrize("cycle", [2, 17, 30])
+def test_a_tail_and_its_cycle_are_one_catchment(spark, cycle):
+    ids, apart = [zone[0] for zone in CHAIN[:30]], [zone[0] for zone in CHAIN[30:]]
+    routes = list(zip(ids, [*ids[1:], ids[-cycle]]))
+    silver = silver_frame(spark, [trip(route=route) for route in routes], CHAIN)
+    expected = [(*route, ids[0], 30, 30) for route in routes] + [(n, None, n, 1, 0) for n in apart]
+    assert_same_rows(network.zone_catchments(silver, zone_frame(spark, CHAIN)), expected)
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
     costs=st.lists(st.sampled_from([1.0, 2.0, 3.0, 7.0, 20.0, np.inf]), min_size=9, max_size=9),
