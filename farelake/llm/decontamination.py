@@ -82,12 +82,17 @@ def _matches(docs: DataFrame, benchmark: DataFrame, likeness: Likeness) -> DataF
 def _matches_of_width(
     documents: DataFrame, items: DataFrame, width: int, likeness: Likeness
 ) -> DataFrame:
+    def with_words(window: Column) -> Column:
+        """A window takes only its own words along, or a long text would be copied for each."""
+        own = F.slice("words", window["first_word"] + 1, window["length"] + width - 1)
+        return window.withField("words", own)
+
     promising = _promising_windows(documents, items, width, likeness.min_similarity)
     windows = (
         documents.join(stored(promising, "benchmark-windows"), DOCUMENT_KEY)
         .select(*DOCUMENT_KEY, "doc_id", "windows", _words().alias("words"))
-        .select(*DOCUMENT_KEY, "doc_id", "words", F.inline_outer("windows"))
-        .withColumn("shingles", _shingles(F.col("first_word"), F.col("length"), F.lit(width)))
+        .select(*DOCUMENT_KEY, "doc_id", F.inline_outer(F.transform("windows", with_words)))
+        .withColumn("shingles", _shingles(F.lit(0), F.col("length"), F.lit(width)))
         .transform(_with_fingerprint)
     )
     described = items.select(

@@ -89,6 +89,12 @@ def test_the_index_finds_exactly_the_fingerprints_within_its_radius(spark, bench
     assert {7, 8} <= {row.distance for row in everything}
 
 
+def test_a_very_long_text_may_hold_an_item_thousands_of_times(spark, benchmark):
+    text = " ".join(f"{prose(place, 30)} {SHORT}" for place in range(2000))
+    found = benchmark_matches(frame(spark, [(1, text)]), benchmark.where("item_id = 1"))
+    assert bag(found, "doc_id", "item_id", "similarity", "first_word") == Counter([(1, 1, 1.0, 30)])
+
+
 def test_empty_tables_give_no_matches(spark, benchmark):
     assert benchmark_matches(frame(spark, []), benchmark.where("item_id = 1")).collect() == []
     assert drop_contaminated(frame(spark, ROWS), benchmark.limit(0)).count() == len(ROWS)
