@@ -13,9 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.corpus import stored, texts
+from farelake.llm.corpus import DOCUMENT_KEY, keyed_texts, one_row_for_each, stored, texts
 from farelake.llm.hot_keys import join_salted
 
+FAN_IN = 4
+
 _SAME_TEXT = ["digest", "witness"]
 
 
@@ -28,7 +30,7 @@ def exact_duplicates(
     docs: DataFrame,
     normalise: Callable[[Column], Column] = lower_ascii,
     keep_largest: bool = False,
-    fan_in: int = 4,
+    fan_in: int = FAN_IN,
     compare_texts: bool = False,
     digest: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
@@ -41,12 +43,36 @@ def exact_duplicates(
     Null and empty texts form one group. A null id is kept only if its group has no other id.
     Repeated rows each count in ``group_size`` and get the same answer.
     """
-    text, doc_id = F.col("text"), F.col("doc_id")
-    hashed = texts(docs).withColumn("text", normalise(text))
-    hashed = hashed.withColumn("text_sha256", F.sha2(text, 256))
+    normalised = texts(docs).withColumn("text", normalise(F.col("text")))
+    return _grouped(normalised, keep_largest, fan_in, compare_texts, digest)
+
+
+def drop_exact_duplicates(
+    docs: DataFrame, normalise: Callable[[Column], Column] = lower_ascii, keep_largest: bool = False
+) -> DataFrame:
+    """One row of each group that ``exact_duplicates`` finds, unchanged and with all its columns.
+
+    Of repeated rows, one stays. Spellings that tie on the id are decided by their hash.
+    """
+    normalised = keyed_texts(docs).withColumn("text", normalise(F.col("text")))
+    kept = _grouped(normalised, keep_largest).where("kept")
+    firsts = kept.groupBy("text_sha256").agg(F.min(F.struct(DOCUMENT_KEY)).alias("first"))
+    return one_row_for_each(docs, firsts.select("first.*"))
+
+
+def _grouped(
+    normalised: DataFrame,
+    keep_largest: bool,
+    fan_in: int = FAN_IN,
+    compare_texts: bool = False,
+    digest: Callable[[Column], Column] = F.xxhash64,
+) -> DataFrame:
+    """The rows with what the merge has found for their group, in place of their ``text``."""
+    text, doc_id, carried = F.col("text"), F.col("doc_id"), normalised.drop("text").columns
+    hashed = normalised.withColumn("text_sha256", F.sha2(text, 256))
     witness = text if compare_texts else F.concat_ws(":", F.octet_length(text), "text_sha256")
     entries = hashed.select(
-        doc_id,
+        *carried,
         "text_sha256",
         digest(text).alias("digest"),
         witness.alias("witness"),
@@ -63,7 +89,7 @@ def exact_duplicates(
 
     keep_id = F.when(F.col("copies").isNull(), doc_id).otherwise(F.col("best.doc_id"))
     return join_salted(entries, runs.where("copies > 1"), _SAME_TEXT, "doc_id", "left").select(
-        doc_id,
+        *carried,
         keep_id.alias("keep_id"),
         F.coalesce("copies", F.lit(1)).alias("group_size"),
         keep_id.eqNullSafe(doc_id).alias("kept"),

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm.exact_dedup import exact_duplicates, merge_rounds
+from farelake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, merge_rounds
 from tests.llm.corpora import bag, frame, odd_documents, plan_of, with_clashing_columns
 
 ROWS = [*odd_documents(), (20, "ONE"), (21, "été"), (22, "ÉTÉ"), (None, "oNe")]
@@ -40,6 +40,16 @@ def test_colliding_digests_do_not_merge_different_texts(spark, compare_texts):
     assert bag(found) == by_dictionary(ROWS, min)
 
 
+@pytest.mark.parametrize("choose", [min, max])
+def test_one_whole_row_of_each_group_stays(spark, choose):
+    rows = [*ROWS, (30, "a tie"), (30, "A Tie")]
+    docs = with_clashing_columns(frame(spark, rows))
+    kept = drop_exact_duplicates(docs, keep_largest=choose is max)
+    groups, found = {(keep, digest) for _, keep, *_, digest in by_dictionary(rows, choose)}, bag(kept)
+    assert kept.columns == docs.columns and found <= bag(docs)
+    assert Counter(row[0] for row in found.elements()) == Counter(keep for keep, _ in groups)
+
+
 def test_every_round_merges_by_sorting_and_needs_no_python(spark):
     plan = plan_of(exact_duplicates(frame(spark, ROWS, partitions=8), fan_in=2))
     assert plan.count("SortAggregate") == 2 * 3
@@ -54,3 +64,4 @@ def test_the_tree_is_as_high_as_its_runs_need():
 
 def test_no_documents_give_no_rows(spark):
     assert exact_duplicates(frame(spark, [])).collect() == []
+    assert drop_exact_duplicates(frame(spark, [])).collect() == []
