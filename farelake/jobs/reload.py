@@ -20,6 +20,7 @@ from farelake.operators.marts import MARTS
 from farelake.session import cut_lineage, run_together
 from farelake.sources.databases import CatalogDatabase, TableStore
 from farelake.sources.files import literal_path, read_note, write_note
+from farelake.sources.partitions import PartitionedDataset
 from farelake.sources.trip_files import CONVERTED_TRIP_FILES
 
 ZONE_FILE = "*zone*.csv"
@@ -77,10 +78,18 @@ def stages_after_bronze(lake: Lake) -> list[Stage]:
             silver.ZONE_HOUR_RANKS: lambda: silver.write_zone_hour_ranks(refined(), database),
             silver.DAILY_COUNTS: lambda: silver.write_daily_counts(refined(), database),
             "gold": lambda: gold.run_gold(database, lake.gold),
+            "index": lambda: index_source_files(lake),
         },
     ]
 
 
+def index_source_files(lake: Lake) -> None:
+    """Note which days hold which source file, so that even the first merge opens no other day."""
+    spark = lake.silver.spark
+    paths = (f"{lake.root}/{bronze.RAW_TRIPS}", lake.silver.path(silver.TRIPS_CLEANED))
+    run_together(spark, [PartitionedDataset(spark, path).source_index for path in paths])
+
+
 def run_stages(stages: list[Stage], lake: Lake, run_id: str) -> list[str]:
     """Run the steps that this run has not finished yet, and return their names."""
     spark = lake.silver.spark

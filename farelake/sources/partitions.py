@@ -68,17 +68,20 @@ class PartitionedDataset:
         days = rows.select(*self.layout.partition_by).distinct()
         return {name for (name,) in days.select(partition_name(days.columns)).collect()}
 
-    def partitions_with(self, files: DataFrame) -> set[str]:
-        """The partitions that hold, or once held, rows of any ``source_file`` in ``files``.
+    def source_index(self) -> DataFrame:
+        """Each ``source_file`` with the partitions that hold, or once held, rows of it.
 
-        The first call builds an index from that one column, and every later change extends it
+        The first call builds the index from that one column, and every later change extends it
         before it adds rows. From then on no data file is opened for the answer.
         """
         index = f"{self.path}/{_SOURCE_INDEX}"
         if read_layout(self.spark, index) is None:
             write_dataset(self._sources_of(self.read()), index)
-        listed = read_dataset(self.spark, index).join(files, "source_file", "left_semi")
-        return self.partitions_of(listed)
+        return read_dataset(self.spark, index)
+
+    def partitions_with(self, files: DataFrame) -> set[str]:
+        """The partitions that the index lists for any ``source_file`` in ``files``."""
+        return self.partitions_of(self.source_index().join(files, "source_file", "left_semi"))
 
     def rewrite(
         self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = salted

@@ -9,7 +9,7 @@ from farelake.jobs import bronze, silver
 from farelake.jobs.compaction import compact_bronze, files_per_day
 from farelake.jobs.incremental_mart import IncrementalMart, update_marts
 from farelake.jobs.merge import merge_into_bronze, refresh_silver
-from farelake.jobs.reload import Lake
+from farelake.jobs.reload import Lake, run_stages, stages_after_bronze
 from farelake.jobs.repair import reconcile_days, repair_silver
 from farelake.operators.deliveries import current_trips
 from farelake.operators.enrich import add_date_parts
@@ -288,6 +288,19 @@ def test_an_older_delivery_displaces_nothing_after_a_rebuild(spark, zones, root,
     assert_same_rows(lake.gold.read(ZONE_MART.table), ZONE_MART.build(clean))
 
 
+def test_the_first_merge_after_a_reload_opens_no_untouched_day(spark, zones, root, new_database):
+    lake, due = Lake(root, new_database(), new_database()), deliveries(spark, NEWER + ADDED)
+    bronze.land_zones(zones, root)
+    run_stages(stages_after_bronze(lake), lake, "reload")
+    (landed_day,) = Path(root, bronze.RAW_TRIPS).glob("year=2024/month=4/day=2/*.parquet")
+    (clean_day,) = Path(lake.silver.path(silver.TRIPS_CLEANED)).glob("*=2024-04-02/*.parquet")
+    for untouched in (landed_day, clean_day):
+        # Corrupted for the test, so that opening the file would fail.
+        untouched.write_bytes(bytes(untouched.stat().st_size))
+    assert len(merge_into_bronze(due, root)) == 4
+    assert len(refresh_silver(due, zones, lake.silver)) == 3
+
+
 def test_later_merges_open_no_file_of_an_untouched_day(spark, root):
     merge_into_bronze(deliveries(spark, OLDER), root)
     (untouched,) = Path(root, bronze.RAW_TRIPS).glob("year=2024/month=4/day=2/*.parquet")
