@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.session import scratch_folder
+from farelake.session import scratch_folder, temporary_settings
 from farelake.sources.files import literal_path
 
 # The columns of ``keyed_texts`` that tell documents apart and put them in order.
@@ -17,6 +17,7 @@ DOCUMENT_KEY = ["doc_order", "doc_hash"]
 ARROW_BATCH_BYTES = 4 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _LAST_ID = 2**63 - 1
 
 Batches = Iterator[pa.RecordBatch]
@@ -104,8 +105,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def stored_at(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as Parquet to a path that does not exist yet, and read them from there."""
-    rows.write.parquet(path)
+    """Write ``rows`` as Parquet to a path that does not exist yet, and read them from there.
+
+    The shuffles that led to them are no longer needed, and give up their disk space at once.
+    """
+    with temporary_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
 
 
