@@ -32,7 +32,7 @@ def recompress(call: Invocation) -> None:
     argument("--trips", required=True, help="pattern of the trip files"),
     ZONES,
     ROOT,
-    argument("--tasks", type=int, help="deal the trips evenly over this many writers"),
+    argument("--tasks", type=int, help="deal each day's trips over this many writers"),
     argument("--cache", action="store_true", help="cache the trips for preview, count and write"),
 )
 def bronze(call: Invocation) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.jobs.bronze import RAW_TRIPS
 from farelake.operators.joins import join_null_safe, measured
 from farelake.schema import DATE_PARTS
+from farelake.session import small_scans
 from farelake.sources.files import literal_path
 from farelake.sources.partitions import PartitionedDataset
 
@@ -42,7 +43,8 @@ def compact_bronze(
         )
 
     days = trips.partitions_of(fragmented)
-    trips.rewrite(days, trips.read().where(trips.lies_in(days)), one_task_per_file)
+    with small_scans(spark):
+        trips.rewrite(days, trips.read().where(trips.lies_in(days)), one_task_per_file)
     return days
 
 

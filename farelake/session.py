@@ -1,10 +1,11 @@
 """The Spark session for command-line runs, and helpers that work on any session."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 32
+SMALL_SCAN_BYTES = 16 * 1024 * 1024
+
+# The most files that Spark's default settings give to one reading task.
+TINY_FILES_PER_TASK = 32
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -20,6 +25,10 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each changed setting of a session: its own value, then that of every block that is still open.
+_open_settings: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_settings_lock = threading.Lock()
+
 T = TypeVar("T")
 
 
@@ -75,18 +84,27 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Change session settings for the length of a block. Blocks of several threads may overlap."""
+    with ExitStack() as changes:
         for key, value in settings.items():
-            spark.conf.set(key, value)
+            changes.enter_context(_temporary_setting(spark, key, value))
         yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each task read at most ``SMALL_SCAN_BYTES``, in whole row groups, during a block.
+
+    This is for jobs whose tasks hold all that they read, to sort it for a write or a shuffle. Rows
+    in memory take about ten times the room of Parquet. Tiny files still share a task.
+    """
+    usual = spark._jsparkSession.sessionState().conf()
+    task_bytes = min(usual.filesMaxPartitionBytes(), SMALL_SCAN_BYTES)
+    file_cost = min(usual.filesOpenCostInBytes(), SMALL_SCAN_BYTES // TINY_FILES_PER_TASK)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(task_bytes),
+        "spark.sql.files.openCostInBytes": str(file_cost),
+    }
+    return temporary_settings(spark, settings)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -94,3 +112,25 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def _temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    block = object()
+    with _settings_lock:
+        before = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        values = _open_settings.setdefault((spark, key), {None: before})
+        values[block] = value
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            del values[block]
+            *earlier, latest = values.values()
+            if not earlier:
+                del _open_settings[spark, key]
+            if latest is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, latest)

@@ -1,5 +1,6 @@
 """Ways to decide which task writes which rows of a partitioned dataset."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -75,9 +76,26 @@ def spread_partitions(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame
     return rows.repartition(_cores(rows), F.xxhash64(*partition_by))
 
 
-def round_robin(tasks: int) -> Arrangement:
-    """Deal the rows evenly over so many writers, each of which makes a file in every partition."""
-    return lambda rows, _: rows.repartition(tasks)
+def round_robin(tasks: int, rows_per_task: int = ROWS_PER_BLOCK) -> Arrangement:
+    """Deal each partition's rows over a team of so many writers, each of which makes a file in it.
+
+    The rows are counted first, and the partitions are shared among enough teams to leave a writer
+    about ``rows_per_task``. Rows are dealt by position, so they must come as ``in_blocks`` asks.
+    """
+
+    def deal(scan: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+        teams = math.ceil(scan.count() / (tasks * rows_per_task)) if partition_by else 1
+        if teams <= 1:
+            return scan.repartition(tasks)
+        team = F.pmod(F.xxhash64(*partition_by), F.lit(teams))
+        member = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(tasks))
+        return (
+            scan.withColumn("_writer", (team * tasks + member).cast("int"))
+            .repartitionById(teams * tasks, "_writer")
+            .drop("_writer")
+        )
+
+    return deal
 
 
 def _hashable(rows: DataFrame) -> list[str]:

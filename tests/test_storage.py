@@ -14,6 +14,7 @@ from farelake.session import (
     persisted,
     scratch_folder,
     shared_folder,
+    small_scans,
     temporary_settings,
 )
 from farelake.sources import changelog
@@ -82,6 +83,33 @@ def test_one_readers_hot_partition_gets_several_writers(spark):
     assert sum(loads) == 1200 and max(loads) <= 600
 
 
+def test_dealing_more_rows_takes_more_writers_but_no_more_files(spark):
+    rows = spark.range(6_000_000).select(F.nullif(F.col("id") % 300, F.lit(0)).alias("key"))
+    placed = round_robin(4)(rows, ["key"])
+    assert placed.columns == ["key"]
+    files = placed.groupBy("key", F.spark_partition_id().alias("task")).count()
+    loads = [load for _, load in files.groupBy("task").sum("count").collect()]
+    assert sum(loads) == 6_000_000 and max(loads) <= 700_000
+    assert_same_rows(files.groupBy("key").count(), [(key or None, 4) for key in range(300)])
+
+
+def test_small_scans_split_a_large_file_and_keep_a_lower_setting(spark, tmp_path):
+    session, path = spark.newSession(), str(tmp_path / "rows")
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    rows = session.range(5_000_000, numPartitions=1).select(F.xxhash64("id").alias("value"))
+    rows.write.option("parquet.block.size", 1 << 20).parquet(path)
+
+    def readers():
+        return session.read.parquet(path).select(F.spark_partition_id()).distinct().count()
+
+    with small_scans(session):
+        assert readers() == 3
+    assert readers() == 1
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    with small_scans(session):
+        assert readers() == 5
+
+
 def test_salt_splits_the_different_rows_of_one_reader(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 64)
@@ -286,3 +314,13 @@ def test_temporary_settings_are_undone_after_a_failure(spark):
         assert spark.conf.getAll == before | changes
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_overlapping_blocks_keep_a_setting_until_the_last_one_ends(spark):
+    key = "spark.sql.files.maxPartitionBytes"
+    first, second = (temporary_settings(spark, {key: "1m"}) for _ in range(2))
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(key) == "1m"
+    assert spark.conf.get(key, None) is None
