@@ -94,9 +94,15 @@ def write_batch(rows: DataFrame, batch_id: int, path: str) -> None:
     replacing_writer(rows).save(f"{path}/batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows that ``write_batch`` added, each with the ``batch`` that brought it."""
-    return spark.read.parquet(literal_path(path))
+def read_batches(spark: SparkSession, path: str, only: Sequence[int] | None = None) -> DataFrame:
+    """All rows that ``write_batch`` added, each with the ``batch`` that brought it.
+
+    If ``only`` names some batches, no other is listed, and one that is missing is an error.
+    """
+    if only is None:
+        return spark.read.parquet(literal_path(path))
+    folders = (literal_path(f"{path}/batch={batch_id}") for batch_id in only)
+    return spark.read.option("basePath", path).parquet(*folders)
 
 
 def await_all(started: StreamingQuery | Sequence[StreamingQuery]) -> None:

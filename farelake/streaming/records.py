@@ -1,20 +1,27 @@
 """Match single records across files: repeats with their first copy, reversals with their charge.
 
-A partner may come any number of batches later, so state keeps an entry per record. It is spread
-evenly by the whole key, and a batch only looks up its own keys.
+A partner may come any number of batches later, so something is kept of every record: a fingerprint
+to find its repeats, and an entry in Spark's state to find its reversals.
 """
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from farelake.operators.joins import MAX_BROADCAST_BYTES
 from farelake.schema import DROPOFF, PICKUP, RECORD_COLUMNS, ROUTE
+from farelake.session import temporary_settings
+from farelake.sources.arrangements import ROWS_PER_BLOCK, in_place
 from farelake.sources.changelog import ChangeLog
+from farelake.sources.datasets import read_dataset, write_dataset
+from farelake.sources.files import literal_path
 from farelake.streaming.inbox import on_changes, read_batches, write_batch
 
+MAX_BROADCAST_FINGERPRINTS = MAX_BROADCAST_BYTES // 8
+
 _SAME_TRIP = ("vendorid", PICKUP, DROPOFF, *ROUTE)
+_INDEX_SCHEMA = "fingerprint long, repeated boolean, batch long, month int"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stream_distinct_records(
@@ -22,18 +29,24 @@ def stream_distinct_records(
 ) -> StreamingQuery:
     """Append each record to ``path`` in the batch that first brings it, and never again.
 
-    A streaming ``dropDuplicates`` would send all copies of a record to one task. An aggregation
-    folds them before the shuffle. A record is new while its copies all bear the same batch time,
-    which Spark saves with its progress and repeats on a retry.
+    The checkpoint lists the fingerprints of every batch by month of pickup. A record whose
+    fingerprint comes once is new. The others are compared whole, with each other and with earlier
+    records that are read back from ``path``, where those must therefore stay.
     """
-    new_records = (
-        trips.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*RECORD_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    return on_changes(new_records, partial(write_batch, path=path), checkpoint, every)
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        spark, index = batch.sparkSession, _extend_index(batch, batch_id, checkpoint)
+        write_dataset(_shared_fingerprints(index, batch_id), f"{checkpoint}/shared")
+        shared = read_dataset(spark, f"{checkpoint}/shared")
+        blocks = index.where(F.col("batch") == batch_id).count() // ROWS_PER_BLOCK
+        tasks = max(blocks, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
+        with temporary_settings(spark, {_SHUFFLE_PARTITIONS: str(tasks)}):
+            write_batch(_new_records(batch, batch_id, shared, path), batch_id, path)
+
+    sent = trips.select(*RECORD_COLUMNS)
+    # Adding zero turns -0.0 into 0.0, as a grouping does.
+    unsigned = {name: F.col(name) + 0.0 for name, kind in sent.dtypes if kind == "double"}
+    return on_changes(sent.withColumns(unsigned), append_new, checkpoint, every)
 
 
 def read_distinct_records(spark: SparkSession, path: str) -> DataFrame:
@@ -67,3 +80,49 @@ def read_reversal_matches(spark: SparkSession, path: str) -> DataFrame:
 
 def _reversal_table(spark: SparkSession, path: str) -> ChangeLog:
     return ChangeLog(spark, path, [*_SAME_TRIP, "fare_amount"])
+
+
+def _fingerprint() -> Column:
+    return F.xxhash64(*RECORD_COLUMNS)
+
+
+def _extend_index(batch: DataFrame, batch_id: int, checkpoint: str) -> DataFrame:
+    """Store a batch's fingerprints in place of an earlier attempt's, and return those of all."""
+    index = f"{checkpoint}/fingerprints"
+    month = F.coalesce(F.year(PICKUP) * 100 + F.month(PICKUP), F.lit(0))
+    groups = batch.groupBy(_fingerprint().alias("fingerprint"), month.alias("month"))
+    entries = groups.agg((F.count("*") > 1).alias("repeated"))
+    write_dataset(entries, f"{index}/batch={batch_id}", ["month"], in_place)
+    return batch.sparkSession.read.schema(_INDEX_SCHEMA).parquet(literal_path(index))
+
+
+def _shared_fingerprints(index: DataFrame, batch_id: int) -> DataFrame:
+    """A batch's fingerprints that also come in an earlier ``batch``, or twice in itself.
+
+    Only its own months of the index are read.
+    """
+    own = index.where(F.col("batch") == batch_id)
+    months = [month for (month,) in own.select("month").distinct().collect()]
+    earlier = index.where((F.col("batch") < batch_id) & F.col("month").isin(months))
+    met_before = earlier.join(own, "fingerprint", "left_semi")
+    return met_before.unionByName(own.where("repeated")).select("fingerprint", "batch")
+
+
+def _new_records(batch: DataFrame, batch_id: int, shared: DataFrame, path: str) -> DataFrame:
+    """The distinct records of a batch that no earlier one brought.
+
+    If the ``shared`` fingerprints are few, only their records are shuffled. Either way a record's
+    copies are folded before the shuffle, so that no task gets them all.
+    """
+    per_batch = dict(shared.groupBy("batch").count().collect())
+    wanted, is_wanted = shared.select("fingerprint"), _fingerprint() == F.col("fingerprint")
+    single, compared = batch.limit(0), batch
+    if sum(per_batch.values()) <= MAX_BROADCAST_FINGERPRINTS:
+        wanted = F.broadcast(wanted)
+        single, compared = (batch.join(wanted, is_wanted, how) for how in ("anti", "semi"))
+    compared = compared.withColumn("batch", F.lit(batch_id))
+    if earlier := sorted(per_batch.keys() - {batch_id}):
+        stored = read_batches(batch.sparkSession, path, earlier)
+        compared = compared.unionByName(stored.join(wanted, is_wanted, "semi"))
+    first_seen = compared.groupBy(*RECORD_COLUMNS).agg(F.min("batch").alias("batch"))
+    return single.unionByName(first_seen.where(F.col("batch") == batch_id).drop("batch"))

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from farelake.jobs import bronze
 from farelake.jobs.compaction import compact_bronze
@@ -178,6 +179,42 @@ def test_each_record_passes_once(spark, feed):
     assert_same_rows(first_batch, {row[1:] for row in as_tuples(BATCHES[0])})
 
 
+def test_repeats_are_found_without_a_state_entry_per_record(spark, feed):
+    samples.write_file(samples.as_table([trip()] * 2), feed.folder / "inbox/twice.parquet")
+    stream = read_trip_stream(spark, str(feed.folder / "inbox"))
+    query = records.stream_distinct_records(stream, feed.output, feed.checkpoint)
+    await_all(query)
+    assert query.lastProgress.stateOperators == []
+    assert records.read_distinct_records(spark, feed.output).count() == 1
+
+
+@pytest.mark.parametrize("fingerprints", ["few", "colliding", "too many to broadcast"])
+def test_whole_records_decide_what_is_a_repeat(spark, feed, monkeypatch, fingerprints):
+    if fingerprints == "colliding":
+        monkeypatch.setattr(records, "_fingerprint", lambda: F.xxhash64("vendorid"))
+    if fingerprints == "too many to broadcast":
+        monkeypatch.setattr(records, "MAX_BROADCAST_FINGERPRINTS", 0)
+    output, nan = f"{feed.output} [50%]", float("nan")
+    first = [trip(extra=-0.0), trip(pickup=None), trip(tip_amount=None), trip(fare=nan)]
+    new = [trip(tolls_amount=None), trip(store_and_fwd_flag="n")]
+    second = [trip(extra=0.0, source_file=samples.APRIL), *first[1:], *new, *new]
+    for batch in ([], first, second):
+        feed.send(batch, records.stream_distinct_records, output)
+    passed = read_batches(spark, output)
+    assert [str(row.extra) for row in passed.where("batch = 1").collect()] == ["0.0"] * len(first)
+    assert_same_rows(passed.where("batch = 2").drop("batch"), [row[1:] for row in as_tuples(new)])
+
+
+def test_finding_repeats_opens_nothing_of_other_months(spark, feed):
+    for pickup in ("2024-02-01 08:00", "2024-03-01 08:00"):
+        feed.send([trip(pickup)], records.stream_distinct_records, feed.output)
+    for february in feed.folder.glob("**/batch=0/**/*.parquet"):
+        # Corrupted for the test, so that opening the file would fail.
+        february.write_bytes(bytes(february.stat().st_size))
+    feed.send([trip(), trip(fare=7.0)], records.stream_distinct_records, feed.output)
+    assert_same_rows(read_batches(spark, feed.output, [2]).select("fare_amount"), [(7.0,)])
+
+
 def test_reversals_meet_their_charges_in_either_order(spark, feed):
     feed.send_all(records.stream_reversal_matches, feed.output)
     names = ("vendorid", PICKUP, DROPOFF, *ROUTE, "fare_amount")
