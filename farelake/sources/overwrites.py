@@ -6,11 +6,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from farelake.session import TINY_FILES_PER_TASK, temporary_settings
 from farelake.sources.files import WorkFolder, full_path
 from farelake.sources.quoting import identifier, text
 
 _NO_ROWS = "SELECT '', '' WHERE false"
 
+_OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": str(TINY_FILES_PER_TASK + 1)}
+
 
 def write_folders(
     rows: DataFrame, key: Column, parent: str, names: Mapping[str, str], codec: str
@@ -19,6 +22,9 @@ def write_folders(
 
     ``partitionBy`` only makes folders called ``column=value``, while a table's partitions may lie
     anywhere. Spark overwrites those that get rows when the job commits.
+
+    The key is meant to follow the files that the rows are read from. A task then meets few keys,
+    and keeps a file open for each instead of sorting its rows. If it meets more, it sorts the rest.
     """
     spark, columns = rows.sparkSession, rows.schema.toNullable().toDDL()
     parent = full_path(spark, parent)
@@ -31,7 +37,8 @@ def write_folders(
     try:
         with _external_table(spark, staging.path, columns, ["folder_key"], options) as table:
             spark.sql(f"ALTER TABLE {table} ADD {partitions}")
-            rows.select("*", key).write.insertInto(table, overwrite=True)
+            with temporary_settings(spark, _OPEN_WRITERS):
+                rows.select("*", key).write.insertInto(table, overwrite=True)
     finally:
         staging.remove()
 
