@@ -12,9 +12,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 MAX_CONCURRENT_ACTIONS = 32
 SMALL_SCAN_BYTES = 16 * 1024 * 1024
 
+# Each open Parquet file takes a few megabytes of heap, even while it is nearly empty.
+OPEN_FILES_PER_TASK = 24
+
 # The most files that Spark's default settings give to one reading task.
 TINY_FILES_PER_TASK = 32
 
@@ -107,6 +111,16 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, settings)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have each task keep a file open per partition instead of sorting its rows, during a block.
+
+    This is for rows that were shuffled by partition, so that a task meets few. It sorts only what
+    comes after its first ``OPEN_FILES_PER_TASK`` are open. A limit that the session sets holds.
+    """
+    limit = spark.conf.get(OPEN_FILES_SETTING, str(OPEN_FILES_PER_TASK))
+    return temporary_settings(spark, {OPEN_FILES_SETTING: limit})
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=MAX_CONCURRENT_ACTIONS) as pool:

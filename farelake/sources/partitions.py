@@ -12,6 +12,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.session import unsorted_writes
 from farelake.sources.arrangements import Arrangement, rebalanced, salted
 from farelake.sources.datasets import read_dataset, read_layout, write_dataset
 from farelake.sources.files import (
@@ -111,7 +112,8 @@ class PartitionedDataset:
         """
         keys, aside = self.layout.partition_by, f"{self.path}/{_LANDING}/{stream_id}"
         if read_note(self.spark, f"{aside}/{_LANDING_NOTE}") != batch_id:
-            write_dataset(rows, aside, keys, rebalanced)
+            with unsorted_writes(rows.sparkSession):
+                write_dataset(rows, aside, keys, rebalanced)
             write_note(self.spark, f"{aside}/{_LANDING_NOTE}", batch_id)
         self._extend_index(rows)
         move_data_files(self.spark, aside, self.path, len(keys))

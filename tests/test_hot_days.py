@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.schema import CHARGES
+from farelake.session import OPEN_FILES_SETTING, unsorted_writes
 from farelake.streaming import layers
 from farelake.streaming.inbox import await_all, read_trip_stream
 from tests import samples
+from tests.task_memory import writer_memory
 
 
 @pytest.fixture
@@ -43,3 +45,16 @@ def test_no_silver_writer_gets_more_of_a_hot_day_than_one_reader_brings(session,
     folders = [str(tmp_path / name) for name in ("output", "quarantine", "checkpoint")]
     await_all(layers.stream_silver(trips, zones, *folders))
     assert rows_per_file(tmp_path / "output") == [30_000] * 4
+
+
+def test_streamed_bronze_writers_do_not_hold_a_hot_day(session, tmp_path):
+    trips, output = hot_day(session, tmp_path / "inbox"), tmp_path / "output"
+    with writer_memory(session, tmp_path / "events") as peaks:
+        await_all(layers.stream_bronze(trips, str(output), str(tmp_path / "checkpoint")))
+    assert set(peaks) == {0} and sum(rows_per_file(output)) == 120_000
+
+
+def test_a_session_keeps_its_own_limit_on_open_files(session):
+    session.conf.set(OPEN_FILES_SETTING, 0)
+    with unsorted_writes(session):
+        assert session.conf.get(OPEN_FILES_SETTING) == "0"
