@@ -5,14 +5,17 @@ Given ``every``, as in ``"1 minute"``, it keeps looking for files. Otherwise it
 are there and stops.
 """
 
+import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack, suppress
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from farelake.schema import TRIP_SCHEMA
-from farelake.session import temporary_settings
+from farelake.session import temporary_settings, unsorted_writes
 from farelake.sources.arrangements import rebalanced
 from farelake.sources.datasets import note_layout, read_layout, replacing_writer
 from farelake.sources.files import literal_path, read_note
@@ -75,10 +78,18 @@ def append_to_dataset(
 def append_files(
     rows: DataFrame, path: str, partition_by: Sequence[str], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Append a stream to a Parquet folder, each row exactly once."""
+    """Append a stream to a Parquet folder, each row exactly once.
+
+    Spark's file sink consults the caller's session in every batch, not the query's copy of it. So
+    that session keeps ``unsorted_writes`` until the query ends.
+    """
     note_layout(rows, path, partition_by)
     writer = rebalanced(rows, partition_by).writeStream.format("parquet").option("path", path)
-    return _start(rows.sparkSession, writer.partitionBy(*partition_by), checkpoint, every)
+    with ExitStack() as settings:
+        settings.enter_context(unsorted_writes(rows.sparkSession))
+        query = _start(rows.sparkSession, writer.partitionBy(*partition_by), checkpoint, every)
+        threading.Thread(target=_close_after, args=(query, settings.pop_all()), daemon=True).start()
+    return query
 
 
 def on_changes(
@@ -124,3 +135,9 @@ def _start(
     unset = {k: v for k, v in _STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
     with temporary_settings(spark, unset):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def _close_after(query: StreamingQuery, settings: ExitStack) -> None:
+    """Restore the settings once the query ends. Its error is left to whoever else awaits it."""
+    with settings, suppress(StreamingQueryException):
+        query.awaitTermination()

@@ -1,7 +1,10 @@
 """A day with very many trips must not be left to one writer, which would sort them all."""
 
+import time
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelake.schema import CHARGES
@@ -34,6 +37,13 @@ def rows_per_file(folder):
     return [pq.read_metadata(file).num_rows for file in folder.rglob("part-*")]
 
 
+def wait_until(holds, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not holds():
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+
+
 def test_no_bronze_writer_gets_more_of_a_hot_day_than_one_reader_brings(session, tmp_path):
     trips, output = hot_day(session, tmp_path / "inbox"), tmp_path / "output"
     await_all(layers.stream_bronze(trips, str(output), str(tmp_path / "checkpoint")))
@@ -58,3 +68,33 @@ def test_a_session_keeps_its_own_limit_on_open_files(session):
     session.conf.set(OPEN_FILES_SETTING, 0)
     with unsorted_writes(session):
         assert session.conf.get(OPEN_FILES_SETTING) == "0"
+
+
+def test_silver_writers_do_not_hold_a_hot_day_that_arrives_after_the_start(session, tmp_path):
+    inbox, zones = tmp_path / "inbox", samples.zone_frame(session)
+    inbox.mkdir()
+    hot_day(session, tmp_path / "waiting")
+    folders = [str(tmp_path / name) for name in ("output", "quarantine", "checkpoint")]
+    trips = read_trip_stream(session, str(inbox))
+    queries = layers.stream_silver(trips, zones, *folders, every="1 second")
+    try:
+        with writer_memory(session, tmp_path / "events") as peaks:
+            queries[0].processAllAvailable()
+            (tmp_path / "waiting").rename(inbox / "day")
+            wait_until(lambda: (tmp_path / "checkpoint/clean/commits/0").exists())
+    finally:
+        for query in queries:
+            query.stop()
+    assert set(peaks) == {0} and sum(rows_per_file(tmp_path / "output")) == 120_000
+    wait_until(lambda: session.conf.get(OPEN_FILES_SETTING, None) is None)
+
+
+def test_a_silver_stream_that_fails_reports_it_and_restores_the_session(session, tmp_path):
+    inbox, zones = tmp_path / "inbox", samples.zone_frame(session)
+    inbox.mkdir()
+    # A corrupt file, made up for the test.
+    (inbox / "broken.parquet").write_text("not Parquet at all")
+    folders = [str(tmp_path / name) for name in ("output", "quarantine", "checkpoint")]
+    with pytest.raises(StreamingQueryException):
+        await_all(layers.stream_silver(read_trip_stream(session, str(inbox)), zones, *folders))
+    wait_until(lambda: session.conf.get(OPEN_FILES_SETTING, None) is None)
