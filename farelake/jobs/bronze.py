@@ -11,7 +11,7 @@ from farelake.functions.clock import in_period
 from farelake.functions.formatting import json_record
 from farelake.operators.enrich import add_date_parts
 from farelake.schema import DATE_PARTS
-from farelake.session import cut_lineage, persisted, run_together, small_scans
+from farelake.session import cut_lineage, persisted, run_together, small_scans, unsorted_writes
 from farelake.sources.arrangements import in_blocks, in_place, round_robin
 from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.files import require_outside
@@ -89,7 +89,7 @@ def land_trips(
     rows = arrange(add_date_parts(trips), DATE_PARTS)
     if landing:
         rows = rows.observe(landing, F.count("*").alias("row_count"))
-    with small_scans(trips.sparkSession):
+    with small_scans(trips.sparkSession), unsorted_writes(trips.sparkSession):
         write_dataset(rows, f"{root}/{RAW_TRIPS}", DATE_PARTS, in_place)
 
 

@@ -7,8 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from farelake.schema import CHARGES
-from farelake.session import OPEN_FILES_SETTING, unsorted_writes
+from farelake.jobs import bronze
+from farelake.schema import CHARGES, PICKUP
+from farelake.session import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, unsorted_writes
 from farelake.streaming import layers
 from farelake.streaming.inbox import await_all, read_trip_stream
 from tests import samples
@@ -98,3 +99,20 @@ def test_a_silver_stream_that_fails_reports_it_and_restores_the_session(session,
     with pytest.raises(StreamingQueryException):
         await_all(layers.stream_silver(read_trip_stream(session, str(inbox)), zones, *folders))
     wait_until(lambda: session.conf.get(OPEN_FILES_SETTING, None) is None)
+
+
+def test_landing_writers_do_not_hold_a_hot_day(session, tmp_path):
+    hot_day(session, tmp_path / "source")
+    trips, root = session.read.parquet(str(tmp_path / "source")), tmp_path / "lake"
+    with writer_memory(session, tmp_path / "events") as peaks:
+        bronze.land_trips(trips, str(root))
+    assert set(peaks) == {0} and sum(rows_per_file(root)) == 120_000
+
+
+def test_a_writer_with_more_days_than_open_files_still_makes_one_file_a_day(session, tmp_path):
+    days = 2 * OPEN_FILES_PER_TASK
+    copies = session.range(5 * days, numPartitions=1)
+    trips = copies.crossJoin(F.broadcast(samples.frame(session, [samples.trip()])))
+    pickup = F.timestamp_add("day", F.col("id") % days, PICKUP)
+    bronze.land_trips(trips.withColumn(PICKUP, pickup).drop("id"), str(tmp_path))
+    assert rows_per_file(tmp_path) == [5] * days
