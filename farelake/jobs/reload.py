Write the clean trips of resume_after_stop without sorting them

Symptom: A reload spills to disk while it writes trips_cleaned, and resume_after_stop runs that step twice.
Evidence: Each task sorted all its enriched trips by date, although bronze is stored by day. In a reload of 6.25 million trips (run_all_layers, Spark event log) that step made all 464 MB of spill and held 336 MB in a task.
Fix: The reload keeps a file open per day for that step, as landing does. A task sorts only what follows its first 24 days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1554 -> 1475 s, shuffle 4.53 -> 4.53 GB, spill 0.50 -> 0.00 GB, read 7.52 -> 7.52 GB, longest task 24 -> 17 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 5751 -> 4976 s, shuffle 27.13 -> 27.13 GB, spill 29.25 -> 0.00 GB, read 41.16 -> 41.13 GB, longest task 34 -> 22 s, peak JVM execution memory of a task 940 -> 34 MB; with hot keys, at 1 GB of input CPU 1578 -> 1515 s, shuffle 4.52 -> 4.52 GB, spill 0.74 -> 0.00 GB, read 7.51 -> 7.51 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from farelake.jobs import bronze, gold, silver
 from farelake.jobs.recompress import recompress_folder
 from farelake.operators.marts import MARTS
-from farelake.session import cut_lineage, run_together
+from farelake.session import cut_lineage, run_together, unsorted_writes
 from farelake.sources.databases import CatalogDatabase, TableStore
 from farelake.sources.files import literal_path, read_note, write_note
 from farelake.sources.partitions import PartitionedDataset
@@ -69,11 +69,20 @@ def reload_stages(source_folder: str, lake: Lake, zone_csv: str | None = None) -
 
 
 def stages_after_bronze(lake: Lake) -> list[Stage]:
-    """The silver and gold stages of a reload."""
+    """The silver and gold stages of a reload.
+
+    Each bronze file holds one day, so the clean trips go straight to that day's open file instead
+    of being sorted by date. That takes a session setting, so the step has a stage to itself.
+    """
     root, database = lake.root, lake.silver
     refined = cache(lambda: silver.refined_trips(database.spark, root))
+
+    def write_clean_trips() -> None:
+        with unsorted_writes(database.spark):
+            silver.rebuild_trips_cleaned(refined(), root, database)
+
     return [
-        {silver.TRIPS_CLEANED: lambda: silver.rebuild_trips_cleaned(refined(), root, database)},
+        {silver.TRIPS_CLEANED: write_clean_trips},
         {
             silver.ZONE_HOUR_RANKS: lambda: silver.write_zone_hour_ranks(refined(), database),
             silver.DAILY_COUNTS: lambda: silver.write_daily_counts(refined(), database),

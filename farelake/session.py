@@ -114,8 +114,9 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Have each task keep a file open per partition instead of sorting its rows, during a block.
 
-    This is for rows that were shuffled by partition, so that a task meets few. It sorts only what
-    comes after its first ``OPEN_FILES_PER_TASK`` are open. A limit that the session sets holds.
+    This is for rows that were shuffled or stored by partition, so that a task meets few. It sorts
+    only what comes after its first ``OPEN_FILES_PER_TASK`` are open. A limit that the session sets
+    holds.
     """
     limit = spark.conf.get(OPEN_FILES_SETTING, str(OPEN_FILES_PER_TASK))
     return temporary_settings(spark, {OPEN_FILES_SETTING: limit})

@@ -5,13 +5,10 @@ from contextlib import contextmanager
 
 
 @contextmanager
-def writer_memory(spark, folder):
-    """Give a list that, after the block, has the peak bytes of each task that wrote shuffled rows.
-
-    They are the bytes that Spark grants for sorts, joins and grouping, without Parquet's buffers.
-    """
+def task_metrics(spark, folder):
+    """Give a list that, after the block, has the metrics of each of its tasks."""
     folder.mkdir()
-    jvm, context, peaks = spark._jvm, spark.sparkContext._jsc.sc(), []
+    jvm, context, tasks = spark._jvm, spark.sparkContext._jsc.sc(), []
     settings = context.getConf()
     for feature in ("compress", "rolling.enabled"):
         settings.set(f"spark.eventLog.{feature}", "false")
@@ -22,16 +19,27 @@ def writer_memory(spark, folder):
     log.start()
     context.addSparkListener(log)
     try:
-        yield peaks
+        yield tasks
     finally:
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(log)
         log.stop()
     with (folder / "tasks").open() as lines:
-        tasks = filter(None, (json.loads(line).get("Task Metrics") for line in lines))
-        peaks.extend(
-            task["Peak On Heap Execution Memory"]
-            for task in tasks
-            if task["Shuffle Read Metrics"]["Total Records Read"]
-            and task["Output Metrics"]["Records Written"]
-        )
+        tasks.extend(filter(None, (json.loads(line).get("Task Metrics") for line in lines)))
+
+
+@contextmanager
+def writer_memory(spark, folder):
+    """Give a list that, after the block, has the peak bytes of each task that wrote shuffled rows.
+
+    They are the bytes that Spark grants for sorts, joins and grouping, without Parquet's buffers.
+    """
+    peaks = []
+    with task_metrics(spark, folder) as tasks:
+        yield peaks
+    peaks.extend(
+        task["Peak On Heap Execution Memory"]
+        for task in tasks
+        if task["Shuffle Read Metrics"]["Total Records Read"]
+        and task["Output Metrics"]["Records Written"]
+    )

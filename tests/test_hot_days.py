@@ -1,19 +1,26 @@
 """A day with very many trips must not be left to one writer, which would sort them all."""
 
 import time
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from farelake.jobs import bronze
+from farelake.jobs import bronze, reload, silver
 from farelake.schema import CHARGES, PICKUP
-from farelake.session import OPEN_FILES_PER_TASK, OPEN_FILES_SETTING, unsorted_writes
+from farelake.session import (
+    OPEN_FILES_PER_TASK,
+    OPEN_FILES_SETTING,
+    temporary_settings,
+    unsorted_writes,
+)
 from farelake.streaming import layers
 from farelake.streaming.inbox import await_all, read_trip_stream
 from tests import samples
-from tests.task_memory import writer_memory
+from tests.comparing import assert_same_rows
+from tests.task_memory import task_metrics, writer_memory
 
 
 @pytest.fixture
@@ -116,3 +123,32 @@ def test_a_writer_with_more_days_than_open_files_still_makes_one_file_a_day(sess
     pickup = F.timestamp_add("day", F.col("id") % days, PICKUP)
     bronze.land_trips(trips.withColumn(PICKUP, pickup).drop("id"), str(tmp_path))
     assert rows_per_file(tmp_path) == [5] * days
+
+
+def reload_clean_trips(lake):
+    reload.run_stages(reload.stages_after_bronze(lake)[:1], lake, "reload")
+
+
+def test_a_reload_cleans_a_hot_day_without_holding_it(spark, zones, new_database, tmp_path):
+    lake = reload.Lake(str(tmp_path / "lake"), new_database(), new_database())
+    hot_day(spark, tmp_path / "source")
+    bronze.land(spark.read.parquet(str(tmp_path / "source")), zones, lake.root)
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        reload_clean_trips(lake)
+    assert {task["Peak On Heap Execution Memory"] for task in tasks} == {0}
+    assert lake.silver.read(silver.TRIPS_CLEANED).count() == 120_000
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_a_reload_keeps_odd_trips_of_more_days_than_open_files(
+    spark, zones, new_database, tmp_path, empty
+):
+    lake = reload.Lake(str(tmp_path / "lake"), new_database(), new_database())
+    pickups = (datetime(2024, 6, 1) + timedelta(days) for days in range(OPEN_FILES_PER_TASK))
+    trips = [] if empty else [*map(samples.trip, pickups), *samples.odd_trips()]
+    bronze.land(samples.frame(spark, trips), zones, lake.root)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionNum": "1"}):
+        reload_clean_trips(lake)
+    clean = samples.silver_frame(spark, trips)
+    assert_same_rows(lake.silver.read(silver.TRIPS_CLEANED).select(clean.columns), clean)
