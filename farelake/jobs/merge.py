@@ -8,8 +8,9 @@ counts once, and an older one never displaces a newer one. A merge that stops ca
 whatever rows it had already added are then old rows, and are replaced.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -18,27 +19,32 @@ from farelake.jobs.silver import DatedTables
 from farelake.operators.deliveries import DELIVERY, delivered_trips, newer_deliveries
 from farelake.operators.enrich import add_date_parts, silver_trips
 from farelake.operators.joins import split_by_keys
+from farelake.operators.summaries import DAY_BOROUGH
 from farelake.session import run_together
 from farelake.sources.databases import CatalogDatabase
 from farelake.sources.ledger import applied_deliveries, record_deliveries
-from farelake.sources.partitions import PartitionedDataset
+from farelake.sources.partitions import PartitionedDataset, Tallied
 from farelake.sources.trip_files import require_trip_columns
 
 
 @dataclass(frozen=True)
 class _Merge:
-    """The deliveries that are due in a dataset, their rows, and the rows of all other files."""
+    """The deliveries that are due in a dataset, their rows, and the rows of all other files.
+
+    ``kept`` is the tally of the other files' rows in ``old_days``.
+    """
 
     dataset: PartitionedDataset
     deliveries: DataFrame
-    new: DataFrame
+    new: Tallied
     others: DataFrame
+    kept: DataFrame
     old_days: set[str]
     days: set[str]
 
     def content(self, days: set[str]) -> DataFrame:
         """The rows that these days are to hold."""
-        return self.others.unionByName(self.new).where(self.dataset.lies_in(days))
+        return self.others.unionByName(self.new.rows).where(self.dataset.lies_in(days))
 
     def apply(self) -> None:
         """Change the dataset's files."""
@@ -66,12 +72,13 @@ def refresh_silver(deliveries: DataFrame, zones: DataFrame, database: CatalogDat
     """Do the same for the two silver tables that are stored by date."""
     tables = DatedTables(database)
     merge = _plan_merge(
-        tables.trips, deliveries, lambda new: silver_trips(add_date_parts(new), zones)
+        tables.trips, deliveries, lambda new: silver_trips(add_date_parts(new), zones), DAY_BOROUGH
     )
     if merge is None:
         return set()
+    uncounted = merge.others.where(tables.trips.lies_in(merge.days - merge.old_days))
     # The counts go first: once the old trips are gone, nothing tells which days held them.
-    tables.recount(merge.days, merge.content(merge.days))
+    tables.recount(merge.days, uncounted, merge.kept.unionByName(merge.new.tally))
     merge.apply()
     tables.sync_catalog()
     merge.record()
@@ -79,7 +86,10 @@ def refresh_silver(deliveries: DataFrame, zones: DataFrame, database: CatalogDat
 
 
 def _plan_merge(
-    dataset: PartitionedDataset, deliveries: DataFrame, prepare: Callable[[DataFrame], DataFrame]
+    dataset: PartitionedDataset,
+    deliveries: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    tally_by: Sequence[str] = (),
 ) -> _Merge | None:
     require_trip_columns(deliveries.schema, "The delivery table")
     if unknown := set(deliveries.columns) - {*DELIVERY, *dataset.layout.schema.names}:
@@ -88,10 +98,17 @@ def _plan_merge(
     due = newer_deliveries(deliveries, applied_deliveries(spark, dataset.path))
     if due.isEmpty():
         return None
-    old, others = split_by_keys(dataset.read(), due.select("source_file"))
-    old = old.where(dataset.lies_in(dataset.partitions_with(due)))
-    new = prepare(delivered_trips(deliveries, due)).to(dataset.layout.schema)
+    stored, files = dataset.read(), due.select("source_file")
+    indexed = stored.where(dataset.lies_in(dataset.partitions_with(due)))
+    delivered = prepare(delivered_trips(deliveries, due)).to(dataset.layout.schema)
+    held, new = run_together(
+        spark, [partial(dataset.tallied, rows, tally_by) for rows in (indexed, delivered)]
+    )
+    _, others = split_by_keys(stored, files)
+    old, kept = split_by_keys(held.tally, files)
     old_days, new_days = run_together(
-        spark, [lambda: dataset.partitions_of(old), lambda: dataset.partitions_of(new)]
+        spark, [lambda: dataset.partitions_of(old), lambda: dataset.partitions_of(new.tally)]
     )
-    return _Merge(dataset, due, new, others, old_days, old_days | new_days)
+    # The index also lists days that no longer hold any row of these files.
+    kept = kept.where(dataset.lies_in(old_days))
+    return _Merge(dataset, due, new, others, kept, old_days, old_days | new_days)

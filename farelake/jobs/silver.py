@@ -4,10 +4,12 @@ from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.jobs.bronze import landed_deliveries, landed_trips, landed_zones
 from farelake.operators.enrich import silver_trips
 from farelake.operators.summaries import (
+    DAY_BOROUGH,
     daily_borough_trips,
     rank_hours_in_zone,
     zone_hour_fare,
@@ -103,9 +105,18 @@ class DatedTables:
         self.trips = PartitionedDataset(database.spark, database.path(TRIPS_CLEANED))
         self.counts = PartitionedDataset(database.spark, database.path(DAILY_COUNTS))
 
-    def recount(self, days: Collection[str], silver: DataFrame) -> None:
-        """Replace the counts of these partitions, all of whose clean trips are in ``silver``."""
-        self.counts.rewrite(days, daily_borough_trips(silver), spread_partitions)
+    def recount(
+        self, days: Collection[str], silver: DataFrame, tally: DataFrame | None = None
+    ) -> None:
+        """Replace the counts of these partitions.
+
+        Each of their clean trips is either in ``silver`` or part of a ``count`` in ``tally``.
+        """
+        daily = daily_borough_trips(silver)
+        if tally is not None:
+            parts = daily.unionByName(tally.select(*DAY_BOROUGH, "count").toDF(*daily.columns))
+            daily = parts.groupBy(*DAY_BOROUGH).agg(F.sum("nb_courses").alias("nb_courses"))
+        self.counts.rewrite(days, daily, spread_partitions)
 
     def sync_catalog(self) -> None:
         """Tell the catalog which days the tables have now."""

@@ -26,19 +26,27 @@ def rebalanced(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def salted(
-    rows: DataFrame, partition_by: Sequence[str], min_rows_per_lane: int = MIN_ROWS_PER_LANE
+    rows: DataFrame,
+    partition_by: Sequence[str],
+    min_rows_per_lane: int = MIN_ROWS_PER_LANE,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """As ``rebalanced``, but a partition with more than one core's share of rows is split first.
 
     Adaptive execution goes by bytes, and so overlooks a flood of rows that compress well. Here a
     narrow first pass counts the rows. A row's lane is set by its values and by the task that read
     it. That spreads one reader's rows and identical rows too, and is the same on a second attempt.
+
+    A ``tally``, with the ``count`` of the rows by partition or finer, saves the first pass.
     """
     if not partition_by:
         return rows
     share = F.sum("count").over(Window.partitionBy()) / _cores(rows)
     lanes = F.ceil(F.col("count") / F.greatest(share, F.lit(min_rows_per_lane)))
-    counts = rows.groupBy(*partition_by).count()
+    if tally is None:
+        counts = rows.groupBy(*partition_by).count()
+    else:
+        counts = tally.groupBy(*partition_by).agg(F.sum("count").alias("count"))
     # Fewer partitions than there are cores can each exceed a core's share.
     hot = F.broadcast(counts.select(*partition_by, lanes.alias("_lanes")).where("_lanes > 1"))
     return (

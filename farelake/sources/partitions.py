@@ -8,11 +8,13 @@ Only one writer may work on a dataset at a time.
 
 import secrets
 from collections.abc import Collection, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.session import unsorted_writes
+from farelake.session import cut_lineage, unsorted_writes
 from farelake.sources.arrangements import Arrangement, rebalanced, salted
 from farelake.sources.datasets import read_dataset, read_layout, write_dataset
 from farelake.sources.files import (
@@ -43,6 +45,17 @@ def partition_name(partition_by: Sequence[str]) -> Column:
     return F.concat_ws("/", *levels)
 
 
+class Tallied(NamedTuple):
+    """Rows, and their ``count`` by source file and partition."""
+
+    rows: DataFrame
+    tally: DataFrame
+
+    def where(self, condition: Column) -> "Tallied":
+        """Filter both by a condition on the tally's keys."""
+        return Tallied(self.rows.where(condition), self.tally.where(condition))
+
+
 class PartitionedDataset:
     """A dataset partitioned by dates or numbers, opened for change."""
 
@@ -54,7 +67,7 @@ class PartitionedDataset:
             raise ValueError(f"{path} belongs to a stream, whose log a rewrite would break")
         self.spark, self.path, self.layout = spark, path, layout
         for name in list_names(spark, f"{path}/{_PENDING}"):
-            self._finish(f"{path}/{_PENDING}/{name}", salted)
+            self._finish(f"{path}/{_PENDING}/{name}")
 
     def read(self) -> DataFrame:
         """The rows that the dataset holds now."""
@@ -69,6 +82,15 @@ class PartitionedDataset:
         days = rows.select(*self.layout.partition_by).distinct()
         return {name for (name,) in days.select(partition_name(days.columns)).collect()}
 
+    def tallied(self, rows: DataFrame, also_by: Sequence[str] = ()) -> Tallied:
+        """Count ``rows`` in one pass that runs now.
+
+        The tally tells which days they fall in, which of those are hot, and what the index needs.
+        """
+        wanted = {"source_file", *self.layout.partition_by, *also_by}
+        keys = [name for name in rows.columns if name in wanted]
+        return Tallied(rows, cut_lineage(rows.groupBy(*keys).count()))
+
     def source_index(self) -> DataFrame:
         """Each ``source_file`` with the partitions that hold, or once held, rows of it.
 
@@ -85,9 +107,12 @@ class PartitionedDataset:
         return self.partitions_of(self.source_index().join(files, "source_file", "left_semi"))
 
     def rewrite(
-        self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement = salted
+        self, partitions: Collection[str], rows: DataFrame, arrange: Arrangement | None = None
     ) -> None:
-        """Make ``rows`` the whole content of these partitions, and leave the others alone."""
+        """Make ``rows`` the whole content of these partitions, and leave the others alone.
+
+        They are ``salted`` unless another arrangement is given.
+        """
         if not partitions:
             return
         pending = WorkFolder(self.spark, f"{self.path}/{_PENDING}")
@@ -96,11 +121,13 @@ class PartitionedDataset:
         self._finish(pending.path, arrange)
         pending.remove()
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame | Tallied) -> None:
         """Add ``rows`` in new files. If this stops midway, some of them may have been added."""
         keys = self.layout.partition_by
-        self._extend_index(rows)
-        writer = salted(rows.select(*self.layout.schema.names), keys).write.partitionBy(*keys)
+        rows, tally = rows if isinstance(rows, Tallied) else self.tallied(rows)
+        self._extend_index(tally)
+        columns = rows.select(*self.layout.schema.names)
+        writer = salted(columns, keys, tally=tally).write.partitionBy(*keys)
         # Hadoop stages files by attempt, and would commit those that a killed writer left behind.
         attempt = 1 + secrets.randbits(30)
         writer.option("mapreduce.job.application.attempt.id", attempt).parquet(self.path, "append")
@@ -125,14 +152,17 @@ class PartitionedDataset:
         if read_layout(self.spark, index := f"{self.path}/{_SOURCE_INDEX}"):
             self._sources_of(rows).write.parquet(index, "append")
 
-    def _finish(self, pending: str, arrange: Arrangement) -> None:
+    def _finish(self, pending: str, arrange: Arrangement | None = None) -> None:
         partitions = read_note(self.spark, f"{pending}/{_PENDING_NOTE}")
         if not partitions:
             return
-        rows = read_dataset(self.spark, f"{pending}/rows")
-        self._extend_index(rows)
+        rows = files_and_days = read_dataset(self.spark, f"{pending}/rows")
+        if arrange is None:
+            files_and_days = self.tallied(rows).tally
+            arrange = partial(salted, tally=files_and_days)
+        self._extend_index(files_and_days)
         self._overwrite(arrange(rows, self.layout.partition_by))
-        if emptied := set(partitions) - self.partitions_of(rows):
+        if emptied := set(partitions) - self.partitions_of(files_and_days):
             overwrite_with_no_rows(self.spark, self.path, self.layout.partition_by, emptied)
         write_note(self.spark, f"{pending}/{_PENDING_NOTE}", [])
 

@@ -74,6 +74,16 @@ def test_a_hot_partition_of_identical_rows_gets_several_writers(spark, hot_key):
     assert_same_rows(keys, [(hot_key, 1080, True), *((cold, 40, False) for cold in range(3))])
 
 
+def test_a_tally_of_several_files_shows_which_partition_is_hot(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = session.range(1200, numPartitions=8).select("id", F.lit(None).cast("int").alias("key"))
+    tally = rows.groupBy("key", F.col("id") % 20).count()
+    placed = salted(rows, ["key"], min_rows_per_lane=100, tally=tally)
+    loads = [task["count"] for task in placed.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(loads) > 1 and sum(loads) == 1200
+
+
 def test_one_readers_hot_partition_gets_several_writers(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

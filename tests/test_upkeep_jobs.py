@@ -28,10 +28,12 @@ from tests.samples import (
     data_files,
     delivery,
     frame,
+    odd_trips,
     silver_frame,
     trip,
     write_file,
 )
+from tests.task_memory import task_metrics
 
 STAYING = [trip("2024-03-01 09:00", source_file=APRIL), trip("2024-04-02 09:00", source_file=APRIL)]
 REPLACED = [trip("2024-03-01 08:00"), trip("2009-01-01 08:00", route=(6, 1)), trip(pickup=None)]
@@ -185,6 +187,30 @@ def test_a_refresh_ends_as_a_full_build(spark, zones, database, monkeypatch, sto
     assert len(before & data_files(database.path(silver.TRIPS_CLEANED))) == 1
 
 
+def test_a_refresh_reads_a_correction_six_times_at_most(spark, zones, database, tmp_path):
+    correction = NEWER * 1000
+    deliveries(spark, correction + ADDED).write.parquet(str(tmp_path / "deliveries"))
+    with task_metrics(spark, tmp_path / "events") as tasks:
+        refresh_silver(spark.read.parquet(str(tmp_path / "deliveries")), zones, database)
+    # Four passes over the deliveries, and two over the saved copy of the rewritten day.
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) // len(correction) <= 6
+
+
+def test_a_refresh_counts_odd_trips_once_when_a_file_leaves_a_day_and_returns(
+    spark, zones, database
+):
+    moved = [trip("2024-04-02 08:00", route=(5, 1))] * 2
+    returned = [trip("2024-03-01 08:00"), trip(pickup=None), *odd_trips(60)]
+    for day, trips in enumerate([moved, returned, [trip(fare=None)]], 1):
+        latest = delivery(trips, MARCH, f"2025-03-0{day}")
+        refresh_silver(deliveries(spark, latest), zones, database)
+        clean = add_date_parts(silver_frame(spark, STAYING + latest))
+        tables = {silver.TRIPS_CLEANED: clean, silver.DAILY_COUNTS: daily_borough_trips(clean)}
+        for table, expected in tables.items():
+            assert_same_rows(database.read(table).select(expected.columns), expected)
+    assert refresh_silver(deliveries(spark, []), zones, database) == set()
+
+
 @pytest.mark.parametrize(
     "mart, batches",
     [
