Write the converted copies of run_all_layers in small row groups

Symptom: run_all_layers spilled 464 MB on 6.25 million trips. Writing the clean trips unsorted brought that to 0, but a landing task still holds more the larger a source file is.
Evidence: The Snappy copies had row groups of up to 128 MB, which landing's 16 MB scans cannot split. One task read all 1,510,295 trips of a file and held 411 MB for a shuffle into 400 partitions.
Fix: Recompression writes row groups of 8 MB, so landing can share a large copy among its readers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 1140 s, shuffle 2.17 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 5.15 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 906 -> 34 MB; at 6 GB of input CPU 3965 -> 3591 s, shuffle 12.97 -> 12.97 GB, spill 13.72 -> 0.00 GB, read 28.11 -> 28.11 GB, longest task 27 -> 20 s, peak JVM execution memory of a task 1007 -> 34 MB; with hot keys, at 1 GB of input CPU 1103 -> 964 s, shuffle 2.16 -> 2.16 GB, spill 0.25 -> 0.00 GB, read 5.14 -> 5.14 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 906 -> 34 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.money import sum_cents
-from farelake.session import run_together
+from farelake.session import SMALL_SCAN_BYTES, run_together
 from farelake.sources.files import is_file, list_names, literal_path, require_outside
 from farelake.sources.footers import file_footers
 from farelake.sources.overwrites import write_folders
@@ -27,6 +27,9 @@ CODEC = "snappy"
 # A job registers a partition for each of its sources in one statement, which a metastore must take.
 MAX_SOURCES_PER_JOB = 500
 
+# A task holds a whole row group, both to write it and to land it, so one must fit a small scan.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(SMALL_SCAN_BYTES // 2)}
+
 
 def unconverted_names(spark: SparkSession, folder: str, marker: str = COPY_MARKER) -> list[str]:
     """The folder's Parquet entries, files or folders, that are not copies themselves."""
@@ -47,7 +50,8 @@ def recompress_parquet(spark: SparkSession, source: str, target: str, codec: str
     pattern = literal_path(source)
     layouts = [] if is_file(spark, source) else scans_by_layout(spark, pattern)
     for number, rows in enumerate([scan.rows for scan in layouts] or [spark.read.parquet(pattern)]):
-        rows.write.parquet(target, "append" if number else "overwrite", compression=codec)
+        writer = rows.write.options(**_SMALL_ROW_GROUPS)
+        writer.parquet(target, "append" if number else "overwrite", compression=codec)
 
 
 def recompress_folder(spark: SparkSession, folder: str) -> list[str]:
@@ -130,4 +134,5 @@ def _convert(spark: SparkSession, folder: str, names: Sequence[str]) -> None:
         return
     rows = spark.read.parquet(*(literal_path(f"{folder}/{name}") for name in names))
     source = entry_name(F.col("_metadata.file_path"))
-    write_folders(rows, source, folder, {name: copy_name(name) for name in names}, CODEC)
+    copies = {name: copy_name(name) for name in names}
+    write_folders(rows, source, folder, copies, CODEC, _SMALL_ROW_GROUPS)

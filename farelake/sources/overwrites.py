@@ -16,12 +16,18 @@ _OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": str(TINY_FILES_PER_
 
 
 def write_folders(
-    rows: DataFrame, key: Column, parent: str, names: Mapping[str, str], codec: str
+    rows: DataFrame,
+    key: Column,
+    parent: str,
+    names: Mapping[str, str],
+    codec: str,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """In one job, write the rows of each ``key`` to the folder of ``parent`` that ``names`` gives.
 
     ``partitionBy`` only makes folders called ``column=value``, while a table's partitions may lie
-    anywhere. Spark overwrites those that get rows when the job commits.
+    anywhere. Spark overwrites those that get rows when the job commits. ``options`` are further
+    options of the Parquet writer.
 
     The key is meant to follow the files that the rows are read from. A task then meets few keys,
     and keeps a file open for each instead of sorting its rows. If it meets more, it sorts the rest.
@@ -32,7 +38,7 @@ def write_folders(
         f"PARTITION (folder_key = {text(value)}) LOCATION {text(f'{parent}/{name}')}"
         for value, name in names.items()
     )
-    options = {"compression": codec, "partitionOverwriteMode": "dynamic"}
+    options = {**(options or {}), "compression": codec, "partitionOverwriteMode": "dynamic"}
     staging = WorkFolder(spark, parent, prefix="_staging-")
     try:
         with _external_table(spark, staging.path, columns, ["folder_key"], options) as table:

@@ -5,6 +5,7 @@ import sqlite3
 from contextlib import closing
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +16,7 @@ from farelake.jobs.word_count import run_word_count
 from farelake.operators.marts import HOURLY_MART, MARTS
 from farelake.operators.summaries import daily_borough_trips, rank_hours_in_zone, zone_hour_fare
 from farelake.schema import DATE_PARTS, TRIP_SCHEMA, MissingColumnsError
+from farelake.session import SMALL_SCAN_BYTES
 from farelake.sources.databases import SqliteDatabase
 from farelake.sources.datasets import read_dataset
 from farelake.sources.trip_files import copy_name
@@ -90,6 +92,22 @@ def test_many_sources_of_one_layout_share_a_job(spark, tmp_path):
     assert {row.codec for row in describe_copies(spark, str(tmp_path)).collect()} == {"snappy"}
 
 
+@pytest.mark.parametrize("names", [[MARCH], [MARCH, APRIL]])
+def test_a_large_copy_can_be_split_into_small_scans(spark, tmp_path, names):
+    # Noise made up for the test, so that the rows do not compress. Then nulls and a repeated row.
+    noise = np.random.default_rng(1).random(SMALL_SCAN_BYTES // 6)
+    rows = pa.table({"fare_amount": pa.chunked_array([noise, [None, None, 1.0, 1.0]])})
+    for name in names:
+        write_file(rows, tmp_path / name, "zstd")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    for copy in recompress_folder(session, str(tmp_path)):
+        footers = map(pq.read_metadata, (tmp_path / copy).glob("part-*"))
+        groups = [file.row_group(n) for file in footers for n in range(file.num_row_groups)]
+        assert max(group.total_byte_size for group in groups) <= SMALL_SCAN_BYTES
+        assert pq.read_table(tmp_path / copy).equals(rows)
+
+
 def test_a_folder_without_sources_has_no_copies(spark, tmp_path):
     assert recompress_folder(spark, str(tmp_path)) == []
     assert describe_copies(spark, str(tmp_path)).isEmpty()
